@@ -1,0 +1,231 @@
+"""Questions about validity intervals, answered without pairing up all versions of a key.
+
+A join on the key with a range condition is quadratic in a key's versions and runs in one task.
+These operators instead walk along each key's starts and ends with running counts, which turns
+ranges of time into ranges of consecutive numbers, and then use joins on equality.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelftrail.execution import materialize
+from shelftrail.functions.calendar import END_OF_TIME
+from shelftrail.functions.columns import as_value
+from shelftrail.operators.selection import deduplicate
+from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.skew import explode_range, fingerprint, repeat_rows
+from shelftrail.sources.series import date_spine
+
+
+def overlapping_pairs(
+    df: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """Each ordered pair of one key's rows whose intervals overlap without being identical.
+
+    Returns `k`, `vf`, `vt`, `other_vf`, `other_vt`. A null end is open, and touching intervals do
+    not overlap. The work grows with the rows and the pairs found, not with a key's possible pairs.
+    """
+    intervals = _distinct_intervals(df, key, valid_from, valid_to)
+    swept = _sweep(intervals, ["k"], listed=F.expr("int(_starts)"))
+    both_ways = _meetings(swept).selectExpr(
+        "k",
+        "copies * other.copies AS copies",
+        """inline(array(
+            struct(vf, vt, other.vf AS other_vf, other.vt AS other_vt),
+            struct(other.vf AS vf, other.vt AS vt, vf AS other_vf, vt AS other_vt)
+        ))""",
+    )
+    return repeat_rows(both_ways, "copies")
+
+
+def count_overlaps(
+    df: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """One row with the number of `pairs` that `overlapping_pairs` would list.
+
+    Sound intervals are counted by subtraction, so a badly damaged key costs no more than any
+    other. Only pairs with an empty or reversed interval have to be looked at one by one.
+    """
+    closed_off = df.withColumn(valid_to, F.coalesce(valid_to, as_value(END_OF_TIME)))
+    swept = _sweep(
+        _distinct_intervals(closed_off, key, valid_from, valid_to),
+        ["k"],
+        sound=F.expr("if(_starts AND _start < _end, copies, 0)"),
+        listed=F.expr("int(_starts AND _start >= _end)"),
+    )
+    counted = swept.selectExpr("copies * (sound_at_end - sound_at_start) AS pairs")
+    listed = _meetings(swept, F.expr("_start >= _end")).selectExpr("copies * other.copies")
+    return counted.union(listed).agg((2 * F.zeroifnull(F.sum("pairs"))).alias("pairs"))
+
+
+def point_in_time_lookup(
+    facts: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str]
+) -> DataFrame:
+    """Give each distinct fact the `valid_from` and `columns` of the version valid at its time `at`.
+
+    Where versions overlap, the latest start wins and then the lowest `columns`, so no fact is
+    multiplied. Without a valid version the added columns are null. The facts are never joined:
+    they are sorted in among the moments at which their key's winning version changes.
+    """
+    fact_events = facts.distinct().select(
+        key,
+        F.col(at).alias("_at"),
+        fingerprint(facts.columns).alias("_spread"),
+        F.struct("*").alias("_fact"),
+    )
+    changes = _winner_changes(history, key, columns)
+    events = materialize(fact_events.unionByName(changes, allowMissingColumns=True))
+    # Nulls sort last: a fact follows the changes of its moment, and one without a time all ends.
+    located = Sequences.measure(events, [key], ["_at", "_step", "_spread"]).running(
+        events, maxima={"_latest": F.struct("_step", "_version")}
+    )
+    return located.where("_fact IS NOT NULL").select("_fact.*", "_latest._version.*")
+
+
+def daily_key_counts(
+    history: DataFrame, key: str, start: date, end: date, measures: Mapping[str, Column]
+) -> DataFrame:
+    """For each `date_day` in [start, end), how many keys have a version valid at its midnight.
+
+    Each of `measures` is a count column and the condition that the version must meet. Versions
+    are not expanded into days: each adds one on its first day and takes one off after its last.
+    """
+    days = (end - start).days
+
+    def first_midnight_from(moment: str) -> Column:
+        just_before = F.col(moment) - F.expr("INTERVAL 1 MICROSECOND")
+        return F.datediff(just_before.cast("date"), F.lit(start)) + 1
+
+    counted_in = F.array(*[F.when(condition, i) for i, condition in enumerate(measures.values())])
+    spans = (
+        history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull())
+        .select(
+            F.col(key).alias("key"),
+            F.explode(F.array_compact(counted_in)).alias("measure"),
+            F.greatest(first_midnight_from("valid_from"), F.lit(0)).alias("first"),
+            F.least(first_midnight_from("valid_to"), F.lit(days)).alias("stop"),
+        )
+        .where("first < stop")
+        .groupBy("key", "measure", "first")
+        .agg(F.max("stop").alias("stop"))
+    )
+    # Both windows below see one row per calendar day at most, however many versions there are.
+    earlier = Window.partitionBy("key", "measure").orderBy("first")
+    covered_until = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    steps = (
+        spans.withColumn("first", F.greatest("first", covered_until))
+        .where("first < stop")
+        .selectExpr("measure", "stack(2, first, 1, stop, -1) AS (day, step)")
+        .groupBy(F.date_add(F.lit(start), "day").alias("date_day"))
+        .agg(*[F.expr(f"sum(step) FILTER (WHERE measure = {i})").alias(name) for i, name in enumerate(measures)])
+    )
+    so_far = Window.orderBy("date_day")
+    return (
+        date_spine(history.sparkSession, "day", start, end)
+        .join(steps, "date_day", "left")
+        .select("date_day", *[F.sum(F.zeroifnull(m)).over(so_far).alias(m) for m in measures])
+    )
+
+
+def _sweep(intervals: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
+    """Sum `weights` along each key's starts and ends, ends first where they coincide.
+
+    `intervals` has distinct rows with `_start` and `_end`; a weight may ask whether it is at an
+    event that `_starts` an interval. Each row gains `<weight>_at_start` and `<weight>_at_end`.
+    An empty or reversed interval has no end event.
+    """
+    events = (
+        materialize(intervals)
+        .select("*", fingerprint(intervals.columns).alias("_spread"))
+        .selectExpr("*", "stack(2, _start, true, _end, false) AS (_at, _starts)")
+        .where("_starts OR _start < _end")
+    )
+    totals = Sequences.measure(events, keys, ["_at", "_starts", "_spread"]).running(
+        events, sums=weights
+    )
+    return totals.groupBy(*intervals.columns).agg(
+        *[F.expr(f"max({name}) FILTER (WHERE _starts) AS {name}_at_start") for name in weights],
+        *[F.expr(f"max({name}) FILTER (WHERE NOT _starts) AS {name}_at_end") for name in weights],
+    )
+
+
+def _distinct_intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    return (
+        df.where(F.col(key).isNotNull() & F.col(start).isNotNull())
+        .groupBy(F.col(key).alias("k"), F.col(start).alias("vf"), F.col(end).alias("vt"))
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"_start": F.col("vf"), "_end": F.coalesce("vt", as_value(END_OF_TIME))})
+    )
+
+
+def _meetings(swept: DataFrame, listed: Column | None = None) -> DataFrame:
+    """Pair each interval with the `other`, listed ones that start inside it and overlap it."""
+    others = (swept if listed is None else swept.where(listed)).selectExpr(
+        "k", "listed_at_start AS place", "struct(vf, vt, _end, copies) AS other"
+    )
+    inside = explode_range(swept, F.col("listed_at_start") + 1, F.col("listed_at_end"), "place")
+    return inside.join(others, ["k", "place"]).where(
+        "vf < other._end AND (vf <> other.vf OR _end <> other._end)"
+    )
+
+
+def _winner_changes(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The winning `_version` (or null) after each start and end, numbered by `_step` per key."""
+    versions = history.where(F.col(key).isNotNull()).select(
+        key,
+        F.col("valid_from").alias("_start"),
+        F.coalesce("valid_to", as_value(END_OF_TIME)).alias("_end"),
+        F.struct("valid_from", *columns).alias("_version"),
+    )
+    swept = materialize(
+        _sweep(
+            versions.where("_start < _end").distinct(),
+            [key],
+            step=F.lit(1),
+            valid=F.expr("if(_starts, 1, -1)"),
+        )
+    )
+    changes = swept.selectExpr(
+        key,
+        """stack(2,
+            _start, step_at_start, _version, valid_at_start > 1,
+            _end, step_at_end, NULL, valid_at_end > 0
+        ) AS (_at, _step, _version, _contested)""",
+    )
+    rivals = swept.where("valid_at_start > 1 OR step_at_end > step_at_start + 1")
+    contested = changes.where("_contested").select(key, "_at", "_step")
+    decided = _decide(contested, rivals, key, columns)
+    return changes.where("NOT _contested").drop("_contested").unionByName(decided)
+
+
+def _decide(steps: DataFrame, rivals: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The best of the overlapping versions that cover each step.
+
+    Steps are grouped into aligned blocks of 1, 2, 4, ... steps. A version enters the first and
+    last whole block of each size that it covers, and a step asks the one block of each size that
+    holds it. So even n versions that all overlap take n log n rows rather than n squared.
+    """
+    best_first = [F.desc("_version.valid_from")]
+    best_first += [F.col("_version")[name].asc_nulls_last() for name in columns]
+    entries = (
+        rivals.selectExpr("*", "explode(sequence(0, length(bin(step_at_end - step_at_start)) - 1)) AS _level")
+        .selectExpr(
+            key,
+            "_version",
+            "_level",
+            "shiftright(step_at_start - 1, _level) + 1 AS _first",
+            "shiftright(step_at_end, _level) - 1 AS _last",
+        )
+        .where("_first <= _last")
+        .selectExpr(key, "_level", "explode(array(_first, _last)) AS _block", "_version")
+    )
+    block = [key, "_level", "_block"]
+    offers = (
+        steps.selectExpr("*", "explode(sequence(0, length(bin(_step)) - 1)) AS _level")
+        .selectExpr("*", "shiftright(_step, _level) AS _block")
+        .join(deduplicate(entries, block, best_first), block)
+    )
+    return deduplicate(offers, [key, "_step"], best_first).drop("_level", "_block")

@@ -1,0 +1,26 @@
+"""Gap-free series of numbers and times, generated in parallel."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelftrail.functions import intervals_between, shift_time
+from shelftrail.functions.columns import as_value
+
+
+def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
+    """The whole numbers from 1 to `upper_bound`, as `generated_number`."""
+    if upper_bound < 1:
+        raise ValueError(f"the upper bound must be at least 1, not {upper_bound}")
+    return spark.range(1, upper_bound + 1).toDF("generated_number")
+
+
+def date_spine(
+    spark: SparkSession, datepart: str, start: date | datetime, end: date | datetime
+) -> DataFrame:
+    """One row `date_<datepart>` per unit from `start` up to, but not including, the unit of `end`."""
+    units = intervals_between(as_value(start), as_value(end), datepart)
+    length = spark.sql("VALUES (0)").select(units).first()[0]
+    moment = shift_time(as_value(start), datepart, F.col("generated_number") - 1)
+    return generate_series(spark, length).select(moment.alias(f"date_{datepart}"))
