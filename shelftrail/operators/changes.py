@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrail.execution import materialize
 from shelftrail.functions import safe_divide
 from shelftrail.functions.columns import as_value
 from shelftrail.model import Entity
-from shelftrail.operators.dimensions import scrape_timelines
 from shelftrail.operators.history import latest_rows, valid_at
 from shelftrail.operators.selection import deduplicate
+from shelftrail.operators.sequences import Sequences
 
 PRICE_COLUMNS = ("old_price", "old_currency", "new_price", "new_currency")
 
@@ -24,33 +25,28 @@ def price_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
     """
     key, time = entity.key, entity.updated_at
     scrapes = scrapes.where(F.col(key).isNotNull())
-    priced = (
+    priced = materialize(
         deduplicate(scrapes, [key, time], _deciding(entity, ["price", "currency"]).tiebreak)
         .where(F.col("price").isNotNull())
         .selectExpr(key, time, "price AS new_price", "currency AS new_currency")
     )
-    steps = scrape_timelines(scrapes, entity).neighbors(
-        priced, previous={"old_price": "new_price", "old_currency": "new_currency"}
-    )
+    before = {"old_price": "new_price", "old_currency": "new_currency"}
+    steps = Sequences.of(priced, [key], [time]).neighbors(previous=before).rows()
     return steps.where(
         "old_price IS NOT NULL AND NOT (old_price = new_price AND old_currency <=> new_currency)"
     ).select(key, F.col(time).alias("changed_at"), *PRICE_COLUMNS, _price_ratio())
 
 
 def attribute_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
-    """An audit trail: one row per scrape and attribute that differs from the key's scrape before."""
+    """An audit trail: one row per scrape and attribute that differs from the scrape before."""
     key, time = entity.key, entity.updated_at
-    scrapes = scrapes.where(F.col(key).isNotNull())
-    steps = scrape_timelines(scrapes, entity).neighbors(
-        scrapes,
-        previous={f"_old_{name}": name for name in (time, *entity.attributes)},
-        tiebreak=entity.tiebreak,
-    )
-    fields = [
-        f"'{name}', string(_old_{name}), string({name})" for name in entity.attributes
-    ]
+    before = {f"_old_{name}": name for name in (time, *entity.attributes)}
+    fields = [f"'{name}', string(_old_{name}), string({name})" for name in entity.attributes]
     return (
-        steps.where(F.col(f"_old_{time}").isNotNull())
+        Sequences.of(scrapes.where(F.col(key).isNotNull()), [key], [time])
+        .neighbors(previous=before, tiebreak=entity.tiebreak)
+        .rows()
+        .where(F.col(f"_old_{time}").isNotNull())
         .selectExpr(
             key,
             f"{time} AS changed_at",
@@ -108,7 +104,8 @@ def compare_prices_at(history: DataFrame, key: str, old: datetime, new: datetime
 
     def state_at(moment: datetime) -> Column:
         age = as_value(moment) - F.col("valid_from")
-        return F.min(F.when(valid_at(moment), F.struct(age, F.isnull("price"), "price", "currency")))
+        best_first = F.struct(age, F.isnull("price"), "price", "currency")
+        return F.min(F.when(valid_at(moment), best_first))
 
     return (
         history.where(F.col(key).isNotNull() & (valid_at(old) | valid_at(new)))

@@ -15,32 +15,21 @@ from shelftrail.operators.sequences import Sequences
 
 
 def scrape_versions(
-    scrapes: DataFrame,
-    entity: Entity,
-    previous: Mapping[str, str] | None = None,
-    timelines: Sequences | None = None,
-) -> DataFrame:
+    scrapes: DataFrame, entity: Entity, previous: Mapping[str, str] | None = None
+) -> Sequences:
     """One row per key and update time, with the key's next update time as `valid_to`.
 
-    `previous` adds columns of the version before, as {new name: column}. Pass `timelines` to reuse
-    a measurement from `scrape_timelines`.
+    `previous` adds columns of the version before, as {new name: column}.
     """
-    return (timelines or scrape_timelines(scrapes, entity)).neighbors(
-        scrapes,
-        previous=previous,
-        following={"valid_to": entity.updated_at},
-        tiebreak=entity.tiebreak,
+    return Sequences.of(scrapes, [entity.key], [entity.updated_at]).neighbors(
+        previous=previous, following={"valid_to": entity.updated_at}, tiebreak=entity.tiebreak
     )
 
 
-def scrape_timelines(scrapes: DataFrame, entity: Entity) -> Sequences:
-    """Measure how the scrapes of each key are spread over time."""
-    return Sequences.measure(scrapes, [entity.key], [entity.updated_at])
-
-
 def scd2_contiguous(scrapes: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
     """A dimension in which every scrape is valid until the next: no gaps and no overlaps."""
-    versions = scrape_versions(scrapes, entity).withColumn("valid_from", F.col(entity.updated_at))
+    versions = scrape_versions(scrapes, entity).rows()
+    versions = versions.withColumn("valid_from", F.col(entity.updated_at))
     version_key = surrogate_key([entity.key, timestamp_text("valid_from")])
     return _as_dimension(versions, entity, version_key, run_time)
 
@@ -51,7 +40,7 @@ def scd2_window(scrapes: DataFrame, entity: Entity, run_time: datetime) -> DataF
     That is the longest time for which its values may have held. Neighbouring versions therefore
     overlap; use `scd2_contiguous` where each moment must have one answer.
     """
-    versions = scrape_versions(scrapes, entity, previous={"_previous_at": entity.updated_at})
+    versions = scrape_versions(scrapes, entity, previous={"_previous_at": entity.updated_at}).rows()
     versions = versions.withColumn("valid_from", F.coalesce("_previous_at", entity.updated_at))
     version_key = surrogate_key([entity.key, timestamp_text("_previous_at")])
     return _as_dimension(versions, entity, version_key, run_time)
@@ -77,15 +66,13 @@ def collapse_unchanged_versions(scrapes: DataFrame, entity: Entity) -> DataFrame
     `merged_versions` counts the run's scrape times. A return to earlier values starts a new run.
     """
     key, start = entity.key, F.col(entity.updated_at)
-    scrapes = scrapes.where(F.col(key).isNotNull())
-    timelines = scrape_timelines(scrapes, entity)
     before = {f"_old_{name}": name for name in (entity.updated_at, *entity.attributes)}
-    versions = scrape_versions(scrapes, entity, before, timelines)
+    versions = scrape_versions(scrapes.where(F.col(key).isNotNull()), entity, before)
 
     changed = F.col(f"_old_{entity.updated_at}").isNull()
     for name in entity.attributes:
         changed |= ~F.col(name).eqNullSafe(F.col(f"_old_{name}"))
-    runs = timelines.running(versions, maxima={"valid_from": F.when(changed, start)})
+    runs = versions.running(maxima={"valid_from": F.when(changed, start)}).rows()
 
     all_closed = F.count("valid_to") == F.count("*")
     return runs.groupBy(key, *entity.attributes, "valid_from").agg(
@@ -103,10 +90,11 @@ def compare_dimensions(scrapes: DataFrame, entity: Entity, delivery: str) -> Dat
     key, times_only = entity.key, Entity(entity.key, updated_at=entity.updated_at)
     times = scrapes.where(F.col(key).isNotNull()).select(key, entity.updated_at, delivery)
     interval = [key, entity.updated_at, "valid_to"]
-    scraped = scrape_versions(times, times_only).selectExpr(*interval, "1 AS seen", "0 AS kept")
-    merged = snapshot_init(times, times_only, delivery).selectExpr(*interval, "0", "1")
+    scraped = scrape_versions(times, times_only).rows()
+    merged = snapshot_init(times, times_only, delivery)
     return (
-        scraped.union(merged)
+        scraped.selectExpr(*interval, "1 AS seen", "0 AS kept")
+        .union(merged.selectExpr(*interval, "0", "1"))
         .groupBy(*interval)
         .agg(F.max("seen").alias("seen"), F.max("kept").alias("kept"))
         .groupBy(key)

@@ -73,6 +73,30 @@ def snapshot_merge(
     )
 
 
+def merge_outcomes(history: DataFrame, scrapes: DataFrame, entity: Entity) -> DataFrame:
+    """A dry run of `snapshot_merge`: how many `keys` it would treat in each way.
+
+    The `outcome` is 'opened' (no open version yet), 'replaced', 'ignored' (not newer) or 'absent'
+    (not scraped), and `open_versions` counts those keys' open versions. Only keys and times are
+    read, so this costs far less than the merge.
+    """
+    opened = history.where(can_close(entity)).selectExpr(entity.key, "valid_from", "NULL AS seen")
+    scraped = _usable(scrapes, entity).selectExpr(entity.key, "NULL", entity.updated_at)
+    outcome = (
+        F.when(F.count("seen") == 0, "absent")
+        .when(F.count("valid_from") == 0, "opened")
+        .when(F.max("seen") > F.max("valid_from"), "replaced")
+        .otherwise("ignored")
+    )
+    return (
+        opened.union(scraped)
+        .groupBy(entity.key)
+        .agg(outcome.alias("outcome"), F.count("valid_from").alias("versions"))
+        .groupBy("outcome")
+        .agg(F.count("*").alias("keys"), F.sum("versions").alias("open_versions"))
+    )
+
+
 def upsert_latest(current: DataFrame | None, scrapes: DataFrame, entity: Entity) -> DataFrame:
     """Fold scrapes into a table of each key's latest row and its earliest time, `first_seen_at`.
 
@@ -97,11 +121,11 @@ def repair_history(history: DataFrame, entity: Entity) -> DataFrame:
     Keyless rows go, the lowest attributes win among versions with one start, and every version
     ends where the next begins, whatever end was stored.
     """
-    versions = history.where(F.col(entity.key).isNotNull())
-    return Sequences.measure(versions, [entity.key], ["valid_from"]).neighbors(
-        versions.select(entity.key, *entity.attributes, "valid_from"),
-        following={"valid_to": "valid_from"},
-        tiebreak=entity.attributes,
+    starts = history.select(entity.key, *entity.attributes, "valid_from").dropna(subset=entity.key)
+    return (
+        Sequences.of(starts, [entity.key], ["valid_from"])
+        .neighbors(following={"valid_to": "valid_from"}, tiebreak=entity.attributes)
+        .rows()
     )
 
 
@@ -126,7 +150,7 @@ def _usable(scrapes: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _as_versions(latest: DataFrame, entity: Entity, delivery: str | None) -> DataFrame:
-    """Turn each key's latest rows into versions, passing over those that an earlier one outdates."""
+    """Turn each key's latest rows into versions, except those that an earlier one outdates."""
     start = F.col(entity.updated_at)
     end = F.lit(None).cast(latest.schema[entity.updated_at].dataType)
     if delivery:

@@ -2,7 +2,7 @@
 
 A join on the key with a range condition is quadratic in a key's versions and runs in one task.
 These operators instead walk along each key's starts and ends with running counts, which turns
-ranges of time into ranges of consecutive numbers, and then use joins on equality.
+ranges of time into ranges of consecutive numbers, and then join on equality.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +16,8 @@ from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.functions.columns import as_value
 from shelftrail.operators.selection import deduplicate
 from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.series import date_spine
 from shelftrail.operators.skew import explode_range, fingerprint, repeat_rows
-from shelftrail.sources.series import date_spine
 
 
 def overlapping_pairs(
@@ -28,17 +28,16 @@ def overlapping_pairs(
     Returns `k`, `vf`, `vt`, `other_vf`, `other_vt`. A null end is open, and touching intervals do
     not overlap. The work grows with the rows and the pairs found, not with a key's possible pairs.
     """
-    intervals = _distinct_intervals(df, key, valid_from, valid_to)
-    swept = _sweep(intervals, ["k"], listed=F.expr("int(_starts)"))
-    both_ways = _meetings(swept).selectExpr(
+    entangled = _entangled(_intervals(df, key, valid_from, valid_to), listed=F.expr("int(_starts)"))
+    both_ways = _meetings(entangled, entangled).selectExpr(
         "k",
-        "copies * other.copies AS copies",
-        """inline(array(
-            struct(vf, vt, other.vf AS other_vf, other.vt AS other_vt),
-            struct(other.vf AS vf, other.vt AS vt, vf AS other_vf, vt AS other_vt)
-        ))""",
+        "_copies * other._copies AS _copies",
+        """stack(2,
+            vf, vt, other.vf, other.vt,
+            other.vf, other.vt, vf, vt
+        ) AS (vf, vt, other_vf, other_vt)""",
     )
-    return repeat_rows(both_ways, "copies")
+    return repeat_rows(both_ways, "_copies")
 
 
 def count_overlaps(
@@ -49,16 +48,15 @@ def count_overlaps(
     Sound intervals are counted by subtraction, so a badly damaged key costs no more than any
     other. Only pairs with an empty or reversed interval have to be looked at one by one.
     """
-    closed_off = df.withColumn(valid_to, F.coalesce(valid_to, as_value(END_OF_TIME)))
-    swept = _sweep(
-        _distinct_intervals(closed_off, key, valid_from, valid_to),
-        ["k"],
-        sound=F.expr("if(_starts AND _start < _end, copies, 0)"),
+    entangled = _entangled(
+        _intervals(df, key, valid_from, valid_to).withColumn("vt", F.col("_end")),
+        sound=F.expr("if(_starts AND _start < _end, _copies, 0)"),
         listed=F.expr("int(_starts AND _start >= _end)"),
     )
-    counted = swept.selectExpr("copies * (sound_at_end - sound_at_start) AS pairs")
-    listed = _meetings(swept, F.expr("_start >= _end")).selectExpr("copies * other.copies")
-    return counted.union(listed).agg((2 * F.zeroifnull(F.sum("pairs"))).alias("pairs"))
+    sound = entangled.selectExpr("_copies * (sound_at_end - sound_at_start) AS pairs")
+    unsound = _meetings(entangled, entangled.where("_start >= _end"))
+    one_way = sound.union(unsound.selectExpr("_copies * other._copies"))
+    return one_way.agg((2 * F.zeroifnull(F.sum("pairs"))).alias("pairs"))
 
 
 def point_in_time_lookup(
@@ -73,16 +71,20 @@ def point_in_time_lookup(
     fact_events = facts.distinct().select(
         key,
         F.col(at).alias("_at"),
+        F.lit(True).alias("_is_fact"),
         fingerprint(facts.columns).alias("_spread"),
         F.struct("*").alias("_fact"),
     )
-    changes = _winner_changes(history, key, columns)
+    changes = _winner_changes(history, key, columns).withColumn("_is_fact", F.lit(False))
     events = materialize(fact_events.unionByName(changes, allowMissingColumns=True))
-    # Nulls sort last: a fact follows the changes of its moment, and one without a time all ends.
-    located = Sequences.measure(events, [key], ["_at", "_step", "_spread"]).running(
-        events, maxima={"_latest": F.struct("_step", "_version")}
+    # A fact without a time sorts after every end, where no version is valid.
+    return (
+        Sequences.of(events, [key], ["_at", "_is_fact", "_spread"])
+        .running(maxima={"_latest": F.when(~F.col("_is_fact"), F.struct("_at", "_version"))})
+        .rows()
+        .where("_is_fact")
+        .select("_fact.*", "_latest._version.*")
     )
-    return located.where("_fact IS NOT NULL").select("_fact.*", "_latest._version.*")
 
 
 def daily_key_counts(
@@ -93,22 +95,21 @@ def daily_key_counts(
     Each of `measures` is a count column and the condition that the version must meet. Versions
     are not expanded into days: each adds one on its first day and takes one off after its last.
     """
-    days = (end - start).days
 
     def first_midnight_from(moment: str) -> Column:
         just_before = F.col(moment) - F.expr("INTERVAL 1 MICROSECOND")
         return F.datediff(just_before.cast("date"), F.lit(start)) + 1
 
-    counted_in = F.array(*[F.when(condition, i) for i, condition in enumerate(measures.values())])
+    counted_in = F.array(*[F.when(condition, name) for name, condition in measures.items()])
     spans = (
         history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull())
         .select(
             F.col(key).alias("key"),
-            F.explode(F.array_compact(counted_in)).alias("measure"),
+            F.explode(counted_in).alias("measure"),
             F.greatest(first_midnight_from("valid_from"), F.lit(0)).alias("first"),
-            F.least(first_midnight_from("valid_to"), F.lit(days)).alias("stop"),
+            F.least(first_midnight_from("valid_to"), F.lit((end - start).days)).alias("stop"),
         )
-        .where("first < stop")
+        .where("measure IS NOT NULL AND first < stop")
         .groupBy("key", "measure", "first")
         .agg(F.max("stop").alias("stop"))
     )
@@ -120,7 +121,7 @@ def daily_key_counts(
         .where("first < stop")
         .selectExpr("measure", "stack(2, first, 1, stop, -1) AS (day, step)")
         .groupBy(F.date_add(F.lit(start), "day").alias("date_day"))
-        .agg(*[F.expr(f"sum(step) FILTER (WHERE measure = {i})").alias(name) for i, name in enumerate(measures)])
+        .agg(*[F.sum(F.when(F.col("measure") == m, F.col("step"))).alias(m) for m in measures])
     )
     so_far = Window.orderBy("date_day")
     return (
@@ -130,102 +131,119 @@ def daily_key_counts(
     )
 
 
-def _sweep(intervals: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
+def _sweep(intervals: DataFrame, key: str, **weights: Column) -> DataFrame:
     """Sum `weights` along each key's starts and ends, ends first where they coincide.
 
-    `intervals` has distinct rows with `_start` and `_end`; a weight may ask whether it is at an
-    event that `_starts` an interval. Each row gains `<weight>_at_start` and `<weight>_at_end`.
-    An empty or reversed interval has no end event.
+    Returns the distinct `intervals`, which have a `_start` and an `_end`, with their `_copies` and
+    the sums `<weight>_at_start` and `<weight>_at_end`. A weight may ask whether its event `_starts`
+    an interval. An empty or reversed interval has no end event.
     """
     events = (
-        materialize(intervals)
-        .select("*", fingerprint(intervals.columns).alias("_spread"))
+        intervals.withColumn("_spread", fingerprint(intervals.columns))
         .selectExpr("*", "stack(2, _start, true, _end, false) AS (_at, _starts)")
         .where("_starts OR _start < _end")
     )
-    totals = Sequences.measure(events, keys, ["_at", "_starts", "_spread"]).running(
-        events, sums=weights
-    )
-    return totals.groupBy(*intervals.columns).agg(
-        *[F.expr(f"max({name}) FILTER (WHERE _starts) AS {name}_at_start") for name in weights],
-        *[F.expr(f"max({name}) FILTER (WHERE NOT _starts) AS {name}_at_end") for name in weights],
+    return (
+        Sequences.of(events, [key], ["_at", "_starts", "_spread"])
+        .counted("_copies")
+        .running(sums=weights)
+        .rows()
+        .groupBy(*intervals.columns, "_copies")
+        .agg(
+            *[F.expr(f"max({w}) FILTER (WHERE _starts) AS {w}_at_start") for w in weights],
+            *[F.expr(f"max({w}) FILTER (WHERE NOT _starts) AS {w}_at_end") for w in weights],
+        )
     )
 
 
-def _distinct_intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    return (
-        df.where(F.col(key).isNotNull() & F.col(start).isNotNull())
-        .groupBy(F.col(key).alias("k"), F.col(start).alias("vf"), F.col(end).alias("vt"))
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"_start": F.col("vf"), "_end": F.coalesce("vt", as_value(END_OF_TIME))})
+def _closed(df: DataFrame, end: str) -> Column:
+    """The date or timestamp `end`, an open one moved to the end of time."""
+    return F.coalesce(end, as_value(END_OF_TIME).cast(df.schema[end].dataType))
+
+
+def _intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
+        F.col(key).alias("k"),
+        F.col(start).alias("_start"),
+        _closed(df, end).alias("_end"),
+        F.col(end).alias("vt"),
     )
 
 
-def _meetings(swept: DataFrame, listed: Column | None = None) -> DataFrame:
+def _entangled(intervals: DataFrame, **weights: Column) -> DataFrame:
+    """Sweep, and keep only the intervals that start inside another or have one start inside them.
+
+    In a sound history there are none, so what follows has little or nothing to do.
+    """
+    valid = F.expr("if(_starts, int(_start < _end), -1)")
+    swept = _sweep(intervals, "k", step=F.lit(1), valid=valid, **weights)
+    touched = swept.where("valid_at_start > int(_start < _end) OR step_at_end > step_at_start + 1")
+    return materialize(touched.withColumn("vf", F.col("_start")))
+
+
+def _meetings(entangled: DataFrame, listed: DataFrame) -> DataFrame:
     """Pair each interval with the `other`, listed ones that start inside it and overlap it."""
-    others = (swept if listed is None else swept.where(listed)).selectExpr(
-        "k", "listed_at_start AS place", "struct(vf, vt, _end, copies) AS other"
+    others = listed.selectExpr(
+        "k", "listed_at_start AS place", "struct(vf, vt, _end, _copies) AS other"
     )
-    inside = explode_range(swept, F.col("listed_at_start") + 1, F.col("listed_at_end"), "place")
+    inside = explode_range(entangled, F.col("listed_at_start") + 1, F.col("listed_at_end"), "place")
     return inside.join(others, ["k", "place"]).where(
         "vf < other._end AND (vf <> other.vf OR _end <> other._end)"
     )
 
 
 def _winner_changes(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The winning `_version` (or null) after each start and end, numbered by `_step` per key."""
+    """The winning `_version`, or null, from each moment `_at` which a version starts or ends."""
     versions = history.where(F.col(key).isNotNull()).select(
         key,
         F.col("valid_from").alias("_start"),
-        F.coalesce("valid_to", as_value(END_OF_TIME)).alias("_end"),
+        _closed(history, "valid_to").alias("_end"),
         F.struct("valid_from", *columns).alias("_version"),
     )
-    swept = materialize(
-        _sweep(
-            versions.where("_start < _end").distinct(),
-            [key],
-            step=F.lit(1),
-            valid=F.expr("if(_starts, 1, -1)"),
-        )
-    )
-    changes = swept.selectExpr(
+    weights = {"step": F.lit(1), "valid": F.expr("if(_starts, 1, -1)")}
+    swept = materialize(_sweep(versions.where("_start < _end"), key, **weights))
+
+    best_first = [F.desc_nulls_last("_version.valid_from")]
+    best_first += [F.col("_version")[name].asc_nulls_last() for name in columns]
+    events = swept.selectExpr(
         key,
         """stack(2,
-            _start, step_at_start, _version, valid_at_start > 1,
+            _start, step_at_start, _version, false,
             _end, step_at_end, NULL, valid_at_end > 0
-        ) AS (_at, _step, _version, _contested)""",
+        ) AS (_at, _step, _version, _uncovers)""",
     )
-    rivals = swept.where("valid_at_start > 1 OR step_at_end > step_at_start + 1")
-    contested = changes.where("_contested").select(key, "_at", "_step")
-    decided = _decide(contested, rivals, key, columns)
-    return changes.where("NOT _contested").drop("_contested").unionByName(decided)
+    # A version that starts always wins. Only an end without a successor can uncover an older one.
+    moments = deduplicate(events, [key, "_at"], [*best_first, F.desc("_step")])
+    covered = swept.where("step_at_end > step_at_start + 1")
+    undecided = moments.where("_uncovers").drop("_version")
+    uncovered = _best_covering(undecided, covered, key, best_first)
+    return moments.where("NOT _uncovers").unionByName(uncovered).select(key, "_at", "_version")
 
 
-def _decide(steps: DataFrame, rivals: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The best of the overlapping versions that cover each step.
+def _best_covering(
+    moments: DataFrame, versions: DataFrame, key: str, best_first: Sequence[Column]
+) -> DataFrame:
+    """Give each moment the best of the versions that cover its `_step`.
 
     Steps are grouped into aligned blocks of 1, 2, 4, ... steps. A version enters the first and
     last whole block of each size that it covers, and a step asks the one block of each size that
     holds it. So even n versions that all overlap take n log n rows rather than n squared.
     """
-    best_first = [F.desc("_version.valid_from")]
-    best_first += [F.col("_version")[name].asc_nulls_last() for name in columns]
+
+    def levels_up_to(size: str) -> str:
+        return f"explode(sequence(0, length(bin({size})) - 1)) AS _level"
+
     entries = (
-        rivals.selectExpr("*", "explode(sequence(0, length(bin(step_at_end - step_at_start)) - 1)) AS _level")
-        .selectExpr(
-            key,
-            "_version",
-            "_level",
-            "shiftright(step_at_start - 1, _level) + 1 AS _first",
-            "shiftright(step_at_end, _level) - 1 AS _last",
-        )
+        versions.selectExpr("*", levels_up_to("step_at_end - step_at_start"))
+        .withColumn("_first", F.expr("shiftright(step_at_start - 1, _level) + 1"))
+        .withColumn("_last", F.expr("shiftright(step_at_end, _level) - 1"))
         .where("_first <= _last")
         .selectExpr(key, "_level", "explode(array(_first, _last)) AS _block", "_version")
     )
     block = [key, "_level", "_block"]
     offers = (
-        steps.selectExpr("*", "explode(sequence(0, length(bin(_step)) - 1)) AS _level")
-        .selectExpr("*", "shiftright(_step, _level) AS _block")
+        moments.selectExpr("*", levels_up_to("_step"))
+        .withColumn("_block", F.expr("shiftright(_step, _level)"))
         .join(deduplicate(entries, block, best_first), block)
     )
     return deduplicate(offers, [key, "_step"], best_first).drop("_level", "_block")

@@ -88,5 +88,6 @@ def _first_neighbors(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels; a node without one stays."""
-    labelled = lookup_join(df, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
+    by_node = labels.selectExpr(f"node AS {column}", "component AS _label")
+    labelled = lookup_join(df, by_node, [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)

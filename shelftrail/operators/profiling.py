@@ -20,7 +20,9 @@ QUANTILE_ACCURACY = 10_000
 EXACT_DOUBLE_DIGITS = 15
 
 
-def column_profile(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+def column_profile(
+    df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()
+) -> DataFrame:
     """Per group and text column: its rows, nulls, empty strings, distinct values and top length.
 
     All columns share one scan, and the shuffle is spread by value, not by group.
@@ -66,6 +68,18 @@ def feed_quality_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def key_sources(scrapes: DataFrame) -> DataFrame:
+    """Per delivery, the cleaned rows and distinct `products` that each identifier gave their key.
+
+    When the scraper loses an identifier, keys fall back to the next one and every product seems
+    new. That shows here as a shift from one `key_source` to another. Keyless rows have none.
+    """
+    source = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in IDENTIFIERS])
+    return scrapes.groupBy("delivered_on", source.alias("key_source")).agg(
+        F.count("*").alias("row_count"), F.count_distinct("product_nk").alias("products")
+    )
+
+
 def approx_distinct_counts(df: DataFrame, period: str, measures: Mapping[str, Column]) -> DataFrame:
     """Per period, its `row_count` and an estimate of each measure's distinct non-empty values.
 
@@ -111,8 +125,9 @@ def approx_quantiles(
         .agg(F.min(amount).alias("_exact"))
     )
     value = F.coalesce("_exact", F.col("_estimate").try_cast(decimal))
+    columns = [F.max(F.when(F.col("_which") == i, value)).alias(q) for i, q in enumerate(quantiles)]
     return (
         estimates.join(long_amounts, F.struct(group_by, "_estimate") == F.col("_found"), "left")
         .groupBy(group_by, "row_count")
-        .agg(*[F.max(F.when(F.col("_which") == i, value)).alias(q) for i, q in enumerate(quantiles)])
+        .agg(*columns)
     )

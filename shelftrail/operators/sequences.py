@@ -6,14 +6,14 @@ about the others is passed on: one edge row for lag and lead, one total for runn
 The rows themselves are still shuffled once. Without hot keys the plan is the plain window.
 """
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from shelftrail.functions.columns import as_column, sort_order
 from shelftrail.operators.selection import deduplicate
@@ -22,183 +22,194 @@ from shelftrail.operators.skew import SAMPLES_PER_SHARE, fingerprint, sample_sha
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
+# By default JSON would round times to milliseconds.
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each key in `order` (ascending, nulls last), and where long sequences are cut.
+    """The rows of each key in `order` (ascending, nulls last), long sequences cut into slices.
+
+    Start with `Sequences.of`, chain steps, and end with `rows()`:
 
-    Null keys form one sequence; without keys the whole table does. Rows that are equal in keys and
-    order share a slice, so count or reduce them first, or give `neighbors` a tiebreak.
+        Sequences.of(df, ["key"], ["at"]).neighbors(previous={"before": "at"}).rows()
 
-    `hot` holds for the rows of keys that are cut, `slice_number` is a row's slice, and `crowded`
-    holds where a single position has a share of rows or more.
+    Null keys form one sequence; without keys the whole table does. No cut can divide rows at one
+    position, so either count them first or give `neighbors` a tiebreak. `hot` holds for the rows of
+    keys that are cut, and `crowded` where a single position has a share of rows or more.
     """
 
+    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     hot: Column | None = None
-    slice_number: Column | None = None
     crowded: Column | None = None
 
     @classmethod
-    def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Choose the cuts from a sample of the key and order columns of `df`.
-
-        Any cuts give the right result, so measure the cheapest table that is spread like the one
-        to be processed. There is about one cut per shuffle partition at most.
-        """
-        positions = df.select(
-            _position(keys, order).alias("position"),
-            fingerprint(keys).alias("key"),
-            fingerprint([*keys, *order]).alias("point"),
-        )
-        sample = sample_shares(positions, min_share=None if keys else SAMPLES_PER_SHARE)
-        if sample is None:
-            return cls(keys, order)
-
-        position_type = positions.schema["position"].dataType.toNullable()
-        as_text = StructType([StructField(name, StringType()) for name in position_type.names])
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("position"))
-        cuts = (
-            sample.withColumn("rank", rank)
-            .where(F.col("rank") % SAMPLES_PER_SHARE == 0)
-            .select(F.col("position").cast(as_text), "key", "point")
-            .collect()
-        )
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut the sequences of `df`, which is counted and sampled for that right away."""
+        position = _position(keys, order)
+        key, point = fingerprint(keys), fingerprint([*keys, *order])
+        places = df.select(position.alias("position"), key.alias("key"), point.alias("point"))
+        cuts = _choose_cuts(places, min_share=None if keys else 1)
         if not cuts:
-            return cls(keys, order)
-
-        # The cuts travel as text, which keeps every Spark type exact, and fold into one constant.
-        listed = F.lit(json.dumps([cut.position.asDict() for cut in cuts]))
-        bounds = F.from_json(listed, ArrayType(as_text)).cast(ArrayType(position_type))
-        passed = _bisect(F.sort_array(bounds), len(cuts), _position(keys, order))
-        hot = fingerprint(keys).isin(sorted({cut.key for cut in cuts}))
-        repeated = [point for point, times in Counter(c.point for c in cuts).items() if times > 1]
-        crowded = fingerprint([*keys, *order]).isin(repeated) if repeated else None
-        return cls(keys, order, hot, F.when(hot, passed).otherwise(0), crowded)
+            return cls(df, keys, order)
+
+        bounds = _as_constant([cut.position for cut in cuts], places.schema["position"].dataType)
+        hot = key.isin(sorted({cut.key for cut in cuts}))
+        cuts_passed = _bisect(bounds, len(cuts), position)
+        sliced = df.withColumn(SLICE, F.when(hot, cuts_passed).otherwise(0))
+        repeated = [place for place, times in Counter(c.point for c in cuts).items() if times > 1]
+        return cls(sliced, keys, order, hot, point.isin(repeated) if repeated else None)
+
+    def rows(self) -> DataFrame:
+        """The rows, with the columns that the steps have added."""
+        return self.sliced.drop(SLICE)
+
+    def counted(self, name: str) -> Self:
+        """Replace each set of equal rows by one row that holds their number in `name`."""
+        # Without crowded positions the count can wait for the shuffle that later steps need anyway.
+        rows = self.sliced
+        if self.crowded is None and self._partition:
+            rows = rows.repartition(*self._partition)
+        return replace(self, sliced=rows.groupBy(*rows.columns).agg(F.count("*").alias(name)))
 
     def neighbors(
         self,
-        df: DataFrame,
         *,
         previous: Mapping[str, str] | None = None,
         following: Mapping[str, str] | None = None,
         tiebreak: Sequence[str] | None = None,
-    ) -> DataFrame:
+    ) -> Self:
         """Add columns of the row before and the row after, each given as {new name: column}.
 
         With a `tiebreak`, only the lowest of the rows at one position is kept, in the same shuffle.
         """
         previous, following = previous or {}, following or {}
-        rows = self._sliced(df if tiebreak is None else self._thinned(df, tiebreak))
+        rows = self.sliced if tiebreak is None else self._thinned(tiebreak)
         rows = rows.withColumn(BORROWED, F.lit(False))
-        if self.hot is not None:
-            for wanted, backwards in ((previous, False), (following, True)):
-                if wanted:
-                    edges = self._edges(df, list(wanted.values()), tiebreak or (), backwards)
-                    rows = rows.unionByName(edges, allowMissingColumns=True)
+        for wanted, step in ((previous, 1), (following, -1)):
+            if wanted and self.hot is not None:
+                edges = self._lent_edges(list(wanted.values()), tiebreak or (), step)
+                rows = rows.unionByName(edges, allowMissingColumns=True)
 
         if tiebreak is not None:
             position = F.struct(*self.order)
-            position_before = F.lag(position).over(self._window(*tiebreak))
-            rows = rows.withColumn("_rival", position_before.eqNullSafe(position))
-            rows = rows.where("NOT _rival")
+            is_rival = F.lag(position).over(self._window(*tiebreak)).eqNullSafe(position)
+            rows = rows.withColumn("_rival", is_rival).where("NOT _rival").drop("_rival")
 
         window = self._window()
         added = {name: F.lag(source).over(window) for name, source in previous.items()}
         added |= {name: F.lead(source).over(window) for name, source in following.items()}
-        return rows.withColumns(added).where(f"NOT {BORROWED}").drop(SLICE, BORROWED, "_rival")
+        return replace(self, sliced=rows.withColumns(added).where(f"NOT {BORROWED}").drop(BORROWED))
 
     def running(
         self,
-        df: DataFrame,
         *,
         sums: Mapping[str, Column] | None = None,
         maxima: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """Add sums (of values that are never null) and maxima over the key's rows up to each row."""
+    ) -> Self:
+        """Add sums (of values that are never null) and maxima over a key's rows up to each row."""
         sums, maxima = sums or {}, maxima or {}
         parts = [(name, F.sum, value) for name, value in sums.items()]
         parts += [(name, F.max, value) for name, value in maxima.items()]
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within_slice = self._sliced(df).withColumns(
+        within_slice = self.sliced.withColumns(
             {name: total(value).over(so_far) for name, total, value in parts}
         )
         if self.hot is None:
-            return within_slice
+            return replace(self, sliced=within_slice)
 
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        which_slice = F.struct(*self.keys, SLICE)
-        # One row per slice of a hot key, hence at most two per cut.
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        which_slice = F.struct(*self._partition)
         carried = (
-            self._sliced(df.where(self.hot))
-            .groupBy(*self.keys, SLICE)
+            self.sliced.where(self.hot)
+            .groupBy(*self._partition)
             .agg(*[total(value).alias(name) for name, total, value in parts])
             .select(
                 which_slice.alias("_into"),
-                *[total(name).over(earlier).alias(f"_carried{name}") for name, total, _ in parts],
+                *[total(name).over(earlier).alias(f"_carried_{name}") for name, total, _ in parts],
             )
         )
-        overall = {name: F.col(name) + F.zeroifnull(f"_carried{name}") for name in sums}
-        overall |= {name: F.greatest(name, f"_carried{name}") for name in maxima}
-        return (
-            within_slice.join(F.broadcast(carried), which_slice == F.col("_into"), "left")
-            .withColumns(overall)
-            .drop(SLICE, *carried.columns)
-        )
+        overall = {name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in sums}
+        overall |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
+        # The broadcast has one row per slice of a hot key, so at most two per cut.
+        joined = within_slice.join(F.broadcast(carried), which_slice == F.col("_into"), "left")
+        return replace(self, sliced=joined.withColumns(overall).drop(*carried.columns))
 
-    def _sliced(self, df: DataFrame) -> DataFrame:
-        return df if self.hot is None else df.withColumn(SLICE, self.slice_number)
+    @property
+    def _partition(self) -> list[str]:
+        return [*self.keys] if self.hot is None else [*self.keys, SLICE]
 
     def _window(self, *then_by: str) -> WindowSpec:
-        partition = self.keys if self.hot is None else [*self.keys, SLICE]
-        return Window.partitionBy(*partition).orderBy(*sort_order([*self.order, *then_by]))
+        return Window.partitionBy(*self._partition).orderBy(*sort_order([*self.order, *then_by]))
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
-
-    def _thinned(self, df: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
-        """Reduce crowded positions before the shuffle, since no cut can divide them."""
+    def _thinned(self, tiebreak: Sequence[str]) -> DataFrame:
+        """The rows with each crowded position reduced to its winner before the shuffle."""
         if self.crowded is None:
-            return df
-        winners = deduplicate(df.where(self.crowded), [*self.keys, *self.order], tiebreak)
-        return df.where(~self.crowded).unionByName(winners)
-
-    def _edges(
-        self, df: DataFrame, columns: Sequence[str], tiebreak: Sequence[str], backwards: bool
-    ) -> DataFrame:
-        """Each slice's last row as a loan to the next slice, or its first to the one before."""
+            return self.sliced
+        winners = deduplicate(self.sliced.where(self.crowded), [*self.keys, *self.order], tiebreak)
+        return self.sliced.where(~self.crowded).unionByName(winners)
+
+    def _lent_edges(self, columns: Sequence[str], tiebreak: Sequence[str], step: int) -> DataFrame:
+        """Each slice's last row, lent to the next slice; for step -1 its first, to the one before.
+
+        A slice starts at a position that a row has, so none between two others is empty.
+        """
         payload = [name for name in dict.fromkeys(columns) if name not in self.order]
-        direction = F.asc_nulls_last if backwards else F.desc_nulls_first
+        direction = F.desc_nulls_first if step == 1 else F.asc_nulls_last
         outermost = [*map(direction, self.order), *(tiebreak if payload else ())]
-        edges = deduplicate(self._sliced(df.where(self.hot)), [*self.keys, SLICE], outermost)
-        borrower = (F.lag if backwards else F.lead)(SLICE).over(self._across_slices())
-        return edges.select(
-            *self.keys, *self.order, *payload, borrower.alias(SLICE), F.lit(True).alias(BORROWED)
-        ).where(F.col(SLICE).isNotNull())
+        return deduplicate(self.sliced.where(self.hot), self._partition, outermost).select(
+            *self.keys,
+            *self.order,
+            *payload,
+            (F.col(SLICE) + step).alias(SLICE),
+            F.lit(True).alias(BORROWED),
+        )
 
 
 def neighbor_times(df: DataFrame, key: str, time: str) -> DataFrame:
     """Every distinct time of every key, with the key's `previous_at` and `next_at` times."""
-    return Sequences.measure(df, [key], [time]).neighbors(
-        df.select(key, time),
-        previous={"previous_at": time},
-        following={"next_at": time},
-        tiebreak=(),
+    return (
+        Sequences.of(df.select(key, time), [key], [time])
+        .neighbors(previous={"previous_at": time}, following={"next_at": time}, tiebreak=())
+        .rows()
     )
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     """One value that keeps the rows of a key together and sorts them as the windows do."""
-    fields = [fingerprint(keys)]
-    for column in map(as_column, order):
-        fields += [column.isNull(), column]
+    fields = [field for c in map(as_column, [*keys, *order]) for field in (c.isNull(), c)]
     return F.struct(*[field.alias(f"f{i}") for i, field in enumerate(fields)])
 
 
-def _bisect(bounds: Column, size: int, value: Column) -> Column:
-    """How many of the `size` sorted `bounds` are at or below `value`, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(size.bit_length()))])
+def _choose_cuts(places: DataFrame, min_share: int | None) -> list[Row]:
+    """One sampled place for each share of a key's rows, its position as JSON.
+
+    Cold keys get none, and all keys together about one per shuffle partition.
+    """
+    sample = sample_shares(places, min_share)
+    if sample is None:
+        return []
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("position"))
+    spaced = sample.withColumn("rank", rank).where(F.col("rank") % SAMPLES_PER_SHARE == 0)
+    return spaced.withColumn("position", F.to_json("position", EXACT_JSON)).collect()
+
+
+def _as_constant(positions: Sequence[str], kind: DataType) -> Column:
+    """The distinct JSON positions as a sorted array, which Spark folds into one constant."""
+    listed = "[" + ",".join(sorted(set(positions))) + "]"
+    return F.sort_array(F.from_json(F.lit(listed), ArrayType(kind), EXACT_JSON))
+
+
+def _bisect(bounds: Column, most: int, value: Column) -> Column:
+    """How many of the sorted `bounds` (`most` or fewer) are at or below `value`."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
 
     def search(sought: Column) -> Column:
         def advance(found: Column, step: Column) -> Column:

@@ -19,7 +19,7 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 def date_spine(
     spark: SparkSession, datepart: str, start: date | datetime, end: date | datetime
 ) -> DataFrame:
-    """One row `date_<datepart>` per unit from `start` up to, but not including, the unit of `end`."""
+    """One row `date_<datepart>` per unit from `start` on, stopping before the unit of `end`."""
     units = intervals_between(as_value(start), as_value(end), datepart)
     length = spark.sql("VALUES (0)").select(units).first()[0]
     moment = shift_time(as_value(start), datepart, F.col("generated_number") - 1)

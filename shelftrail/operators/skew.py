@@ -29,15 +29,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def sample_shares(df: DataFrame, min_share: int | None = None) -> DataFrame | None:
-    """About `SAMPLES_PER_SHARE` rows for each share of `df`; None if all of it fits in one."""
+    """About `SAMPLES_PER_SHARE` rows for each share of `df`; None if it has under two shares."""
     spark = df.sparkSession
     if min_share is None:
         min_share = int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
     rows = df.count()
-    share = max(min_share, rows / shuffle_partitions(spark))
-    if rows <= share:
+    share = max(min_share, rows / shuffle_partitions(spark), SAMPLES_PER_SHARE)
+    if rows < 2 * share:
         return None
-    return df.sample(min(1.0, SAMPLES_PER_SHARE / share), seed=0)
+    # Unlike `sample`, a filter moves below projections, so only the sampled rows are parsed.
+    return df.where(F.rand(seed=0) < SAMPLES_PER_SHARE / share)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

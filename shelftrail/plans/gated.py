@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.columns import as_value
-from shelftrail.plans.warehouse import BUILD_STEPS, DIMENSIONS, RAW, STAGED, Warehouse
+from shelftrail.plans.warehouse import BUILD_STEPS, DIMENSION_CHECKS, RAW, STAGING_CHECKS, Warehouse
 from shelftrail.sources.loads import LoadAborted, load_abort_on_error
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def _run_steps(warehouse: Warehouse, folder: str, run_time: datetime) -> Build:
         log.error("the load of %s was aborted: %s", folder, error)
         return Build("load_aborted", [Step("load", "failed", error.malformed), *NOT_BUILT])
 
-    steps = [Step("load", "passed"), *_as_steps(warehouse.check(run_time, [STAGED]))]
+    steps = [Step("load", "passed"), *_as_steps(warehouse.check(run_time, STAGING_CHECKS))]
     stopped = Build("checks_failed", [*steps, *NOT_BUILT])
     if stopped.failed_steps:
         log.error("the build of %s was stopped by %s", folder, ", ".join(stopped.failed_steps))
@@ -69,7 +69,7 @@ def _run_steps(warehouse: Warehouse, folder: str, run_time: datetime) -> Build:
     warehouse.update_history(run_time)
     warehouse.rebuild_dimensions(run_time)
     steps += [Step("history", "passed"), Step("dimensions", "passed")]
-    return Build("built", [*steps, *_as_steps(warehouse.check(run_time, DIMENSIONS))])
+    return Build("built", [*steps, *_as_steps(warehouse.check(run_time, DIMENSION_CHECKS))])
 
 
 def _as_steps(report: DataFrame) -> list[Step]:

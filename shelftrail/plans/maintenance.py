@@ -1,36 +1,29 @@
 """The daily upkeep: development and year-end copies, a trial copy, and the rolling backups."""
 
+import logging
 from datetime import date
-from functools import partial
 
 from shelftrail.execution import in_parallel
-from shelftrail.sources.copies import BACKUP_DAYS, Copies, copy_tables, prototype
+from shelftrail.sources.copies import BACKUP_DAYS, Copies, prototype
 from shelftrail.sources.database import Database
 
+log = logging.getLogger(__name__)
+
 
 def maintenance_run(
     database: Database, copies: Copies, run_date: date, keep_days: int = BACKUP_DAYS
 ) -> None:
-    """Replace the copies 'dev' and 'eoy_<year>', try a scratch copy, and back the database up.
+    """Back the database up, replace the copies 'dev' and 'eoy_<year>', and try a scratch copy.
 
-    A year's last run decides its year-end copy. The steps are independent, so they run side by
-    side, and one that fails does not hold up the others. `database` is only read.
+    A year's last run decides its year-end copy. Old backups expire once the new one is complete.
+    `database` is only read, and only once.
     """
-    if not database.tables():
-        raise LookupError(f"there is nothing to copy in {database.location}")
-    in_parallel(
-        database.spark,
-        [
-            partial(copy_tables, database, copies["dev"]),
-            partial(copy_tables, database, copies[f"eoy_{run_date.year}"]),
-            partial(_try_scratch_copy, database),
-            partial(copies.backup_tables, database, run_date, keep_days),
-        ],
-    )
-
-
-def _try_scratch_copy(database: Database) -> None:
-    """Prove that every table can be opened in a scratch area, as a developer would."""
-    with prototype(database, {name: {} for name in database.tables()}) as views:
-        for view in views.values():
-            database.spark.table(view).isEmpty()
+
+    def take_copies() -> None:
+        copies.backup_tables(database, run_date, keep_days, also=["dev", f"eoy_{run_date.year}"])
+
+    def try_scratch_copy() -> None:
+        with prototype(database, {name: {} for name in database.tables()}) as views:
+            log.info("a scratch copy of %d tables could be made", len(views))
+
+    in_parallel(database.spark, [take_copies, try_scratch_copy])

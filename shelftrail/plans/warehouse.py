@@ -14,7 +14,7 @@ from shelftrail.execution import in_parallel
 from shelftrail.model import PRODUCT
 from shelftrail.operators.cleaning import stage_products
 from shelftrail.operators.dimensions import scd2_from_snapshot, scd2_window
-from shelftrail.quality.suite import load_checks, run_checks
+from shelftrail.quality.suite import Check, load_checks, run_checks, tables_of
 from shelftrail.sources.catalog import register_database, save_staging_view
 from shelftrail.sources.copies import Copies
 from shelftrail.sources.database import Database, Table
@@ -30,10 +30,14 @@ WINDOW_DIMENSION = "core.dim_product_scd2_window"
 SNAPSHOT_DIMENSION = "core.dim_product_scd2_from_snapshot"
 QUALITY_REPORT = "core.quality_report"
 BUILD_STEPS = "core.build_steps"
+CURRENT_PRODUCTS = "core.current_products"
+FEED_QUALITY = "core.feed_quality"
 
 DIMENSIONS = (WINDOW_DIMENSION, SNAPSHOT_DIMENSION)
 
 PRODUCT_CHECKS = load_checks(files(__package__).joinpath("product_checks.toml").read_text())
+STAGING_CHECKS = [check for check in PRODUCT_CHECKS if check.table == STAGED]
+DIMENSION_CHECKS = [check for check in PRODUCT_CHECKS if check.table in DIMENSIONS]
 
 
 class Warehouse:
@@ -52,17 +56,19 @@ class Warehouse:
         """Create the raw table if it is absent."""
         self.database.create(RAW, RAW_SCHEMA)
 
-    def staged(self, run_time: datetime) -> DataFrame:
-        """The raw table, cleaned."""
-        return stage_products(self.database.read(RAW), run_time)
+    def read(self, table: str, run_time: datetime) -> DataFrame:
+        """A stored table, or the staging view: the raw table as a run at `run_time` cleans it."""
+        if table == STAGED:
+            return stage_products(self.database.read(RAW), run_time)
+        return self.database.read(table)
 
     def update_history(self, run_time: datetime) -> None:
         """Merge each product's latest cleaned row into the history, or start the history."""
-        update_history(self.database, HISTORY, self.staged(run_time), PRODUCT)
+        update_history(self.database, HISTORY, self.read(STAGED, run_time), PRODUCT)
 
     def rebuild_dimensions(self, run_time: datetime) -> None:
         """Write both dimensions side by side and publish them together."""
-        staged, history = self.staged(run_time), self.database.read(HISTORY)
+        staged, history = self.read(STAGED, run_time), self.database.read(HISTORY)
 
         def from_scrapes() -> Table:
             return self.database.write(WINDOW_DIMENSION, scd2_window(staged, PRODUCT, run_time))
@@ -74,13 +80,19 @@ class Warehouse:
         written = in_parallel(self.spark, [from_scrapes, from_history])
         self.database.publish(dict(zip(DIMENSIONS, written)))
 
-    def check(self, run_time: datetime, tables: Sequence[str] = (STAGED, *DIMENSIONS)) -> DataFrame:
-        """Run the declared checks of the given tables and return their report."""
-        models = {t: self.staged(run_time) if t == STAGED else self.database.read(t) for t in tables}
-        checks = [check for check in PRODUCT_CHECKS if check.table in tables]
-        return run_checks(self.spark, models, checks, run_time)
+    def check(
+        self,
+        run_time: datetime,
+        checks: Sequence[Check] = PRODUCT_CHECKS,
+        store_violations: bool = False,
+    ) -> DataFrame:
+        """Run checks on the warehouse's tables and return their report."""
+        models = {table: self.read(table, run_time) for table in tables_of(checks)}
+        store = self.database if store_violations else None
+        return run_checks(self.spark, models, checks, run_time, store)
 
     def register(self, run_time: datetime) -> None:
         """Create the catalog's layers if absent, and point their views at what is published now."""
         register_database(self.database, self.name, LAYERS)
-        save_staging_view(self.spark, f"{self.name}_{STAGED}", f"{self.name}_{RAW}", run_time)
+        if RAW in self.database.tables():
+            save_staging_view(self.spark, f"{self.name}_{STAGED}", f"{self.name}_{RAW}", run_time)

@@ -39,11 +39,9 @@ def check_sequential_values(
     further copy of a value fails, unless `ignore_repeats`.
     """
     previous = f"previous_{column}"
-    values = df.where(F.col(column).isNotNull())
-    counted = values.groupBy(*group_by, column).agg(F.count("*").alias("_rows"))
-    steps = Sequences.measure(values, group_by, [column]).neighbors(
-        counted, previous={previous: column}
-    )
+    values = df.select(*group_by, column).where(F.col(column).isNotNull())
+    counted = Sequences.of(values, group_by, [column]).counted("_rows")
+    steps = counted.neighbors(previous={previous: column}).rows()
     if datepart:
         expected = shift_time(previous, datepart, interval)
     else:
@@ -77,10 +75,8 @@ def check_exclusive_ranges(
         raise ValueError(f"gaps must be one of {', '.join(GAP_RULES)}, not {gaps!r}")
     bounds = ["lower_bound", "upper_bound"]
     ranges = df.select(*partition_by, F.col(lower).alias(bounds[0]), F.col(upper).alias(bounds[1]))
-    counted = ranges.groupBy(*partition_by, *bounds).agg(F.count("*").alias("_rows"))
-    steps = Sequences.measure(ranges, partition_by, bounds).neighbors(
-        counted, following={"_next_lower": "lower_bound", "_next_rows": "_rows"}
-    )
+    counted = Sequences.of(ranges, partition_by, bounds).counted("_rows")
+    steps = counted.neighbors(following={"_next_lower": bounds[0], "_next_rows": "_rows"}).rows()
 
     # The last copy is followed by the next range; the others by their own.
     places = steps.selectExpr(

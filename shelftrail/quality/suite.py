@@ -99,6 +99,11 @@ def load_checks(toml: str) -> list[Check]:
     return [Check(name, **(defaults | settings)) for name, settings in config["checks"].items()]
 
 
+def tables_of(checks: Sequence[Check]) -> set[str]:
+    """The names of the tables that the checks read."""
+    return {name for check in checks for name in (check.table, check.compare_to) if name}
+
+
 def run_checks(
     spark: SparkSession,
     models: Mapping[str, DataFrame],
@@ -132,7 +137,9 @@ def run_checks(
     )
 
 
-def _run_together(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[str, int | None]:
+def _run_together(
+    models: Mapping[str, DataFrame], checks: Sequence[Check]
+) -> dict[str, int | None]:
     def failing(check: Check) -> Column:
         return F.expr(check.where or "true") & RULES[check.rule].row_condition(**check.options)
 

@@ -76,18 +76,20 @@ def check_equality(
         if unmatched := {name.lower() for name in names} ^ {name.lower() for name in others}:
             raise ValueError(f"only one of the tables has the columns {sorted(unmatched)}")
 
-    def compared(df: DataFrame) -> DataFrame:
-        chosen = df.select(*map(as_column, names))
-        return chosen.select(*[_rounded(f, precision) for f in chosen.schema]) if precision else chosen
+    columns = [as_column(name) for name in names]
 
-    sides = compared(a).withColumn("which_diff", F.lit(1)).union(
-        compared(b).withColumn("which_diff", F.lit(2))
-    )
+    def side(df: DataFrame, in_a: bool) -> DataFrame:
+        values = [_rounded(field, precision) for field in df.select(*columns).schema]
+        return df.select(F.lit(in_a).alias("_in_a"), *values)
+
+    which_diff = F.when(F.col("_only_in_a"), "a_minus_b").otherwise("b_minus_a")
     return (
-        sides.groupBy(*map(as_column, names))
-        .agg(F.bit_or("which_diff").alias("which_diff"))
-        .where("which_diff <> 3")
-        .select(F.expr("elt(which_diff, 'a_minus_b', 'b_minus_a') AS which_diff"), *map(as_column, names))
+        side(a, in_a=True)
+        .union(side(b, in_a=False))
+        .groupBy(*columns)
+        .agg(F.bool_and("_in_a").alias("_only_in_a"), F.bool_or("_in_a").alias("_in_a"))
+        .where("_only_in_a OR NOT _in_a")
+        .select(which_diff.alias("which_diff"), *columns)
     )
 
 
@@ -120,17 +122,15 @@ def _paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str], strict:
 
     return counts.select(
         *[where_present(side, name).alias(f"{name}_{side}") for name in group_by for side in "ab"],
-        *[
-            f"count_{side}" if strict else where_present(side, f"count_{side}").alias(f"count_{side}")
-            for side in "ab"
-        ],
+        "count_a" if strict else where_present("a", "count_a").alias("count_a"),
+        "count_b" if strict else where_present("b", "count_b").alias("count_b"),
     )
 
 
-def _rounded(field: StructField, precision: int) -> Column:
+def _rounded(field: StructField, precision: int | None) -> Column:
     value = as_column(field.name)
-    if isinstance(field.dataType, DecimalType):
+    if precision and isinstance(field.dataType, DecimalType):
         value = F.round(value, precision)
-    elif isinstance(field.dataType, FractionalType):
+    elif precision and isinstance(field.dataType, FractionalType):
         value = value.try_cast(DecimalType(min(38, WHOLE_DIGITS + precision), precision))
     return value.alias(field.name)

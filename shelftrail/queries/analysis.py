@@ -197,14 +197,29 @@ LINK_PRODUCT_KEYS_SQL = f"""
         SELECT DISTINCT product_nk, unnest(['p' || product_id, 's' || sku, 'u' || uniq_id]) AS id
         FROM ({STAGED_SQL})
     ),
-    links AS (SELECT DISTINCT a.product_nk AS a, b.product_nk AS b FROM ids a JOIN ids b USING (id)),
+    links(a, b) AS (SELECT DISTINCT a.product_nk, b.product_nk FROM ids a JOIN ids b USING (id)),
     reach AS (
-        SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
+        SELECT a, b FROM links
+        UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
     )
     SELECT a AS product_nk, min(b) AS cluster_key, count(*) AS cluster_size FROM reach GROUP BY a
 """
 
 
+def key_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which identifier the natural keys of each delivery come from."""
+    return profiling.key_sources(staged(spark, data_dir))
+
+
+KEY_SOURCES_SQL = f"""
+    SELECT delivered_on,
+        CASE product_nk WHEN product_id THEN 'product_id' WHEN sku THEN 'sku'
+            WHEN uniq_id THEN 'uniq_id' END AS key_source,
+        count(*) AS row_count, count(DISTINCT product_nk) AS products
+    FROM ({STAGED_SQL}) GROUP BY ALL
+"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty strings, distinct values and top length of each text column per delivery."""
     raw = read_source(spark, data_dir, "raw_products")

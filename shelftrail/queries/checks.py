@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.functions import natural_key, normalize_case
+from shelftrail.execution import materialize
+from shelftrail.functions import natural_key, normalize_case, parse_price
 from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.model import IDENTIFIERS, Entity
 from shelftrail.operators.cleaning import fill_defaults
@@ -85,6 +86,37 @@ CHECK_NOT_EMPTY_STRING_SQL = " UNION ALL ".join(
 )
 
 
+# Price texts that change their meaning when all but digits and dots is deleted.
+MISLEADING_PRICES = {
+    "minus_sign": r"^[^0-9]*-[^0-9 ]?[0-9]",
+    "decimal_comma": r"[0-9],[0-9]{1,2}([^0-9]|\z)",
+    "several_numbers": r"[0-9][.,]*[^0-9.,][^0-9]*[0-9]",
+    "foreign_digits": r"[^\P{Nd}0-9]",
+}
+
+
+def check_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price texts that cleaning turns into a plausible but wrong amount, with the reason.
+
+    No check on the cleaned price can find them: '-5' and '10 - 20' have become 5 and 1020.
+    """
+    raw = read_source(spark, data_dir, "raw_products")
+    texts = raw.groupBy(F.col("price").alias("price_text")).agg(F.count("*").alias("n_records"))
+    readable = texts.withColumn("read_as", parse_price("price_text")).where("read_as IS NOT NULL")
+    rules = {name: F.col("price_text").rlike(regex) for name, regex in MISLEADING_PRICES.items()}
+    return rows.broken_rules(readable, rules, name="reason")
+
+
+CHECK_MISREAD_PRICES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{reason}' AS reason, price AS price_text, count(*) AS n_records,
+        try_cast(regexp_replace(price, '[^0-9.]', '', 'g') AS DECIMAL(18,2)) AS read_as
+    FROM raw_products WHERE regexp_matches(price, '{regex}') AND read_as IS NOT NULL GROUP BY price
+    """
+    for reason, regex in MISLEADING_PRICES.items()
+)
+
+
 def check_columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that do not start at their scrape time."""
     history = read_source(spark, data_dir, "product_snapshot")
@@ -163,7 +195,8 @@ def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_AT_LEAST_ONE_SQL = f"""
-    SELECT brand, count(*) AS row_count FROM ({STAGED_SQL}) GROUP BY brand HAVING max(gtin13) IS NULL
+    SELECT brand, count(*) AS row_count FROM ({STAGED_SQL})
+    GROUP BY brand HAVING max(gtin13) IS NULL
 """
 
 
@@ -238,6 +271,24 @@ CHECK_EQUAL_ROWCOUNT_SQL = """
 """
 
 
+def check_equal_rowcount_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands whose row count the migration changed, also those that it lost or made up."""
+    counts = tables.check_equal_rowcount(*_exports(spark, data_dir), ["brand"], strict=True)
+    return counts.where("diff_count > 0").selectExpr(
+        "coalesce(brand_a, brand_b) AS brand", "count_a", "count_b", "diff_count"
+    )
+
+
+CHECK_EQUAL_ROWCOUNT_STRICT_SQL = """
+    SELECT coalesce(a.brand, b.brand) AS brand, coalesce(a.n, 0) AS count_a,
+        coalesce(b.n, 0) AS count_b, abs(count_a - count_b) AS diff_count
+    FROM (SELECT brand, count(*) AS n FROM export_products_v1 GROUP BY ALL) a
+    FULL JOIN (SELECT brand, count(*) AS n FROM export_products_v2 GROUP BY ALL) b
+        ON a.brand IS NOT DISTINCT FROM b.brand
+    WHERE diff_count > 0
+"""
+
+
 def check_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, whether fewer quotes expired than were accepted."""
     quotes = read_source(spark, data_dir, "shipping_quotes")
@@ -249,7 +300,9 @@ def check_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_FEWER_ROWS_THAN_SQL = """
-    WITH counts AS (SELECT product_nk, quote_status, count(*) AS n FROM shipping_quotes GROUP BY ALL)
+    WITH counts AS (
+        SELECT product_nk, quote_status, count(*) AS n FROM shipping_quotes GROUP BY ALL
+    )
     SELECT a.product_nk AS product_nk_a, b.product_nk AS product_nk_b,
         a.n AS count_our_model, b.n AS count_comparison_model,
         if(a.n >= b.n, greatest(a.n - b.n, 1), 0) AS row_count_delta
@@ -300,7 +353,8 @@ def overlapping_pairs_sql(versions: str) -> str:
     """DuckDB SQL that tries every pair of a product's versions."""
     return f"""
         WITH spans AS (
-            SELECT product_nk AS k, valid_from, valid_to, coalesce(valid_to, {END_OF_TIME_SQL}) AS stop
+            SELECT product_nk AS k, valid_from, valid_to,
+                coalesce(valid_to, {END_OF_TIME_SQL}) AS stop
             FROM ({versions})
         )
         SELECT k, x.valid_from AS vf, x.valid_to AS vt,
@@ -315,10 +369,11 @@ CHECK_NO_OVERLAPS_SQL = overlapping_pairs_sql("FROM product_snapshot")
 
 
 def check_window_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlapping pairs in the alternate dimension, whose intervals need only keys and times."""
+    """The overlapping pairs in the alternate dimension, built here from keys and times alone."""
     times = staged(spark, data_dir).select("product_nk", "updated_at")
     versions = scd2_window(times, Entity("product_nk"), RUN_TIME)
-    return ordering.check_no_overlaps(versions, "product_nk")
+    bounds = materialize(versions.select("product_nk", "valid_from", "valid_to"))
+    return ordering.check_no_overlaps(bounds, "product_nk")
 
 
 CHECK_WINDOW_OVERLAPS_SQL = overlapping_pairs_sql(SCD2_WINDOW_SQL)

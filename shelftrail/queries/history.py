@@ -66,7 +66,9 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_history(spark, data_dir, close_absent_at=None)
 
 
-def merged_history_sql(scrapes: str, batch: str = "product_nk", start: str = "product_snapshot") -> str:
+def merged_history_sql(
+    scrapes: str, batch: str = "product_nk", start: str = "product_snapshot"
+) -> str:
     """DuckDB SQL for the history `start` after merging each `batch` of the scrapes in turn."""
     return f"""
         WITH stored AS (SELECT * FROM {start}),
@@ -109,6 +111,25 @@ SNAPSHOT_MERGE_CLOSING_ABSENT_SQL = f"""
 """
 
 
+def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What `snapshot_merge` would do, in numbers of products, without writing anything."""
+    versions = read_source(spark, data_dir, "product_snapshot")
+    outcomes = history.merge_outcomes(versions, staged(spark, data_dir), PRODUCT)
+    return outcomes.withColumnRenamed("keys", "products")
+
+
+MERGE_OUTCOMES_SQL = f"""
+    SELECT CASE WHEN updated_at IS NULL THEN 'absent' WHEN since IS NULL THEN 'opened'
+            WHEN updated_at > since THEN 'replaced' ELSE 'ignored' END AS outcome,
+        count(*) AS products, CAST(sum(coalesce(versions, 0)) AS BIGINT) AS open_versions
+    FROM ({SNAPSHOT_INIT_SQL}) FULL JOIN (
+        SELECT product_nk, max(valid_from) AS since, count(*) AS versions FROM product_snapshot
+        WHERE valid_to IS NULL AND product_nk IS NOT NULL GROUP BY product_nk
+    ) USING (product_nk)
+    GROUP BY outcome
+"""
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that one merge per delivery would have left, built in a single pass."""
     database = new_database(spark)
@@ -118,10 +139,11 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PER_DELIVERY = "product_nk, delivered_on"
+_NO_HISTORY = "product_snapshot WHERE false"
 
 SNAPSHOT_BACKFILL_SQL = f"""
     SELECT {VERSION_SQL}
-    FROM ({merged_history_sql(STAGED_BY_DELIVERY_SQL, PER_DELIVERY, "product_snapshot WHERE false")})
+    FROM ({merged_history_sql(STAGED_BY_DELIVERY_SQL, PER_DELIVERY, _NO_HISTORY)})
 """
 
 
@@ -245,7 +267,9 @@ REPAIR_HISTORY_SQL = f"""
 """
 
 
-def _merged_history(spark: SparkSession, data_dir: str, close_absent_at: datetime | None) -> DataFrame:
+def _merged_history(
+    spark: SparkSession, data_dir: str, close_absent_at: datetime | None
+) -> DataFrame:
     database = new_database(spark)
     database.attach(HISTORY, SCHEMAS["product_snapshot"], source_path(data_dir, "product_snapshot"))
     scrapes = staged(spark, data_dir)

@@ -10,7 +10,7 @@ from shelftrail.model import PRODUCT, Entity
 from shelftrail.operators.dimensions import scd2_from_snapshot, scd2_window
 from shelftrail.operators.history import snapshot_merge
 from shelftrail.plans.warehouse import DIMENSIONS, PRODUCT_CHECKS, QUALITY_REPORT, STAGED
-from shelftrail.quality.suite import Check, load_checks, run_checks
+from shelftrail.quality.suite import Check, load_checks, run_checks, tables_of
 from shelftrail.queries import checks
 from shelftrail.queries.common import RUN_TIME, STAGED_SQL, new_database, staged, stored
 from shelftrail.queries.history import SCD2_WINDOW_SQL, SNAPSHOT_MERGE_SQL, snapshot_dimension_sql
@@ -58,7 +58,9 @@ _PRODUCT_VIOLATIONS_SQL = {
     ),
     "dim_product_nk_not_null": "FROM dim WHERE product_nk IS NULL",
     "dim_is_current_not_null": "FROM dim WHERE is_current IS NULL",
-    "dim_unique_combination": "SELECT 1 FROM dim GROUP BY product_nk, valid_from HAVING count(*) > 1",
+    "dim_unique_combination": (
+        "SELECT 1 FROM dim GROUP BY product_nk, valid_from HAVING count(*) > 1"
+    ),
     "dim_single_current": (
         "SELECT 1 FROM dim GROUP BY product_nk HAVING count(*) FILTER (is_current) <> 1"
     ),
@@ -78,8 +80,7 @@ def check_suite_with_thresholds(
     spark: SparkSession, data_dir: str, suite: Sequence[Check] = TRADE_CHECKS
 ) -> DataFrame:
     """The report of a configured suite across tables, stored with each check's violating rows."""
-    names = {name for check in suite for name in (check.table, check.compare_to) if name}
-    models = {name: read_source(spark, data_dir, name) for name in names}
+    models = {name: read_source(spark, data_dir, name) for name in tables_of(suite)}
     database = new_database(spark)
     return database.replace(QUALITY_REPORT, run_checks(spark, models, suite, RUN_TIME, database))
 

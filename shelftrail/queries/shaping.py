@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from shelftrail.functions import safe_divide
 from shelftrail.functions.calendar import EPOCH
 from shelftrail.model import FEED_TEXT_COLUMNS
-from shelftrail.operators import reshape, selection
+from shelftrail.operators import reshape, selection, series
 from shelftrail.operators.cleaning import blank_to_null
 from shelftrail.queries.checks import AVAILABILITIES
 from shelftrail.queries.common import STAGED_SQL, staged
-from shelftrail.sources import series
 from shelftrail.sources.declared import read_source
 
 FEED_TEXT_SQL = ", ".join(FEED_TEXT_COLUMNS)
@@ -128,9 +127,8 @@ GROUP_BY_FIRST_SQL = f"""
 
 def pivot_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stock overview: per delivery and brand, one row count for each stock state."""
-    return reshape.pivot(
-        staged(spark, data_dir), ["delivered_on", "brand"], "availability", AVAILABILITIES, prefix="n_"
-    )
+    scrapes, by = staged(spark, data_dir), ["delivered_on", "brand"]
+    return reshape.pivot(scrapes, by, "availability", AVAILABILITIES, prefix="n_")
 
 
 PIVOT_AVAILABILITY_SQL = f"""

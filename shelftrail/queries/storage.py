@@ -9,7 +9,7 @@ from shelftrail.execution import scratch_folder
 from shelftrail.model import PRODUCT
 from shelftrail.operators.dimensions import scd2_from_snapshot
 from shelftrail.plans.warehouse import RAW, SNAPSHOT_DIMENSION
-from shelftrail.queries.common import RUN_TIME, delivery_days, new_database
+from shelftrail.queries.common import RUN_TIME, delivery_days, new_database, stored
 from shelftrail.queries.history import SCD2_FROM_SNAPSHOT_SQL
 from shelftrail.sources import catalog
 from shelftrail.sources.copies import prototype
@@ -49,7 +49,8 @@ def prototype_table(spark: SparkSession, data_dir: str) -> DataFrame:
     history, database = read_source(spark, data_dir, "product_snapshot"), new_database(spark)
     database.replace(SNAPSHOT_DIMENSION, scd2_from_snapshot(history, PRODUCT, RUN_TIME))
     with prototype(database, {SNAPSHOT_DIMENSION: {"rating": "DECIMAL(3,2)"}}) as views:
-        return database.replace("core.dim_product_prototype", spark.table(views[SNAPSHOT_DIMENSION]))
+        # The view goes with the scratch area, so what it shows is stored first.
+        return stored("core.dim_product_prototype", spark.table(views[SNAPSHOT_DIMENSION]))
 
 
 PROTOTYPE_TABLE_SQL = f"""

@@ -76,12 +76,12 @@ def find_tables(
     spark: SparkSession, database_pattern: str, table_pattern: str, exclude: str = ""
 ) -> list[str]:
     """The sorted 'database.table' names that match SQL LIKE patterns, in any case."""
-    databases = spark.sql("SHOW DATABASES").toDF("name").where(F.col("name").ilike(database_pattern))
+    databases = spark.sql("SHOW DATABASES").toDF("name")
     name = F.col("tableName")
     wanted = name.ilike(table_pattern) & ~name.ilike(exclude) & ~F.col("isTemporary")
     return sorted(
         f"{table.namespace}.{table.tableName}"
-        for database in databases.collect()
+        for database in databases.where(F.col("name").ilike(database_pattern)).collect()
         for table in spark.sql(f"SHOW TABLES IN {database.name}").where(wanted).collect()
     )
 

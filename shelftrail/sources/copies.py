@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,10 +13,11 @@ from pyspark.sql import SparkSession
 from shelftrail.execution import in_parallel, scratch_folder
 from shelftrail.functions.columns import quoted
 from shelftrail.sources.catalog import create_database, save_view, stored_table_sql
-from shelftrail.sources.database import Database, Table
+from shelftrail.sources.database import Database, Table, unused_folders
 from shelftrail.sources.files import Folder
 
 BACKUP_DAYS = 7
+FILES = "files"
 
 
 def copy_tables(source: Database, target: Database) -> None:
@@ -24,18 +26,15 @@ def copy_tables(source: Database, target: Database) -> None:
     Spark rewrites every table, so the copy shares no file with the source. The target changes only
     once all tables are written; those that the source lacks are dropped at the same instant.
     """
-
-    def copy(name: str, table: Table) -> Table:
-        folders = target.write(name, source.scan(table)).folders if table.folders else []
-        return Table(table.schema, folders, table.batches)
-
-    tables = source.tables()
-    copied = in_parallel(source.spark, [partial(copy, *entry) for entry in tables.items()])
-    target.publish(dict(zip(tables, copied)), drop_others=True)
+    target.publish(_rewrite(source, target), drop_others=True)
 
 
 class Copies:
-    """Named database copies under one location. Backups are named 'backup_yyyyMMdd'."""
+    """Named database copies under one location. Backups are named 'backup_yyyyMMdd'.
+
+    The copies that are taken together are written once, to files in a folder of their own. Files
+    never change, so each copy can still be changed or expire without affecting the others.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -53,16 +52,26 @@ class Copies:
         dated = filter(None, (re.fullmatch(r"backup_(\d{8})", name) for name in self.names()))
         return {date.fromisoformat(match[1]): self[match[0]] for match in dated}
 
-    def backup_tables(self, source: Database, day: date, keep_days: int = BACKUP_DAYS) -> None:
+    def take(self, source: Database, names: Sequence[str]) -> None:
+        """Create or replace each of the named copies, with one pass over `source` for them all."""
+        tables = {
+            name: replace(table, folders=[f"../{FILES}/{folder}" for folder in table.folders])
+            for name, table in _rewrite(source, self[FILES]).items()
+        }
+        for name in names:
+            self[name].publish(tables, drop_others=True)
+
+    def backup_tables(
+        self, source: Database, day: date, keep_days: int = BACKUP_DAYS, also: Sequence[str] = ()
+    ) -> None:
         """Write or replace the backup of `day`; then expire those `keep_days` or more before it.
 
         Going by age rather than by count also clears the backups that missed runs left behind.
+        The copies named in `also` are taken in the same pass.
         """
         if keep_days < 1:
             raise ValueError("keep_days must be at least 1, or the new backup would expire")
-        if not source.tables():
-            raise LookupError(f"there is nothing to back up in {source.location}")
-        copy_tables(source, self[f"backup_{day:%Y%m%d}"])
+        self.take(source, [f"backup_{day:%Y%m%d}", *also])
         for taken_on, backup in self.backups().items():
             if taken_on <= day - timedelta(days=keep_days):
                 backup.publish({}, drop_others=True)
@@ -75,9 +84,9 @@ class Copies:
         copy_tables(backups[day], target)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced copies and expired backups, to delete while no job is running."""
-        names = Folder(self.spark, self.location).names()
-        return [folder for name in names for folder in self[name].unused_folders()]
+        """Folders that no copy needs any longer, to delete while no job is running."""
+        databases = [self[name] for name in Folder(self.spark, self.location).names()]
+        return unused_folders(databases)
 
 
 @contextmanager
@@ -94,9 +103,23 @@ def prototype(
     try:
         views = {name: f"{area}.{name.replace('.', '_')}" for name in new_columns}
         for name, columns in new_columns.items():
-            nulls = [f"CAST(NULL AS {kind}) AS {quoted(column)}" for column, kind in columns.items()]
+            nulls = [f"CAST(NULL AS {kind}) AS {quoted(new)}" for new, kind in columns.items()]
             rows = stored_table_sql(database, database.table(name), holder=area)
             save_view(spark, views[name], f"SELECT {', '.join(['*', *nulls])} FROM ({rows})")
         yield views
     finally:
         spark.sql(f"DROP DATABASE {area} CASCADE")
+
+
+def _rewrite(source: Database, target: Database) -> dict[str, Table]:
+    """Write all tables of `source` into `target` side by side, without publishing them."""
+
+    def rewrite(name: str, table: Table) -> Table:
+        folders = target.write(name, source.scan(table)).folders if table.folders else []
+        return replace(table, folders=folders)
+
+    tables = source.tables()
+    if not tables:
+        raise LookupError(f"there is nothing to copy in {source.location}")
+    written = in_parallel(source.spark, [partial(rewrite, *entry) for entry in tables.items()])
+    return dict(zip(tables, written))

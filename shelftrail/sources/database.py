@@ -9,6 +9,7 @@ Files are never changed or deleted; `unused_folders` says which ones may go. The
 """
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
@@ -22,7 +23,7 @@ from shelftrail.sources.files import Folder, literal_path
 
 @dataclass(frozen=True)
 class Table:
-    """A schema in DDL, the folders that hold the rows, and the last batch of each feeding stream."""
+    """A schema in DDL, the folders that hold the rows, and each stream's last appended batch."""
 
     schema: str
     folders: Sequence[str] = ()
@@ -43,7 +44,8 @@ class Database:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = Folder(spark, location).uri()
+        self._root = Folder(spark, location)
+        self.location = self._root.uri
         self._published = Folder(spark, f"{self.location}/_published")
         self._publishing = threading.Lock()
 
@@ -69,7 +71,7 @@ class Database:
 
     def attach(self, name: str, schema: str, path: str) -> None:
         """Start a table from Parquet data that lies elsewhere, without copying or changing it."""
-        self.publish({name: Table(schema, [Folder(self.spark, path).uri()])})
+        self.publish({name: Table(schema, [Folder(self.spark, path).uri])})
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Create or replace a table, and return the stored rows. `df` may read the old ones."""
@@ -95,8 +97,7 @@ class Database:
         """The rows in a table's folders, published or not."""
         paths = [literal_path(self.path(folder)) for folder in table.folders]
         if not paths:
-            no_rows = self.spark.sql(f"SELECT CAST(NULL AS STRUCT<{table.schema}>) AS row LIMIT 0")
-            return no_rows.select("row.*")
+            return no_rows(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def write(self, name: str, df: DataFrame, split_by: str | None = None) -> Table:
@@ -121,18 +122,7 @@ class Database:
 
     def path(self, folder: str) -> str:
         """Where one of a table's folders lies."""
-        return folder if ":/" in folder else f"{self.location}/{folder}"
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or unfinished tables, to delete while no job is running."""
-        used = {"/".join(f.split("/")[:2]) for t in self.tables().values() for f in t.folders}
-        stored = [
-            f"{name}/{write}"
-            for name in Folder(self.spark, self.location).names()
-            if not name.startswith("_")
-            for write in Folder(self.spark, self.path(name)).names()
-        ]
-        return [self.path(folder) for folder in stored if folder not in used]
+        return self._root.resolve(folder)
 
     def _latest(self) -> tuple[int, dict[str, Table]]:
         names = [name for name in self._published.names() if name.endswith(".json")]
@@ -142,5 +132,28 @@ class Database:
         return int(names[-1].removesuffix(".json")), {n: Table(**t) for n, t in state.items()}
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that, unlike `createDataFrame([])`, the optimizer knows to be empty."""
+    return spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema}>) AS row LIMIT 0").select("row.*")
+
+
+def unused_folders(databases: Sequence[Database]) -> list[str]:
+    """Folders of replaced, dropped or unfinished tables, to delete while no job is running.
+
+    Databases that share files must be given together.
+    """
+    used = {d.path(f) for d in databases for table in d.tables().values() for f in table.folders}
+    used |= {path.rpartition("/")[0] for path in used}
+    written = [
+        d.path(f"{table}/{write}")
+        for d in databases
+        for table in Folder(d.spark, d.location).names()
+        if not table.startswith("_")
+        for write in Folder(d.spark, d.path(table)).names()
+        if re.fullmatch("[0-9a-f]{32}", write)
+    ]
+    return [path for path in written if path not in used]
+
+
 def _ddl(df: DataFrame) -> str:
     return df.schema.toNullable().toDDL()

@@ -31,6 +31,10 @@ CSV_OPTIONS = {
     "columnPruning": False,
 }
 
+UNTRIMMED_CSV_SQL = """
+    map('escape', '"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')
+"""
+
 FILE_ID_SQL = (
     r"""coalesce(
         try_cast(nullif(
@@ -57,7 +61,11 @@ def csv_scan(
 
 
 def pattern_scan(
-    spark: SparkSession, folder: str, pattern: str, schema: str = FEED_SCHEMA, multiline: bool = True
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    schema: str = FEED_SCHEMA,
+    multiline: bool = True,
 ) -> DataFrame:
     """`csv_scan` of the files whose whole name matches a regex. The others are never opened."""
     return csv_scan(spark, [folder], schema, multiline).where(name_matches(pattern))
@@ -107,8 +115,9 @@ def good_records(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The file, `error` and `record` text of each malformed record of a scan."""
-    return records.where("error IS NOT NULL").select(*FILE_ID, "error", "record")
+    """The number of malformed records (`n_records`) of a scan, per file and `error`."""
+    malformed = records.where("error IS NOT NULL")
+    return malformed.groupBy(*FILE_ID, "error").agg(F.count("*").alias("n_records"))
 
 
 def _as_text(fields: StructType) -> StructType:
@@ -126,7 +135,7 @@ def _typed(texts: DataFrame, fields: StructType) -> DataFrame:
             errors.append(f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN 'bad_{field.name}'")
         values.append(f"{value} AS {name}")
 
-    record = f"""coalesce(_unparsed, to_csv(struct({", ".join(names)}), map('escape', '"')))"""
+    record = f"coalesce(_unparsed, to_csv(struct({', '.join(names)}), {UNTRIMMED_CSV_SQL}))"
     return (
         texts.selectExpr(
             *[f"if({name} IN ('', '{NULL_TEXT}'), NULL, {name}) AS {name}" for name in names],

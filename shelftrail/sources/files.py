@@ -15,18 +15,24 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._as_path(location)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._as_path(location)
+        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._file_system.makeQualified(given)
+
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, independent of any working directory."""
+        return self._path.toString()
+
+    def resolve(self, path: str) -> str:
+        """The full location of a path, which counts from this folder unless it is absolute."""
+        return self._as_path(self._path, path).toString()
 
     def exists(self) -> bool:
         """Whether anything is stored at the location."""
         return self._file_system.exists(self._path)
 
-    def uri(self) -> str:
-        """The location with its scheme, independent of any working directory."""
-        return self._file_system.makeQualified(self._path).toString()
-
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self.exists():

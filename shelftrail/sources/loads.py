@@ -32,7 +32,11 @@ def rejected_table(table: str) -> str:
 
 
 def load_skip_errors(
-    database: Database, table: str, folder: str, pattern: str = PRODUCT_FILES, multiline: bool = True
+    database: Database,
+    table: str,
+    folder: str,
+    pattern: str = PRODUCT_FILES,
+    multiline: bool = True,
 ) -> None:
     """Replace the table by the good records of the files whose names match `pattern`.
 

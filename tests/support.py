@@ -1,8 +1,9 @@
 """Build small tables and compare results as bags of rows."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,11 +15,29 @@ from pyspark.sql.types import StructType
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def table(spark, schema, rows):
-    """A DataFrame of the given tuples."""
+def arrow_table(schema, rows):
+    """An Arrow table of the given tuples, for a schema in Spark DDL."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark, schema, rows):
+    """A DataFrame of the given tuples."""
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def evaluate(spark, expression, schema, rows):
+    """The expression's value for each row, in order. Rows of one column need no tuple."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [row[0] for row in table(spark, schema, rows).select(expression).collect()]
+
+
+def plan(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
 
 
 def bag(rows):
@@ -67,11 +86,15 @@ def assert_matches_sql(df, sql, folder):
 
 
 def _floats_last(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    exact = ["" if _is_finite_float(value) else repr(value) for value in row]
+    return exact, [value for value in row if _is_finite_float(value)]
+
+
+def _is_finite_float(value):
+    return isinstance(value, float) and math.isfinite(value)
 
 
 def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float):
+    if _is_finite_float(a) and _is_finite_float(b):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
+    return repr(a) == repr(b)
