@@ -47,6 +47,12 @@ def shift_time(moment: ColumnOrName, datepart: str, steps: Column | int) -> Colu
     return F.timestamp_add(unit, steps, moment.cast("timestamp_ntz"))
 
 
+def epoch_microseconds(moment: ColumnOrName) -> Column:
+    """The microseconds from 1970 to a date or zoneless timestamp."""
+    elapsed = as_column(moment).cast("timestamp_ntz") - F.lit(EPOCH.date())
+    return (elapsed.cast("decimal(20,6)") * MICROSECONDS_PER_UNIT["second"]).cast("bigint")
+
+
 def timestamp_text(moment: ColumnOrName) -> Column:
     """A zoneless timestamp as yyyy-MM-dd HH:mm:ss.SSSSSS, the form in which keys hash it.
 
@@ -69,7 +75,5 @@ def _units_since_origin(moment: Column, unit: str) -> Column:
         return F.floor((F.year(day) * 12 + F.month(day) - 1) / MONTHS_PER_UNIT[unit])
     if unit in DAYS_PER_UNIT:
         return F.floor((F.unix_date(day) + DAYS_FROM_MONDAY_TO_EPOCH) / DAYS_PER_UNIT[unit])
-    seconds = (moment.cast("timestamp_ntz") - F.lit(EPOCH.date())).cast("decimal(20,6)")
-    microseconds = (seconds * MICROSECONDS_PER_UNIT["second"]).cast("bigint")
-    length = F.lit(MICROSECONDS_PER_UNIT[unit])
+    microseconds, length = epoch_microseconds(moment), F.lit(MICROSECONDS_PER_UNIT[unit])
     return F.call_function("div", microseconds - F.pmod(microseconds, length), length)

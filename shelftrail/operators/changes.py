@@ -13,7 +13,7 @@ from shelftrail.functions.columns import as_value
 from shelftrail.model import Entity
 from shelftrail.operators.history import latest_rows, valid_at
 from shelftrail.operators.selection import deduplicate
-from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.sequences import with_neighbors
 
 PRICE_COLUMNS = ("old_price", "old_currency", "new_price", "new_currency")
 
@@ -24,17 +24,22 @@ def price_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
     Scrapes without a price are passed over, so an outage does not show up as two changes.
     """
     key, time = entity.key, entity.updated_at
-    scrapes = scrapes.where(F.col(key).isNotNull())
-    priced = materialize(
-        deduplicate(scrapes, [key, time], _deciding(entity, ["price", "currency"]).tiebreak)
-        .where(F.col("price").isNotNull())
-        .selectExpr(key, time, "price AS new_price", "currency AS new_currency")
+    before = {"old_price": "price", "old_currency": "currency"}
+    differs = "NOT (old_price <=> price AND old_currency <=> currency)"
+    keyed, tiebreak = scrapes.dropna(subset=key), _deciding(entity, list(before.values())).tiebreak
+
+    # Most scrapes repeat the one before. Once they are gone, few are left to compare across gaps.
+    new_prices = materialize(
+        with_neighbors(keyed, [key], [time], previous=before, tiebreak=tiebreak)
+        .where(f"price IS NOT NULL AND {differs}")
+        .select(key, time, "price", "currency")
+    )
+    return (
+        with_neighbors(new_prices, [key], [time], previous=before)
+        .where(f"old_price IS NOT NULL AND {differs}")
+        .withColumnsRenamed({time: "changed_at", "price": "new_price", "currency": "new_currency"})
+        .select(key, "changed_at", *PRICE_COLUMNS, _price_ratio())
     )
-    before = {"old_price": "new_price", "old_currency": "new_currency"}
-    steps = Sequences.of(priced, [key], [time]).neighbors(previous=before).rows()
-    return steps.where(
-        "old_price IS NOT NULL AND NOT (old_price = new_price AND old_currency <=> new_currency)"
-    ).select(key, F.col(time).alias("changed_at"), *PRICE_COLUMNS, _price_ratio())
 
 
 def attribute_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
@@ -42,11 +47,11 @@ def attribute_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
     key, time = entity.key, entity.updated_at
     before = {f"_old_{name}": name for name in (time, *entity.attributes)}
     fields = [f"'{name}', string(_old_{name}), string({name})" for name in entity.attributes]
+    all_same = " AND ".join(f"_old_{name} <=> {name}" for name in entity.attributes)
+    keyed = scrapes.dropna(subset=key)
     return (
-        Sequences.of(scrapes.where(F.col(key).isNotNull()), [key], [time])
-        .neighbors(previous=before, tiebreak=entity.tiebreak)
-        .rows()
-        .where(F.col(f"_old_{time}").isNotNull())
+        with_neighbors(keyed, [key], [time], previous=before, tiebreak=entity.tiebreak)
+        .where(f"_old_{time} IS NOT NULL AND NOT ({all_same})")
         .selectExpr(
             key,
             f"{time} AS changed_at",

@@ -3,33 +3,37 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrail.functions import concat_key, surrogate_key, timestamp_text
 from shelftrail.model import Entity
 from shelftrail.operators.cleaning import stamp_loaded_at
-from shelftrail.operators.history import snapshot_init
+from shelftrail.operators.history import drop_late_deliveries
 from shelftrail.operators.selection import distinct_rows
-from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.sequences import merge_runs, with_neighbors
 
 
 def scrape_versions(
     scrapes: DataFrame, entity: Entity, previous: Mapping[str, str] | None = None
-) -> Sequences:
+) -> DataFrame:
     """One row per key and update time, with the key's next update time as `valid_to`.
 
     `previous` adds columns of the version before, as {new name: column}.
     """
-    return Sequences.of(scrapes, [entity.key], [entity.updated_at]).neighbors(
-        previous=previous, following={"valid_to": entity.updated_at}, tiebreak=entity.tiebreak
+    return with_neighbors(
+        scrapes,
+        [entity.key],
+        [entity.updated_at],
+        previous=previous,
+        following={"valid_to": entity.updated_at},
+        tiebreak=entity.tiebreak,
     )
 
 
 def scd2_contiguous(scrapes: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
     """A dimension in which every scrape is valid until the next: no gaps and no overlaps."""
-    versions = scrape_versions(scrapes, entity).rows()
-    versions = versions.withColumn("valid_from", F.col(entity.updated_at))
+    versions = scrape_versions(scrapes, entity).withColumn("valid_from", F.col(entity.updated_at))
     version_key = surrogate_key([entity.key, timestamp_text("valid_from")])
     return _as_dimension(versions, entity, version_key, run_time)
 
@@ -40,7 +44,7 @@ def scd2_window(scrapes: DataFrame, entity: Entity, run_time: datetime) -> DataF
     That is the longest time for which its values may have held. Neighbouring versions therefore
     overlap; use `scd2_contiguous` where each moment must have one answer.
     """
-    versions = scrape_versions(scrapes, entity, previous={"_previous_at": entity.updated_at}).rows()
+    versions = scrape_versions(scrapes, entity, previous={"_previous_at": entity.updated_at})
     versions = versions.withColumn("valid_from", F.coalesce("_previous_at", entity.updated_at))
     version_key = surrogate_key([entity.key, timestamp_text("_previous_at")])
     return _as_dimension(versions, entity, version_key, run_time)
@@ -65,20 +69,8 @@ def collapse_unchanged_versions(scrapes: DataFrame, entity: Entity) -> DataFrame
 
     `merged_versions` counts the run's scrape times. A return to earlier values starts a new run.
     """
-    key, start = entity.key, F.col(entity.updated_at)
-    before = {f"_old_{name}": name for name in (entity.updated_at, *entity.attributes)}
-    versions = scrape_versions(scrapes.where(F.col(key).isNotNull()), entity, before)
-
-    changed = F.col(f"_old_{entity.updated_at}").isNull()
-    for name in entity.attributes:
-        changed |= ~F.col(name).eqNullSafe(F.col(f"_old_{name}"))
-    runs = versions.running(maxima={"valid_from": F.when(changed, start)}).rows()
-
-    all_closed = F.count("valid_to") == F.count("*")
-    return runs.groupBy(key, *entity.attributes, "valid_from").agg(
-        F.when(all_closed, F.max("valid_to")).alias("valid_to"),
-        F.count("*").alias("merged_versions"),
-    )
+    keyed = scrapes.where(F.col(entity.key).isNotNull())
+    return merge_runs(keyed, entity.key, entity.updated_at, entity.attributes, entity.tiebreak)
 
 
 def compare_dimensions(scrapes: DataFrame, entity: Entity, delivery: str) -> DataFrame:
@@ -87,22 +79,25 @@ def compare_dimensions(scrapes: DataFrame, entity: Entity, delivery: str) -> Dat
     `window_versions` counts the versions that all scrapes give, `snapshot_versions` those that the
     merges keep, and `same_intervals` those with the same start and end in both.
     """
-    key, times_only = entity.key, Entity(entity.key, updated_at=entity.updated_at)
-    times = scrapes.where(F.col(key).isNotNull()).select(key, entity.updated_at, delivery)
-    interval = [key, entity.updated_at, "valid_to"]
-    scraped = scrape_versions(times, times_only).rows()
-    merged = snapshot_init(times, times_only, delivery)
+    key, time = entity.key, entity.updated_at
+    times = scrapes.where(F.col(key).isNotNull()).select(key, time, delivery)
+    # Each time counts for the first delivery that brought it, the only one that can merge it.
+    versions = scrape_versions(times, Entity(key, updated_at=time, prefer=(delivery,)))
+    newest = versions.groupBy(key, delivery).agg(
+        F.count("*").alias("brought"),
+        F.max_by("valid_to", time).alias("next_scrape"),
+        F.max(time).alias(time),
+    )
+
+    # From here on a key has one row per delivery.
+    deliveries = Window.partitionBy(key).orderBy(delivery)
+    everything = deliveries.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    newest = newest.withColumn("window_versions", F.sum("brought").over(everything))
     return (
-        scraped.selectExpr(*interval, "1 AS seen", "0 AS kept")
-        .union(merged.selectExpr(*interval, "0", "1"))
-        .groupBy(*interval)
-        .agg(F.max("seen").alias("seen"), F.max("kept").alias("kept"))
-        .groupBy(key)
-        .agg(
-            F.sum("seen").alias("window_versions"),
-            F.sum("kept").alias("snapshot_versions"),
-            F.sum(F.col("seen") * F.col("kept")).alias("same_intervals"),
-        )
+        drop_late_deliveries(newest, entity, delivery)
+        .withColumn("is_same", F.lead(time).over(deliveries).eqNullSafe(F.col("next_scrape")))
+        .groupBy(key, "window_versions")
+        .agg(F.count("*").alias("snapshot_versions"), F.count_if("is_same").alias("same_intervals"))
     )
 
 

@@ -13,7 +13,7 @@ from shelftrail.functions import surrogate_key, timestamp_text
 from shelftrail.functions.columns import as_value
 from shelftrail.model import Entity
 from shelftrail.operators.selection import deduplicate
-from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.sequences import with_neighbors
 from shelftrail.operators.skew import lookup_join
 
 
@@ -26,6 +26,15 @@ def latest_rows(scrapes: DataFrame, entity: Entity, delivery: str | None = None)
     )
 
 
+def drop_late_deliveries(latest: DataFrame, entity: Entity, delivery: str) -> DataFrame:
+    """Of one row per key and delivery, keep those newer than all that the key got before."""
+    # Even the hottest key has only as many rows here as there are deliveries.
+    deliveries, time = Window.partitionBy(entity.key).orderBy(delivery), F.col(entity.updated_at)
+    newest_before = F.max(time).over(deliveries.rowsBetween(Window.unboundedPreceding, -1))
+    marked = latest.withColumn("_is_late", time <= newest_before)
+    return marked.where("_is_late IS NOT TRUE").drop("_is_late")
+
+
 def snapshot_init(scrapes: DataFrame, entity: Entity, delivery: str | None = None) -> DataFrame:
     """Start a history: one open version per key, from its latest row. Keyless rows are left out.
 
@@ -122,10 +131,12 @@ def repair_history(history: DataFrame, entity: Entity) -> DataFrame:
     ends where the next begins, whatever end was stored.
     """
     starts = history.select(entity.key, *entity.attributes, "valid_from").dropna(subset=entity.key)
-    return (
-        Sequences.of(starts, [entity.key], ["valid_from"])
-        .neighbors(following={"valid_to": "valid_from"}, tiebreak=entity.attributes)
-        .rows()
+    return with_neighbors(
+        starts,
+        [entity.key],
+        ["valid_from"],
+        following={"valid_to": "valid_from"},
+        tiebreak=entity.attributes,
     )
 
 
@@ -154,11 +165,8 @@ def _as_versions(latest: DataFrame, entity: Entity, delivery: str | None) -> Dat
     start = F.col(entity.updated_at)
     end = F.lit(None).cast(latest.schema[entity.updated_at].dataType)
     if delivery:
-        # A key has one row per delivery here, so even the hottest key has a short window.
-        deliveries = Window.partitionBy(entity.key).orderBy(delivery)
-        newest_before = F.max(start).over(deliveries.rowsBetween(Window.unboundedPreceding, -1))
-        latest = latest.withColumn("_late", start <= newest_before).where("_late IS NOT TRUE")
-        end = F.lead(start).over(deliveries)
+        latest = drop_late_deliveries(latest, entity, delivery)
+        end = F.lead(start).over(Window.partitionBy(entity.key).orderBy(delivery))
     return latest.select(
         entity.key,
         *entity.attributes,

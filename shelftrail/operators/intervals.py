@@ -1,11 +1,11 @@
 """Questions about validity intervals, answered without pairing up all versions of a key.
 
-A join on the key with a range condition is quadratic in a key's versions and runs in one task.
-These operators instead walk along each key's starts and ends with running counts, which turns
-ranges of time into ranges of consecutive numbers, and then join on equality.
+A self-join on the key is quadratic in a key's versions and runs in one task. These operators
+instead walk along each key's starts and ends with running counts. That numbers the starts, so the
+partners of an interval become a range of consecutive numbers, which can be joined on equality.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from shelftrail.execution import materialize
 from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.functions.columns import as_value
-from shelftrail.operators.selection import deduplicate
-from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.sequences import COPIES, with_running_totals
 from shelftrail.operators.series import date_spine
-from shelftrail.operators.skew import explode_range, fingerprint, repeat_rows
+from shelftrail.operators.skew import explode_range, repeat_rows
 
 
 def overlapping_pairs(
@@ -28,16 +27,16 @@ def overlapping_pairs(
     Returns `k`, `vf`, `vt`, `other_vf`, `other_vt`. A null end is open, and touching intervals do
     not overlap. The work grows with the rows and the pairs found, not with a key's possible pairs.
     """
-    entangled = _entangled(_intervals(df, key, valid_from, valid_to), listed=F.expr("int(_starts)"))
+    entangled = _entangled(_intervals(df, key, valid_from, valid_to), number="1")
     both_ways = _meetings(entangled, entangled).selectExpr(
         "k",
-        "_copies * other._copies AS _copies",
+        f"{COPIES} * other.{COPIES} AS pairs",
         """stack(2,
             vf, vt, other.vf, other.vt,
             other.vf, other.vt, vf, vt
         ) AS (vf, vt, other_vf, other_vt)""",
     )
-    return repeat_rows(both_ways, "_copies")
+    return repeat_rows(both_ways, "pairs")
 
 
 def count_overlaps(
@@ -50,43 +49,15 @@ def count_overlaps(
     """
     entangled = _entangled(
         _intervals(df, key, valid_from, valid_to).withColumn("vt", F.col("_end")),
-        sound=F.expr("if(_starts AND _start < _end, _copies, 0)"),
-        listed=F.expr("int(_starts AND _start >= _end)"),
+        sound=f"if(vf < _end, {COPIES}, 0)",
+        number="if(vf < _end, 0, 1)",
     )
-    sound = entangled.selectExpr("_copies * (sound_at_end - sound_at_start) AS pairs")
-    unsound = _meetings(entangled, entangled.where("_start >= _end"))
-    one_way = sound.union(unsound.selectExpr("_copies * other._copies"))
+    sound = entangled.selectExpr(f"{COPIES} * (sound_at_end - sound_at_start) AS pairs")
+    unsound = _meetings(entangled, entangled.where("vf >= _end"))
+    one_way = sound.union(unsound.selectExpr(f"{COPIES} * other.{COPIES}"))
     return one_way.agg((2 * F.zeroifnull(F.sum("pairs"))).alias("pairs"))
 
 
-def point_in_time_lookup(
-    facts: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str]
-) -> DataFrame:
-    """Give each distinct fact the `valid_from` and `columns` of the version valid at its time `at`.
-
-    Where versions overlap, the latest start wins and then the lowest `columns`, so no fact is
-    multiplied. Without a valid version the added columns are null. The facts are never joined:
-    they are sorted in among the moments at which their key's winning version changes.
-    """
-    fact_events = facts.distinct().select(
-        key,
-        F.col(at).alias("_at"),
-        F.lit(True).alias("_is_fact"),
-        fingerprint(facts.columns).alias("_spread"),
-        F.struct("*").alias("_fact"),
-    )
-    changes = _winner_changes(history, key, columns).withColumn("_is_fact", F.lit(False))
-    events = materialize(fact_events.unionByName(changes, allowMissingColumns=True))
-    # A fact without a time sorts after every end, where no version is valid.
-    return (
-        Sequences.of(events, [key], ["_at", "_is_fact", "_spread"])
-        .running(maxima={"_latest": F.when(~F.col("_is_fact"), F.struct("_at", "_version"))})
-        .rows()
-        .where("_is_fact")
-        .select("_fact.*", "_latest._version.*")
-    )
-
-
 def daily_key_counts(
     history: DataFrame, key: str, start: date, end: date, measures: Mapping[str, Column]
 ) -> DataFrame:
@@ -131,119 +102,54 @@ def daily_key_counts(
     )
 
 
-def _sweep(intervals: DataFrame, key: str, **weights: Column) -> DataFrame:
-    """Sum `weights` along each key's starts and ends, ends first where they coincide.
-
-    Returns the distinct `intervals`, which have a `_start` and an `_end`, with their `_copies` and
-    the sums `<weight>_at_start` and `<weight>_at_end`. A weight may ask whether its event `_starts`
-    an interval. An empty or reversed interval has no end event.
-    """
-    events = (
-        intervals.withColumn("_spread", fingerprint(intervals.columns))
-        .selectExpr("*", "stack(2, _start, true, _end, false) AS (_at, _starts)")
-        .where("_starts OR _start < _end")
-    )
-    return (
-        Sequences.of(events, [key], ["_at", "_starts", "_spread"])
-        .counted("_copies")
-        .running(sums=weights)
-        .rows()
-        .groupBy(*intervals.columns, "_copies")
-        .agg(
-            *[F.expr(f"max({w}) FILTER (WHERE _starts) AS {w}_at_start") for w in weights],
-            *[F.expr(f"max({w}) FILTER (WHERE NOT _starts) AS {w}_at_end") for w in weights],
-        )
-    )
-
-
-def _closed(df: DataFrame, end: str) -> Column:
-    """The date or timestamp `end`, an open one moved to the end of time."""
-    return F.coalesce(end, as_value(END_OF_TIME).cast(df.schema[end].dataType))
-
-
 def _intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The key `k`, the bounds `vf` and `vt`, and an `_end` that is the end of time when open."""
+    end_of_time = as_value(END_OF_TIME).cast(df.schema[end].dataType)
     return df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
         F.col(key).alias("k"),
-        F.col(start).alias("_start"),
-        _closed(df, end).alias("_end"),
+        F.col(start).alias("vf"),
+        F.coalesce(end, end_of_time).alias("_end"),
         F.col(end).alias("vt"),
     )
 
 
-def _entangled(intervals: DataFrame, **weights: Column) -> DataFrame:
-    """Sweep, and keep only the intervals that start inside another or have one start inside them.
+def _entangled(intervals: DataFrame, **weights: str) -> DataFrame:
+    """The distinct intervals that may meet another, with their `COPIES`.
 
-    In a sound history there are none, so what follows has little or nothing to do.
+    Each of `weights` is a SQL number per interval. It is summed over a key's starts in order, and
+    read off as `<weight>_at_start`, the interval's own included, and as `<weight>_at_end`, which
+    is null unless the interval is sound. A sound history leaves next to nothing to store.
     """
-    valid = F.expr("if(_starts, int(_start < _end), -1)")
-    swept = _sweep(intervals, "k", step=F.lit(1), valid=valid, **weights)
-    touched = swept.where("valid_at_start > int(_start < _end) OR step_at_end > step_at_start + 1")
-    return materialize(touched.withColumn("vf", F.col("_start")))
-
-
-def _meetings(entangled: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pair each interval with the `other`, listed ones that start inside it and overlap it."""
-    others = listed.selectExpr(
-        "k", "listed_at_start AS place", "struct(vf, vt, _end, _copies) AS other"
-    )
-    inside = explode_range(entangled, F.col("listed_at_start") + 1, F.col("listed_at_end"), "place")
-    return inside.join(others, ["k", "place"]).where(
-        "vf < other._end AND (vf <> other.vf OR _end <> other._end)"
-    )
-
-
-def _winner_changes(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The winning `_version`, or null, from each moment `_at` which a version starts or ends."""
-    versions = history.where(F.col(key).isNotNull()).select(
-        key,
-        F.col("valid_from").alias("_start"),
-        _closed(history, "valid_to").alias("_end"),
-        F.struct("valid_from", *columns).alias("_version"),
-    )
-    weights = {"step": F.lit(1), "valid": F.expr("if(_starts, 1, -1)")}
-    swept = materialize(_sweep(versions.where("_start < _end"), key, **weights))
-
-    best_first = [F.desc_nulls_last("_version.valid_from")]
-    best_first += [F.col("_version")[name].asc_nulls_last() for name in columns]
-    events = swept.selectExpr(
-        key,
-        """stack(2,
-            _start, step_at_start, _version, false,
-            _end, step_at_end, NULL, valid_at_end > 0
-        ) AS (_at, _step, _version, _uncovers)""",
-    )
-    # A version that starts always wins. Only an end without a successor can uncover an older one.
-    moments = deduplicate(events, [key, "_at"], [*best_first, F.desc("_step")])
-    covered = swept.where("step_at_end > step_at_start + 1")
-    undecided = moments.where("_uncovers").drop("_version")
-    uncovered = _best_covering(undecided, covered, key, best_first)
-    return moments.where("NOT _uncovers").unionByName(uncovered).select(key, "_at", "_version")
-
-
-def _best_covering(
-    moments: DataFrame, versions: DataFrame, key: str, best_first: Sequence[Column]
-) -> DataFrame:
-    """Give each moment the best of the versions that cover its `_step`.
-
-    Steps are grouped into aligned blocks of 1, 2, 4, ... steps. A version enters the first and
-    last whole block of each size that it covers, and a step asks the one block of each size that
-    holds it. So even n versions that all overlap take n log n rows rather than n squared.
-    """
-
-    def levels_up_to(size: str) -> str:
-        return f"explode(sequence(0, length(bin({size})) - 1)) AS _level"
-
-    entries = (
-        versions.selectExpr("*", levels_up_to("step_at_end - step_at_start"))
-        .withColumn("_first", F.expr("shiftright(step_at_start - 1, _level) + 1"))
-        .withColumn("_last", F.expr("shiftright(step_at_end, _level) - 1"))
-        .where("_first <= _last")
-        .selectExpr(key, "_level", "explode(array(_first, _last)) AS _block", "_version")
-    )
-    block = [key, "_level", "_block"]
-    offers = (
-        moments.selectExpr("*", levels_up_to("_step"))
-        .withColumn("_block", F.expr("shiftright(_step, _level)"))
-        .join(deduplicate(entries, block, best_first), block)
+    events = intervals.selectExpr("*", "stack(2, vf, true, _end, false) AS (_at, _starts)")
+    step = F.expr(f"CASE WHEN vf >= _end THEN 0 WHEN _starts THEN {COPIES} ELSE -{COPIES} END")
+    sums = {name: F.expr(f"if(_starts, {weight}, 0)") for name, weight in weights.items()}
+    walked = with_running_totals(
+        events.where("_starts OR vf < _end"),
+        ["k"],
+        ["_at", "_starts"],
+        totals={name: (F.sum, value) for name, value in (sums | {"_valid": step}).items()},
+        nearby={"_step_before": F.lag(step), "_step_after": F.lead(step)},
+    ).fillna(0, [*weights, "_valid", "_step_before", "_step_after"])
+
+    # An interval is alone if nothing is valid when it starts and nothing happens until it ends.
+    starts_alone = F.expr("_valid = 0 AND (vf >= _end OR _step_after < 0)")
+    ends_alone = F.expr(f"NOT _starts AND _valid = {COPIES} AND _step_before > 0")
+    readings = [f"sum({COPIES}) FILTER (WHERE _starts) AS {COPIES}"]
+    for name, weight in weights.items():
+        readings.append(f"max({name} + {weight}) FILTER (WHERE _starts) AS {name}_at_start")
+        readings.append(f"max({name}) FILTER (WHERE NOT _starts) AS {name}_at_end")
+    in_company = walked.where(~starts_alone & ~ends_alone)
+    return materialize(in_company.groupBy(*intervals.columns).agg(*map(F.expr, readings)))
+
+
+def _meetings(entangled: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Pair each interval with the `other`, numbered ones that start inside it and overlap it."""
+    others = numbered.selectExpr(
+        "k", "number_at_start AS number", f"struct(vf, vt, _end, {COPIES}) AS other"
+    )
+    first, last = F.col("number_at_start") + 1, F.col("number_at_end")
+    return (
+        explode_range(entangled, first, last, "number")
+        .join(others, ["k", "number"])
+        .where("vf < other._end AND (vf <> other.vf OR _end <> other._end)")
     )
-    return deduplicate(offers, [key, "_step"], best_first).drop("_level", "_block")

@@ -1,221 +1,199 @@
 """Ordered windows (lag, lead, running totals) that hold up when one key has most of the rows.
 
-`Window.partitionBy(key)` gives all rows of a key to one task. Here a hot key's sequence is cut
-into slices of about one share each, the window runs per slice, and only what a slice must know
-about the others is passed on: one edge row for lag and lead, one total for running aggregates.
-The rows themselves are still shuffled once. Without hot keys the plan is the plain window.
+`Window.partitionBy(key)` gives all rows of a key to one task. These functions run the window per
+slice of a hot key instead (see `slicing`), and still shuffle the rows only once. Without hot keys
+the plan is the plain window. Their input is counted and sampled first, so `materialize` one that
+is costly to compute.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
+from shelftrail.execution import materialize
 from shelftrail.functions.columns import as_column, sort_order
-from shelftrail.operators.selection import deduplicate
-from shelftrail.operators.skew import SAMPLES_PER_SHARE, fingerprint, sample_shares
+from shelftrail.operators.selection import columns_except, deduplicate
+from shelftrail.operators.slicing import IS_OWN, SLICE, Slices
 
-SLICE = "_slice"
-BORROWED = "_borrowed"
+COPIES = "_copies"
 
-# By default JSON would round times to milliseconds.
-EXACT_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+# `F.sum`, `F.min` or `F.max`, and the value to which it is applied.
+Total = tuple[Callable[[str], Column], Column]
 
 
-@dataclass(frozen=True)
-class Sequences:
-    """The rows of each key in `order` (ascending, nulls last), long sequences cut into slices.
+def with_neighbors(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    previous: Mapping[str, str] | None = None,
+    following: Mapping[str, str] | None = None,
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """One row per key and place in `order`, with columns of the key's rows before and after it.
 
-    Start with `Sequences.of`, chain steps, and end with `rows()`:
-
-        Sequences.of(df, ["key"], ["at"]).neighbors(previous={"before": "at"}).rows()
-
-    Null keys form one sequence; without keys the whole table does. No cut can divide rows at one
-    position, so either count them first or give `neighbors` a tiebreak. `hot` holds for the rows of
-    keys that are cut, and `crowded` where a single position has a share of rows or more.
+    `previous` and `following` are given as {new name: column}. Among rivals for one place, the row
+    with the lowest `tiebreak` is kept.
     """
-
-    sliced: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
-    hot: Column | None = None
-    crowded: Column | None = None
-
-    @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut the sequences of `df`, which is counted and sampled for that right away."""
-        position = _position(keys, order)
-        key, point = fingerprint(keys), fingerprint([*keys, *order])
-        places = df.select(position.alias("position"), key.alias("key"), point.alias("point"))
-        cuts = _choose_cuts(places, min_share=None if keys else 1)
-        if not cuts:
-            return cls(df, keys, order)
-
-        bounds = _as_constant([cut.position for cut in cuts], places.schema["position"].dataType)
-        hot = key.isin(sorted({cut.key for cut in cuts}))
-        cuts_passed = _bisect(bounds, len(cuts), position)
-        sliced = df.withColumn(SLICE, F.when(hot, cuts_passed).otherwise(0))
-        repeated = [place for place, times in Counter(c.point for c in cuts).items() if times > 1]
-        return cls(sliced, keys, order, hot, point.isin(repeated) if repeated else None)
-
-    def rows(self) -> DataFrame:
-        """The rows, with the columns that the steps have added."""
-        return self.sliced.drop(SLICE)
-
-    def counted(self, name: str) -> Self:
-        """Replace each set of equal rows by one row that holds their number in `name`."""
-        # Without crowded positions the count can wait for the shuffle that later steps need anyway.
-        rows = self.sliced
-        if self.crowded is None and self._partition:
-            rows = rows.repartition(*self._partition)
-        return replace(self, sliced=rows.groupBy(*rows.columns).agg(F.count("*").alias(name)))
-
-    def neighbors(
-        self,
-        *,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
-        tiebreak: Sequence[str] | None = None,
-    ) -> Self:
-        """Add columns of the row before and the row after, each given as {new name: column}.
-
-        With a `tiebreak`, only the lowest of the rows at one position is kept, in the same shuffle.
-        """
-        previous, following = previous or {}, following or {}
-        rows = self.sliced if tiebreak is None else self._thinned(tiebreak)
-        rows = rows.withColumn(BORROWED, F.lit(False))
-        for wanted, step in ((previous, 1), (following, -1)):
-            if wanted and self.hot is not None:
-                edges = self._lent_edges(list(wanted.values()), tiebreak or (), step)
-                rows = rows.unionByName(edges, allowMissingColumns=True)
-
-        if tiebreak is not None:
-            position = F.struct(*self.order)
-            is_rival = F.lag(position).over(self._window(*tiebreak)).eqNullSafe(position)
-            rows = rows.withColumn("_rival", is_rival).where("NOT _rival").drop("_rival")
-
-        window = self._window()
-        added = {name: F.lag(source).over(window) for name, source in previous.items()}
-        added |= {name: F.lead(source).over(window) for name, source in following.items()}
-        return replace(self, sliced=rows.withColumns(added).where(f"NOT {BORROWED}").drop(BORROWED))
-
-    def running(
-        self,
-        *,
-        sums: Mapping[str, Column] | None = None,
-        maxima: Mapping[str, Column] | None = None,
-    ) -> Self:
-        """Add sums (of values that are never null) and maxima over a key's rows up to each row."""
-        sums, maxima = sums or {}, maxima or {}
-        parts = [(name, F.sum, value) for name, value in sums.items()]
-        parts += [(name, F.max, value) for name, value in maxima.items()]
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within_slice = self.sliced.withColumns(
-            {name: total(value).over(so_far) for name, total, value in parts}
-        )
-        if self.hot is None:
-            return replace(self, sliced=within_slice)
-
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        which_slice = F.struct(*self._partition)
-        carried = (
-            self.sliced.where(self.hot)
-            .groupBy(*self._partition)
-            .agg(*[total(value).alias(name) for name, total, value in parts])
-            .select(
-                which_slice.alias("_into"),
-                *[total(name).over(earlier).alias(f"_carried_{name}") for name, total, _ in parts],
-            )
-        )
-        overall = {name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in sums}
-        overall |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
-        # The broadcast has one row per slice of a hot key, so at most two per cut.
-        joined = within_slice.join(F.broadcast(carried), which_slice == F.col("_into"), "left")
-        return replace(self, sliced=joined.withColumns(overall).drop(*carried.columns))
-
-    @property
-    def _partition(self) -> list[str]:
-        return [*self.keys] if self.hot is None else [*self.keys, SLICE]
-
-    def _window(self, *then_by: str) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*sort_order([*self.order, *then_by]))
-
-    def _thinned(self, tiebreak: Sequence[str]) -> DataFrame:
-        """The rows with each crowded position reduced to its winner before the shuffle."""
-        if self.crowded is None:
-            return self.sliced
-        winners = deduplicate(self.sliced.where(self.crowded), [*self.keys, *self.order], tiebreak)
-        return self.sliced.where(~self.crowded).unionByName(winners)
-
-    def _lent_edges(self, columns: Sequence[str], tiebreak: Sequence[str], step: int) -> DataFrame:
-        """Each slice's last row, lent to the next slice; for step -1 its first, to the one before.
-
-        A slice starts at a position that a row has, so none between two others is empty.
-        """
-        payload = [name for name in dict.fromkeys(columns) if name not in self.order]
-        direction = F.desc_nulls_first if step == 1 else F.asc_nulls_last
-        outermost = [*map(direction, self.order), *(tiebreak if payload else ())]
-        return deduplicate(self.sliced.where(self.hot), self._partition, outermost).select(
-            *self.keys,
-            *self.order,
-            *payload,
-            (F.col(SLICE) + step).alias(SLICE),
-            F.lit(True).alias(BORROWED),
-        )
+    slices, following = Slices(df, keys, order), following or {}
+    # The next place shows while rivals are dropped, which often saves the second window.
+    of_next_place = {name: source for name, source in following.items() if source in order}
+    of_next_winner = {name: source for name, source in following.items() if source not in order}
+    winners = _drop_rivals(df, slices, tiebreak, of_next_place)
+    return _add_neighbors(winners, slices, previous or {}, of_next_winner)
+
+
+def count_with_neighbors(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    previous: Mapping[str, str] | None = None,
+    following: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """`with_neighbors` for the `keys` and `order` columns alone, with their number of `COPIES`."""
+    df = df.select(*keys, *order)
+    slices = Slices(df, keys, order)
+    if slices.crowded is not None or not slices.partition:
+        counted = slices.assign(_count_copies(df), margins=True)
+    else:
+        # The count can wait for the shuffle that the window needs anyway.
+        counted = _count_copies(slices.assign(df, margins=True).repartition(*slices.partition))
+    return _add_neighbors(counted, slices, previous or {}, following or {})
+
+
+def with_running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Total],
+    nearby: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add `totals` over a key's rows before each row; they are null for its first.
+
+    Rows are taken in `order` and then by all other columns. Equal rows may come back as one, so
+    every row has the number of `COPIES` that it stands for, which the totals can use. `nearby`
+    adds `lag` and `lead` columns, which see every copy of a row but may miss any other neighbour.
+    """
+    order = [*order, *columns_except(df, [*keys, *order])]
+    slices = Slices(df, keys, order)
+    rows = df.withColumn(COPIES, F.expr("1L")) if slices.crowded is None else _count_copies(df)
+    rows = slices.assign(rows).withColumns({name: value for name, (_, value) in totals.items()})
+    if slices.hot is not None:
+        rows = rows.unionByName(_brought_forward(rows, slices, totals), allowMissingColumns=True)
+
+    window = Window.partitionBy(*slices.partition).orderBy(*sort_order([IS_OWN, *order]))
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    added = {name: combine(name).over(earlier) for name, (combine, _) in totals.items()}
+    added |= {name: column.over(window) for name, column in (nearby or {}).items()}
+    return _own_rows(rows.withColumns(added))
+
+
+def merge_runs(
+    df: DataFrame, key: str, time: str, columns: Sequence[str], tiebreak: Sequence[str]
+) -> DataFrame:
+    """One row per run of a key's consecutive times at which `columns` stay the same.
+
+    A run lasts from its first time, `valid_from`, to the next run's, `valid_to`, and has
+    `merged_versions` times. Rivals for one time are settled as in `with_neighbors`.
+    """
+    slices = Slices(df, [key], [time])
+    versions = (
+        _drop_rivals(df, slices, tiebreak, {"valid_to": time})
+        .where(IS_OWN)
+        .withColumnRenamed(time, "valid_from")
+        .withColumn("merged_versions", F.lit(1))
+    )
+    runs = _join_touching(versions, slices.partition, columns).drop(SLICE)
+    if slices.hot is not None:
+        # Only a slice's first and last run can go on in another, so few meet in this window.
+        runs, at_cut = materialize(runs), slices.hot & F.col("_is_outer")
+        runs = runs.where(~at_cut).unionByName(_join_touching(runs.where(at_cut), [key], columns))
+    return runs.drop("_is_outer")
 
 
 def neighbor_times(df: DataFrame, key: str, time: str) -> DataFrame:
     """Every distinct time of every key, with the key's `previous_at` and `next_at` times."""
-    return (
-        Sequences.of(df.select(key, time), [key], [time])
-        .neighbors(previous={"previous_at": time}, following={"next_at": time}, tiebreak=())
-        .rows()
+    times = df.select(key, time)
+    return with_neighbors(
+        times, [key], [time], previous={"previous_at": time}, following={"next_at": time}
     )
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """One value that keeps the rows of a key together and sorts them as the windows do."""
-    fields = [field for c in map(as_column, [*keys, *order]) for field in (c.isNull(), c)]
-    return F.struct(*[field.alias(f"f{i}") for i, field in enumerate(fields)])
+def _drop_rivals(
+    df: DataFrame, slices: Slices, tiebreak: Sequence[str], of_next_place: Mapping[str, str]
+) -> DataFrame:
+    """The sliced rows, borrowed ones included, with only the winner at each position."""
+    crowded = slices.crowded
+    if crowded is not None:
+        winners = deduplicate(df.where(crowded), [*slices.keys, *slices.order], tiebreak)
+        df = df.where(~crowded).unionByName(winners)
+
+    winner_last = [*sort_order(slices.order), *map(F.desc_nulls_first, tiebreak)]
+    window = Window.partitionBy(*slices.partition).orderBy(*winner_last)
+    place = F.struct(*slices.order)
+    added = {name: F.lead(source).over(window) for name, source in of_next_place.items()}
+    added["_is_beaten"] = F.lead(place).over(window).eqNullSafe(place)
+    rows = slices.assign(df, margins=True).withColumns(added)
+    return rows.where("NOT _is_beaten").drop("_is_beaten")
+
+
+def _add_neighbors(
+    rows: DataFrame, slices: Slices, previous: Mapping[str, str], following: Mapping[str, str]
+) -> DataFrame:
+    window = Window.partitionBy(*slices.partition).orderBy(*sort_order(slices.order))
+    added = {name: F.lag(source).over(window) for name, source in previous.items()}
+    added |= {name: F.lead(source).over(window) for name, source in following.items()}
+    return _own_rows(rows.withColumns(added))
+
+
+def _brought_forward(rows: DataFrame, slices: Slices, totals: Mapping[str, Total]) -> DataFrame:
+    """For each slice of a hot key, one borrowed row with the totals of the slices before it."""
+    in_order = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.where(slices.hot)
+        .groupBy(*slices.partition)
+        .agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
+        .withColumns({name: combine(name).over(earlier) for name, (combine, _) in totals.items()})
+        .withColumn(IS_OWN, F.lit(False))
+    )
 
 
-def _choose_cuts(places: DataFrame, min_share: int | None) -> list[Row]:
-    """One sampled place for each share of a key's rows, its position as JSON.
+def _join_touching(runs: DataFrame, partition: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Join runs that touch and agree in `columns`. `_is_outer` marks a partition's first and last.
 
-    Cold keys get none, and all keys together about one per shuffle partition.
+    Only the last part of a joined run is kept; it takes over from the part kept before it.
     """
-    sample = sample_shares(places, min_share)
-    if sample is None:
-        return []
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("position"))
-    spaced = sample.withColumn("rank", rank).where(F.col("rank") % SAMPLES_PER_SHARE == 0)
-    return spaced.withColumn("position", F.to_json("position", EXACT_JSON)).collect()
-
-
-def _as_constant(positions: Sequence[str], kind: DataType) -> Column:
-    """The distinct JSON positions as a sorted array, which Spark folds into one constant."""
-    listed = "[" + ",".join(sorted(set(positions))) + "]"
-    return F.sort_array(F.from_json(F.lit(listed), ArrayType(kind), EXACT_JSON))
-
+    window = Window.partitionBy(*partition).orderBy(*sort_order(["valid_from"]))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    goes_on = F.lead("valid_from").over(window) == F.col("valid_to")
+    for column in map(as_column, columns):
+        goes_on &= F.lead(column).over(window).eqNullSafe(column)
+    last_parts = runs.withColumns(
+        {
+            "_goes_on": goes_on,
+            "_first_start": F.first("valid_from").over(so_far),
+            "_next_start": F.lead("valid_from").over(window),
+            "_versions": F.sum("merged_versions").over(so_far),
+        }
+    ).where("_goes_on IS NOT TRUE")
+
+    start = F.lag("_next_start").over(window)
+    return last_parts.select(
+        *partition,
+        *columns,
+        F.coalesce(start, "_first_start").alias("valid_from"),
+        "valid_to",
+        (F.col("_versions") - F.lag("_versions", default=0).over(window)).alias("merged_versions"),
+        (start.isNull() | F.isnull("_next_start")).alias("_is_outer"),
+    )
 
-def _bisect(bounds: Column, most: int, value: Column) -> Column:
-    """How many of the sorted `bounds` (`most` or fewer) are at or below `value`."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
 
-    def search(sought: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, found + step - 1) <= sought, found + step).otherwise(found)
+def _count_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*map(as_column, df.columns)).agg(F.count("*").alias(COPIES))
 
-        return F.aggregate(steps, F.lit(0), advance)
 
-    # Going through an array evaluates `value` once instead of once per step.
-    return F.transform(F.array(value), search)[0]
+def _own_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(IS_OWN).drop(SLICE, IS_OWN)

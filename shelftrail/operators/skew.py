@@ -1,8 +1,8 @@
 """Keep one frequent key from becoming one huge task.
 
-A *share* is the number of rows that one shuffle partition gets when rows spread evenly, and a key
-is *hot* when it has more rows than that. So there are about as many hot keys as shuffle partitions
-at most, however large the table is.
+A table is thought of as equal *shares* of rows, one per shuffle partition but `MIN_SHARES` at
+least. A key is *hot* when it has more rows than a share, so there are never many more hot keys
+than shares, however large the table is. That bounds whatever is collected or broadcast about them.
 
 Hot keys are found on a sample. The sample only decides where rows are processed: every row is
 processed, and results are the same whatever it holds.
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.columns import as_column
 
-# Groups below this many rows are not worth splitting, however small a share is.
-MIN_SHARE_SETTING = "spark.shelftrail.minShareRows"
-DEFAULT_MIN_SHARE = 50_000
+# Any task can take this many rows, so smaller tables are not searched for hot keys.
+SMALL_TABLE_SETTING = "spark.shelftrail.smallTableRows"
+SMALL_TABLE_ROWS = 100_000
+
+# With few partitions, each must get several shares for their loads to even out.
+MIN_SHARES = 64
 
 SAMPLES_PER_SHARE = 32
 ROWS_PER_CHUNK = 10_000
@@ -28,17 +31,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_shares(df: DataFrame, min_share: int | None = None) -> DataFrame | None:
-    """About `SAMPLES_PER_SHARE` rows for each share of `df`; None if it has under two shares."""
-    spark = df.sparkSession
-    if min_share is None:
-        min_share = int(spark.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
-    rows = df.count()
-    share = max(min_share, rows / shuffle_partitions(spark), SAMPLES_PER_SHARE)
-    if rows < 2 * share:
+def sample_shares(df: DataFrame, even_if_small: bool = False) -> DataFrame | None:
+    """About `SAMPLES_PER_SHARE` rows for each share of `df`; None for a small table."""
+    spark, rows = df.sparkSession, df.count()
+    is_small = rows < int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
+    if rows == 0 or (is_small and not even_if_small):
         return None
+    shares = max(MIN_SHARES, min(shuffle_partitions(spark), rows // SMALL_TABLE_ROWS))
     # Unlike `sample`, a filter moves below projections, so only the sampled rows are parsed.
-    return df.where(F.rand(seed=0) < SAMPLES_PER_SHARE / share)
+    return df.where(F.rand(seed=0) < SAMPLES_PER_SHARE * shares / rows)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions import shift_time
 from shelftrail.operators.intervals import overlapping_pairs
-from shelftrail.operators.sequences import Sequences
+from shelftrail.operators.sequences import COPIES, count_with_neighbors
 from shelftrail.operators.skew import repeat_rows
 
 # How a range's upper bound must compare with the next lower bound under each rule for gaps.
@@ -39,20 +39,21 @@ def check_sequential_values(
     further copy of a value fails, unless `ignore_repeats`.
     """
     previous = f"previous_{column}"
-    values = df.select(*group_by, column).where(F.col(column).isNotNull())
-    counted = Sequences.of(values, group_by, [column]).counted("_rows")
-    steps = counted.neighbors(previous={previous: column}).rows()
+    values = df.where(F.col(column).isNotNull())
+    steps = count_with_neighbors(values, group_by, [column], previous={previous: column})
     if datepart:
         expected = shift_time(previous, datepart, interval)
     else:
         expected = F.try_add(previous, F.lit(interval))
     off_step = F.col(previous).isNotNull() & ~F.col(column).eqNullSafe(expected)
     if ignore_repeats:
-        return steps.where(off_step).drop("_rows")
+        return steps.where(off_step).drop(COPIES)
 
     # The first copy follows the value before it; the others follow their own value.
     places = steps.selectExpr(
-        *group_by, column, f"stack(2, {previous}, 1L, {column}, _rows - 1) AS ({previous}, _rows)"
+        *group_by,
+        column,
+        f"stack(2, {previous}, 1L, {column}, {COPIES} - 1) AS ({previous}, _rows)",
     )
     return repeat_rows(places.where(off_step), "_rows")
 
@@ -75,16 +76,16 @@ def check_exclusive_ranges(
         raise ValueError(f"gaps must be one of {', '.join(GAP_RULES)}, not {gaps!r}")
     bounds = ["lower_bound", "upper_bound"]
     ranges = df.select(*partition_by, F.col(lower).alias(bounds[0]), F.col(upper).alias(bounds[1]))
-    counted = Sequences.of(ranges, partition_by, bounds).counted("_rows")
-    steps = counted.neighbors(following={"_next_lower": bounds[0], "_next_rows": "_rows"}).rows()
+    following = {"_next_lower": "lower_bound", "_next_copies": COPIES}
+    steps = count_with_neighbors(ranges, partition_by, bounds, following=following)
 
     # The last copy is followed by the next range; the others by their own.
     places = steps.selectExpr(
         *partition_by,
         *bounds,
-        """stack(2,
-            _next_lower, _next_rows IS NULL, 1L,
-            lower_bound, false, _rows - 1
+        f"""stack(2,
+            _next_lower, _next_copies IS NULL, 1L,
+            lower_bound, false, {COPIES} - 1
         ) AS (next_lower_bound, _is_last, _rows)""",
     )
     long_enough = operator.le if zero_length_range_allowed else operator.lt

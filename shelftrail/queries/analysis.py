@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.model import ATTRIBUTES, FEED_TEXT_COLUMNS, IDENTIFIERS, PRODUCT
-from shelftrail.operators import changes, intervals, linking, profiling, sequences
+from shelftrail.operators import changes, intervals, linking, point_in_time, profiling, sequences
 from shelftrail.operators.dimensions import snapshot_version_key
 from shelftrail.queries.common import RUN_TIME, STAGED_SQL, staged
 from shelftrail.queries.history import (
@@ -143,7 +143,7 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     quote = ["quote_id", "product_nk", "quoted_at"]
     quotes = read_source(spark, data_dir, "shipping_quotes").select(*quote)
     history = read_source(spark, data_dir, "product_snapshot")
-    priced = intervals.point_in_time_lookup(
+    priced = point_in_time.point_in_time_lookup(
         quotes, history, "product_nk", "quoted_at", ["price", "currency"]
     )
     version_key = F.when(F.col("valid_from").isNotNull(), snapshot_version_key(PRODUCT))

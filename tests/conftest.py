@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelftrail.operators.skew import MIN_SHARE_SETTING
+from shelftrail.operators.skew import SMALL_TABLE_SETTING
 from shelftrail.sources.database import Database
 from tests.support import settings
 
@@ -45,7 +45,7 @@ def split_hot_keys(spark):
     with settings(
         spark,
         {
-            MIN_SHARE_SETTING: "1",
+            SMALL_TABLE_SETTING: "1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         },

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.operators import intervals
+from shelftrail.operators.point_in_time import point_in_time_lookup
 from tests.support import bag, table
 
 HISTORY = "k STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, price INT"
@@ -67,7 +68,7 @@ def test_lookup_finds_the_latest_covering_version(spark, seed):
 
     repeated_facts = table(spark, "k STRING, at TIMESTAMP_NTZ", facts + facts[:50])
     history = table(spark, HISTORY, rows)
-    found = intervals.point_in_time_lookup(repeated_facts, history, "k", "at", ["price"])
+    found = point_in_time_lookup(repeated_facts, history, "k", "at", ["price"])
     assert bag(found) == bag(expected)
 
 
@@ -86,7 +87,7 @@ def test_a_key_whose_versions_all_overlap_is_not_paired_up(spark):
     facts = spark.range(size).selectExpr(
         "id", "'hot' AS k", f"timestampadd(SECOND, id, {middle}) AS at"
     )
-    found = intervals.point_in_time_lookup(facts, nested, "k", "at", ["price"])
+    found = point_in_time_lookup(facts, nested, "k", "at", ["price"])
     assert found.where("price = id + 1").count() == size
 
 

@@ -2,13 +2,13 @@
 
 import random
 from datetime import datetime, timedelta
-from itertools import accumulate, groupby
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelftrail.operators import skew
-from shelftrail.operators.sequences import SLICE, Sequences
+from shelftrail.operators import sequences, skew
+from shelftrail.operators.slicing import IS_OWN, SLICE, Slices
 from tests.support import bag, plan, table
 
 
@@ -42,32 +42,70 @@ def skewed_rows(seed, position):
 def test_neighbors_match_a_plain_sort(spark, kind, position):
     rows = skewed_rows(1, position)
     df = table(spark, f"k STRING, at {kind}, v INT", rows)
-    found = Sequences.of(df, ["k"], ["at"]).neighbors(
-        previous={"v_before": "v"}, following={"at_after": "at", "v_after": "v"}, tiebreak=["v"]
-    )
+    following = {"at_after": "at", "v_after": "v"}
+    found = sequences.with_neighbors(
+        df, ["k"], ["at"], previous={"v_before": "v"}, following=following, tiebreak=["v"]
+    ).select("k", "at", "v", "v_before", *following)
 
     expected = []
     for sequence in by_key(rows):
         kept = [next(rivals) for _, rivals in groupby(sequence, key=lambda row: row[1])]
         padded = [(None,) * 3, *kept, (None,) * 3]
         expected += [(*b, a[2], *c[1:]) for a, b, c in zip(padded, padded[1:], padded[2:])]
-    assert bag(found.rows()) == bag(expected)
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.usefixtures("either_way")
+@pytest.mark.parametrize("size", [900, 1300], ids=["spread", "crowded"])
+def test_counted_neighbors_match_a_plain_sort(spark, size):
+    rows = skewed_rows(4, int)[:size]
+    df = table(spark, "k STRING, at INT, v INT", rows)
+    found = sequences.count_with_neighbors(
+        df, ["k"], ["at"], previous={"before": "at"}, following={"next_copies": sequences.COPIES}
+    )
+
+    expected = []
+    for sequence in by_key(rows):
+        counted = [(*place, len(list(same))) for place, same in groupby(sequence, lambda r: r[:2])]
+        padded = [(None,) * 3, *counted, (None,) * 3]
+        expected += [(*b, a[1], c[2]) for a, b, c in zip(padded, padded[1:], padded[2:])]
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.usefixtures("either_way")
 def test_running_totals_match_a_plain_sort(spark):
     rows = list({row[:2]: row for row in skewed_rows(2, int)}.values())
     df = table(spark, "k STRING, at INT, v INT", rows)
-    found = Sequences.of(df, ["k"], ["at"]).running(
-        sums={"total": F.zeroifnull("v")}, maxima={"top": F.col("v") * F.col("at")}
-    )
+    totals = {"total": (F.sum, F.zeroifnull("v")), "top": (F.max, F.col("v") * F.col("at"))}
+    found = sequences.with_running_totals(df, ["k"], ["at"], totals)
 
     expected = []
     for sequence in by_key(rows):
-        for n, total in enumerate(accumulate(v or 0 for _, _, v in sequence)):
-            products = [at * v for _, at, v in sequence[: n + 1] if None not in (at, v)]
-            expected.append((*sequence[n], total, max(products, default=None)))
-    assert bag(found.rows()) == bag(expected)
+        for n, row in enumerate(sequence):
+            total = sum(v or 0 for _, _, v in sequence[:n]) if n else None
+            products = [at * v for _, at, v in sequence[:n] if None not in (at, v)]
+            expected.append((*row, 1, total, max(products, default=None)))
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.usefixtures("split_hot_keys")
+def test_a_mass_of_copies_enters_running_totals_as_one_row(spark):
+    df = spark.range(9000).selectExpr("'hot' AS k", "if(id % 3 = 0, 0, id) AS at")
+    totals = {"before": (F.sum, F.col(sequences.COPIES))}
+    found = sequences.with_running_totals(df, ["k"], ["at"], totals).where("at IN (0, 8999)")
+    assert bag(found) == bag([("hot", 0, 3000, None), ("hot", 8999, 1, 8999)])
+
+
+@pytest.mark.usefixtures("either_way")
+def test_runs_are_merged_across_any_number_of_slices(spark):
+    lengths = [1, 1, 700, 2, 40, 1, 33, 5, 90, *[1, 2, 3] * 60]
+    values = [[None, 1][run % 2] for run, length in enumerate(lengths) for _ in range(length)]
+    df = table(spark, "k STRING, at INT, v INT", [("hot", at, v) for at, v in enumerate(values)])
+
+    starts = [sum(lengths[:run]) for run in range(len(lengths))]
+    runs = zip(starts, [*starts[1:], None], lengths)
+    expected = [("hot", values[start], start, end, length) for start, end, length in runs]
+    assert bag(sequences.merge_runs(df, "k", "at", ["v"], tiebreak=["v"])) == bag(expected)
 
 
 @pytest.mark.usefixtures("split_hot_keys")
@@ -83,19 +121,31 @@ def test_running_totals_match_a_plain_sort(spark):
 )
 def test_cuts_keep_positions_of_any_type_exact(spark, position):
     numbers = spark.range(3000).selectExpr("id", f"{position} AS at")
-    found = Sequences.of(numbers, [], ["at"]).neighbors(previous={"a": "id"}, following={"z": "id"})
-    assert found.rows().where("a = id - 1 AND z = id + 1").count() == 2998
-    slices = sorted(row[0] for row in found.sliced.select(SLICE).distinct().collect())
+    found = sequences.with_neighbors(
+        numbers, [], ["at"], previous={"a": "id"}, following={"z": "id"}
+    )
+    assert found.where("a = id - 1 AND z = id + 1").count() == 2998
+    assigned = Slices(numbers, [], ["at"]).assign(numbers)
+    slices = sorted(row[0] for row in assigned.select(SLICE).distinct().collect())
     assert slices == list(range(len(slices))) and len(slices) > 16
 
 
+def test_text_that_is_not_valid_unicode_is_never_a_cut(spark):
+    text = "concat(lpad(id, 4, '0'), if(id % 2 = 0, string(x'ff'), ''))"
+    numbers = spark.range(3000).selectExpr("id", f"{text} AS at")
+    found = sequences.with_neighbors(numbers, [], ["at"], previous={"before": "id"})
+    assert found.where("before = id - 1").count() == 2999
+
+
 @pytest.mark.usefixtures("split_hot_keys")
 def test_no_slice_of_a_hot_key_is_much_larger_than_a_share(spark):
-    rows, share = 96_000, 3000
+    rows = 96_000
     bunched = "if(id % 2 = 0, id, id * id) AS at"
     df = spark.range(rows).selectExpr("if(id % 3 = 0, -1, id) AS k", bunched)
-    slices = Sequences.of(df, ["k"], ["at"]).sliced.groupBy("k", SLICE).count()
-    assert slices.agg(F.max("count")).first()[0] < 2 * share
+    assigned = Slices(df, ["k"], ["at"]).assign(df, margins=True)
+    largest = assigned.groupBy("k", SLICE).count().agg(F.max("count")).first()[0]
+    assert largest < 2 * rows / skew.MIN_SHARES
+    assert assigned.where(IS_OWN).count() == rows > 0.97 * assigned.count()
 
 
 @pytest.mark.usefixtures("split_hot_keys")
