@@ -9,12 +9,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrail.execution import materialize
-from shelftrail.model import PRODUCT
-from shelftrail.operators.history import repair_history, state_as_of
 from shelftrail.operators.selection import preview
 from shelftrail.plans.daily import daily_refresh, listed_files_refresh
 from shelftrail.plans.gated import gated_build
 from shelftrail.plans.maintenance import maintenance_run
+from shelftrail.plans.reports import REPORTS, write_reports
 from shelftrail.plans.warehouse import (
     CURRENT_PRODUCTS,
     FEED_QUALITY,
@@ -25,7 +24,7 @@ from shelftrail.plans.warehouse import (
     Warehouse,
 )
 from shelftrail.quality.suite import load_checks
-from shelftrail.sources.copies import BACKUP_DAYS
+from shelftrail.sources.copies import BACKUP_DAYS, prototype
 from shelftrail.sources.database import unused_folders
 from shelftrail.sources.feed import csv_scan, rejected_records
 from shelftrail.sources.loads import PRODUCT_FILES, LoadAborted, load_report
@@ -35,6 +34,45 @@ log = logging.getLogger("shelftrail")
 
 Arguments = argparse.Namespace
 
+# A command returns the names of whatever failed, if anything can.
+Command = Callable[[Warehouse, Arguments], list[str] | None]
+
+FILES_SHOWN = 1000
+
+ARGUMENTS = {
+    "warehouse": {"help": "location of the tables and their copies"},
+    "folder": {"help": "location of the delivered files"},
+    "base": {"help": "location under which the keys lie"},
+    "keys": {"nargs": "+", "help": "files to append"},
+    "day": {"type": date.fromisoformat, "help": "ISO date of the backup"},
+    "year": {"type": int},
+    "reports": {"nargs": "+", "choices": list(REPORTS)},
+    "target": {"choices": ["history", "current", "quality"]},
+    "table": {"help": f"such as {RAW}"},
+    "column": {"help": "name of the new column"},
+    "type": {"help": "its SQL type"},
+    "--name": {"default": "products", "help": "prefix of the catalog databases"},
+    "--run-time": {
+        "type": datetime.fromisoformat,
+        "help": "ISO time of the run, without a zone (default: now); give a retry the same",
+    },
+    "--dev": {
+        "dest": "copy",
+        "action": "store_const",
+        "const": "dev",
+        "help": "work on the development copy instead of the live tables",
+    },
+    "--copy": {"help": "read this copy instead of the live tables"},
+    "--pattern": {"default": PRODUCT_FILES, "help": "regex for whole file names"},
+    "--close-absent": {"action": "store_true", "help": "end the products that the files lack"},
+    "--no-checks": {"dest": "checks", "action": "store_false"},
+    "--no-copies": {"dest": "copies", "action": "store_false"},
+    "--config": {"type": Path, "help": "TOML file of checks"},
+    "--store-violations": {"action": "store_true", "help": "as the tables violations.<check>"},
+    "--keep-days": {"type": int, "default": BACKUP_DAYS, "help": "age at which backups expire"},
+    "--rows": {"type": int, "default": 10, "help": "how many rows to show"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in the Spark session that the environment provides."""
@@ -43,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelftrail {args.command}").getOrCreate()
     try:
-        failed = args.run(Warehouse(spark, args.warehouse, args.name), args)
+        failed = args.run(Warehouse(spark, args.warehouse, args.name, args.copy), args)
     except (LoadAborted, LookupError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
@@ -54,7 +92,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(warehouse: Warehouse, args: Arguments) -> None:
     """Reload the raw table from a folder; update history, dimensions, checks and copies."""
-    daily_refresh(warehouse, args.folder, args.run_time, args.pattern, args.checks, args.copies)
+    options = {"checks": args.checks, "copies": args.copies, "close_absent": args.close_absent}
+    daily_refresh(warehouse, args.folder, args.run_time, args.pattern, **options)
 
 
 def _refresh_listed(warehouse: Warehouse, args: Arguments) -> None:
@@ -88,19 +127,27 @@ def _restore(warehouse: Warehouse, args: Arguments) -> None:
 
 def _freeze(warehouse: Warehouse, args: Arguments) -> None:
     """Store the versions that were valid at the end of a year."""
-    year_end = datetime(args.year, 12, 31, 23, 59, 59)
-    versions = state_as_of(warehouse.database.read(HISTORY), year_end)
-    warehouse.database.replace(f"core.products_eoy_{args.year}", versions)
+    warehouse.freeze_year(args.year)
     warehouse.register(args.run_time)
 
 
 def _repair(warehouse: Warehouse, args: Arguments) -> None:
     """Store a repaired history beside the original, which stays as it is."""
-    repaired = repair_history(warehouse.database.read(HISTORY), PRODUCT)
-    warehouse.database.replace(f"{HISTORY}_repaired", repaired)
+    warehouse.repair_history()
+    warehouse.register(args.run_time)
+
+
+def _backfill(warehouse: Warehouse, args: Arguments) -> None:
+    """Rebuild a history from the deliveries in the raw table, and store it beside the original."""
+    warehouse.backfill_history()
     warehouse.register(args.run_time)
 
 
+def _report(warehouse: Warehouse, args: Arguments) -> None:
+    """Store analyses of the scrapes as the tables reports.<name>."""
+    write_reports(warehouse, args.reports, args.run_time)
+
+
 def _ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Append the CSV files that have arrived in a folder since the last call."""
     jobs.ingest_new_files(warehouse.database, RAW, args.folder)
@@ -122,13 +169,13 @@ def _follow(warehouse: Warehouse, args: Arguments) -> None:
 def _validate(warehouse: Warehouse, args: Arguments) -> list[str]:
     """Parse a folder without loading it, and show the files that would abort a strict load."""
     rejected = materialize(rejected_records(csv_scan(warehouse.spark, [args.folder])))
-    _show(rejected, args.rows)
+    _show(rejected, FILES_SHOWN)
     return [] if rejected.isEmpty() else ["validate"]
 
 
 def _load_report(warehouse: Warehouse, args: Arguments) -> None:
     """Show what the last refresh did with each file in its folder."""
-    _show(load_report(warehouse.database, RAW, args.folder, args.pattern), args.rows)
+    _show(load_report(warehouse.database, RAW, args.folder, args.pattern), FILES_SHOWN)
 
 
 def _preview(warehouse: Warehouse, args: Arguments) -> None:
@@ -136,6 +183,18 @@ def _preview(warehouse: Warehouse, args: Arguments) -> None:
     _show(preview(warehouse.read(args.table, args.run_time), args.rows), args.rows)
 
 
+def _prototype(warehouse: Warehouse, args: Arguments) -> None:
+    """Show a table as it would look with a new column. Nothing is written."""
+    with prototype(warehouse.database, {args.table: {args.column: args.type}}) as views:
+        _show(warehouse.spark.table(views[args.table]), args.rows)
+
+
+def _copies(warehouse: Warehouse, args: Arguments) -> None:
+    """List the copies and backups that can be read or restored."""
+    for name in warehouse.copies.names():
+        print(name)
+
+
 def _unused(warehouse: Warehouse, args: Arguments) -> None:
     """List the folders that no table or copy needs any longer. Nothing is deleted."""
     for folder in (*unused_folders([warehouse.database]), *warehouse.copies.unused_folders()):
@@ -150,43 +209,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelftrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run: Callable[..., list[str] | None]) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, *arguments: str) -> None:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        sub.add_argument("warehouse", help="location of the tables and their copies")
-        sub.add_argument("--name", default="products", help="prefix of the catalog databases")
-        sub.add_argument(
-            "--run-time",
-            type=datetime.fromisoformat,
-            default=datetime.now(UTC).replace(tzinfo=None),
-            help="ISO time of the run, without a zone (default: now); give a retry the same",
-        )
-        return sub
-
-    refresh, listed = command("refresh", _refresh), command("refresh-listed", _refresh_listed)
-    build, check = command("build", _build), command("check", _check)
-    command("maintain", _maintain).add_argument("--keep-days", type=int, default=BACKUP_DAYS)
-    command("restore", _restore).add_argument("day", type=date.fromisoformat)
-    command("freeze", _freeze).add_argument("year", type=int)
-    command("repair", _repair)
-    ingest, follow = command("ingest", _ingest), command("follow", _follow)
-    validate, report = command("validate", _validate), command("load-report", _load_report)
-    show = command("preview", _preview)
+        sub.set_defaults(run=run, copy=None, run_time=datetime.now(UTC).replace(tzinfo=None))
+        for argument in ("warehouse", *arguments, "--name", "--run-time"):
+            sub.add_argument(argument, **ARGUMENTS[argument])
+
+    daily = ("--no-checks", "--no-copies", "--dev")
+    command("refresh", _refresh, "folder", "--pattern", "--close-absent", *daily)
+    command("refresh-listed", _refresh_listed, "base", "keys", *daily)
+    command("build", _build, "folder", "--dev")
+    command("check", _check, "--config", "--store-violations", "--dev")
+    command("maintain", _maintain, "--keep-days")
+    command("restore", _restore, "day", "--dev")
+    command("freeze", _freeze, "year", "--dev")
+    command("repair", _repair, "--dev")
+    command("backfill", _backfill, "--dev")
+    command("report", _report, "reports", "--dev")
+    command("ingest", _ingest, "folder")
+    command("follow", _follow, "folder", "target")
+    command("validate", _validate, "folder")
+    command("load-report", _load_report, "folder", "--pattern", "--copy")
+    command("preview", _preview, "table", "--rows", "--copy")
+    command("prototype", _prototype, "table", "column", "type", "--rows", "--copy")
+    command("copies", _copies)
     command("unused-folders", _unused)
-
-    for sub in (refresh, build, ingest, follow, validate, report):
-        sub.add_argument("folder", help="location of the delivered files")
-    for sub in (refresh, report):
-        sub.add_argument("--pattern", default=PRODUCT_FILES, help="regex for whole file names")
-    for sub in (refresh, listed):
-        sub.add_argument("--no-checks", dest="checks", action="store_false")
-        sub.add_argument("--no-copies", dest="copies", action="store_false")
-    for sub, rows in ((validate, 1000), (report, 1000), (show, 10)):
-        sub.add_argument("--rows", type=int, default=rows, help="how many rows to show")
-    listed.add_argument("base", help="location under which the keys lie")
-    listed.add_argument("keys", nargs="+", help="files to append")
-    check.add_argument("--config", type=Path, help="TOML file of checks")
-    check.add_argument("--store-violations", action="store_true")
-    follow.add_argument("target", choices=["history", "current", "quality"])
-    show.add_argument("table", help=f"such as {RAW}")
     return parser

@@ -1,7 +1,7 @@
 """Column expressions. All are built from Spark's own functions; none runs Python per row."""
 
 from shelftrail.functions.calendar import intervals_between, shift_time, timestamp_text
-from shelftrail.functions.keys import concat_key, natural_key, surrogate_key
+from shelftrail.functions.keys import concat_key, content_digest, natural_key, surrogate_key
 from shelftrail.functions.numeric import (
     haversine,
     safe_add,
@@ -15,6 +15,7 @@ from shelftrail.functions.urls import url_host, url_parameter, url_path
 
 __all__ = [
     "concat_key",
+    "content_digest",
     "haversine",
     "intervals_between",
     "natural_key",

@@ -37,6 +37,16 @@ def surrogate_key(columns: Sequence[ColumnOrName], nulls_as_empty: bool = False)
     return _hashed(columns, separator="-", null_as="" if nulls_as_empty else NULL_MARKER)
 
 
+def content_digest(columns: Sequence[ColumnOrName]) -> Column:
+    """SHA-256 of the values, for telling long rows apart without carrying them along.
+
+    Each value is preceded by its length, so unlike in the keys above no two rows hash one text.
+    """
+    texts = [as_column(c).cast("string") for c in columns]
+    parts = [part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)]
+    return F.sha2(F.concat_ws(":", *parts), 256)
+
+
 def _hashed(columns: Sequence[ColumnOrName], separator: str, null_as: str) -> Column:
     if isinstance(columns, str) or not columns:
         raise ValueError("a key needs a list of one or more columns")

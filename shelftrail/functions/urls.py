@@ -16,7 +16,7 @@ WEB_SCHEMES = ("http://", "https://")
 
 def url_host(url: ColumnOrName) -> Column:
     """What precedes the first '/' or '?' once the scheme is gone, port included."""
-    return F.regexp_extract(_without(url, APP_SCHEME, *WEB_SCHEMES), "^[^/?]*", 0)
+    return _before(_before(_without(url, APP_SCHEME, *WEB_SCHEMES), "/"), "?")
 
 
 def url_path(url: ColumnOrName) -> Column:
@@ -25,11 +25,9 @@ def url_path(url: ColumnOrName) -> Column:
     An address without '/' has the empty path if it has a query, and else counts as a bare path.
     """
     address = _without(url, *WEB_SCHEMES)
-    return (
-        F.when(address.contains("/"), F.regexp_extract(address, "/([^?]*)", 1))
-        .when(address.contains("?"), "")
-        .otherwise(address)
-    )
+    slash = F.instr(address, "/")
+    path = _before(F.substr(address, slash + 1), "?")
+    return F.when((slash == 0) & address.contains("?"), "").otherwise(path)
 
 
 def url_parameter(url: ColumnOrName, name: str) -> Column:
@@ -37,8 +35,13 @@ def url_parameter(url: ColumnOrName, name: str) -> Column:
 
     The name is looked for anywhere, so 'id' also finds 'uid=41'.
     """
-    after_name = F.split_part(as_column(url), F.lit(f"{name}="), F.lit(2))
-    return F.nullif(F.substring_index(after_name, "&", 1), F.lit(""))
+    address, label = as_column(url), f"{name}="
+    up_to_next_label = F.substring_index(F.substring_index(address, label, 2), label, -1)
+    return F.when(address.contains(label), F.nullif(_before(up_to_next_label, "&"), F.lit("")))
+
+
+def _before(text: Column, delimiter: str) -> Column:
+    return F.substring_index(text, delimiter, 1)
 
 
 def _without(url: ColumnOrName, *schemes: str) -> Column:

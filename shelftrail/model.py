@@ -49,6 +49,9 @@ FEED_TEXT_COLUMNS = (*ATTRIBUTES, "scraped_at")
 # The identifiers that can serve as a product's key, most trusted first.
 IDENTIFIERS = ("product_id", "sku", "uniq_id")
 
+# What a shopper sees of a product. Deliveries are compared on these.
+OFFER_COLUMNS = ("title", "price", "currency", "availability")
+
 DEFAULT_CURRENCY = "USD"
 
 PRODUCT = Entity("product_nk", ATTRIBUTES, prefer=("row_idx",), surrogate_key="dim_product_sk")

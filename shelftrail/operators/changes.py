@@ -12,7 +12,6 @@ from shelftrail.functions import safe_divide
 from shelftrail.functions.columns import as_value
 from shelftrail.model import Entity
 from shelftrail.operators.history import latest_rows, valid_at
-from shelftrail.operators.selection import deduplicate
 from shelftrail.operators.sequences import with_neighbors
 
 PRICE_COLUMNS = ("old_price", "old_currency", "new_price", "new_currency")

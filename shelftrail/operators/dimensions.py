@@ -50,12 +50,16 @@ def scd2_window(scrapes: DataFrame, entity: Entity, run_time: datetime) -> DataF
     return _as_dimension(versions, entity, version_key, run_time)
 
 
-def scd2_from_snapshot(history: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
-    """A dimension of the distinct versions in a stored history.
+def scd2_from_snapshot(
+    history: DataFrame, entity: Entity, run_time: datetime, is_stored: bool = False
+) -> DataFrame:
+    """A dimension of the distinct versions in a history.
 
-    Rival versions with one key and start all stay, for the checks to find.
+    Rival versions with one key and start all stay, for the checks to find. A history that
+    `is_stored` is cheap to read again, which spares shuffling the versions without a rival.
     """
-    versions = distinct_rows(history.select(*entity.version_columns))
+    identity = [entity.key, "valid_from"] if is_stored else []
+    versions = distinct_rows(history.select(*entity.version_columns), mostly_unique=identity)
     return _as_dimension(versions, entity, snapshot_version_key(entity), run_time)
 
 

@@ -54,7 +54,8 @@ def snapshot_merge(
 
     A key's latest row is accepted if it is newer than the start of all the key's open versions.
     It then closes them and becomes the open version, whether or not an attribute changed. Late
-    rows are ignored. All stored rows come back, damaged ones too.
+    rows are ignored. All stored rows come back, damaged ones too. An attribute that the entity has
+    gained is null in them, and one that it has lost is null in the new versions.
 
     If `delivery` names a column, each of its values is a batch of its own, applied in ascending
     order but in one pass. With `close_absent_at` the scrapes count as a full feed, and the open
@@ -78,7 +79,7 @@ def snapshot_merge(
     return (
         history.where(~can_close(entity))
         .unionByName(lookup_join(open_versions.drop("valid_to"), ends, [key]))
-        .unionByName(_as_versions(newer, entity, delivery))
+        .unionByName(_as_versions(newer, entity, delivery), allowMissingColumns=True)
     )
 
 

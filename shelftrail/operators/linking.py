@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
-from shelftrail.operators.skew import lookup_join
+from shelftrail.operators.skew import hot_keys, lookup_join
 
 
 def link_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def link_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
     )
     links = lookup_join(uses, shared, ["identifier", "value"], "inner").select("a", "b")
 
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size")
     )
@@ -58,10 +58,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     remaining = _without_loops(edges)
     while not remaining.isEmpty():
-        merge = materialize(_first_neighbors(remaining, seed=len(merges)))
+        both_ways = remaining.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
+        merge = materialize(_first_neighbors(both_ways, seed=len(merges)))
         merges.append(merge)
-        halfway = materialize(_renamed(remaining, "a", merge))
-        remaining = _without_loops(_renamed(halfway, "b", merge))
+        hubs = hot_keys(both_ways, ["node"])
+        for end in ("a", "b"):
+            remaining = _renamed(remaining, end, merge, hubs)
+        remaining = _without_loops(remaining)
     if not merges:
         return remaining.toDF("node", "component")
 
@@ -76,18 +79,22 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return materialize(undirected.distinct())
 
 
-def _first_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    # The first pass uses the nodes' own order, in which a star around its lowest node collapses.
-    rank = F.xxhash64(F.lit(seed), "neighbor") if seed else F.lit(0)
-    return (
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)")
-        .groupBy("node")
-        .agg(F.min(F.struct(rank, "neighbor")).neighbor.alias("component"))
-    )
+def _first_neighbors(neighbors: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the first of itself and its neighbours, as `component`."""
+
+    def ranked(column: str) -> Column:
+        # The first pass uses the nodes' own order, in which a star around its lowest collapses.
+        rank = F.xxhash64(F.lit(str(seed)), column) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(column).alias("name"))
+
+    first = F.min(F.least(ranked("node"), ranked("neighbor")))
+    return neighbors.groupBy("node").agg(first["name"].alias("component"))
 
 
-def _renamed(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _renamed(
+    df: DataFrame, column: str, labels: DataFrame, hubs: Sequence[int] | None = None
+) -> DataFrame:
     """Replace the nodes in `column` by their labels; a node without one stays."""
     by_node = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup_join(df, by_node, [column])
+    labelled = lookup_join(df, by_node, [column], hot=hubs)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)

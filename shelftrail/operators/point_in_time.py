@@ -102,8 +102,7 @@ def _best_covering(shadowed: DataFrame, versions: DataFrame, key: str) -> DataFr
         .withColumn("_block", F.expr("shiftright(_at, _level)"))
         .withColumn("_at", F.expr("if(_block % 2 = 0, _at, -_at)"))
     )
-    met = with_running_totals(
-        blocks, [key, "_level", "_block"], ["_at", "_version"], {"_best": (F.min, F.col("_version"))}
-    )
+    best_so_far = {"_best": (F.min, F.col("_version"))}
+    met = with_running_totals(blocks, [key, "_level", "_block"], ["_at", "_version"], best_so_far)
     offers = met.where("_fact IS NOT NULL AND _best IS NOT NULL")
     return offers.groupBy("_fact").agg(F.min("_best").alias("_version"))

@@ -6,7 +6,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrail.execution import materialize
 from shelftrail.functions.columns import ColumnOrName, as_column, as_value, quoted, sort_order
+from shelftrail.operators.skew import fingerprint, is_small
+
+# So many eight-byte fingerprints make a broadcast of a few tens of megabytes.
+MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
 
 def columns_except(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -38,9 +43,22 @@ def scope_rows(df: DataFrame, where: Column | str | None) -> DataFrame:
     return df if where is None else df.where(where)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One of each set of rows that are equal in every column, nulls equalling nulls."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, mostly_unique: Sequence[str] = ()) -> DataFrame:
+    """One of each set of rows that are equal in every column, nulls equalling nulls.
+
+    For a stored table with long texts, name a few short columns that are `mostly_unique`. Then only
+    their fingerprints are shuffled, and whole rows only where a fingerprint repeats. If too many
+    repeat for a broadcast, all rows are shuffled after all. The result is the same either way.
+    """
+    if not mostly_unique or is_small(df.sparkSession, df.count()):
+        return df.distinct()
+    mark = fingerprint(mostly_unique)
+    repeated = materialize(df.groupBy(mark.alias("_mark")).count().where("count > 1").drop("count"))
+    if repeated.count() > MAX_BROADCAST_FINGERPRINTS:
+        return df.distinct()
+    repeated, same_mark = F.broadcast(repeated), mark == F.col("_mark")
+    suspects = df.join(repeated, same_mark, "left_semi")
+    return df.join(repeated, same_mark, "left_anti").union(suspects.distinct())
 
 
 def deduplicate(
@@ -72,8 +90,14 @@ def with_single_value(df: DataFrame, query: DataFrame, name: str, default: Any =
 
 def preview(df: DataFrame, rows: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
     """The first rows by `order_by` and then by all other columns, with the table's `total_rows`."""
-    order = sort_order([*order_by, *columns_except(df, order_by)])
-    return with_single_value(df.orderBy(*order).limit(rows), row_count(df), "total_rows")
+    order = [*order_by, *columns_except(df, order_by)]
+    # The leading column alone says how far the first rows reach, which lets the scan skip the rest.
+    leading = as_column(order[0])
+    lowest = df.select(leading).where(leading.isNotNull()).orderBy(leading).limit(rows)
+    reach = lowest.agg(F.max(leading)).scalar()
+    candidates = df.where(leading <= reach) if lowest.count() == rows else df
+    first = candidates.orderBy(*sort_order(order)).limit(rows)
+    return with_single_value(first, row_count(df), "total_rows")
 
 
 def column_values(

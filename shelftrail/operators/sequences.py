@@ -36,12 +36,13 @@ def with_neighbors(
     `previous` and `following` are given as {new name: column}. Among rivals for one place, the row
     with the lowest `tiebreak` is kept.
     """
-    slices, following = Slices(df, keys, order), following or {}
+    slices, previous, following = Slices(df, keys, order), previous or {}, following or {}
     # The next place shows while rivals are dropped, which often saves the second window.
     of_next_place = {name: source for name, source in following.items() if source in order}
     of_next_winner = {name: source for name, source in following.items() if source not in order}
     winners = _drop_rivals(df, slices, tiebreak, of_next_place)
-    return _add_neighbors(winners, slices, previous or {}, of_next_winner)
+    rows = _add_neighbors(winners, slices, previous, of_next_winner)
+    return rows.select(*map(as_column, dict.fromkeys([*df.columns, *previous, *following])))
 
 
 def count_with_neighbors(

@@ -31,11 +31,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(spark: SparkSession, rows: int) -> bool:
+    """Whether so few rows are not worth an extra job to find a better plan for them."""
+    return rows < int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
+
+
 def sample_shares(df: DataFrame, even_if_small: bool = False) -> DataFrame | None:
     """About `SAMPLES_PER_SHARE` rows for each share of `df`; None for a small table."""
     spark, rows = df.sparkSession, df.count()
-    is_small = rows < int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
-    if rows == 0 or (is_small and not even_if_small):
+    if rows == 0 or (is_small(spark, rows) and not even_if_small):
         return None
     shares = max(MIN_SHARES, min(shuffle_partitions(spark), rows // SMALL_TABLE_ROWS))
     # Unlike `sample`, a filter moves below projections, so only the sampled rows are parsed.
@@ -47,31 +51,36 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(as_column, columns))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys; None if `df` has no hot key."""
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The fingerprints of the hot keys of `df`."""
     sample = sample_shares(df.select(fingerprint(keys).alias("key")))
     if sample is None:
-        return None
+        return []
     frequent = sample.groupBy("key").count().where(F.col("count") >= SAMPLES_PER_SHARE)
-    found = [row.key for row in frequent.collect()]
-    return fingerprint(keys).isin(found) if found else None
+    return [row.key for row in frequent.collect()]
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key, without shuffling hot keys.
 
     `how` is an inner, left, semi or anti join. The rows of hot keys stay where they are and meet
     a broadcast of their lookup rows, one per hot key; all other rows take an ordinary join.
     Adaptive execution cannot do this, as it does not split a join that reads an aggregate.
+    A caller that knows the `hot_keys` of `rows` already passes them as `hot`.
     """
     keys = list(keys)
-    hot = hot_keys(rows, keys)
-    if hot is None:
+    hot = hot_keys(rows, keys) if hot is None else list(hot)
+    if not hot:
         return rows.join(lookup, keys, how)
-    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
-    return rows.where(~hot).join(lookup, keys, how).unionByName(in_place)
+    is_hot = fingerprint(keys).isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).unionByName(in_place)
 
 
 def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

@@ -6,7 +6,9 @@ It is lenient: the checks run last and block nothing. `gated` is the strict coun
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
+from shelftrail.execution import in_parallel
 from shelftrail.plans.maintenance import maintenance_run
 from shelftrail.plans.warehouse import QUALITY_REPORT, RAW, Warehouse
 from shelftrail.sources.feed import any_file_matches
@@ -22,11 +24,13 @@ def daily_refresh(
     pattern: str = PRODUCT_FILES,
     checks: bool = True,
     copies: bool = True,
+    close_absent: bool = False,
 ) -> bool:
     """Replace the raw table by the matching files in `folder` and rebuild what follows from it.
 
     Returns False, having left the tables alone, if no file matches. The development, year-end and
-    backup copies are made in any case, even when a step fails.
+    backup copies of a live warehouse are made in any case, even when a step fails. If the files
+    are a full feed, `close_absent` ends the versions of the products that they lack.
     """
     warehouse.create()
     try:
@@ -34,7 +38,7 @@ def daily_refresh(
             log.warning("no file in %s matches %s; load and models are skipped", folder, pattern)
             return False
         load_skip_errors(warehouse.database, RAW, folder, pattern)
-        _build(warehouse, run_time, checks)
+        _build(warehouse, run_time, checks, close_absent)
         return True
     finally:
         _finish(warehouse, run_time, copies)
@@ -55,21 +59,21 @@ def listed_files_refresh(
     warehouse.create()
     try:
         load_keys(warehouse.database, RAW, base, keys)
-        _build(warehouse, run_time, checks)
+        _build(warehouse, run_time, checks, close_absent=False)
     finally:
         _finish(warehouse, run_time, copies)
 
 
-def _build(warehouse: Warehouse, run_time: datetime, checks: bool) -> None:
-    warehouse.update_history(run_time)
+def _build(warehouse: Warehouse, run_time: datetime, checks: bool, close_absent: bool) -> None:
+    warehouse.update_history(run_time, close_absent)
     warehouse.rebuild_dimensions(run_time)
     if checks:
         warehouse.database.replace(QUALITY_REPORT, warehouse.check(run_time))
 
 
 def _finish(warehouse: Warehouse, run_time: datetime, copies: bool) -> None:
-    try:
-        warehouse.register(run_time)
-    finally:
-        if copies:
-            maintenance_run(warehouse.database, warehouse.copies, run_time.date())
+    steps = [partial(warehouse.register, run_time)]
+    if copies and warehouse.is_live:
+        today = run_time.date()
+        steps.append(partial(maintenance_run, warehouse.database, warehouse.copies, today))
+    in_parallel(warehouse.spark, steps)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftrail.execution import in_parallel
 from shelftrail.model import PRODUCT
-from shelftrail.operators.cleaning import stage_products
+from shelftrail.operators.cleaning import stage_deliveries, stage_products
 from shelftrail.operators.dimensions import scd2_from_snapshot, scd2_window
+from shelftrail.operators.history import repair_history, snapshot_init, state_as_of
 from shelftrail.quality.suite import Check, load_checks, run_checks, tables_of
 from shelftrail.sources.catalog import register_database, save_staging_view
 from shelftrail.sources.copies import Copies
@@ -21,7 +22,7 @@ from shelftrail.sources.database import Database, Table
 from shelftrail.sources.loads import RAW_SCHEMA
 from shelftrail.sources.snapshots import update_history
 
-LAYERS = ("staging", "snapshots", "core")
+LAYERS = ("staging", "snapshots", "core", "reports")
 
 RAW = "staging.raw_products"
 STAGED = "staging.stg_products"
@@ -43,28 +44,39 @@ DIMENSION_CHECKS = [check for check in PRODUCT_CHECKS if check.table in DIMENSIO
 class Warehouse:
     """The live database and its copies under `location`.
 
-    SQL users find the table 'layer.table' in the catalog as `<name>_layer.table`.
+    SQL users find the table 'layer.table' in the catalog as `<name>_layer.table`. With `copy`, that
+    copy stands in for the live database, under the name `<copy>_<name>`; run the jobs on 'dev' to
+    try a change safely.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str = "products"):
+    def __init__(
+        self, spark: SparkSession, location: str, name: str = "products", copy: str | None = None
+    ):
         self.spark = spark
-        self.name = name
-        self.database = Database(spark, f"{location}/live")
+        self.is_live = copy is None
+        self.name = name if self.is_live else f"{copy}_{name}"
         self.copies = Copies(spark, f"{location}/copies")
+        if not self.is_live and copy not in self.copies.names():
+            raise LookupError(f"no copy {copy}; there are {self.copies.names()}")
+        self.database = Database(spark, f"{location}/live") if self.is_live else self.copies[copy]
 
     def create(self) -> None:
         """Create the raw table if it is absent."""
         self.database.create(RAW, RAW_SCHEMA)
 
     def read(self, table: str, run_time: datetime) -> DataFrame:
-        """A stored table, or the staging view: the raw table as a run at `run_time` cleans it."""
+        """A stored table, or the raw rows as a run at `run_time` cleans them, with their day."""
         if table == STAGED:
-            return stage_products(self.database.read(RAW), run_time)
+            return stage_products(self.database.read(RAW), run_time, keep=["delivered_on"])
         return self.database.read(table)
 
-    def update_history(self, run_time: datetime) -> None:
-        """Merge each product's latest cleaned row into the history, or start the history."""
-        update_history(self.database, HISTORY, self.read(STAGED, run_time), PRODUCT)
+    def update_history(self, run_time: datetime, close_absent: bool = False) -> None:
+        """Merge each product's latest cleaned row into the history, or start the history.
+
+        With `close_absent`, products that the raw table lacks end at `run_time`.
+        """
+        staged, closing_time = self.read(STAGED, run_time), run_time if close_absent else None
+        update_history(self.database, HISTORY, staged, PRODUCT, close_absent_at=closing_time)
 
     def rebuild_dimensions(self, run_time: datetime) -> None:
         """Write both dimensions side by side and publish them together."""
@@ -74,12 +86,28 @@ class Warehouse:
             return self.database.write(WINDOW_DIMENSION, scd2_window(staged, PRODUCT, run_time))
 
         def from_history() -> Table:
-            dimension = scd2_from_snapshot(history, PRODUCT, run_time)
+            dimension = scd2_from_snapshot(history, PRODUCT, run_time, is_stored=True)
             return self.database.write(SNAPSHOT_DIMENSION, dimension)
 
         written = in_parallel(self.spark, [from_scrapes, from_history])
         self.database.publish(dict(zip(DIMENSIONS, written)))
 
+    def backfill_history(self) -> None:
+        """Store beside the history the one that a merge per delivery in the raw table gives."""
+        scrapes = stage_deliveries(self.database.read(RAW))
+        rebuilt = snapshot_init(scrapes, PRODUCT, delivery="delivered_on")
+        self.database.replace(f"{HISTORY}_backfilled", rebuilt)
+
+    def repair_history(self) -> None:
+        """Store beside the history one without rival starts, gaps or overlaps."""
+        repaired = repair_history(self.database.read(HISTORY), PRODUCT)
+        self.database.replace(f"{HISTORY}_repaired", repaired)
+
+    def freeze_year(self, year: int) -> None:
+        """Store the versions that were valid in the last second of a year."""
+        versions = state_as_of(self.database.read(HISTORY), datetime(year, 12, 31, 23, 59, 59))
+        self.database.replace(f"core.products_eoy_{year}", versions)
+
     def check(
         self,
         run_time: datetime,

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.model import ATTRIBUTES, FEED_TEXT_COLUMNS, IDENTIFIERS, PRODUCT
+from shelftrail.model import ATTRIBUTES, FEED_TEXT_COLUMNS, IDENTIFIERS, OFFER_COLUMNS, PRODUCT
 from shelftrail.operators import changes, intervals, linking, point_in_time, profiling, sequences
 from shelftrail.operators.dimensions import snapshot_version_key
 from shelftrail.queries.common import RUN_TIME, STAGED_SQL, staged
@@ -71,8 +71,6 @@ ATTRIBUTE_CHANGES_SQL = f"""
     QUALIFY row_number() OVER w > 1 AND old_value IS DISTINCT FROM new_value
 """
 
-OFFER_COLUMNS = ("title", "price", "currency", "availability")
-
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the products added, removed, changed and unchanged since the one before."""

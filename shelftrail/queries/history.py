@@ -150,7 +150,8 @@ SNAPSHOT_BACKFILL_SQL = f"""
 def scd2_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred product dimension: the distinct versions of the stored history."""
     versions = read_source(spark, data_dir, "product_snapshot")
-    return stored(SNAPSHOT_DIMENSION, dimensions.scd2_from_snapshot(versions, PRODUCT, RUN_TIME))
+    dimension = dimensions.scd2_from_snapshot(versions, PRODUCT, RUN_TIME, is_stored=True)
+    return stored(SNAPSHOT_DIMENSION, dimension)
 
 
 def snapshot_dimension_sql(versions: str, run_time: str = RUN_TIME_SQL) -> str:

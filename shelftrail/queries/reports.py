@@ -1,12 +1,15 @@
 """Whole suites of checks, each with one stored row of results per check."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftrail.execution import in_parallel, materialize
-from shelftrail.model import PRODUCT, Entity
+from shelftrail.functions import content_digest
+from shelftrail.model import PRODUCT
 from shelftrail.operators.dimensions import scd2_from_snapshot, scd2_window
 from shelftrail.operators.history import snapshot_merge
 from shelftrail.plans.warehouse import DIMENSIONS, PRODUCT_CHECKS, QUALITY_REPORT, STAGED
@@ -25,12 +28,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Several checks read each dimension, so it is computed once, in the columns they look at.
     def window_dimension() -> DataFrame:
-        keys_only = Entity(PRODUCT.key, surrogate_key=PRODUCT.surrogate_key)
+        keys_only = replace(PRODUCT, attributes=(), prefer=())
         return materialize(scd2_window(scrapes, keys_only, RUN_TIME))
 
     def snapshot_dimension() -> DataFrame:
-        dimension = scd2_from_snapshot(snapshot_merge(history, scrapes, PRODUCT), PRODUCT, RUN_TIME)
-        return materialize(dimension.drop(*PRODUCT.attributes))
+        # Attributes only tell stored versions apart; an added one differs from all by its bounds.
+        digested = replace(PRODUCT, attributes=("content",), prefer=())
+        merged = snapshot_merge(
+            history.withColumn("content", content_digest(PRODUCT.attributes)),
+            scrapes.withColumn("content", F.lit("added")),
+            digested,
+        )
+        return materialize(scd2_from_snapshot(merged, digested, RUN_TIME).drop("content"))
 
     built = in_parallel(spark, [window_dimension, snapshot_dimension])
     models = {STAGED: scrapes, **dict(zip(DIMENSIONS, built))}

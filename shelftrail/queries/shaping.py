@@ -41,7 +41,8 @@ DEDUPLICATE_SQL = f"""
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows without exact repeats."""
-    return selection.distinct_rows(read_source(spark, data_dir, "raw_products"))
+    raw = read_source(spark, data_dir, "raw_products")
+    return selection.distinct_rows(raw, mostly_unique=["delivered_on", "row_index", "scraped_at"])
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM raw_products"

@@ -1,11 +1,11 @@
 """Queries that work through stored tables and the catalog."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.execution import scratch_folder
+from shelftrail.execution import in_parallel, scratch_folder
 from shelftrail.model import PRODUCT
 from shelftrail.operators.dimensions import scd2_from_snapshot
 from shelftrail.plans.warehouse import RAW, SNAPSHOT_DIMENSION
@@ -21,11 +21,15 @@ def reload_table(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, database = read_source(spark, data_dir, "raw_products"), new_database(spark)
     database.create(RAW, SCHEMAS["raw_products"])
 
-    # A read keeps the state that it started with, so all counts can wait for a single job.
+    # The loads are written side by side and then take effect one after another. A read keeps the
+    # state that it started with, so all counts can wait for a single job.
+    days = delivery_days(raw)
+    writes = [partial(database.write, RAW, raw.where(raw.delivered_on == day)) for day in days]
     readings = [raw.limit(0).selectExpr("delivered_on", "false AS loaded")]
-    for day in delivery_days(raw):
+    for day, written in zip(days, in_parallel(spark, writes)):
         before = database.read(RAW)
-        after = database.replace(RAW, raw.where(F.col("delivered_on") == day))
+        database.publish({RAW: written})
+        after = database.read(RAW)
         readings += [before.select(F.lit(day), F.lit(False)), after.select(F.lit(day), F.lit(True))]
     return (
         reduce(DataFrame.union, readings)
@@ -47,7 +51,8 @@ RELOAD_TABLE_SQL = """
 def prototype_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension as it would look with a `rating`, tried out in a scratch area."""
     history, database = read_source(spark, data_dir, "product_snapshot"), new_database(spark)
-    database.replace(SNAPSHOT_DIMENSION, scd2_from_snapshot(history, PRODUCT, RUN_TIME))
+    dimension = scd2_from_snapshot(history, PRODUCT, RUN_TIME, is_stored=True)
+    database.replace(SNAPSHOT_DIMENSION, dimension)
     with prototype(database, {SNAPSHOT_DIMENSION: {"rating": "DECIMAL(3,2)"}}) as views:
         # The view goes with the scratch area, so what it shows is stored first.
         return stored("core.dim_product_prototype", spark.table(views[SNAPSHOT_DIMENSION]))

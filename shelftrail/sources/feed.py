@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from shelftrail.functions.columns import quoted
+from shelftrail.sources import large_files
 from shelftrail.sources.declared import FEED_SCHEMA
 from shelftrail.sources.files import Folder, literal_path
 
@@ -21,12 +22,11 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 # Besides an empty field, this text stands for null, quoted or not.
 NULL_TEXT = "NULL"
 
+RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"}
 CSV_OPTIONS = {
+    **RECORD_OPTIONS,
     "header": True,
-    "escape": '"',
     "recursiveFileLookup": True,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_unparsed",
     # With pruning, whether a record counts as malformed would depend on the columns selected.
     "columnPruning": False,
 }
@@ -47,17 +47,30 @@ FILE_ID_SQL = (
 
 
 def csv_scan(
-    spark: SparkSession, paths: Sequence[str], schema: str = FEED_SCHEMA, multiline: bool = True
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: str = FEED_SCHEMA,
+    multiline: bool = True,
+    which_files: Column | str = "true",
 ) -> DataFrame:
     """Every record after the header of the given files and folders, its fields taken by position.
 
     After the schema's columns come `delivered_on`, `file_name`, and for a malformed record its
-    `error` ('wrong_field_count' or 'bad_<column>') and `record` text. Quoted line breaks make a
-    file one task; feeds without them can pass `multiline=False` to have large files split.
+    `error` ('wrong_field_count' or 'bad_<column>') and `record` text. `which_files` is a condition
+    on the first two. Feeds without quoted line breaks can pass `multiline=False`, so that Spark
+    splits all large files; otherwise only those that dwarf the rest are cut up.
     """
     fields = StructType.fromDDL(schema)
     reader = spark.read.schema(_as_text(fields)).options(**CSV_OPTIONS, multiLine=multiline)
-    return _typed(reader.csv([literal_path(path) for path in paths]), fields)
+    texts = _with_file(reader.csv([literal_path(path) for path in paths])).where(which_files)
+    oversized = _oversized(list_files(spark, paths).where(which_files)) if multiline else []
+    if oversized:
+        lines = _with_file(spark.read.text(list(map(literal_path, oversized)), lineSep="\n"))
+        records, cut_paths = large_files.cut_into_records(lines)
+        parsed = F.from_csv("record", _as_text(fields).toDDL(), RECORD_OPTIONS)
+        cut = records.withColumn("parsed", parsed).select("parsed.*", "_path", *FILE_ID)
+        texts = texts.where(~F.col("_path").isin(cut_paths)).unionByName(cut)
+    return _typed(texts, fields)
 
 
 def pattern_scan(
@@ -68,7 +81,7 @@ def pattern_scan(
     multiline: bool = True,
 ) -> DataFrame:
     """`csv_scan` of the files whose whole name matches a regex. The others are never opened."""
-    return csv_scan(spark, [folder], schema, multiline).where(name_matches(pattern))
+    return csv_scan(spark, [folder], schema, multiline, which_files=name_matches(pattern))
 
 
 def csv_stream(
@@ -77,7 +90,7 @@ def csv_stream(
     """`csv_scan` as a stream of the files that arrive in a folder."""
     fields = StructType.fromDDL(schema)
     reader = spark.readStream.schema(_as_text(fields)).options(**CSV_OPTIONS, multiLine=True)
-    return _typed(reader.options(**watch_options(files_per_batch)).csv(folder), fields)
+    return _typed(_with_file(reader.options(**watch_options(files_per_batch)).csv(folder)), fields)
 
 
 def watch_options(files_per_batch: int | None) -> dict[str, str]:
@@ -92,9 +105,10 @@ def watch_options(files_per_batch: int | None) -> dict[str, str]:
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `path`, `delivered_on` and `file_name` of each non-empty file, without opening any."""
+    """The `path`, `length`, `delivered_on` and `file_name` of each non-empty file, unopened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([literal_path(path) for path in paths]).selectExpr("path", *FILE_ID_SQL)
+    files = reader.load([literal_path(path) for path in paths])
+    return files.selectExpr("path", "length", *FILE_ID_SQL)
 
 
 def any_file_matches(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -120,6 +134,17 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return malformed.groupBy(*FILE_ID, "error").agg(F.count("*").alias("n_records"))
 
 
+def _oversized(files: DataFrame) -> list[str]:
+    # Spark needs the list of files in one place anyway, to plan the read.
+    listed = files.select("path", "length").collect()
+    limit = large_files.size_limit(files.sparkSession, sum(file.length for file in listed))
+    return [file.path for file in listed if file.length > limit]
+
+
+def _with_file(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", "_metadata.file_path AS _path", *FILE_ID_SQL)
+
+
 def _as_text(fields: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*fields.names, "_unparsed"]])
 
@@ -140,7 +165,7 @@ def _typed(texts: DataFrame, fields: StructType) -> DataFrame:
         texts.selectExpr(
             *[f"if({name} IN ('', '{NULL_TEXT}'), NULL, {name}) AS {name}" for name in names],
             "_unparsed",
-            *FILE_ID_SQL,
+            *FILE_ID,
         )
         .selectExpr("*", f"CASE {' '.join(errors)} END AS error")
         .selectExpr(*values, *FILE_ID, "error", f"if(error IS NULL, NULL, {record}) AS record")

@@ -1,0 +1,102 @@
+"""Cut a CSV file that dwarfs the others into records, with many tasks instead of one.
+
+Spark cannot split a file whose fields may hold line breaks, because a task that starts in the
+middle does not know whether it is inside quotes. A count of quotes tells it: a record of several
+lines begins and ends with a line that has an odd number of them, and has no other such line.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelftrail.execution import materialize, scratch_folder
+from shelftrail.operators.sequences import with_running_totals
+
+# Any task can parse a file of this size.
+SMALL_FILE_SETTING = "spark.shelftrail.smallFileBytes"
+SMALL_FILE_BYTES = 256 * 2**20
+
+# Cutting costs several times as much as parsing, so it pays only for this many cores' worth.
+MIN_CORES_WORTH = 4
+
+# Lines that would make a longer record are taken to lie between two stray quotes.
+MAX_RECORD_BYTES = 64 * 2**20
+
+# Counting quotes is safe if they only enclose whole fields (RFC 4180). U+FFFF would end `from_csv`.
+_FIELD = r'(?:"(?:[^"\x{FFFF}]++|"")*+"|[^",\r\n\x{FFFF}]*+)'
+WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+
+def size_limit(spark: SparkSession, total_bytes: int) -> int:
+    """The size above which one file would keep the cluster waiting in a load of `total_bytes`."""
+    fair_share = total_bytes // max(spark.sparkContext.defaultParallelism, 2 * MIN_CORES_WORTH)
+    always_fine = int(spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
+    return max(always_fine, MIN_CORES_WORTH * fair_share)
+
+
+def cut_into_records(text_files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Join the lines of a text scan into one `record` each, without headers and empty records.
+
+    `text_files` has each line's `value`, its file's `_path`, and any other columns about the file,
+    which are kept. Also returns the paths that could be cut. The others have stray quotes or mixed
+    line ends; they are left out, since only reading them from their start gives the right records.
+    """
+    file = [name for name in text_files.columns if name != "value"]
+    lines = _with_record_numbers(_numbered(text_files))
+    parts, record = lines.where("part_of IS NOT NULL"), [*file, "part_of"]
+
+    sizes = parts.groupBy(*record).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
+    can_join = ~F.col("_path").isin(_paths(sizes.where(F.col("bytes") > MAX_RECORD_BYTES)))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = materialize(
+        parts.where(can_join)
+        .groupBy(*record)
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
+    )
+    whole = lines.where(can_join).where("part_of IS NULL AND value <> ''")
+    records = joined.union(whole.select(*joined.columns))
+
+    safe = _paths(_safely_cut(records))
+    wanted = records.where(F.col("_path").isin(safe)).where(r"NOT is_header AND value <> '\r'")
+    # Like Spark's reader, take each CR LF as a line feed in a file whose lines end that way.
+    text = r"if(endswith(value, '\r'), regexp_replace(value, r'\r(?=\n|\z)', ''), value)"
+    return wanted.select(*file, F.expr(text).alias("record")), safe
+
+
+def _numbered(text_files: DataFrame) -> DataFrame:
+    """The lines with a `line` that sorts as in their file, stored so that the numbers stay fixed.
+
+    That is also the only pass over a compressed file, which no reader can split.
+    """
+    spark = text_files.sparkSession
+    line = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    lines, folder = text_files.withColumn("line", line), scratch_folder(spark, "lines")
+    lines.write.parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
+
+
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Add which record of several lines each line is `part_of`, if any, and `is_header`."""
+    is_odd = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2""")
+    is_filled = F.expr(r"int(value NOT IN ('', '\r'))")
+    totals = {"odd_before": (F.sum, is_odd), "filled_before": (F.sum, is_filled)}
+    walked = with_running_totals(lines, ["_path"], ["line"], totals).fillna(0, list(totals))
+    is_part = (is_odd == 1) | (F.col("odd_before") % 2 == 1)
+    part_of = F.when(is_part, F.expr("odd_before DIV 2")).alias("part_of")
+    is_header = (F.col("filled_before") == 0).alias("is_header")
+    return materialize(walked.select(*lines.columns, part_of, is_header))
+
+
+def _safely_cut(records: DataFrame) -> DataFrame:
+    """The `_path` of each file whose records are well quoted and end as its first line does."""
+    first_line = F.when(F.col("is_header"), F.substring_index("value", "\n", 1))
+    file_has_cr, record_has_cr = F.max(first_line.endswith("\r")), F.col("value").endswith("\r")
+    is_safe = (
+        F.bool_and(F.col("value").rlike(WELL_QUOTED))
+        & (F.min(record_has_cr) == file_has_cr)
+        & (F.max(record_has_cr) == file_has_cr)
+    )
+    return records.groupBy("_path").agg(is_safe.alias("is_safe")).where("is_safe")
+
+
+def _paths(df: DataFrame) -> list[str]:
+    return [row["_path"] for row in df.select("_path").distinct().collect()]

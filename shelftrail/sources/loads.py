@@ -114,8 +114,10 @@ def load_keys(database: Database, table: str, base: str, keys: Sequence[str]) ->
 def _not_loaded_yet(raw: DataFrame, paths: Sequence[str]) -> list[str]:
     """The table's own file columns are the ledger, so the two cannot disagree.
 
-    Only file names are collected, which Spark needs in one place to plan the read anyway.
+    Only the days of the given files are read from it. Only file names are collected, which Spark
+    needs in one place to plan the read anyway.
     """
-    loaded = raw.select(*FILE_ID).distinct()
-    new_files = feed.list_files(raw.sparkSession, paths).join(loaded, list(FILE_ID), "left_anti")
-    return [file.path for file in new_files.select("path").collect()]
+    files = feed.list_files(raw.sparkSession, paths).collect()
+    same_days = raw.where(F.col("delivered_on").isin(list({file.delivered_on for file in files})))
+    loaded = set(same_days.select(*FILE_ID).distinct().collect())
+    return [file.path for file in files if (file.delivered_on, file.file_name) not in loaded]

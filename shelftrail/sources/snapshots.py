@@ -31,4 +31,4 @@ def update_history(
     unsettled = replace(stored, folders=[f for f in stored.folders if f not in settled.folders])
     merged = snapshot_merge(database.scan(unsettled), scrapes, entity, delivery, close_absent_at)
     written = database.write(table, merged.withColumn("settled", ~can_close(entity)), "settled")
-    database.publish({table: settled.plus(written)})
+    database.publish({table: written.plus(settled)})

@@ -112,6 +112,13 @@ def test_hashed_keys(spark, key, options, hashed):
     assert keys == [md5(text) for text in hashed]
 
 
+def test_content_digests_differ_exactly_when_rows_do(spark):
+    values = [None, "", ":", "a", "a:", ":a", "-1", "1:a", "0:"]
+    rows = [(first, second) for first in values for second in values]
+    digests = evaluate(spark, functions.content_digest(["a", "b"]), "a STRING, b STRING", rows * 2)
+    assert len(set(digests)) == len(rows)
+
+
 def test_timestamp_text_has_a_fixed_width_and_ignores_clock_changes(spark):
     expected = {
         datetime(2024, 3, 10, 2, 30): "2024-03-10 02:30:00.000000",

@@ -154,6 +154,16 @@ def test_closed_versions_are_written_once(spark, database):
     assert merge(T2)[T1] == merge(T3)[T1]
 
 
+def test_a_stored_history_takes_on_a_new_attribute(spark, database):
+    for time in (T1, T2):
+        update_history(database, "history", table(spark, SCRAPES, [(0, "A", time, 1)]), ITEM)
+    rated = table(spark, f"{SCRAPES}, rating INT", [(0, "A", T3, 1, 5)])
+    update_history(database, "history", rated, Entity("k", ("price", "rating")))
+    assert bag(database.read("history").select("valid_from", "valid_to", "rating")) == bag(
+        [(T1, T2, None), (T2, T3, None), (T3, None, 5)]
+    )
+
+
 def test_repair_keeps_a_sound_history_and_mends_a_damaged_one(spark):
     sound = [("A", 1, T1, T3), ("A", 3, T3, None)]
     damaged = [("A", None, T1, None), ("A", 1, T1, T2), ("A", 3, T3, T1), (None, 1, T1, None)]

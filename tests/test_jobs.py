@@ -8,6 +8,7 @@ from shelftrail.cli import main
 from shelftrail.plans.daily import daily_refresh, listed_files_refresh
 from shelftrail.plans.gated import gated_build
 from shelftrail.plans.maintenance import maintenance_run
+from shelftrail.plans.reports import REPORTS
 from shelftrail.plans.warehouse import (
     BUILD_STEPS,
     HISTORY,
@@ -45,6 +46,14 @@ def two_days(delivery):
     return first, delivery(2, scrape("a", "2024-01-02", price="$2"))
 
 
+@pytest.fixture
+def run(tmp_path):
+    def command_line(command, *arguments, day=3):
+        return main([command, str(tmp_path / "warehouse"), *arguments, f"--run-time={JAN[day]}"])
+
+    return command_line
+
+
 def state(database):
     return {name: bag(database.read(name)) for name in database.tables()}
 
@@ -157,11 +166,8 @@ def test_the_last_run_of_a_year_decides_its_copy(spark, warehouse):
 
 
 def test_the_command_line_reports_failures_and_can_undo_them(
-    warehouse, delivery, two_days, tmp_path, capsys
+    run, warehouse, delivery, two_days, tmp_path, capsys
 ):
-    def run(command, *arguments, day=3):
-        return main([command, str(tmp_path / "warehouse"), *arguments, f"--run-time={JAN[day]}"])
-
     assert run("refresh", two_days[0], "--no-checks", "--no-copies", day=2) == 0
     assert run("load-report", two_days[0]) == 0
     assert run("build", two_days[1]) == run("maintain") == 0
@@ -188,3 +194,36 @@ def test_the_command_line_reports_failures_and_can_undo_them(
     assert run("preview", RAW) == run("unused-folders") == 0
     printed = capsys.readouterr().out
     assert "total_rows" in printed and "/live/violations.keyed/" in printed
+
+
+def test_a_job_on_the_development_copy_leaves_live_tables_and_backups_alone(
+    spark, run, warehouse, two_days, capsys
+):
+    assert run("refresh", two_days[0], "--dev") == 1
+    assert run("refresh", two_days[0], "--no-checks", day=2) == 0
+    before = warehouse.database.tables(), warehouse.copies["eoy_2024"].tables()
+
+    assert run("refresh", two_days[1], "--dev", "--no-checks", "--close-absent") == 0
+    assert prices(spark.table(f"dev_products_{HISTORY}")) == bag(
+        [("a", 1, JAN[1], JAN[2]), ("a", 2, JAN[2], None), ("b", 1, JAN[1], JAN[3])]
+    )
+    assert (warehouse.database.tables(), warehouse.copies["eoy_2024"].tables()) == before
+
+    capsys.readouterr()
+    assert run("copies") == 0
+    assert capsys.readouterr().out.split() == ["backup_20240102", "dev", "eoy_2024"]
+    assert run("prototype", HISTORY, "rating", "DECIMAL(3,2)", "--copy=eoy_2024") == 0
+    assert "rating" in capsys.readouterr().out
+
+
+def test_reports_and_a_backfill_work_on_ingested_deliveries(
+    spark, run, warehouse, two_days, tmp_path
+):
+    assert run("ingest", str(tmp_path / "landing")) == run("backfill") == 0
+    assert prices(warehouse.database.read(f"{HISTORY}_backfilled")) == AFTER_PRICE_CHANGE
+
+    warehouse.update_history(JAN[3])
+    assert run("report", *REPORTS) == 0
+    assert not any(spark.table(f"products_reports.{name}").isEmpty() for name in REPORTS)
+    changed = spark.table("products_reports.price_changes")
+    assert bag(changed) == bag([("a", JAN[2], 1, "USD", 2, "USD", 2.0)])

@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from shelftrail.sources import feed, loads
+from shelftrail.sources import feed, large_files, loads
 from tests.feeds import HEADER, csv_line, deliver, scrape
-from tests.support import bag, settings
+from tests.support import bag, plan, settings
 
 DAY, NEXT_DAY = date(2024, 1, 27), date(2024, 1, 28)
 GOOD = scrape("p", "2024-01-27")
@@ -29,6 +29,15 @@ def loaded_files(database):
     return bag(database.read("raw").select(*feed.FILE_ID))
 
 
+@pytest.fixture
+def cut_files(spark):
+    """Make a small file that dwarfs the others count as large, and read it in many blocks."""
+    tiny = {large_files.SMALL_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "3000"}
+    with settings(spark, tiny):
+        yield
+
+
+@pytest.mark.parametrize("is_cut", [False, True])
 @pytest.mark.parametrize(
     ("name", "quoting", "newline"),
     [
@@ -37,7 +46,12 @@ def loaded_files(database):
         ("windows.csv", csv.QUOTE_MINIMAL, "\r\n"),
     ],
 )
-def test_awkward_fields_survive_a_round_trip(spark, tmp_path, name, quoting, newline):
+def test_awkward_fields_survive_a_round_trip(
+    request, spark, tmp_path, name, quoting, newline, is_cut
+):
+    if is_cut:
+        request.getfixturevalue("cut_files")
+        request.getfixturevalue("split_hot_keys")
     rng = random.Random(1)
     pieces = ['"', '""', ",", "\n", "\\", " ", "\t", "#", "'", "é", "\U0001f4a1", "NULL", "null"]
     records = [
@@ -50,7 +64,36 @@ def test_awkward_fields_survive_a_round_trip(spark, tmp_path, name, quoting, new
 
     fields = [[None if field in ("", "NULL") else field for field in record] for record in records]
     expected = [(index and int(index), *texts, DAY, name) for index, *texts in fields]
-    assert bag(feed.good_records(feed.csv_scan(spark, [str(path)]))) == bag(expected)
+    scanned = feed.csv_scan(spark, [str(path)])
+    assert ("from_csv" in plan(scanned)) == is_cut
+    assert bag(feed.good_records(scanned)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("odd_record", "newline"),
+    [
+        (scrape("two\r\nlines", ""), "\n"),
+        (scrape("two\r\nlines", ""), "\r\n"),
+        (GOOD.replace("p", '3/4" pipe'), "\n"),
+        (f"{GOOD}\r", "\n"),
+        ('1,"never closed', "\n"),
+    ],
+)
+def test_cutting_a_large_file_changes_no_record(request, spark, tmp_path, odd_record, newline):
+    records = [GOOD, "", *MALFORMED, odd_record, scrape("a\n\nb", "c\nd"), GOOD]
+    deliver(tmp_path / "large.csv", *records, header='"a\nheader",x', newline=newline)
+    deliver(tmp_path / "small.csv", GOOD, header="x")
+    uncut = bag(feed.csv_scan(spark, [str(tmp_path)]))
+    request.getfixturevalue("cut_files")
+    assert bag(feed.csv_scan(spark, [str(tmp_path)])) == uncut
+
+
+@pytest.mark.usefixtures("cut_files")
+def test_an_overlong_record_is_not_gathered_from_its_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
+    scanned = feed.csv_scan(spark, [deliver(tmp_path / "a.csv", scrape("line\n" * 30, ""), GOOD)])
+    assert "ExistingRDD" not in plan(scanned)
+    assert bag(scanned.select("product_id")) == bag([("line\n" * 30,), ("p",)])
 
 
 def test_any_schema_can_be_scanned_and_single_line_files_are_split(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.operators import reshape, selection, series
 from shelftrail.operators.cleaning import blank_to_null
-from tests.support import bag, settings, table
+from tests.support import bag, plan, settings, table
 
 
 @pytest.fixture
@@ -29,6 +29,22 @@ def test_blank_to_null_leaves_spaces_and_other_columns(spark):
     assert bag(blank_to_null(df, ["c"])) == bag([("", None, " ", 0)])
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+@pytest.mark.parametrize(("most", "is_broadcast"), [(2, True), (1, False)])
+def test_distinct_rows_broadcasts_only_few_repeats(spark, monkeypatch, most, is_broadcast):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, None), (None, ""), (2, "a")]
+    monkeypatch.setattr(selection, "MAX_BROADCAST_FINGERPRINTS", most)
+    distinct = selection.distinct_rows(table(spark, "id INT, text STRING", rows), ["id"])
+    assert ("Broadcast" in plan(distinct)) == is_broadcast
+    assert bag(distinct) == bag(set(rows))
+
+
+@pytest.mark.parametrize("rows", [0, 2, 4, 5, 9])
+def test_preview_takes_ties_and_nulls_in_order(shirts, rows):
+    first = selection.preview(shirts, rows, order_by=["color"])
+    assert bag(first.select("n", "total_rows")) == bag((n, 5) for n in [2, 4, 1, 1, 8][:rows])
+
+
 def test_single_value_uses_the_default_only_without_rows(spark, shirts):
     def value(rows):
         marked = selection.with_single_value(shirts, table(spark, "v INT", rows), "v", default=-1)

@@ -45,7 +45,7 @@ def test_neighbors_match_a_plain_sort(spark, kind, position):
     following = {"at_after": "at", "v_after": "v"}
     found = sequences.with_neighbors(
         df, ["k"], ["at"], previous={"v_before": "v"}, following=following, tiebreak=["v"]
-    ).select("k", "at", "v", "v_before", *following)
+    )
 
     expected = []
     for sequence in by_key(rows):
@@ -160,7 +160,7 @@ def test_lookup_join_equals_a_plain_join(spark, how):
 
 @pytest.mark.usefixtures("split_hot_keys")
 def test_evenly_spread_keys_are_not_hot(spark):
-    assert skew.hot_keys(spark.range(10_000), ["id"]) is None
+    assert skew.hot_keys(spark.range(10_000), ["id"]) == []
 
 
 def test_one_row_repeated_very_often_is_spread_over_tasks(spark):
