@@ -60,6 +60,21 @@ def attribute_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def value_changes(df: DataFrame, key: str, time: str, column: str) -> DataFrame:
+    """Each time, `changed_at`, at which a key went from `old_<column>` to another `new_<column>`.
+
+    Of several values at one time, the lowest counts.
+    """
+    old, new = f"old_{column}", f"new_{column}"
+    values = df.select(key, F.col(time).alias("changed_at"), F.col(column).alias(new))
+    before = {old: new, "_previous_at": "changed_at"}
+    return (
+        with_neighbors(values, [key], ["changed_at"], previous=before, tiebreak=[new])
+        .where(f"_previous_at IS NOT NULL AND NOT {old} <=> {new}")
+        .select(key, "changed_at", old, new)
+    )
+
+
 def delivery_changes(
     scrapes: DataFrame, entity: Entity, delivery: str, compare: Sequence[str]
 ) -> DataFrame:

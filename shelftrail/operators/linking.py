@@ -16,35 +16,19 @@ def link_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
     a cluster is everything that chains of links reach. Each key is linked to just the lowest key
     of a value, so a placeholder that n keys share gives n links and not n squared.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    uses = materialize(
-        keyed.select(F.col(key).alias("a"), *[F.col(c).cast("string") for c in identifiers])
-        .unpivot("a", list(identifiers), "identifier", "value")
-        .where("value IS NOT NULL")
-        .distinct()
+    keys = df.select(key).dropna().distinct()
+    return keys.join(_linked_keys(df, key, identifiers), key, "left").select(
+        key,
+        F.coalesce("cluster_key", key).alias("cluster_key"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
-    shared = (
-        uses.groupBy("identifier", "value")
-        .agg(F.min("a").alias("b"), F.count("*").alias("keys"))
-        .where("keys > 1")
-    )
-    links = lookup_join(uses, shared, ["identifier", "value"], "inner").select("a", "b")
 
-    members = connected_components(links)
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size")
-    )
-    linked = lookup_join(members, clusters, ["component"], "inner").withColumnRenamed("node", key)
-    return (
-        keyed.select(key)
-        .distinct()
-        .join(linked, key, "left")
-        .select(
-            key,
-            F.coalesce("cluster_key", key).alias("cluster_key"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
-    )
+
+def with_cluster_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
+    """Add to each row the `cluster_key` that `link_keys` gives its key; null if it has no key."""
+    renamed = _linked_keys(df, key, identifiers).where(F.col("cluster_key") != F.col(key))
+    joined = lookup_join(df, materialize(renamed.drop("cluster_size")), [key])
+    return joined.select(*df.columns, F.coalesce("cluster_key", key).alias("cluster_key"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -74,6 +58,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _linked_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
+    """`link_keys` for only those keys that are linked to another."""
+    uses = materialize(
+        df.select(F.col(key).alias("a"), *[F.col(name).cast("string") for name in identifiers])
+        .unpivot("a", list(identifiers), "identifier", "value")
+        .dropna()
+        .distinct()
+    )
+    shared = (
+        uses.groupBy("identifier", "value")
+        .agg(F.min("a").alias("b"), F.count("*").alias("keys"))
+        .where("keys > 1")
+    )
+    links = lookup_join(uses, shared, ["identifier", "value"], "inner").select("a", "b")
+
+    members = connected_components(links)
+    clusters = members.groupBy("component").agg(
+        F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size")
+    )
+    linked = lookup_join(members, clusters, ["component"], "inner")
+    return linked.select(F.col("node").alias(key), "cluster_key", "cluster_size")
+
+
 def _without_loops(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(undirected.distinct())

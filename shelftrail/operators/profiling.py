@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 # Decimals of up to this many digits survive a trip through a double.
-EXACT_DOUBLE_DIGITS = 15
+DOUBLE_DIGITS = 15
 
 
 def column_profile(
@@ -107,27 +107,27 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per group, its `row_count` of non-null decimal amounts and an estimate of each quantile.
 
-    Every estimate is an amount that occurs. The sketch works on doubles, so the rare amounts with
-    too many digits for one are looked up again, in a scan that skips all smaller ones.
+    Every estimate is an amount that occurs. The sketch works on doubles, so in the rare case that
+    an estimate has too many digits for one, its amount is looked up in a second scan.
     """
     decimal = df.schema[amount].dataType
     amounts = df.where(F.col(amount).isNotNull())
     as_double = F.col(amount).cast("double")
     sketched = F.percentile_approx(as_double, list(quantiles.values()), QUANTILE_ACCURACY)
-    estimates = (
+    estimates = materialize(
         amounts.groupBy(group_by)
         .agg(F.count("*").alias("row_count"), sketched.alias("_estimates"))
         .select(group_by, "row_count", F.posexplode("_estimates").alias("_which", "_estimate"))
     )
-    long_amounts = (
-        amounts.where(F.abs(amount) >= 10 ** (EXACT_DOUBLE_DIGITS - decimal.scale))
-        .groupBy(F.struct(group_by, as_double.alias("_estimate")).alias("_found"))
-        .agg(F.min(amount).alias("_exact"))
-    )
-    value = F.coalesce("_exact", F.col("_estimate").try_cast(decimal))
+    value, too_long = F.col("_estimate").try_cast(decimal), 10 ** (DOUBLE_DIGITS - decimal.scale)
+    if not estimates.where(F.abs("_estimate") >= too_long).isEmpty():
+        long_amounts = (
+            amounts.where(F.abs(amount) >= too_long)
+            .groupBy(F.struct(group_by, as_double.alias("_estimate")).alias("_found"))
+            .agg(F.min(amount).alias("_exact"))
+        )
+        is_found = F.struct(group_by, "_estimate") == F.col("_found")
+        estimates = estimates.join(long_amounts, is_found, "left")
+        value = F.coalesce("_exact", value)
     columns = [F.max(F.when(F.col("_which") == i, value)).alias(q) for i, q in enumerate(quantiles)]
-    return (
-        estimates.join(long_amounts, F.struct(group_by, "_estimate") == F.col("_found"), "left")
-        .groupBy(group_by, "row_count")
-        .agg(*columns)
-    )
+    return estimates.groupBy(group_by, "row_count").agg(*columns)

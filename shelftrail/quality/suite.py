@@ -132,6 +132,8 @@ def run_checks(
             jobs.append(partial(_run_alone, models, check, run_time, store))
     jobs += [partial(_run_together, models, together) for together in same_scan.values()]
     failures = {name: n for found in in_parallel(spark, jobs) for name, n in found.items()}
+    if failing := {name: n for name, n in failures.items() if n}:
+        log.warning("%d of %d checks have failures: %s", len(failing), len(checks), failing)
     return spark.range(1, numPartitions=1).select(
         F.inline(F.array(*[_verdict(check, failures[check.name]) for check in checks]))
     )

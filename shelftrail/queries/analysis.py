@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrail.execution import materialize
 from shelftrail.model import ATTRIBUTES, FEED_TEXT_COLUMNS, IDENTIFIERS, OFFER_COLUMNS, PRODUCT
 from shelftrail.operators import changes, intervals, linking, point_in_time, profiling, sequences
 from shelftrail.operators.dimensions import snapshot_version_key
@@ -204,6 +205,26 @@ LINK_PRODUCT_KEYS_SQL = f"""
 """
 
 
+def key_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scrapes at which a product went from one of its linked natural keys to another.
+
+    Each is a point at which the product's history breaks off and goes on under another key.
+    """
+    scrapes = staged(spark, data_dir).where("product_nk IS NOT NULL")
+    clustered = linking.with_cluster_keys(scrapes, "product_nk", IDENTIFIERS[1:])
+    sightings = materialize(clustered.select("cluster_key", "updated_at", "product_nk"))
+    return changes.value_changes(sightings, "cluster_key", "updated_at", "product_nk")
+
+
+KEY_HANDOVERS_SQL = f"""
+    SELECT cluster_key, updated_at AS changed_at,
+        lag(min(product_nk)) OVER (PARTITION BY cluster_key ORDER BY updated_at) AS old_product_nk,
+        min(product_nk) AS new_product_nk
+    FROM ({STAGED_SQL}) JOIN ({LINK_PRODUCT_KEYS_SQL}) USING (product_nk)
+    GROUP BY cluster_key, updated_at QUALIFY old_product_nk <> new_product_nk
+"""
+
+
 def key_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which identifier the natural keys of each delivery come from."""
     return profiling.key_sources(staged(spark, data_dir))

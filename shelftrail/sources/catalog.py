@@ -4,11 +4,13 @@ import hashlib
 import re
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrail.execution import in_parallel
 from shelftrail.functions.columns import quoted, timestamp_sql
 from shelftrail.operators.cleaning import staging_columns
 from shelftrail.operators.reshape import union_relations
@@ -67,9 +69,12 @@ def register_database(database: Database, name: str, layers: Sequence[str]) -> N
     spark, holder = database.spark, f"folders_of_{name}"
     for catalog_database in (holder, *[f"{name}_{layer}" for layer in layers]):
         create_database(spark, catalog_database, f"{database.location}/_catalog/{catalog_database}")
-    for table_name, table in database.tables().items():
-        if table_name.partition(".")[0] in layers:
-            save_view(spark, f"{name}_{table_name}", stored_table_sql(database, table, holder))
+
+    def register(table_name: str, table: Table) -> None:
+        save_view(spark, f"{name}_{table_name}", stored_table_sql(database, table, holder))
+
+    shown = [entry for entry in database.tables().items() if entry[0].partition(".")[0] in layers]
+    in_parallel(spark, [partial(register, *entry) for entry in shown])
 
 
 def find_tables(

@@ -9,6 +9,7 @@ Files are never changed or deleted; `unused_folders` says which ones may go. The
 """
 
 import json
+import logging
 import re
 import threading
 import uuid
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from shelftrail.sources.files import Folder, literal_path
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -119,6 +122,7 @@ class Database:
             state = dict(tables) if drop_others else {**current, **tables}
             text = json.dumps({name: asdict(table) for name, table in state.items()}, indent=1)
             self._published.create_text(f"{number + 1:010d}.json", text)
+        log.info("published %s in %s", sorted(tables) or "an empty state", self.location)
 
     def path(self, folder: str) -> str:
         """Where one of a table's folders lies."""

@@ -1,5 +1,6 @@
 """Load delivered CSV files into a raw table: leniently in its place, or strictly on top of it."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,6 +12,8 @@ from shelftrail.sources.database import Database, Table
 from shelftrail.sources.declared import FEED_SCHEMA
 from shelftrail.sources.feed import FILE_ID
 
+log = logging.getLogger(__name__)
+
 RAW_SCHEMA = f"{FEED_SCHEMA}, delivered_on DATE, file_name STRING"
 REJECTED_SCHEMA = "delivered_on DATE, file_name STRING, error STRING, record STRING"
 
@@ -37,12 +40,13 @@ def load_skip_errors(
     folder: str,
     pattern: str = PRODUCT_FILES,
     multiline: bool = True,
-) -> None:
-    """Replace the table by the good records of the files whose names match `pattern`.
+) -> int:
+    """Replace the table by the good records of the files matching `pattern`; return their number.
 
     Malformed records go to `rejected_table(table)`. One pass over the files writes both.
     """
-    records = feed.pattern_scan(database.spark, folder, pattern, multiline=multiline)
+    scan = feed.pattern_scan(database.spark, folder, pattern, multiline=multiline)
+    records, seen = _counted(scan)
     written = database.write(table, records.withColumn("good", F.isnull("error")), split_by="good")
     database.publish(
         {
@@ -50,6 +54,11 @@ def load_skip_errors(
             rejected_table(table): replace(written.only("good=false"), schema=REJECTED_SCHEMA),
         }
     )
+    counts = seen.get
+    log.info("loaded %d records from %s", counts["good"], folder)
+    if counts["malformed"]:
+        log.warning("skipped %(malformed)d malformed records, such as %(example)s", counts)
+    return counts["good"]
 
 
 def load_report(
@@ -91,19 +100,14 @@ def load_abort_on_error(
     if not paths:
         return 0
 
-    seen = Observation()
-    records = feed.csv_scan(database.spark, paths, multiline=multiline).observe(
-        seen,
-        F.count("*").alias("records"),
-        F.count("error").alias("malformed"),
-        F.expr("min(concat(error, ' in ', delivered_on, '/', file_name))").alias("example"),
-    )
+    records, seen = _counted(feed.csv_scan(database.spark, paths, multiline=multiline))
     written = database.write(table, feed.good_records(records))
     counts = seen.get
     if counts["malformed"]:
         raise LoadAborted(counts["malformed"], counts["example"])
     database.publish({table: replace(stored, schema=RAW_SCHEMA).plus(written)})
-    return counts["records"]
+    log.info("appended %d records to %s", counts["good"], table)
+    return counts["good"]
 
 
 def load_keys(database: Database, table: str, base: str, keys: Sequence[str]) -> int:
@@ -111,6 +115,14 @@ def load_keys(database: Database, table: str, base: str, keys: Sequence[str]) ->
     return load_abort_on_error(database, table, [f"{base}/{key}" for key in dict.fromkeys(keys)])
 
 
+def _counted(records: DataFrame) -> tuple[DataFrame, Observation]:
+    """The records, and their `good` and `malformed` counts once they have been written."""
+    seen = Observation()
+    good, malformed = F.count_if(F.isnull("error")), F.count("error")
+    example = F.expr("min(concat(error, ' in ', delivered_on, '/', file_name))").alias("example")
+    return records.observe(seen, good.alias("good"), malformed.alias("malformed"), example), seen
+
+
 def _not_loaded_yet(raw: DataFrame, paths: Sequence[str]) -> list[str]:
     """The table's own file columns are the ledger, so the two cannot disagree.
 

@@ -117,7 +117,8 @@ def test_a_file_outside_a_dated_folder_was_delivered_when_it_last_changed(spark,
 def test_lenient_load_replaces_the_table_and_accounts_for_every_file(database, tmp_path):
     landing = tmp_path / "landing"
     earlier = deliver(tmp_path / "earlier" / "scrape_products.csv", GOOD, "junk")
-    loads.load_skip_errors(database, "raw", earlier)
+    assert loads.load_skip_errors(database, "raw", earlier, pattern="no such name") == 0
+    assert loads.load_skip_errors(database, "raw", earlier) == 1
 
     deliver(landing / str(DAY) / "scrape_products.csv.gz", GOOD, "", *MALFORMED, GOOD)
     deliver(landing / str(NEXT_DAY) / "scrape_products.csv.gz")
