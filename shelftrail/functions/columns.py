@@ -1,10 +1,11 @@
-"""Turn names and Python values into columns and SQL text."""
+"""Turn names and Python values into columns, SQL text and small tables."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,7 +18,12 @@ def quoted(name: str) -> str:
 
 def as_column(value: ColumnOrName) -> Column:
     """The column with exactly this name, or the column that was passed."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
+
+
+def text_sql(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def timestamp_sql(moment: datetime) -> str:
@@ -35,3 +41,18 @@ def as_value(value: Any) -> Column:
 def sort_order(columns: Iterable[ColumnOrName]) -> list[Column]:
     """Names sort ascending with nulls last; columns bring their own direction."""
     return [as_column(c).asc_nulls_last() if isinstance(c, str) else c for c in columns]
+
+
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence[Any]] = ()) -> DataFrame:
+    """A few rows, or none, for a schema in DDL.
+
+    Unlike with `createDataFrame` they are part of the plan: the optimizer knows their number, and
+    reading them takes neither a job nor a Python worker.
+    """
+
+    def as_struct(row: Sequence[Any]) -> str:
+        return f"struct({', '.join('NULL' if v is None else text_sql(str(v)) for v in row)})"
+
+    structs = [as_struct(row) for row in rows] or ["NULL"]
+    values = ", ".join(f"(0, CAST({struct} AS STRUCT<{schema}>))" for struct in structs)
+    return spark.sql(f"SELECT col2.* FROM VALUES {values} WHERE {bool(rows)}")

@@ -12,6 +12,7 @@ from shelftrail.functions import safe_divide
 from shelftrail.functions.columns import as_value
 from shelftrail.model import Entity
 from shelftrail.operators.history import latest_rows, valid_at
+from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.sequences import with_neighbors
 
 PRICE_COLUMNS = ("old_price", "old_currency", "new_price", "new_currency")
@@ -25,7 +26,7 @@ def price_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
     key, time = entity.key, entity.updated_at
     before = {"old_price": "price", "old_currency": "currency"}
     differs = "NOT (old_price <=> price AND old_currency <=> currency)"
-    keyed, tiebreak = scrapes.dropna(subset=key), _deciding(entity, list(before.values())).tiebreak
+    keyed, tiebreak = filled_rows(scrapes, key), _deciding(entity, list(before.values())).tiebreak
 
     # Most scrapes repeat the one before. Once they are gone, few are left to compare across gaps.
     new_prices = materialize(
@@ -47,7 +48,7 @@ def attribute_changes(scrapes: DataFrame, entity: Entity) -> DataFrame:
     before = {f"_old_{name}": name for name in (time, *entity.attributes)}
     fields = [f"'{name}', string(_old_{name}), string({name})" for name in entity.attributes]
     all_same = " AND ".join(f"_old_{name} <=> {name}" for name in entity.attributes)
-    keyed = scrapes.dropna(subset=key)
+    keyed = filled_rows(scrapes, key)
     return (
         with_neighbors(keyed, [key], [time], previous=before, tiebreak=entity.tiebreak)
         .where(f"_old_{time} IS NOT NULL AND NOT ({all_same})")

@@ -10,7 +10,7 @@ from shelftrail.functions import concat_key, surrogate_key, timestamp_text
 from shelftrail.model import Entity
 from shelftrail.operators.cleaning import stamp_loaded_at
 from shelftrail.operators.history import drop_late_deliveries
-from shelftrail.operators.selection import distinct_rows
+from shelftrail.operators.selection import distinct_rows, filled_rows
 from shelftrail.operators.sequences import merge_runs, with_neighbors
 
 
@@ -73,7 +73,7 @@ def collapse_unchanged_versions(scrapes: DataFrame, entity: Entity) -> DataFrame
 
     `merged_versions` counts the run's scrape times. A return to earlier values starts a new run.
     """
-    keyed = scrapes.where(F.col(entity.key).isNotNull())
+    keyed = filled_rows(scrapes, entity.key)
     return merge_runs(keyed, entity.key, entity.updated_at, entity.attributes, entity.tiebreak)
 
 
@@ -84,7 +84,7 @@ def compare_dimensions(scrapes: DataFrame, entity: Entity, delivery: str) -> Dat
     merges keep, and `same_intervals` those with the same start and end in both.
     """
     key, time = entity.key, entity.updated_at
-    times = scrapes.where(F.col(key).isNotNull()).select(key, time, delivery)
+    times = filled_rows(scrapes, key).select(key, time, delivery)
     # Each time counts for the first delivery that brought it, the only one that can merge it.
     versions = scrape_versions(times, Entity(key, updated_at=time, prefer=(delivery,)))
     newest = versions.groupBy(key, delivery).agg(

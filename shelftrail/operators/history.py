@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrail.functions import surrogate_key, timestamp_text
-from shelftrail.functions.columns import as_value
+from shelftrail.functions.columns import as_value, quoted
 from shelftrail.model import Entity
-from shelftrail.operators.selection import deduplicate
+from shelftrail.operators.selection import deduplicate, filled_rows
 from shelftrail.operators.sequences import with_neighbors
 from shelftrail.operators.skew import lookup_join
 
@@ -131,7 +131,7 @@ def repair_history(history: DataFrame, entity: Entity) -> DataFrame:
     Keyless rows go, the lowest attributes win among versions with one start, and every version
     ends where the next begins, whatever end was stored.
     """
-    starts = history.select(entity.key, *entity.attributes, "valid_from").dropna(subset=entity.key)
+    starts = filled_rows(history, entity.key).select(entity.key, *entity.attributes, "valid_from")
     return with_neighbors(
         starts,
         [entity.key],
@@ -143,7 +143,7 @@ def repair_history(history: DataFrame, entity: Entity) -> DataFrame:
 
 def can_close(entity: Entity) -> Column:
     """Holds for the only versions that a merge can change: open ones that have a key."""
-    return F.col("valid_to").isNull() & F.col(entity.key).isNotNull()
+    return F.expr(f"valid_to IS NULL AND {quoted(entity.key)} IS NOT NULL")
 
 
 def valid_at(moment: datetime) -> Column:
@@ -158,7 +158,7 @@ def state_as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _usable(scrapes: DataFrame, entity: Entity) -> DataFrame:
-    return scrapes.where(F.col(entity.key).isNotNull() & F.col(entity.updated_at).isNotNull())
+    return filled_rows(scrapes, entity.key, entity.updated_at)
 
 
 def _as_versions(latest: DataFrame, entity: Entity, delivery: str | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelftrail.execution import materialize
 from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.functions.columns import as_value
+from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.sequences import COPIES, with_running_totals
 from shelftrail.operators.series import date_spine
 from shelftrail.operators.skew import explode_range, repeat_rows
@@ -73,7 +74,7 @@ def daily_key_counts(
 
     counted_in = F.array(*[F.when(condition, name) for name, condition in measures.items()])
     spans = (
-        history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull())
+        filled_rows(history, key, "valid_from")
         .select(
             F.col(key).alias("key"),
             F.explode(counted_in).alias("measure"),
@@ -105,7 +106,7 @@ def daily_key_counts(
 def _intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The key `k`, the bounds `vf` and `vt`, and an `_end` that is the end of time when open."""
     end_of_time = as_value(END_OF_TIME).cast(df.schema[end].dataType)
-    return df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
+    return filled_rows(df, key, start).select(
         F.col(key).alias("k"),
         F.col(start).alias("vf"),
         F.coalesce(end, end_of_time).alias("_end"),

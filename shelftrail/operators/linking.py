@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
-from shelftrail.operators.skew import hot_keys, lookup_join
+from shelftrail.operators.selection import filled_rows
+from shelftrail.operators.skew import hot_keys, is_small, lookup_join
 
 
 def link_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
@@ -16,7 +17,7 @@ def link_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFrame:
     a cluster is everything that chains of links reach. Each key is linked to just the lowest key
     of a value, so a placeholder that n keys share gives n links and not n squared.
     """
-    keys = df.select(key).dropna().distinct()
+    keys = filled_rows(df, key).select(key).distinct()
     return keys.join(_linked_keys(df, key, identifiers), key, "left").select(
         key,
         F.coalesce("cluster_key", key).alias("cluster_key"),
@@ -39,22 +40,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     drawn anew for each pass. The graph shrinks by a constant factor per pass, so a chain of any
     length takes logarithmically many. Every pass is checkpointed.
     """
-    merges: list[DataFrame] = []
+    passes: list[tuple[DataFrame, bool]] = []
     remaining = _without_loops(edges)
-    while not remaining.isEmpty():
+    while edges_left := remaining.count():
+        is_large = not is_small(edges.sparkSession, edges_left)
         both_ways = remaining.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
-        merge = materialize(_first_neighbors(both_ways, seed=len(merges)))
-        merges.append(merge)
-        hubs = hot_keys(both_ways, ["node"])
+        merge = materialize(_first_neighbors(both_ways, seed=len(passes)))
+        passes.append((merge, is_large))
+        hubs = hot_keys(both_ways, ["node"]) if is_large else []
         for end in ("a", "b"):
             remaining = _renamed(remaining, end, merge, hubs)
         remaining = _without_loops(remaining)
-    if not merges:
+    if not passes:
         return remaining.toDF("node", "component")
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialize(_renamed(merge, "component", labels))
+    labels, _ = passes.pop()
+    for merge, is_large in reversed(passes):
+        hubs = hot_keys(merge, ["component"]) if is_large else []
+        labels = materialize(_renamed(merge, "component", labels, hubs))
     return labels
 
 
@@ -63,7 +66,7 @@ def _linked_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFra
     uses = materialize(
         df.select(F.col(key).alias("a"), *[F.col(name).cast("string") for name in identifiers])
         .unpivot("a", list(identifiers), "identifier", "value")
-        .dropna()
+        .where("a IS NOT NULL AND value IS NOT NULL")
         .distinct()
     )
     shared = (
@@ -98,9 +101,7 @@ def _first_neighbors(neighbors: DataFrame, seed: int) -> DataFrame:
     return neighbors.groupBy("node").agg(first["name"].alias("component"))
 
 
-def _renamed(
-    df: DataFrame, column: str, labels: DataFrame, hubs: Sequence[int] | None = None
-) -> DataFrame:
+def _renamed(df: DataFrame, column: str, labels: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Replace the nodes in `column` by their labels; a node without one stays."""
     by_node = labels.selectExpr(f"node AS {column}", "component AS _label")
     labelled = lookup_join(df, by_node, [column], hot=hubs)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
 from shelftrail.functions.calendar import epoch_microseconds
+from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.sequences import with_running_totals
 
 # Times are handled as ticks: microseconds, moved so that they are positive and have this many bits.
@@ -67,7 +68,7 @@ def _ranked_versions(history: DataFrame, key: str, columns: Sequence[str]) -> Da
     nulls_last = [part for name in columns for part in (F.isnull(name).alias(f"_no_{name}"), name)]
     version = F.struct(F.expr("-_at AS _rank"), *nulls_last, "valid_from", last.alias("_last"))
     return (
-        history.dropna(subset=[key, "valid_from"])
+        filled_rows(history, key, "valid_from")
         .where("valid_to IS NULL OR valid_from < valid_to")
         .withColumn("_at", _tick("valid_from"))
         .select(key, "_at", version.alias("_version"))

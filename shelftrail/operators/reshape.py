@@ -136,11 +136,15 @@ def union_relations(
     types |= {name.lower(): data_type for name, data_type in (column_override or {}).items()}
 
     def aligned(source: str, df: DataFrame) -> DataFrame:
-        present = {name.lower(): name for name in df.columns}
+        present = {field.name.lower(): field for field in df.schema}
         columns = [F.lit(source).alias(source_column)] if source_column else []
         for name, field in fields.items():
-            value = as_column(present[name]) if name in present else F.lit(None)
-            columns.append(value.cast(types[name]).alias(field.name))
+            own = present.get(name)
+            if own and (own.name, own.dataType) == (field.name, types[name]):
+                columns.append(as_column(own.name))
+            else:
+                value = as_column(own.name) if own else F.lit(None)
+                columns.append(value.cast(types[name]).alias(field.name))
         return scope_rows(df, where).select(*columns)
 
     return reduce(DataFrame.union, [aligned(source, df) for source, df in relations.items()])

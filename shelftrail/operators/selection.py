@@ -43,6 +43,11 @@ def scope_rows(df: DataFrame, where: Column | str | None) -> DataFrame:
     return df if where is None else df.where(where)
 
 
+def filled_rows(df: DataFrame, *names: str) -> DataFrame:
+    """The rows with a value in all the named columns. Unlike `dropna`, this reaches the scan."""
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def distinct_rows(df: DataFrame, mostly_unique: Sequence[str] = ()) -> DataFrame:
     """One of each set of rows that are equal in every column, nulls equalling nulls.
 

@@ -1,18 +1,19 @@
 """The strict daily build: nothing reaches the history unless the load and its checks are clean."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelftrail.functions.columns import as_value
+from shelftrail.functions.columns import small_table
 from shelftrail.plans.warehouse import BUILD_STEPS, DIMENSION_CHECKS, RAW, STAGING_CHECKS, Warehouse
 from shelftrail.sources.loads import LoadAborted, load_abort_on_error
 
 log = logging.getLogger(__name__)
 
+STEP_SCHEMA = "run_time TIMESTAMP_NTZ, outcome STRING, step STRING, status STRING, failures BIGINT"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -48,7 +49,8 @@ def gated_build(warehouse: Warehouse, folder: str, run_time: datetime) -> Build:
     """
     warehouse.create()
     build = _run_steps(warehouse, folder, run_time)
-    warehouse.database.append(BUILD_STEPS, _as_rows(warehouse.spark, build, run_time))
+    steps = [(run_time, build.outcome, *astuple(step)) for step in build.steps]
+    warehouse.database.append(BUILD_STEPS, small_table(warehouse.spark, STEP_SCHEMA, steps))
     warehouse.register(run_time)
     return build
 
@@ -77,19 +79,3 @@ def _as_steps(report: DataFrame) -> list[Step]:
         Step(check.check_name, "failed" if check.should_error else "passed", check.failures)
         for check in report.collect()
     ]
-
-
-def _as_rows(spark: SparkSession, build: Build, run_time: datetime) -> DataFrame:
-    steps = [
-        F.struct(
-            F.lit(step.name).alias("step"),
-            F.lit(step.status).alias("status"),
-            F.lit(step.failures).cast("bigint").alias("failures"),
-        )
-        for step in build.steps
-    ]
-    return spark.range(1, numPartitions=1).select(
-        as_value(run_time).alias("run_time"),
-        F.lit(build.outcome).alias("outcome"),
-        F.inline(F.array(*steps)),
-    )

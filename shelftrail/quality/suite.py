@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.execution import in_parallel
+from shelftrail.functions.columns import small_table, text_sql
 from shelftrail.operators.intervals import count_overlaps
 from shelftrail.operators.selection import scope_rows
 from shelftrail.quality import groups, ordering, rows, tables
@@ -26,14 +27,16 @@ log = logging.getLogger(__name__)
 class Check:
     """One rule from `RULES`, with its `options`, applied to the rows of `table` that meet `where`.
 
-    Rules on two tables also take `compare_to` and `compare_where`. `warn_if` and `error_if` are
-    SQL conditions on the number of failures, written without it: '> 10'.
+    `derive` first adds columns to the table, as {name: SQL}, so that any rule can check an
+    expression. Rules on two tables also take `compare_to` and `compare_where`. `warn_if` and
+    `error_if` are SQL conditions on the number of failures, written without it: '> 10'.
     """
 
     name: str
     table: str
     rule: str
     options: Mapping[str, Any] = field(default_factory=dict)
+    derive: Mapping[str, str] = field(default_factory=dict)
     where: str | None = None
     compare_to: str | None = None
     compare_where: str | None = None
@@ -126,7 +129,7 @@ def run_checks(
     same_scan: dict[str, list[Check]] = defaultdict(list)
     jobs = []
     for check in checks:
-        if RULES[check.rule].row_condition and store is None:
+        if RULES[check.rule].row_condition and not check.derive and store is None:
             same_scan[check.table].append(check)
         else:
             jobs.append(partial(_run_alone, models, check, run_time, store))
@@ -134,8 +137,11 @@ def run_checks(
     failures = {name: n for found in in_parallel(spark, jobs) for name, n in found.items()}
     if failing := {name: n for name, n in failures.items() if n}:
         log.warning("%d of %d checks have failures: %s", len(failing), len(checks), failing)
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*[_verdict(check, failures[check.name]) for check in checks]))
+    counts = [(check.name, failures[check.name]) for check in checks]
+    return small_table(spark, "check_name STRING, failures BIGINT", counts).selectExpr(
+        "*",
+        f"{_reaches({check.name: check.warn_if for check in checks})} AS should_warn",
+        f"{_reaches({check.name: check.error_if for check in checks})} AS should_error",
     )
 
 
@@ -166,7 +172,8 @@ def _count_failures(
     models: Mapping[str, DataFrame], check: Check, run_time: datetime | None, store: Database | None
 ) -> int:
     rule, options = RULES[check.rule], dict(check.options)
-    inputs = [scope_rows(models[check.table], check.where)]
+    derived = {name: F.expr(sql) for name, sql in check.derive.items()}
+    inputs = [scope_rows(models[check.table].withColumns(derived), check.where)]
     if check.compare_to:
         inputs.append(scope_rows(models[check.compare_to], check.compare_where))
     if check.rule == "recency" and run_time is not None:
@@ -180,13 +187,7 @@ def _count_failures(
     return violations.selectExpr(rule.failures).first()[0] or 0
 
 
-def _verdict(check: Check, failures: int | None) -> Column:
-    def reaches(threshold: str) -> Column:
-        return F.lit(True) if failures is None else F.expr(f"{failures} {threshold}")
-
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        F.lit(failures).cast("bigint").alias("failures"),
-        reaches(check.warn_if).alias("should_warn"),
-        reaches(check.error_if).alias("should_error"),
-    )
+def _reaches(thresholds: Mapping[str, str]) -> str:
+    """SQL that holds if a check's failures meet its threshold, or if it could not run."""
+    cases = [f"WHEN {text_sql(name)} THEN failures {limit}" for name, limit in thresholds.items()]
+    return f"coalesce(CASE check_name {' '.join(cases)} END, true)"

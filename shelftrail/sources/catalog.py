@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.execution import in_parallel
-from shelftrail.functions.columns import quoted, timestamp_sql
+from shelftrail.functions.columns import quoted, text_sql, timestamp_sql
 from shelftrail.operators.cleaning import staging_columns
 from shelftrail.operators.reshape import union_relations
 from shelftrail.operators.selection import column_values
-from shelftrail.sources.database import Database, Table
+from shelftrail.sources.database import Database
 from shelftrail.sources.files import literal_path
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a catalog database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {text_sql(location)}")
 
 
 def save_view(spark: SparkSession, name: str, query: str) -> None:
@@ -44,19 +44,19 @@ def parquet_sql(path: str) -> str:
     return f"parquet.{quoted(literal_path(path))}"
 
 
-def stored_table_sql(database: Database, table: Table, holder: str) -> str:
+def stored_table_sql(database: Database, name: str, holder: str) -> str:
     """A SQL query for exactly the folders that a stored table has now.
 
     The catalog can only combine folders as partitions, so they are declared as such, in an
     external table in the catalog database `holder`.
     """
-    spark = database.spark
-    external = f"{holder}.folders_{_digest(database.location + table.schema)}"
+    spark, table = database.spark, database.table(name)
+    external = f"{holder}.folders_{_digest(database.path(name) + table.schema)}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {external} ({table.schema}, _folder STRING) USING parquet "
-        f"PARTITIONED BY (_folder) LOCATION {_text(database.location)}"
+        f"PARTITIONED BY (_folder) LOCATION {text_sql(database.location)}"
     )
-    paths = {_text(_digest(path)): _text(path) for path in map(database.path, table.folders)}
+    paths = {f"'{_digest(path)}'": text_sql(path) for path in map(database.path, table.folders)}
     if paths:
         partitions = [f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in paths.items()]
         spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(partitions)}")
@@ -70,11 +70,11 @@ def register_database(database: Database, name: str, layers: Sequence[str]) -> N
     for catalog_database in (holder, *[f"{name}_{layer}" for layer in layers]):
         create_database(spark, catalog_database, f"{database.location}/_catalog/{catalog_database}")
 
-    def register(table_name: str, table: Table) -> None:
-        save_view(spark, f"{name}_{table_name}", stored_table_sql(database, table, holder))
+    def register(table: str) -> None:
+        save_view(spark, f"{name}_{table}", stored_table_sql(database, table, holder))
 
-    shown = [entry for entry in database.tables().items() if entry[0].partition(".")[0] in layers]
-    in_parallel(spark, [partial(register, *entry) for entry in shown])
+    shown = [table for table in database.tables() if table.partition(".")[0] in layers]
+    in_parallel(spark, [partial(register, table) for table in shown])
 
 
 def find_tables(
@@ -125,9 +125,5 @@ def _literally(text: str) -> str:
     return re.sub(r"([%_\\])", r"\\\1", text)
 
 
-def _text(value: str) -> str:
-    return "'" + re.sub(r"(['\\])", r"\\\1", value) + "'"
-
-
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]

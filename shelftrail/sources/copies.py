@@ -16,6 +16,7 @@ from shelftrail.sources.catalog import create_database, save_view, stored_table_
 from shelftrail.sources.database import Database, Table, unused_folders
 from shelftrail.sources.files import Folder
 
+BACKUP = re.compile(r"backup_(\d{8})")
 BACKUP_DAYS = 7
 FILES = "files"
 
@@ -49,7 +50,7 @@ class Copies:
 
     def backups(self) -> dict[date, Database]:
         """The backups that can be restored, oldest first."""
-        dated = filter(None, (re.fullmatch(r"backup_(\d{8})", name) for name in self.names()))
+        dated = filter(None, map(BACKUP.fullmatch, self.names()))
         return {date.fromisoformat(match[1]): self[match[0]] for match in dated}
 
     def take(self, source: Database, names: Sequence[str]) -> None:
@@ -85,8 +86,9 @@ class Copies:
 
     def unused_folders(self) -> list[str]:
         """Folders that no copy needs any longer, to delete while no job is running."""
-        databases = [self[name] for name in Folder(self.spark, self.location).names()]
-        return unused_folders(databases)
+        copies = {name: self[name] for name in Folder(self.spark, self.location).names()}
+        expired = [name for name in filter(BACKUP.fullmatch, copies) if not copies[name].tables()]
+        return [copies.pop(name).location for name in expired] + unused_folders([*copies.values()])
 
 
 @contextmanager
@@ -104,7 +106,7 @@ def prototype(
         views = {name: f"{area}.{name.replace('.', '_')}" for name in new_columns}
         for name, columns in new_columns.items():
             nulls = [f"CAST(NULL AS {kind}) AS {quoted(new)}" for new, kind in columns.items()]
-            rows = stored_table_sql(database, database.table(name), holder=area)
+            rows = stored_table_sql(database, name, holder=area)
             save_view(spark, views[name], f"SELECT {', '.join(['*', *nulls])} FROM ({rows})")
         yield views
     finally:

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelftrail.functions.columns import small_table
 from shelftrail.sources.files import Folder, literal_path
 
 log = logging.getLogger(__name__)
@@ -51,10 +52,11 @@ class Database:
         self.location = self._root.uri
         self._published = Folder(spark, f"{self.location}/_published")
         self._publishing = threading.Lock()
+        self._known: tuple[int, dict[str, Table]] | None = None
 
     def tables(self) -> dict[str, Table]:
         """All tables as last published."""
-        return self._latest()[1]
+        return dict(self._latest()[1])
 
     def table(self, name: str) -> Table:
         """One table as last published."""
@@ -100,7 +102,7 @@ class Database:
         """The rows in a table's folders, published or not."""
         paths = [literal_path(self.path(folder)) for folder in table.folders]
         if not paths:
-            return no_rows(self.spark, table.schema)
+            return small_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def write(self, name: str, df: DataFrame, split_by: str | None = None) -> Table:
@@ -121,7 +123,8 @@ class Database:
             number, current = self._latest()
             state = dict(tables) if drop_others else {**current, **tables}
             text = json.dumps({name: asdict(table) for name, table in state.items()}, indent=1)
-            self._published.create_text(f"{number + 1:010d}.json", text)
+            self._published.create_text(_state_file(number + 1), text)
+            self._known = number + 1, state
         log.info("published %s in %s", sorted(tables) or "an empty state", self.location)
 
     def path(self, folder: str) -> str:
@@ -129,16 +132,14 @@ class Database:
         return self._root.resolve(folder)
 
     def _latest(self) -> tuple[int, dict[str, Table]]:
-        names = [name for name in self._published.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        state = json.loads(self._published.read_text(names[-1]))
-        return int(names[-1].removesuffix(".json")), {n: Table(**t) for n, t in state.items()}
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that, unlike `createDataFrame([])`, the optimizer knows to be empty."""
-    return spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema}>) AS row LIMIT 0").select("row.*")
+        """The number and the tables of the last state, read again only if another has appeared."""
+        known = self._known
+        if known is None or self._published.exists(_state_file(known[0] + 1)):
+            file = self._published.last_name("*.json")
+            state = json.loads(self._published.read_text(file)) if file else {}
+            number = int(file.removesuffix(".json")) if file else 0
+            known = self._known = number, {name: Table(**table) for name, table in state.items()}
+        return known
 
 
 def unused_folders(databases: Sequence[Database]) -> list[str]:
@@ -159,5 +160,9 @@ def unused_folders(databases: Sequence[Database]) -> list[str]:
     return [path for path in written if path not in used]
 
 
+def _state_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _ddl(df: DataFrame) -> str:
     return df.schema.toNullable().toDDL()

@@ -29,9 +29,9 @@ class Folder:
         """The full location of a path, which counts from this folder unless it is absolute."""
         return self._as_path(self._path, path).toString()
 
-    def exists(self) -> bool:
-        """Whether anything is stored at the location."""
-        return self._file_system.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder exists, or the file of that name in it."""
+        return self._file_system.exists(self._as_path(self._path, name))
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
@@ -39,6 +39,11 @@ class Folder:
             return []
         return sorted(s.getPath().getName() for s in self._file_system.listStatus(self._path))
 
+    def last_name(self, glob: str) -> str | None:
+        """The last of the `names` that match a glob, without fetching the others from the JVM."""
+        matches = self._file_system.globStatus(self._as_path(literal_path(self.uri), glob))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._as_path(self._path, name))

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from shelftrail import functions
-from shelftrail.functions.columns import timestamp_sql
+from shelftrail.functions.columns import small_table, timestamp_sql
 from shelftrail.functions.keys import NULL_MARKER
-from tests.support import evaluate
+from tests.support import bag, evaluate
 
 
 def assert_maps(spark, expression, expected, schema="v STRING"):
@@ -128,6 +128,14 @@ def test_timestamp_text_has_a_fixed_width_and_ignores_clock_changes(spark):
     assert_maps(spark, functions.timestamp_text("v"), expected, "v TIMESTAMP_NTZ")
 
 
+def test_small_tables_keep_their_values_and_types(spark):
+    schema = "text STRING, n BIGINT, at TIMESTAMP_NTZ"
+    rows = [("it's \\n\n", 2**62, datetime(2024, 3, 10, 2, 30, 0, 1)), (None, None, None)]
+    assert bag(small_table(spark, schema, rows)) == bag(rows)
+    assert small_table(spark, schema).isEmpty()
+    assert small_table(spark, schema).dtypes == small_table(spark, schema, rows).dtypes
+
+
 def test_safe_arithmetic(spark):
     schema, rows = "a INT, b INT", [(6, 4), (None, 2), (6, 0), (None, None)]
     assert evaluate(spark, functions.safe_add(["a", "b"]), schema, rows) == [10, 2, 6, 0]

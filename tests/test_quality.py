@@ -231,6 +231,17 @@ def test_scopes_and_thresholds_come_from_configuration(spark, models):
     )
 
 
+def test_rules_can_check_derived_columns(spark, models):
+    bounds = {"lower": "valid_from", "upper": "until"}
+    closed = {"until": "coalesce(valid_to, DATE '9999-12-31')"}
+    checks = [
+        Check("has_length", "t", "exclusive_ranges", bounds, closed, where="is_current"),
+        Check("is_named", "t", "not_null", {"column": "name"}, {"name": "nullif(k, '')"}),
+    ]
+    failures = run_checks(spark, models, checks).select("check_name", "failures")
+    assert bag(failures) == bag([("has_length", 0), ("is_named", 1)])
+
+
 def test_a_check_that_cannot_run_is_an_error_and_stops_no_other(spark, models):
     checks = [
         Check("misspelt", "t", "not_null", {"column": "absent"}),

@@ -38,6 +38,14 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_state(spar
     assert (ids(before), ids(Database(spark, database.location).read("t"))) == ([0, 1], [10, 11])
 
 
+def test_a_reader_sees_what_another_process_publishes(spark, database):
+    reader = Database(spark, database.location)
+    assert contents(reader) == {}
+    for rows in (1, 2, 3):
+        database.replace("t", spark.range(rows))
+    assert contents(reader) == {"t": [0, 1, 2]}
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, database):
     database.replace("t", spark.range(2))
     failing = spark.range(100).selectExpr("if(id = 99, raise_error('made-up failure'), id) AS id")
@@ -88,7 +96,8 @@ def test_backups_expire_by_age_and_a_repeat_replaces_only_its_own(spark, databas
         copies.backup_tables(database, january(day))
     counts = {day: backup.read("t").count() for day, backup in copies.backups().items()}
     assert counts == {january(4): 3, january(10): 5}
-    assert len(copies.unused_folders()) == 3
+    unused = [path.partition("/copies/")[2].split("/")[0] for path in copies.unused_folders()]
+    assert unused == ["backup_20240101", "backup_20240103", "files", "files", "files"]
 
 
 def test_a_backup_that_fails_expires_nothing(spark, database, copies, tmp_path):
@@ -105,7 +114,8 @@ def test_a_copy_outlives_the_backup_that_it_was_taken_with(spark, database, copi
     copies.backup_tables(database, january(1), also=["kept"])
     copies.backup_tables(database, january(20))
     assert copies.names() == ["backup_20240120", "kept"]
-    assert (contents(copies["kept"]), copies.unused_folders()) == ({"t": [0]}, [])
+    assert contents(copies["kept"]) == {"t": [0]}
+    assert copies.unused_folders() == [copies["backup_20240101"].location]
 
 
 def test_restore_brings_back_exactly_the_backup_or_changes_nothing(spark, database, copies):
