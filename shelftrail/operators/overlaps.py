@@ -1,14 +1,11 @@
-"""Questions about validity intervals, answered without pairing up all versions of a key.
+"""List and count overlapping validity intervals, without pairing up all versions of a key.
 
 A self-join on the key is quadratic in a key's versions and runs in one task. These operators
 instead walk along each key's starts and ends with running counts. That numbers the starts, so the
 partners of an interval become a range of consecutive numbers, which can be joined on equality.
 """
 
-from collections.abc import Mapping
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
@@ -16,7 +13,6 @@ from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.functions.columns import as_value
 from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.sequences import COPIES, with_running_totals
-from shelftrail.operators.series import date_spine
 from shelftrail.operators.skew import explode_range, repeat_rows
 
 
@@ -29,7 +25,13 @@ def overlapping_pairs(
     not overlap. The work grows with the rows and the pairs found, not with a key's possible pairs.
     """
     entangled = _entangled(_intervals(df, key, valid_from, valid_to), number="1")
-    both_ways = _meetings(entangled, entangled).selectExpr(
+    others = entangled.selectExpr(
+        "k", "number_at_start AS number", f"struct(vf, vt, _end, {COPIES}) AS other"
+    )
+    first, last = F.col("number_at_start") + 1, F.col("number_at_end")
+    starting_inside = explode_range(entangled, first, last, "number").join(others, ["k", "number"])
+    one_way = starting_inside.where("vf < other._end AND (vf <> other.vf OR _end <> other._end)")
+    both_ways = one_way.selectExpr(
         "k",
         f"{COPIES} * other.{COPIES} AS pairs",
         """stack(2,
@@ -45,64 +47,18 @@ def count_overlaps(
 ) -> DataFrame:
     """One row with the number of `pairs` that `overlapping_pairs` would list.
 
-    Sound intervals are counted by subtraction, so a badly damaged key costs no more than any
-    other. Only pairs with an empty or reversed interval have to be looked at one by one.
+    No pair is ever formed, so a key whose versions all overlap costs little more than any other.
     """
     entangled = _entangled(
         _intervals(df, key, valid_from, valid_to).withColumn("vt", F.col("_end")),
-        sound=f"if(vf < _end, {COPIES}, 0)",
-        number="if(vf < _end, 0, 1)",
+        forward=f"if(vf <= _end, {COPIES}, 0)",
+        reversed="if(vf > _end, 1, 0)",
     )
-    sound = entangled.selectExpr(f"{COPIES} * (sound_at_end - sound_at_start) AS pairs")
-    unsound = _meetings(entangled, entangled.where("vf >= _end"))
-    one_way = sound.union(unsound.selectExpr(f"{COPIES} * other.{COPIES}"))
+    forward = entangled.selectExpr(f"{COPIES} * (forward_at_end - forward_at_start) AS pairs")
+    one_way = forward.union(_pairs_per_reversed(entangled))
     return one_way.agg((2 * F.zeroifnull(F.sum("pairs"))).alias("pairs"))
 
 
-def daily_key_counts(
-    history: DataFrame, key: str, start: date, end: date, measures: Mapping[str, Column]
-) -> DataFrame:
-    """For each `date_day` in [start, end), how many keys have a version valid at its midnight.
-
-    Each of `measures` is a count column and the condition that the version must meet. Versions
-    are not expanded into days: each adds one on its first day and takes one off after its last.
-    """
-
-    def first_midnight_from(moment: str) -> Column:
-        just_before = F.col(moment) - F.expr("INTERVAL 1 MICROSECOND")
-        return F.datediff(just_before.cast("date"), F.lit(start)) + 1
-
-    counted_in = F.array(*[F.when(condition, name) for name, condition in measures.items()])
-    spans = (
-        filled_rows(history, key, "valid_from")
-        .select(
-            F.col(key).alias("key"),
-            F.explode(counted_in).alias("measure"),
-            F.greatest(first_midnight_from("valid_from"), F.lit(0)).alias("first"),
-            F.least(first_midnight_from("valid_to"), F.lit((end - start).days)).alias("stop"),
-        )
-        .where("measure IS NOT NULL AND first < stop")
-        .groupBy("key", "measure", "first")
-        .agg(F.max("stop").alias("stop"))
-    )
-    # Both windows below see one row per calendar day at most, however many versions there are.
-    earlier = Window.partitionBy("key", "measure").orderBy("first")
-    covered_until = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    steps = (
-        spans.withColumn("first", F.greatest("first", covered_until))
-        .where("first < stop")
-        .selectExpr("measure", "stack(2, first, 1, stop, -1) AS (day, step)")
-        .groupBy(F.date_add(F.lit(start), "day").alias("date_day"))
-        .agg(*[F.sum(F.when(F.col("measure") == m, F.col("step"))).alias(m) for m in measures])
-    )
-    so_far = Window.orderBy("date_day")
-    return (
-        date_spine(history.sparkSession, "day", start, end)
-        .join(steps, "date_day", "left")
-        .select("date_day", *[F.sum(F.zeroifnull(m)).over(so_far).alias(m) for m in measures])
-    )
-
-
 def _intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The key `k`, the bounds `vf` and `vt`, and an `_end` that is the end of time when open."""
     end_of_time = as_value(END_OF_TIME).cast(df.schema[end].dataType)
@@ -127,7 +83,7 @@ def _entangled(intervals: DataFrame, **weights: str) -> DataFrame:
     walked = with_running_totals(
         events.where("_starts OR vf < _end"),
         ["k"],
-        ["_at", "_starts"],
+        ["_at", "_starts", "_end"],
         totals={name: (F.sum, value) for name, value in (sums | {"_valid": step}).items()},
         nearby={"_step_before": F.lag(step), "_step_after": F.lead(step)},
     ).fillna(0, [*weights, "_valid", "_step_before", "_step_after"])
@@ -143,14 +99,28 @@ def _entangled(intervals: DataFrame, **weights: str) -> DataFrame:
     return materialize(in_company.groupBy(*intervals.columns).agg(*map(F.expr, readings)))
 
 
-def _meetings(entangled: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Pair each interval with the `other`, numbered ones that start inside it and overlap it."""
-    others = numbered.selectExpr(
-        "k", "number_at_start AS number", f"struct(vf, vt, _end, {COPIES}) AS other"
+def _pairs_per_reversed(entangled: DataFrame) -> DataFrame:
+    """For each reversed interval, its `pairs` with the intervals that hold both its bounds.
+
+    An interval holds the starts of a range of the numbered reversed ones. That range is the
+    difference of two prefixes, each a few aligned blocks of 2 ** level numbers, as in a Fenwick
+    tree. Within a block it remains to sum up who started before a reversed interval's end.
+    """
+    levels = "explode(sequence(0, length(bin(reversed_at_start ^ reversed_at_end)) - 1)) AS level"
+    prefixes = f"stack(2, reversed_at_end, {COPIES}, reversed_at_start, -{COPIES}) AS (prefix, n)"
+    holders = (
+        entangled.where("reversed_at_end > reversed_at_start")
+        .selectExpr("*", levels)
+        .selectExpr("*", prefixes)
+        .selectExpr("k", "level", "shiftright(prefix, level) - 1 AS block", "vf", "true", "n")
     )
-    first, last = F.col("number_at_start") + 1, F.col("number_at_end")
-    return (
-        explode_range(entangled, first, last, "number")
-        .join(others, ["k", "number"])
-        .where("vf < other._end AND (vf <> other.vf OR _end <> other._end)")
+    held = (
+        entangled.where("vf > _end")
+        .selectExpr("*", "reversed_at_start - 1 AS number", "explode(sequence(0, 62)) AS level")
+        .selectExpr("k", "level", "shiftright(number, level)", "_end", "false", COPIES)
     )
+    block = ["k", "level", "block"]
+    events = holders.union(held).toDF(*block, "at", "holds", "n").where("block % 2 = 0")
+    totals = {"holders": (F.sum, F.expr(f"if(holds, n * {COPIES}, 0)"))}
+    walked = with_running_totals(events, block, ["at", "holds"], totals)
+    return walked.where("NOT holds").selectExpr(f"n * {COPIES} * holders AS pairs")

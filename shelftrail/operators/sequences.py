@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelftrail.execution import materialize
 from shelftrail.functions.columns import as_column, sort_order
 from shelftrail.operators.selection import columns_except, deduplicate
+from shelftrail.operators.skew import fingerprint
 from shelftrail.operators.slicing import IS_OWN, SLICE, Slices
 
 COPIES = "_copies"
@@ -73,22 +74,23 @@ def with_running_totals(
 ) -> DataFrame:
     """Add `totals` over a key's rows before each row; they are null for its first.
 
-    Rows are taken in `order` and then by all other columns. Equal rows may come back as one, so
+    Rows that tie in `order` are taken in some fixed order. Equal rows may come back as one, so
     every row has the number of `COPIES` that it stands for, which the totals can use. `nearby`
-    adds `lag` and `lead` columns, which see every copy of a row but may miss any other neighbour.
+    adds `lag` and `lead` columns; they are null across a cut, which never parts copies.
     """
-    order = [*order, *columns_except(df, [*keys, *order])]
+    others = columns_except(df, [*keys, *order])
+    df, order = df.withColumn("_spread", fingerprint(others)), [*order, "_spread"]
     slices = Slices(df, keys, order)
     rows = df.withColumn(COPIES, F.expr("1L")) if slices.crowded is None else _count_copies(df)
     rows = slices.assign(rows).withColumns({name: value for name, (_, value) in totals.items()})
     if slices.hot is not None:
         rows = rows.unionByName(_brought_forward(rows, slices, totals), allowMissingColumns=True)
 
-    window = Window.partitionBy(*slices.partition).orderBy(*sort_order([IS_OWN, *order]))
+    window = Window.partitionBy(*slices.partition).orderBy(*sort_order([IS_OWN, *order, *others]))
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     added = {name: combine(name).over(earlier) for name, (combine, _) in totals.items()}
     added |= {name: column.over(window) for name, column in (nearby or {}).items()}
-    return _own_rows(rows.withColumns(added))
+    return _own_rows(rows.withColumns(added)).drop("_spread")
 
 
 def merge_runs(

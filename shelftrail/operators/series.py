@@ -1,12 +1,14 @@
-"""Gap-free series of numbers and times, generated in parallel."""
+"""Gap-free series of numbers and times, generated in parallel, and counts along a calendar."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftrail.functions import intervals_between, shift_time
 from shelftrail.functions.columns import as_value
+from shelftrail.operators.selection import filled_rows
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -24,3 +26,47 @@ def date_spine(
     length = spark.sql("VALUES (0)").select(units).first()[0]
     moment = shift_time(as_value(start), datepart, F.col("generated_number") - 1)
     return generate_series(spark, length).select(moment.alias(f"date_{datepart}"))
+
+
+def daily_key_counts(
+    history: DataFrame, key: str, start: date, end: date, measures: Mapping[str, Column]
+) -> DataFrame:
+    """For each `date_day` in [start, end), how many keys have a version valid at its midnight.
+
+    Each of `measures` is a count column and the condition that the version must meet. Versions
+    are not expanded into days: each adds one on its first day and takes one off after its last.
+    """
+
+    def first_midnight_from(moment: str) -> Column:
+        just_before = F.col(moment) - F.expr("INTERVAL 1 MICROSECOND")
+        return F.datediff(just_before.cast("date"), F.lit(start)) + 1
+
+    counted_in = F.array(*[F.when(condition, name) for name, condition in measures.items()])
+    spans = (
+        filled_rows(history, key, "valid_from")
+        .select(
+            F.col(key).alias("key"),
+            F.explode(counted_in).alias("measure"),
+            F.greatest(first_midnight_from("valid_from"), F.lit(0)).alias("first"),
+            F.least(first_midnight_from("valid_to"), F.lit((end - start).days)).alias("stop"),
+        )
+        .where("measure IS NOT NULL AND first < stop")
+        .groupBy("key", "measure", "first")
+        .agg(F.max("stop").alias("stop"))
+    )
+    # Both windows below see one row per calendar day at most, however many versions there are.
+    earlier = Window.partitionBy("key", "measure").orderBy("first")
+    covered_until = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    steps = (
+        spans.withColumn("first", F.greatest("first", covered_until))
+        .where("first < stop")
+        .selectExpr("measure", "stack(2, first, 1, stop, -1) AS (day, step)")
+        .groupBy(F.date_add(F.lit(start), "day").alias("date_day"))
+        .agg(*[F.sum(F.when(F.col("measure") == m, F.col("step"))).alias(m) for m in measures])
+    )
+    so_far = Window.orderBy("date_day")
+    return (
+        date_spine(history.sparkSession, "day", start, end)
+        .join(steps, "date_day", "left")
+        .select("date_day", *[F.sum(F.zeroifnull(m)).over(so_far).alias(m) for m in measures])
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.functions import shift_time
-from shelftrail.operators.intervals import overlapping_pairs
+from shelftrail.operators.overlaps import overlapping_pairs
 from shelftrail.operators.sequences import COPIES, count_with_neighbors
 from shelftrail.operators.skew import repeat_rows
 

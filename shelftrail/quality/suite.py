@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.execution import in_parallel
 from shelftrail.functions.columns import small_table, text_sql
-from shelftrail.operators.intervals import count_overlaps
+from shelftrail.operators.overlaps import count_overlaps
 from shelftrail.operators.selection import scope_rows
 from shelftrail.quality import groups, ordering, rows, tables
 from shelftrail.sources.database import Database

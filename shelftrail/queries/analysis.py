@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
 from shelftrail.model import ATTRIBUTES, FEED_TEXT_COLUMNS, IDENTIFIERS, OFFER_COLUMNS, PRODUCT
-from shelftrail.operators import changes, intervals, linking, point_in_time, profiling, sequences
+from shelftrail.operators import changes, linking, point_in_time, profiling, sequences, series
 from shelftrail.operators.dimensions import snapshot_version_key
 from shelftrail.queries.common import RUN_TIME, STAGED_SQL, staged
 from shelftrail.queries.history import (
@@ -170,9 +170,7 @@ def date_spine_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "listed_products": F.lit(True),
         "in_stock_products": F.col("availability") == "instock",
     }
-    return intervals.daily_key_counts(
-        history, "product_nk", HISTORY_START, RUN_TIME.date(), measures
-    )
+    return series.daily_key_counts(history, "product_nk", HISTORY_START, RUN_TIME.date(), measures)
 
 
 DATE_SPINE_LISTING_COUNTS_SQL = f"""

@@ -63,7 +63,7 @@ def csv_scan(
     fields = StructType.fromDDL(schema)
     reader = spark.read.schema(_as_text(fields)).options(**CSV_OPTIONS, multiLine=multiline)
     texts = _with_file(reader.csv([literal_path(path) for path in paths])).where(which_files)
-    oversized = _oversized(list_files(spark, paths).where(which_files)) if multiline else []
+    oversized = multiline and large_files.oversized(list_files(spark, paths).where(which_files))
     if oversized:
         lines = _with_file(spark.read.text(list(map(literal_path, oversized)), lineSep="\n"))
         records, cut_paths = large_files.cut_into_records(lines)
@@ -134,13 +134,6 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return malformed.groupBy(*FILE_ID, "error").agg(F.count("*").alias("n_records"))
 
 
-def _oversized(files: DataFrame) -> list[str]:
-    # Spark needs the list of files in one place anyway, to plan the read.
-    listed = files.select("path", "length").collect()
-    limit = large_files.size_limit(files.sparkSession, sum(file.length for file in listed))
-    return [file.path for file in listed if file.length > limit]
-
-
 def _with_file(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", "_metadata.file_path AS _path", *FILE_ID_SQL)
 

@@ -5,18 +5,20 @@ middle does not know whether it is inside quotes. A count of quotes tells it: a
 lines begins and ends with a line that has an odd number of them, and has no other such line.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize, scratch_folder
 from shelftrail.operators.sequences import with_running_totals
 
 # Any task can parse a file of this size.
-SMALL_FILE_SETTING = "spark.shelftrail.smallFileBytes"
 SMALL_FILE_BYTES = 256 * 2**20
 
-# Cutting costs several times as much as parsing, so it pays only for this many cores' worth.
-MIN_CORES_WORTH = 4
+# Cutting costs about six times as much as parsing, so it pays only beyond this many cores' worth.
+MIN_CORES_WORTH = 8
+
+# A size in bytes that replaces both rules, as for a cluster that starts small and grows.
+SIZE_LIMIT_SETTING = "spark.shelftrail.maxUncutFileBytes"
 
 # Lines that would make a longer record are taken to lie between two stray quotes.
 MAX_RECORD_BYTES = 64 * 2**20
@@ -26,11 +28,16 @@ _FIELD = r'(?:"(?:[^"\x{FFFF}]++|"")*+"|[^",\r\n\x{FFFF}]*+)'
 WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
-def size_limit(spark: SparkSession, total_bytes: int) -> int:
-    """The size above which one file would keep the cluster waiting in a load of `total_bytes`."""
-    fair_share = total_bytes // max(spark.sparkContext.defaultParallelism, 2 * MIN_CORES_WORTH)
-    always_fine = int(spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
-    return max(always_fine, MIN_CORES_WORTH * fair_share)
+def oversized(files: DataFrame) -> list[str]:
+    """The `path` of each file whose `length` would keep the rest of the cluster waiting."""
+    spark = files.sparkSession
+    limit, cores = spark.conf.get(SIZE_LIMIT_SETTING, None), spark.sparkContext.defaultParallelism
+    if limit is None:
+        if cores <= MIN_CORES_WORTH:
+            return []
+        total = files.agg(F.sum("length")).first()[0] or 0
+        limit = max(SMALL_FILE_BYTES, MIN_CORES_WORTH * total // cores)
+    return [file.path for file in files.where(F.col("length") > int(limit)).collect()]
 
 
 def cut_into_records(text_files: DataFrame) -> tuple[DataFrame, list[str]]:

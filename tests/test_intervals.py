@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftrail.functions.calendar import END_OF_TIME
-from shelftrail.operators import intervals
+from shelftrail.operators import overlaps, series
 from shelftrail.operators.point_in_time import point_in_time_lookup
 from tests.support import bag, table
 
@@ -50,8 +50,8 @@ def test_overlaps_are_listed_and_counted(spark, seed):
         if (start, stop) != (other_start, other_stop)
     ]
     history = table(spark, HISTORY, rows)
-    assert bag(intervals.overlapping_pairs(history, "k")) == bag(expected)
-    assert intervals.count_overlaps(history, "k").first().pairs == len(expected)
+    assert bag(overlaps.overlapping_pairs(history, "k")) == bag(expected)
+    assert overlaps.count_overlaps(history, "k").first().pairs == len(expected)
 
 
 @pytest.mark.usefixtures("either_way")
@@ -82,7 +82,7 @@ def test_a_key_whose_versions_all_overlap_is_not_paired_up(spark):
         f"timestampadd(SECOND, id, {middle}) AS valid_to",
         "id AS price",
     )
-    assert intervals.count_overlaps(nested, "k").first().pairs == size * (size - 1)
+    assert overlaps.count_overlaps(nested, "k").first().pairs == size * (size - 1)
 
     facts = spark.range(size).selectExpr(
         "id", "'hot' AS k", f"timestampadd(SECOND, id, {middle}) AS at"
@@ -91,6 +91,23 @@ def test_a_key_whose_versions_all_overlap_is_not_paired_up(spark):
     assert found.where("price = id + 1").count() == size
 
 
+def test_reversed_intervals_are_counted_without_pairing_them_up(spark):
+    """Each of 3,000 reversed intervals, and of their copies, lies inside the longer versions."""
+    size, middle = 3000, "TIMESTAMP_NTZ '2024-01-01'"
+    before, after = f"timestampadd(SECOND, -id, {middle})", f"timestampadd(SECOND, id, {middle})"
+    nested = spark.range(1, size + 1).selectExpr("'hot'", before, after)
+    backwards = spark.range(1, size + 1).selectExpr("'hot'", after, before)
+    history = nested.union(backwards).union(backwards).toDF("k", "valid_from", "valid_to")
+    assert overlaps.count_overlaps(history, "k").first().pairs == 3 * size * (size - 1)
+
+
+def test_an_open_version_covers_the_last_possible_moment(spark):
+    versions = [("a", datetime(1900, 1, 1), None, 1), ("a", hour(0), hour(1), 2)]
+    history = table(spark, HISTORY, versions)
+    facts = table(spark, "k STRING, at TIMESTAMP_NTZ", [("a", END_OF_TIME)])
+    assert point_in_time_lookup(facts, history, "k", "at", ["price"]).first().price == 1
+
+
 def test_daily_counts_take_each_key_once(spark):
     rows = damaged_history(5)
     expected = []
@@ -101,5 +118,5 @@ def test_daily_counts_take_each_key_once(spark):
 
     measures = {"listed": F.lit(True), "cheap": F.col("price") == 1}
     history = table(spark, HISTORY, rows)
-    found = intervals.daily_key_counts(history, "k", date(2024, 1, 3), date(2024, 1, 21), measures)
+    found = series.daily_key_counts(history, "k", date(2024, 1, 3), date(2024, 1, 21), measures)
     assert bag(found) == bag(expected)

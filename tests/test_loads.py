@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from shelftrail.sources import feed, large_files, loads
 from tests.feeds import HEADER, csv_line, deliver, scrape
-from tests.support import bag, plan, settings
+from tests.support import bag, plan, settings, table
 
 DAY, NEXT_DAY = date(2024, 1, 27), date(2024, 1, 28)
 GOOD = scrape("p", "2024-01-27")
@@ -31,8 +31,8 @@ def loaded_files(database):
 
 @pytest.fixture
 def cut_files(spark):
-    """Make a small file that dwarfs the others count as large, and read it in many blocks."""
-    tiny = {large_files.SMALL_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "3000"}
+    """Make all but the tiniest files count as large, and read them in many blocks."""
+    tiny = {large_files.SIZE_LIMIT_SETTING: "100", "spark.sql.files.maxPartitionBytes": "3000"}
     with settings(spark, tiny):
         yield
 
@@ -96,6 +96,13 @@ def test_an_overlong_record_is_not_gathered_from_its_lines(spark, tmp_path, monk
     assert bag(scanned.select("product_id")) == bag([("line\n" * 30,), ("p",)])
 
 
+@pytest.mark.parametrize(("cores", "cut"), [(8, []), (16, []), (64, ["huge"])])
+def test_a_file_is_cut_only_if_that_frees_many_cores(spark, monkeypatch, cores, cut):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    sizes = [("huge", 50 * 2**30), *[("usual", 2**30)] * 100]
+    assert large_files.oversized(table(spark, "path STRING, length BIGINT", sizes)) == cut
+
+
 def test_any_schema_can_be_scanned_and_single_line_files_are_split(spark, tmp_path):
     folder = deliver(tmp_path / "rates.csv", *["2024-01-01,1.5"] * 500, "soon,2", header="day,rate")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

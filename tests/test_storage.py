@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from shelftrail.execution import shared_folder
+from shelftrail.execution import materialize, shared_folder
 from shelftrail.sources import catalog
 from shelftrail.sources.copies import Copies, copy_tables, prototype
 from shelftrail.sources.database import Database, unused_folders
@@ -179,6 +179,15 @@ def test_scratch_space_is_the_configured_shared_folder(spark):
     assert Path(shared_folder(spark).removeprefix("file:")).parent == configured
 
 
+def test_intermediate_results_lie_in_the_shared_folder_and_on_no_executor(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert ids(materialize(spark.range(3))) == [0, 1, 2]
+    (written,) = set(folder.iterdir()) - before
+    assert any(written.glob("part-*"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
