@@ -27,22 +27,32 @@ def copy_tables(source: Database, target: Database) -> None:
     Spark rewrites every table, so the copy shares no file with the source. The target changes only
     once all tables are written; those that the source lacks are dropped at the same instant.
     """
-    target.publish(_rewrite(source, target), drop_others=True)
+
+    def rewrite(name: str, table: Table) -> Table:
+        folders = target.write(name, source.scan(table)).folders if table.folders else []
+        return replace(table, folders=folders)
+
+    tables = _tables_to_copy(source)
+    written = in_parallel(source.spark, [partial(rewrite, *entry) for entry in tables.items()])
+    target.publish(dict(zip(tables, written)), drop_others=True)
 
 
 class Copies:
     """Named database copies under one location. Backups are named 'backup_yyyyMMdd'.
 
-    The copies that are taken together are written once, to files in a folder of their own. Files
-    never change, so each copy can still be changed or expire without affecting the others.
+    Every copy is complete and shares no file with the database. Copies do share files with each
+    other: as files never change, each can still be changed or expire without affecting the rest.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._opened: dict[str, Database] = {}
 
     def __getitem__(self, name: str) -> Database:
-        return Database(self.spark, f"{self.location}/{name}")
+        if name not in self._opened:
+            self._opened[name] = Database(self.spark, f"{self.location}/{name}")
+        return self._opened[name]
 
     def names(self) -> list[str]:
         """The copies that are complete and have not expired."""
@@ -54,13 +64,36 @@ class Copies:
         return {date.fromisoformat(match[1]): self[match[0]] for match in dated}
 
     def take(self, source: Database, names: Sequence[str]) -> None:
-        """Create or replace each of the named copies, with one pass over `source` for them all."""
-        tables = {
-            name: replace(table, folders=[f"../{FILES}/{folder}" for folder in table.folders])
-            for name, table in _rewrite(source, self[FILES]).items()
+        """Create or replace each of the named copies, with one pass over `source` for them all.
+
+        Folders that a backup already holds are not written again. So closed versions and appended
+        deliveries are copied once, and not every day.
+        """
+        tables, files = _tables_to_copy(source), self[FILES]
+        held = {
+            _origin(folder): folder
+            for backup in self.backups().values()
+            for table in backup.tables().values()
+            for folder in table.folders
+        }
+
+        def copy(name: str, folder: str) -> str:
+            if folder in held:
+                return held[folder]
+            # Data that was attached from elsewhere may change, so it is not recognised again.
+            origin = folder if folder.startswith(f"{name}/") else "attached"
+            target = f"{name}/{uuid.uuid4().hex}/{origin}"
+            source.scan(replace(tables[name], folders=[folder])).write.parquet(files.path(target))
+            return f"../{FILES}/{target}"
+
+        parts = [(name, folder) for name, table in tables.items() for folder in table.folders]
+        copied = dict(zip(parts, in_parallel(self.spark, [partial(copy, *p) for p in parts])))
+        copied_tables = {
+            name: replace(table, folders=[copied[name, folder] for folder in table.folders])
+            for name, table in tables.items()
         }
         for name in names:
-            self[name].publish(tables, drop_others=True)
+            self[name].publish(copied_tables, drop_others=True)
 
     def backup_tables(
         self, source: Database, day: date, keep_days: int = BACKUP_DAYS, also: Sequence[str] = ()
@@ -113,15 +146,13 @@ def prototype(
         spark.sql(f"DROP DATABASE {area} CASCADE")
 
 
-def _rewrite(source: Database, target: Database) -> dict[str, Table]:
-    """Write all tables of `source` into `target` side by side, without publishing them."""
-
-    def rewrite(name: str, table: Table) -> Table:
-        folders = target.write(name, source.scan(table)).folders if table.folders else []
-        return replace(table, folders=folders)
-
+def _tables_to_copy(source: Database) -> dict[str, Table]:
     tables = source.tables()
     if not tables:
         raise LookupError(f"there is nothing to copy in {source.location}")
-    written = in_parallel(source.spark, [partial(rewrite, *entry) for entry in tables.items()])
-    return dict(zip(tables, written))
+    return tables
+
+
+def _origin(copied: str) -> str:
+    """Which of a database's folders was copied to '../files/<table>/<write>/<origin>'."""
+    return copied.split("/", 4)[-1]

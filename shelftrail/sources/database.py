@@ -148,7 +148,7 @@ def unused_folders(databases: Sequence[Database]) -> list[str]:
     Databases that share files must be given together.
     """
     used = {d.path(f) for d in databases for table in d.tables().values() for f in table.folders}
-    used |= {path.rpartition("/")[0] for path in used}
+    used |= {path[: slash.start()] for path in used for slash in re.finditer("/", path)}
     written = [
         d.path(f"{table}/{write}")
         for d in databases

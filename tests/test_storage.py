@@ -100,6 +100,22 @@ def test_backups_expire_by_age_and_a_repeat_replaces_only_its_own(spark, databas
     assert unused == ["backup_20240101", "backup_20240103", "files", "files", "files"]
 
 
+def test_a_backup_writes_only_what_no_earlier_one_holds(spark, database, copies, tmp_path):
+    outside, files = str(tmp_path / "outside"), {}
+    database.attach("attached", "id BIGINT", outside)
+    for day in (1, 2, 9):
+        database.append("t", spark.range(day, day + 1, numPartitions=1))
+        spark.range(day, day + 1).write.parquet(outside, mode="append")
+        copies.backup_tables(database, january(day))
+        files[day] = set(copies.backups()[january(day)].read("t").inputFiles())
+
+    assert files[1] < files[2] < files[9] and len(files[9]) == 3
+    assert files[9].isdisjoint(database.read("t").inputFiles())
+    assert list(map(contents, copies.backups().values())) == [contents(database)]
+    unused = [path.removeprefix("file:") for path in copies.unused_folders()]
+    assert unused and not any(path in file for path in unused for file in files[9])
+
+
 def test_a_backup_that_fails_expires_nothing(spark, database, copies, tmp_path):
     database.replace("t", spark.range(1))
     copies.backup_tables(database, january(1))
