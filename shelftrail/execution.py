@@ -39,6 +39,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which can be split anew and has a known size.
+
+    Loops need this. A checkpoint inherits the estimated size of its plan, and through repeated
+    joins that number grows until planning stalls on it.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that one's tail leaves no cores idle.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftrail.execution import materialize
+from shelftrail.execution import materialize, scratch_table
 from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.skew import hot_keys, is_small, lookup_join
 
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each node merges into the first of itself and its neighbours, in an order
     drawn anew for each pass. The graph shrinks by a constant factor per pass, so a chain of any
-    length takes logarithmically many. Every pass is checkpointed.
+    length takes logarithmically many. Every pass is stored in the shared folder.
     """
     passes: list[tuple[DataFrame, bool]] = []
     remaining = _without_loops(edges)
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels, _ = passes.pop()
     for merge, is_large in reversed(passes):
         hubs = hot_keys(merge, ["component"]) if is_large else []
-        labels = materialize(_renamed(merge, "component", labels, hubs))
+        labels = scratch_table(_renamed(merge, "component", labels, hubs))
     return labels
 
 
@@ -86,7 +86,7 @@ def _linked_keys(df: DataFrame, key: str, identifiers: Sequence[str]) -> DataFra
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct())
+    return scratch_table(undirected.distinct())
 
 
 def _first_neighbors(neighbors: DataFrame, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ lines begins and ends with a line that has an odd number of them, and has no oth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrail.execution import materialize, scratch_folder
+from shelftrail.execution import materialize, scratch_table
 from shelftrail.operators.sequences import with_running_totals
 
 # Any task can parse a file of this size.
@@ -74,11 +74,8 @@ def _numbered(text_files: DataFrame) -> DataFrame:
 
     That is also the only pass over a compressed file, which no reader can split.
     """
-    spark = text_files.sparkSession
     line = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
-    lines, folder = text_files.withColumn("line", line), scratch_folder(spark, "lines")
-    lines.write.parquet(folder)
-    return spark.read.schema(lines.schema).parquet(folder)
+    return scratch_table(text_files.withColumn("line", line))
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ def evaluate(spark, expression, schema, rows):
     return [row[0] for row in table(spark, schema, rows).select(expression).collect()]
 
 
-def plan(df):
-    """The physical plan as text."""
+def plan(df, mode="simple"):
+    """What `explain` prints; by default the physical plan."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 

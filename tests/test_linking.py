@@ -1,11 +1,12 @@
 """Key clusters against merging sets one row at a time."""
 
 import random
+import re
 
 import pytest
 
-from shelftrail.operators.linking import link_keys
-from tests.support import bag, table
+from shelftrail.operators.linking import connected_components, link_keys
+from tests.support import bag, plan, table
 
 ROWS = "k STRING, sku STRING, page STRING"
 
@@ -38,6 +39,11 @@ def test_a_long_shuffled_chain_is_one_cluster(spark):
     assert_linked_like_merging(spark, chain)
 
 
+def test_size_estimates_do_not_grow_with_the_passes(spark):
+    chain = spark.range(200).selectExpr("md5(string(id)) AS a", "md5(string(id + 1)) AS b")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", plan(connected_components(chain), "cost"))
+
+
 @pytest.mark.usefixtures("either_way")
 def test_random_links_around_a_shared_placeholder(spark):
     rng = random.Random(2)
