@@ -87,7 +87,14 @@ def pivot_discovered(df: DataFrame, by: Sequence[str], column: ColumnOrName) ->
     found = column_values(df, column, most + 1, where=as_column(column).isNotNull()).collect()
     if len(found) > most:
         raise ValueError(f"more than {most} values to pivot on; see spark.sql.pivotMaxValues")
-    return pivot(df, by, column, [row.value for row in found], slug=True)
+    values, groups = [row.value for row in found], [as_column(name) for name in by]
+    if not values:
+        return df.select(*groups).distinct()
+    names = _made_unique(_slugs(df.sparkSession, [str(value) for value in values]), taken=by)
+    # Spark's own pivot counts first and spreads afterwards, so many values cost no more per row.
+    cells = df.select(*groups, as_column(column).alias("_value"))
+    counted = cells.groupBy(*groups).pivot("_value", values).count()
+    return counted.toDF(*by, *names).fillna(0, names)
 
 
 def unpivot(

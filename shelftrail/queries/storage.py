@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.execution import in_parallel, scratch_folder
+from shelftrail.functions.columns import small_table
 from shelftrail.model import PRODUCT
 from shelftrail.operators.dimensions import scd2_from_snapshot
 from shelftrail.plans.warehouse import RAW, SNAPSHOT_DIMENSION
@@ -25,7 +26,7 @@ def reload_table(spark: SparkSession, data_dir: str) -> DataFrame:
     # state that it started with, so all counts can wait for a single job.
     days = delivery_days(raw)
     writes = [partial(database.write, RAW, raw.where(raw.delivered_on == day)) for day in days]
-    readings = [raw.limit(0).selectExpr("delivered_on", "false AS loaded")]
+    readings = [small_table(spark, "delivered_on DATE, loaded BOOLEAN")]
     for day, written in zip(days, in_parallel(spark, writes)):
         before = database.read(RAW)
         database.publish({RAW: written})
