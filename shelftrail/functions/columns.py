@@ -43,6 +43,14 @@ def sort_order(columns: Iterable[ColumnOrName]) -> list[Column]:
     return [as_column(c).asc_nulls_last() if isinstance(c, str) else c for c in columns]
 
 
+def nulls_last(names: Iterable[str]) -> list[Column]:
+    """Fields for a struct that compares as `sort_order` sorts: each column behind a null flag."""
+    fields = []
+    for name in names:
+        fields += [F.expr(f"{quoted(name)} IS NULL AS {quoted('_no_' + name)}"), as_column(name)]
+    return fields
+
+
 def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence[Any]] = ()) -> DataFrame:
     """A few rows, or none, for a schema in DDL.
 

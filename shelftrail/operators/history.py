@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrail.functions import surrogate_key, timestamp_text
-from shelftrail.functions.columns import as_value, quoted
+from shelftrail.functions.calendar import epoch_microseconds
+from shelftrail.functions.columns import as_value, nulls_last, quoted
 from shelftrail.model import Entity
 from shelftrail.operators.selection import deduplicate, filled_rows
 from shelftrail.operators.sequences import with_neighbors
@@ -112,17 +113,17 @@ def upsert_latest(current: DataFrame | None, scrapes: DataFrame, entity: Entity)
 
     The table keeps the tiebreak columns, so order, batching and repeats make no difference.
     """
-    rows = _usable(scrapes, entity).select(
-        entity.key,
-        *entity.attributes,
-        entity.updated_at,
-        *entity.prefer,
-        F.col(entity.updated_at).alias("first_seen_at"),
-    )
+    time = entity.updated_at
+    state = [*entity.attributes, time, *entity.prefer]
+    rows = _usable(scrapes, entity).select(entity.key, *state, F.col(time).alias("first_seen_at"))
     if current is not None:
         rows = rows.unionByName(current)
-    first_seen = rows.groupBy(entity.key).agg(F.min("first_seen_at").alias("first_seen_at"))
-    return latest_rows(rows.drop("first_seen_at"), entity).join(first_seen, entity.key)
+    latest_first = F.struct(-epoch_microseconds(time), *nulls_last(entity.tiebreak), time)
+    return (
+        rows.groupBy(entity.key)
+        .agg(F.min(latest_first).alias("latest"), F.min("first_seen_at").alias("first_seen_at"))
+        .select(entity.key, *[f"latest.{quoted(name)}" for name in state], "first_seen_at")
+    )
 
 
 def repair_history(history: DataFrame, entity: Entity) -> DataFrame:

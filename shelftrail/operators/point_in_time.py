@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
 from shelftrail.functions.calendar import epoch_microseconds
+from shelftrail.functions.columns import nulls_last
 from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.sequences import with_running_totals
 
@@ -65,8 +66,8 @@ def _tick(moment: str) -> Column:
 def _ranked_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each version's first tick `_at`, and a `_version` that is lower the better the version is."""
     last = F.coalesce(_tick("valid_to"), F.lit(2**TICK_BITS)) - 1
-    nulls_last = [part for name in columns for part in (F.isnull(name).alias(f"_no_{name}"), name)]
-    version = F.struct(F.expr("-_at AS _rank"), *nulls_last, "valid_from", last.alias("_last"))
+    later_first = F.expr("-_at AS _rank")
+    version = F.struct(later_first, *nulls_last(columns), "valid_from", last.alias("_last"))
     return (
         filled_rows(history, key, "valid_from")
         .where("valid_to IS NULL OR valid_from < valid_to")

@@ -20,7 +20,7 @@ from shelftrail.plans.warehouse import (
 )
 from shelftrail.sources.database import Database
 from shelftrail.sources.loads import LoadAborted
-from tests.feeds import deliver, scrape
+from tests.feeds import deliver, raw_row, raw_table, scrape
 from tests.support import bag
 
 JAN = {day: datetime(2024, 1, day) for day in range(1, 6)}
@@ -227,3 +227,18 @@ def test_reports_and_a_backfill_work_on_ingested_deliveries(
     assert not any(spark.table(f"products_reports.{name}").isEmpty() for name in REPORTS)
     changed = spark.table("products_reports.price_changes")
     assert bag(changed) == bag([("a", JAN[2], 1, "USD", 2, "USD", 2.0)])
+
+
+def test_following_a_folder_fills_each_target(spark, run, tmp_path):
+    rows = [
+        raw_row(0, JAN[day].date(), sku=key, price=str(day), scraped_at=str(JAN[day]))
+        for key, day in [("a", 1), ("b", 1), ("a", 2)]
+    ]
+    folder = str(tmp_path / "arrivals")
+    raw_table(spark, rows).write.parquet(folder)
+    assert [run("follow", folder, to) for to in ("history", "current", "quality")] == [0, 0, 0]
+
+    assert prices(spark.table(f"products_{HISTORY}")) == AFTER_PRICE_CHANGE
+    current = spark.table("products_core.current_products").select("sku", "price", "first_seen_at")
+    assert bag(current) == bag([("a", 2, JAN[1]), ("b", 1, JAN[1])])
+    assert bag(spark.table("products_core.feed_quality").select("row_count")) == bag([(2,), (1,)])
