@@ -22,7 +22,15 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 # Besides an empty field, this text stands for null, quoted or not.
 NULL_TEXT = "NULL"
 
-RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"}
+RECORD_OPTIONS = {
+    "escape": '"',
+    # Otherwise a NUL character counts as an escape and vanishes before a quote.
+    "charToEscapeQuoteEscaping": '"',
+    # A record with more fields than this would fail its whole file instead of being set aside.
+    "maxColumns": 100_000,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_unparsed",
+}
 CSV_OPTIONS = {
     **RECORD_OPTIONS,
     "header": True,

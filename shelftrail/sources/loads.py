@@ -112,6 +112,8 @@ def load_abort_on_error(
 
 def load_keys(database: Database, table: str, base: str, keys: Sequence[str]) -> int:
     """`load_abort_on_error` for a list of object keys under a base location."""
+    if hidden := [key for key in keys if key.rpartition("/")[2].startswith(("_", "."))]:
+        raise LookupError(f"Spark would pass over the hidden files {hidden}; rename them")
     return load_abort_on_error(database, table, [f"{base}/{key}" for key in dict.fromkeys(keys)])
 
 

@@ -53,7 +53,7 @@ def test_awkward_fields_survive_a_round_trip(
         request.getfixturevalue("cut_files")
         request.getfixturevalue("split_hot_keys")
     rng = random.Random(1)
-    pieces = ['"', '""', ",", "\n", "\\", " ", "\t", "#", "'", "é", "\U0001f4a1", "NULL", "null"]
+    pieces = [*'",\n\\ \t\0#é\U0001f4a1', "'", '""', "NULL", "null"]
     records = [
         [rng.choice(["", "NULL", "-7", "+7", str(2**63 - 1)])]
         + ["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(13)]
@@ -113,6 +113,11 @@ def test_any_schema_can_be_scanned_and_single_line_files_are_split(spark, tmp_pa
         )
 
 
+def test_a_record_with_very_many_fields_spoils_no_other(spark, tmp_path):
+    records = feed.csv_scan(spark, [deliver(tmp_path / "a.csv", "," * 50_000, GOOD)])
+    assert bag(records.select("error")) == bag([("wrong_field_count",), (None,)])
+
+
 def test_a_file_outside_a_dated_folder_was_delivered_when_it_last_changed(spark, tmp_path):
     path = tmp_path / "2020-01-01" / "inbox" / "2021-01-01.csv"
     deliver(path, GOOD)
@@ -166,4 +171,6 @@ def test_listed_files_are_appended_once_and_others_never(database, tmp_path):
     assert load(f"{NEXT_DAY}/a*.csv") == load(f"{DAY}/header_only.csv") == load() == 0
     with pytest.raises(AnalysisException):
         load(f"{DAY}/ab.csv", f"{DAY}/missing.csv")
+    with pytest.raises(LookupError, match="hidden"):
+        load(f"{DAY}/ab.csv", f"{DAY}/_in_transit.csv")
     assert loaded_files(database) == bag([(DAY, "a*.csv"), (NEXT_DAY, "a*.csv")])
