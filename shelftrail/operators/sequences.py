@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from shelftrail.execution import materialize
 from shelftrail.functions.columns import as_column, sort_order
@@ -56,8 +57,10 @@ def count_with_neighbors(
 ) -> DataFrame:
     """`with_neighbors` for the `keys` and `order` columns alone, with their number of `COPIES`."""
     df = df.select(*keys, *order)
-    slices = Slices(df, keys, order)
-    if slices.crowded is not None or not slices.partition:
+    # Once its copies are counted, a key has no more dates than the calendar.
+    short = bool(keys) and [df.schema[name].dataType for name in order] == [DateType()]
+    slices = Slices(df, keys, order, short)
+    if short or slices.crowded is not None or not slices.partition:
         counted = slices.assign(_count_copies(df), margins=True)
     else:
         # The count can wait for the shuffle that the window needs anyway.

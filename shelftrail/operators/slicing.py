@@ -37,12 +37,15 @@ class Slices:
 
     The table is counted and sampled right away. Cold keys are not cut, and all hot keys together
     get about one cut per share. Null keys form one sequence; without keys the whole table does.
+    Sequences that are known to be `short` are neither sampled nor cut.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], short: bool = False
+    ):
         self.keys, self.order = list(keys), list(order)
         self._marks: list[Row] = []
-        sample = sample_shares(df, even_if_small=not keys)
+        sample = None if short else sample_shares(df, even_if_small=not keys)
         if sample is not None:
             positions = sample.select(self._position().alias("position"))
             self._position_type = positions.schema["position"].dataType.toNullable()

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from shelftrail.model import PRODUCT
-from shelftrail.operators import dimensions, history
+from shelftrail.operators import dimensions, history, sequences
 from shelftrail.queries import analysis, checks, shaping
 from shelftrail.queries.common import RUN_TIME, staged
 from shelftrail.sources.declared import read_source
@@ -54,6 +54,19 @@ def test_comparisons_take_a_single_shuffle_and_no_join(spark, folder, query):
     assert shuffles(df) == 1 and "Join" not in plan(df)
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+def test_slicing_a_hot_key_adds_no_scan_and_no_shuffle(spark):
+    times = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS k", "id AS at")
+    sliced = sequences.neighbor_times(times, "k", "at")
+    assert "_slice" in plan(sliced)
+    assert (shuffles(sliced), plan(sliced).count("Range (")) == (1, 1)
+
+
+def test_days_are_counted_before_the_shuffle(spark, folder):
+    first_stage = plan(checks.check_sequential_days(spark, folder)).split("Exchange ")[-1]
+    assert "HashAggregate" in first_stage
+
+
 def test_duplicates_are_dropped_before_the_shuffle(spark, folder):
     before_shuffle = plan(shaping.deduplicate(spark, folder)).split("Exchange ")[1]
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
