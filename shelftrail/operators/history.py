@@ -4,6 +4,7 @@ A history has the entity's key and attributes, its update time, `version_updated
 [`valid_from`, `valid_to`) and a version id `scd_id`. A version without an end is *open*.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,25 +63,45 @@ def snapshot_merge(
     order but in one pass. With `close_absent_at` the scrapes count as a full feed, and the open
     versions of keys missing from them end at that time.
     """
-    key, updated_at = entity.key, F.col(entity.updated_at)
-    scrapes = _usable(scrapes, entity)
-    open_versions = history.where(can_close(entity))
-    open_since = open_versions.groupBy(key).agg(F.max("valid_from").alias("_open_since"))
+    added = accepted_versions(history, scrapes, entity, delivery)
+    # The closing times need no attributes, so they take their own narrow path.
+    times = accepted_versions(history, scrapes, replace(entity, attributes=(), prefer=()), delivery)
+    kept = close_versions(history, times, scrapes, entity, close_absent_at)
+    return kept.unionByName(added, allowMissingColumns=True)
 
-    candidates = latest_rows(scrapes, entity, delivery).join(open_since, key, "left")
-    newer = candidates.where(F.coalesce(updated_at > F.col("_open_since"), F.lit(True)))
 
-    # The closing times need no attributes, so they take their own narrow path.
-    batch = F.col(delivery) if delivery else F.lit(0).cast("bigint")
-    arrivals = scrapes.groupBy(key, batch.alias("_batch")).agg(F.max(updated_at).alias("_seen_at"))
-    first_accepted = F.expr("min_by(_seen_at, _batch) FILTER (WHERE _seen_at > _open_since)")
-    end = F.when(F.count("_seen_at") > 0, first_accepted).otherwise(as_value(close_absent_at))
-    ends = open_since.join(arrivals, key, "left").groupBy(key).agg(end.alias("valid_to"))
+def accepted_versions(
+    history: DataFrame, scrapes: DataFrame, entity: Entity, delivery: str | None = None
+) -> DataFrame:
+    """The first half of `snapshot_merge`: the versions that it adds."""
+    start = F.max("valid_from").alias("_open_since")
+    open_since = history.where(can_close(entity)).groupBy(entity.key).agg(start)
+    latest = latest_rows(_usable(scrapes, entity), entity, delivery)
+    is_newer = F.coalesce(F.col(entity.updated_at) > F.col("_open_since"), F.lit(True))
+    newer = latest.join(open_since, entity.key, "left").where(is_newer)
+    return _as_versions(newer, entity, delivery)
 
-    return (
-        history.where(~can_close(entity))
-        .unionByName(lookup_join(open_versions.drop("valid_to"), ends, [key]))
-        .unionByName(_as_versions(newer, entity, delivery), allowMissingColumns=True)
+
+def close_versions(
+    history: DataFrame,
+    added: DataFrame,
+    scrapes: DataFrame,
+    entity: Entity,
+    close_absent_at: datetime | None = None,
+) -> DataFrame:
+    """The second half: all stored rows, open ones ending where their key's `added` versions start.
+
+    Of `scrapes` only the keys are read, and only with `close_absent_at`.
+    """
+    key = entity.key
+    starts = added.select(key, "valid_from")
+    if close_absent_at is not None:
+        starts = starts.unionByName(_usable(scrapes, entity).select(key), allowMissingColumns=True)
+    ends = starts.groupBy(key).agg(F.min("valid_from").alias("_end"), F.lit(True).alias("_seen"))
+    end = F.when(F.col("_seen"), F.col("_end")).otherwise(as_value(close_absent_at))
+    were_open = lookup_join(history.where(can_close(entity)), ends, [key])
+    return history.where(~can_close(entity)).unionByName(
+        were_open.withColumn("valid_to", end).drop("_end", "_seen")
     )
 
 

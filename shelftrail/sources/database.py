@@ -145,19 +145,28 @@ class Database:
 def unused_folders(databases: Sequence[Database]) -> list[str]:
     """Folders of replaced, dropped or unfinished tables, to delete while no job is running.
 
-    Databases that share files must be given together.
+    A write that was split is listed part by part while any part is in use: a history needs the
+    closed versions of each merge for good, but its open ones only until the next merge. Databases
+    that share files must be given together.
     """
     used = {d.path(f) for d in databases for table in d.tables().values() for f in table.folders}
-    used |= {path[: slash.start()] for path in used for slash in re.finditer("/", path)}
+    partly_used = {path[: slash.start()] for path in used for slash in re.finditer("/", path)}
     written = [
-        d.path(f"{table}/{write}")
+        Folder(d.spark, d.path(f"{table}/{write}"))
         for d in databases
         for table in Folder(d.spark, d.location).names()
         if not table.startswith("_")
         for write in Folder(d.spark, d.path(table)).names()
         if re.fullmatch("[0-9a-f]{32}", write)
     ]
-    return [path for path in written if path not in used]
+
+    def parts(write: Folder) -> list[str]:
+        if write.uri in used or write.uri not in partly_used:
+            return [write.uri]
+        return [write.resolve(name) for name in write.names() if "=" in name]
+
+    needed = used | partly_used
+    return [path for write in written for path in parts(write) if path not in needed]
 
 
 def _state_file(number: int) -> str:

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from shelftrail.model import Entity
-from shelftrail.operators.history import can_close, snapshot_init, snapshot_merge
-from shelftrail.sources.database import Database
+from shelftrail.operators.history import accepted_versions, can_close, close_versions, snapshot_init
+from shelftrail.sources.database import Database, Table
 
 
 def update_history(
@@ -22,13 +22,22 @@ def update_history(
 
     Versions that no merge can change go to folders of their own, which later merges neither read
     nor write. A run's cost therefore follows the number of keys, not the length of the history.
+    The new versions are written first and tell when the old ones end, so that the scrapes need not
+    be read and shuffled a second time.
     """
     stored = database.tables().get(table)
     if stored is None:
         database.replace(table, snapshot_init(scrapes, entity, delivery))
         return
+
+    def write(versions: DataFrame) -> Table:
+        return database.write(table, versions.withColumn("settled", ~can_close(entity)), "settled")
+
     settled = stored.only("settled=true")
     unsettled = replace(stored, folders=[f for f in stored.folders if f not in settled.folders])
-    merged = snapshot_merge(database.scan(unsettled), scrapes, entity, delivery, close_absent_at)
-    written = database.write(table, merged.withColumn("settled", ~can_close(entity)), "settled")
-    database.publish({table: written.plus(settled)})
+    history = database.scan(unsettled)
+    accepted = accepted_versions(history, scrapes, entity, delivery)
+    # The table takes its schema from this write, which therefore has the stored columns too.
+    added = write(history.limit(0).unionByName(accepted, allowMissingColumns=True))
+    kept = write(close_versions(history, database.scan(added), scrapes, entity, close_absent_at))
+    database.publish({table: added.plus(kept).plus(settled)})

@@ -11,6 +11,7 @@ from shelftrail.operators import dimensions, history
 from shelftrail.operators.cleaning import stage_deliveries, stage_products
 from shelftrail.quality.groups import check_single_current
 from shelftrail.quality.ordering import check_no_overlaps
+from shelftrail.sources.database import unused_folders
 from shelftrail.sources.snapshots import update_history
 from tests.feeds import raw_row, raw_table
 from tests.support import bag, table
@@ -154,6 +155,34 @@ def test_closed_versions_are_written_once(spark, database):
     assert merge(T2)[T1] == merge(T3)[T1]
 
 
+def test_outdated_open_versions_are_unused_although_closed_ones_lie_beside_them(spark, database):
+    database.replace("history", history_of(spark, [("A", 1, T1, None), ("B", 1, T1, None)]))
+    published = set()
+    for time in (T2, T3):
+        published |= set(database.table("history").folders)
+        update_history(database, "history", table(spark, SCRAPES, [(0, "A", time, 1)]), ITEM)
+
+    unused = tuple(unused_folders([database]))
+    listed = {folder for folder in published if database.path(folder).startswith(unused)}
+    current = database.table("history").folders
+    assert listed == published - set(current)
+    assert not any(database.path(folder).startswith(unused) for folder in current)
+
+
+def test_a_stored_merge_reads_each_scrape_once(spark, database):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    scrapes = table(spark, SCRAPES, [(0, key, T2, 2) for key in "ABC"])
+    database.replace("history", history_of(spark, [("A", 1, T1, None)]))
+    update_history(database, "history", scrapes.mapInArrow(counted, SCRAPES), ITEM)
+    assert rows_read.value == 3
+
+
 def test_a_stored_history_takes_on_a_new_attribute(spark, database):
     for time in (T1, T2):
         update_history(database, "history", table(spark, SCRAPES, [(0, "A", time, 1)]), ITEM)

@@ -66,7 +66,7 @@ def test_appends_keep_the_schema_and_skip_replayed_batches(spark, database):
         database.append("t", spark.range(1).selectExpr("id", "id AS extra"))
 
 
-def test_only_replaced_folders_are_reported_as_unused(spark, database, tmp_path):
+def test_only_replaced_and_unpublished_folders_are_reported_as_unused(spark, database, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "outside"))
     database.attach("t", "id BIGINT", str(tmp_path / "outside"))
     database.replace("t", spark.range(2))
@@ -74,7 +74,8 @@ def test_only_replaced_folders_are_reported_as_unused(spark, database, tmp_path)
     split = database.write("t", spark.range(3).selectExpr("id", "id > 0 AS late"), split_by="late")
     database.publish({"t": split.only("late=true")})
     assert contents(database) == {"t": [1, 2]}
-    assert unused_folders([database]) == [replaced]
+    left_out = database.path(split.only("late=false").folders[0])
+    assert sorted(unused_folders([database])) == sorted([replaced, left_out])
 
 
 def test_a_copy_replaces_the_whole_target_and_shares_no_file(spark, database, tmp_path):
