@@ -1,5 +1,6 @@
 """Run a configured list of checks and report the failures of each."""
 
+import inspect
 import logging
 import tomllib
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ from datetime import datetime
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from shelftrail.sources.database import Database
 
 log = logging.getLogger(__name__)
 
+# PySpark has no exception of its own for a failed task, as over a damaged file.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -46,6 +51,16 @@ class Check:
     def __post_init__(self) -> None:
         if self.rule not in RULES:
             raise ValueError(f"{self.name}: {self.rule!r} is none of {', '.join(RULES)}")
+        signature = inspect.signature(RULES[self.rule].find)
+        inputs = [p for p in signature.parameters.values() if p.annotation is DataFrame]
+        if (len(inputs) == 2) != bool(self.compare_to):
+            verb = "takes no" if self.compare_to else "needs"
+            raise ValueError(f"{self.name}: {self.rule} {verb} compare_to")
+        from_the_run = {"run_time": None} if "run_time" in signature.parameters else {}
+        try:
+            signature.bind(*inputs, **{**from_the_run, **self.options})
+        except TypeError as error:
+            raise ValueError(f"{self.name}: wrong options for {self.rule}: {error}") from None
 
 
 @dataclass(frozen=True)
@@ -154,7 +169,7 @@ def _run_together(
     try:
         counts = [F.count_if(failing(check)).alias(check.name) for check in checks]
         return models[checks[0].table].agg(*counts).first().asDict()
-    except PySparkException:
+    except SPARK_ERRORS:
         return {c.name: _run_alone(models, c, None, None)[c.name] for c in checks}
 
 
@@ -163,7 +178,7 @@ def _run_alone(
 ) -> dict[str, int | None]:
     try:
         return {check.name: _count_failures(models, check, run_time, store)}
-    except PySparkException:
+    except SPARK_ERRORS:
         log.exception("check %s could not run", check.name)
         return {check.name: None}
 

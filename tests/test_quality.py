@@ -258,3 +258,37 @@ def test_unknown_rules_and_repeated_names_are_refused(spark, models):
         Check("typo", "t", "not_nul")
     with pytest.raises(ValueError, match="several checks"):
         run_checks(spark, models, [Check("twice", "t", "not_null", {"column": "k"})] * 2)
+
+
+def test_an_unreadable_table_fails_only_its_own_checks(spark, tmp_path):
+    # The damaged file is made up for the test.
+    (tmp_path / "part.parquet").write_text("not a Parquet file")
+    damaged = spark.read.schema("id INT").parquet(str(tmp_path))
+    models = {"sound": spark.range(3), "damaged": damaged}
+    checks = [
+        Check(f"{name}_{rule}", name, rule, {"column": "id"})
+        for name in models
+        for rule in ("not_null", "unique")
+    ]
+    assert bag(run_checks(spark, models, checks).drop("should_warn")) == bag(
+        [
+            ("sound_not_null", 0, False),
+            ("sound_unique", 0, False),
+            ("damaged_not_null", None, True),
+            ("damaged_unique", None, True),
+        ]
+    )
+
+
+@pytest.mark.parametrize(
+    ("rule", "settings", "complaint"),
+    [
+        ("not_null", {}, "column"),
+        ("accepted_range", {"options": {"column": "n", "minimum": 0}}, "minimum"),
+        ("equal_rowcount", {}, "compare_to"),
+        ("unique", {"options": {"column": "n"}, "compare_to": "other"}, "compare_to"),
+    ],
+)
+def test_a_misconfigured_check_is_refused_before_anything_runs(rule, settings, complaint):
+    with pytest.raises(ValueError, match=f"mistaken: .*{complaint}"):
+        Check("mistaken", "t", rule, **settings)
