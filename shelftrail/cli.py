@@ -111,6 +111,7 @@ def _check(warehouse: Warehouse, args: Arguments) -> list[str]:
     checks = load_checks(args.config.read_text()) if args.config else PRODUCT_CHECKS
     report = warehouse.check(args.run_time, checks, args.store_violations)
     _show(warehouse.database.replace(QUALITY_REPORT, report), len(checks))
+    warehouse.register(args.run_time)
     return [check.check_name for check in report.where("should_error").collect()]
 
 
@@ -121,8 +122,7 @@ def _maintain(warehouse: Warehouse, args: Arguments) -> None:
 
 def _restore(warehouse: Warehouse, args: Arguments) -> None:
     """Replace the live tables by a day's backup."""
-    warehouse.copies.restore_tables(args.day, warehouse.database)
-    warehouse.register(args.run_time)
+    warehouse.restore(args.day, args.run_time)
 
 
 def _freeze(warehouse: Warehouse, args: Arguments) -> None:

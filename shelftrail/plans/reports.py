@@ -53,5 +53,7 @@ def write_reports(warehouse: Warehouse, names: Sequence[str], run_time: datetime
         tables = [warehouse.read(table, run_time) for table in report.reads]
         warehouse.database.replace(f"reports.{name}", report.build(*tables))
 
-    in_parallel(warehouse.spark, [partial(write, name, REPORTS[name]) for name in names])
-    warehouse.register(run_time)
+    try:
+        in_parallel(warehouse.spark, [partial(write, name, REPORTS[name]) for name in names])
+    finally:
+        warehouse.register(run_time)

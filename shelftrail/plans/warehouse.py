@@ -5,7 +5,7 @@ repeated. So a job that stopped anywhere is recovered by running it again.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,13 @@ from shelftrail.operators.cleaning import stage_deliveries, stage_products
 from shelftrail.operators.dimensions import scd2_from_snapshot, scd2_window
 from shelftrail.operators.history import repair_history, snapshot_init, state_as_of
 from shelftrail.quality.suite import Check, load_checks, run_checks, tables_of
-from shelftrail.sources.catalog import register_database, save_staging_view
+from shelftrail.sources.catalog import register_database, save_staging_view, unregister_tables
 from shelftrail.sources.copies import Copies
 from shelftrail.sources.database import Database, Table
 from shelftrail.sources.loads import RAW_SCHEMA
 from shelftrail.sources.snapshots import update_history
 
-LAYERS = ("staging", "snapshots", "core", "reports")
+LAYERS = ("staging", "snapshots", "core", "reports", "violations")
 
 RAW = "staging.raw_products"
 STAGED = "staging.stg_products"
@@ -108,6 +108,13 @@ class Warehouse:
         versions = state_as_of(self.database.read(HISTORY), datetime(year, 12, 31, 23, 59, 59))
         self.database.replace(f"core.products_eoy_{year}", versions)
 
+    def restore(self, day: date, run_time: datetime) -> None:
+        """Go back to a day's backup. Tables made since then leave the catalog too."""
+        before = self.database.tables()
+        self.copies.restore_tables(day, self.database)
+        self.register(run_time)
+        unregister_tables(self.spark, before.keys() - self.database.tables(), self.name, LAYERS)
+
     def check(
         self,
         run_time: datetime,

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -65,7 +65,10 @@ def stored_table_sql(database: Database, name: str, holder: str) -> str:
 
 
 def register_database(database: Database, name: str, layers: Sequence[str]) -> None:
-    """Show each table 'layer.table', as now published, as the catalog view `name_layer.table`."""
+    """Show each table 'layer.table', as now published, as the catalog view `name_layer.table`.
+
+    The catalog takes only letters, digits and underscores; a table named otherwise gets no view.
+    """
     spark, holder = database.spark, f"folders_of_{name}"
     for catalog_database in (holder, *[f"{name}_{layer}" for layer in layers]):
         create_database(spark, catalog_database, f"{database.location}/_catalog/{catalog_database}")
@@ -73,8 +76,15 @@ def register_database(database: Database, name: str, layers: Sequence[str]) -> N
     def register(table: str) -> None:
         save_view(spark, f"{name}_{table}", stored_table_sql(database, table, holder))
 
-    shown = [table for table in database.tables() if table.partition(".")[0] in layers]
-    in_parallel(spark, [partial(register, table) for table in shown])
+    in_parallel(spark, [partial(register, table) for table in _shown(database.tables(), layers)])
+
+
+def unregister_tables(
+    spark: SparkSession, tables: Iterable[str], name: str, layers: Sequence[str]
+) -> None:
+    """Drop the views that `register_database` gave these tables. No file is touched."""
+    for table in _shown(tables, layers):
+        spark.sql(f"DROP VIEW IF EXISTS {name}_{table}")
 
 
 def find_tables(
@@ -121,6 +131,11 @@ def table_values(
     return values.withColumn("n_records", F.lit(0).cast("bigint"))
 
 
+def _shown(tables: Iterable[str], layers: Sequence[str]) -> list[str]:
+    in_a_layer = re.compile(rf"({'|'.join(layers)})\.\w+", re.ASCII)
+    return list(filter(in_a_layer.fullmatch, tables))
+
+
 def _literally(text: str) -> str:
     return re.sub(r"([%_\\])", r"\\\1", text)
 

@@ -196,6 +196,21 @@ def test_the_command_line_reports_failures_and_can_undo_them(
     assert "total_rows" in printed and "/live/violations.keyed/" in printed
 
 
+def test_catalog_views_follow_a_check_and_a_restore(spark, run, delivery):
+    assert run("refresh", delivery(1, scrape("", "2024-01-01")), "--no-checks", "--name=audit") == 0
+    spark.sql("CREATE VIEW audit_core.of_an_analyst AS SELECT 1 AS one")
+
+    assert run("check", "--store-violations", "--name=audit") == 1
+    assert spark.table(f"audit_{QUALITY_REPORT}").where("should_error").count() == 2
+    assert spark.table("audit_violations.stg_product_nk_not_null").count() == 1
+
+    assert run("restore", "2024-01-03", "--name=audit") == 0
+    assert not spark.catalog.tableExists(f"audit_{QUALITY_REPORT}")
+    assert not spark.catalog.tableExists("audit_violations.stg_product_nk_not_null")
+    assert spark.table(f"audit_{RAW}").count() == 1
+    assert spark.catalog.tableExists("audit_core.of_an_analyst")
+
+
 def test_a_job_on_the_development_copy_leaves_live_tables_and_backups_alone(
     spark, run, warehouse, two_days, capsys
 ):
@@ -229,6 +244,12 @@ def test_reports_and_a_backfill_work_on_ingested_deliveries(
     assert bag(changed) == bag([("a", JAN[2], 1, "USD", 2, "USD", 2.0)])
 
 
+def test_a_report_is_offered_although_another_fails(spark, run, two_days, tmp_path):
+    assert run("ingest", str(tmp_path / "landing"), "--name=partly") == 0
+    assert run("report", "merge_outcomes", "feed_quality", "--name=partly") == 1
+    assert spark.table("partly_reports.feed_quality").count() == 2
+
+
 def test_following_a_folder_fills_each_target(spark, run, tmp_path):
     rows = [
         raw_row(0, JAN[day].date(), sku=key, price=str(day), scraped_at=str(JAN[day]))
