@@ -76,7 +76,10 @@ ARGUMENTS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in the Spark session that the environment provides."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run_time.tzinfo is not None:
+        parser.error("--run-time must not have a zone")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelftrail {args.command}").getOrCreate()

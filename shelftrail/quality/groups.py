@@ -50,12 +50,15 @@ def check_at_least_one(
 ) -> DataFrame:
     """Each group in which the column is always null, with its `row_count`.
 
-    Without groups an empty table fails too.
+    Without groups an empty table fails too, and the scan stops at the first value that it finds.
     """
     counts = df.groupBy(*group_by).agg(
         F.count("*").alias("row_count"), F.count(as_column(column)).alias("_values")
     )
-    return counts.where("_values = 0").drop("_values")
+    failing = counts.where("_values = 0").drop("_values")
+    if group_by or df.where(as_column(column).isNotNull()).isEmpty():
+        return failing
+    return failing.limit(0)
 
 
 def check_not_constant(df: DataFrame, column: str, group_by: Sequence[str] = ()) -> DataFrame:

@@ -196,6 +196,12 @@ def test_the_command_line_reports_failures_and_can_undo_them(
     assert "total_rows" in printed and "/live/violations.keyed/" in printed
 
 
+def test_a_run_time_with_a_zone_is_refused_before_anything_is_loaded(two_days, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["refresh", str(tmp_path / "warehouse"), two_days[0], "--run-time=2024-01-02T00:00Z"])
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_catalog_views_follow_a_check_and_a_restore(spark, run, delivery):
     assert run("refresh", delivery(1, scrape("", "2024-01-01")), "--no-checks", "--name=audit") == 0
     spark.sql("CREATE VIEW audit_core.of_an_analyst AS SELECT 1 AS one")

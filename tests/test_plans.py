@@ -7,6 +7,7 @@ import pytest
 
 from shelftrail.model import PRODUCT
 from shelftrail.operators import dimensions, history, sequences
+from shelftrail.quality.groups import check_at_least_one
 from shelftrail.queries import analysis, checks, shaping
 from shelftrail.queries.common import RUN_TIME, staged
 from shelftrail.sources.declared import read_source
@@ -67,6 +68,12 @@ def test_days_are_counted_before_the_shuffle(spark, folder):
     assert "HashAggregate" in first_stage
 
 
+def test_one_value_spares_an_ungrouped_presence_check_the_full_scan(spark, folder):
+    failing = check_at_least_one(staged(spark, folder), "gtin13")
+    assert failing.columns == ["row_count"] and failing.isEmpty()
+    assert "FileScan" not in plan(failing)
+
+
 def test_duplicates_are_dropped_before_the_shuffle(spark, folder):
     before_shuffle = plan(shaping.deduplicate(spark, folder)).split("Exchange ")[1]
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
