@@ -53,12 +53,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create_bytes` for a text, in UTF-8."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear with all of its content at once. It must not exist yet."""
         draft = self._as_path(self._path, f".draft-{uuid.uuid4().hex}")
         final = self._as_path(self._path, name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
