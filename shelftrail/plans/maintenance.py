@@ -16,7 +16,7 @@ def maintenance_run(
     """Back the database up, replace the copies 'dev' and 'eoy_<year>', and try a scratch copy.
 
     A year's last run decides its year-end copy. Old backups expire once the new one is complete.
-    `database` is only read, and only once.
+    `database` is only read.
     """
 
     def take_copies() -> None:

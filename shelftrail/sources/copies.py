@@ -18,30 +18,32 @@ from shelftrail.sources.files import Folder
 
 BACKUP = re.compile(r"backup_(\d{8})")
 BACKUP_DAYS = 7
-FILES = "files"
 
 
-def copy_tables(source: Database, target: Database) -> None:
-    """Replace all of `target` by a copy of one consistent state of `source`.
+def copy_tables(source: Database, *targets: Database) -> None:
+    """Replace all of each target by a copy of one consistent state of `source`.
 
-    Spark rewrites every table, so the copy shares no file with the source. The target changes only
-    once all tables are written; those that the source lacks are dropped at the same instant.
+    Spark rewrites every table for every target, so no two of them share a file. A target changes
+    only once all its tables are written; those that the source lacks are dropped at that instant.
     """
+    tables = _tables_to_copy(source)
 
-    def rewrite(name: str, table: Table) -> Table:
+    def rewrite(target: Database, name: str) -> Table:
+        table = tables[name]
         folders = target.write(name, source.scan(table)).folders if table.folders else []
         return replace(table, folders=folders)
 
-    tables = _tables_to_copy(source)
-    written = in_parallel(source.spark, [partial(rewrite, *entry) for entry in tables.items()])
-    target.publish(dict(zip(tables, written)), drop_others=True)
+    def fill(target: Database) -> None:
+        written = in_parallel(source.spark, [partial(rewrite, target, name) for name in tables])
+        target.publish(dict(zip(tables, written)), drop_others=True)
+
+    in_parallel(source.spark, [partial(fill, target) for target in targets])
 
 
 class Copies:
     """Named database copies under one location. Backups are named 'backup_yyyyMMdd'.
 
-    Every copy is complete and shares no file with the database. Copies do share files with each
-    other: as files never change, each can still be changed or expire without affecting the rest.
+    Every copy is complete within its own folder, so damage to one leaves all others readable.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -64,36 +66,8 @@ class Copies:
         return {date.fromisoformat(match[1]): self[match[0]] for match in dated}
 
     def take(self, source: Database, names: Sequence[str]) -> None:
-        """Create or replace each of the named copies, with one pass over `source` for them all.
-
-        Folders that a backup already holds are not written again. So closed versions and appended
-        deliveries are copied once, and not every day.
-        """
-        tables, files = _tables_to_copy(source), self[FILES]
-        held = {
-            _origin(folder): folder
-            for backup in self.backups().values()
-            for table in backup.tables().values()
-            for folder in table.folders
-        }
-
-        def copy(name: str, folder: str) -> str:
-            if folder in held:
-                return held[folder]
-            # Data that was attached from elsewhere may change, so it is not recognised again.
-            origin = folder if folder.startswith(f"{name}/") else "attached"
-            target = f"{name}/{uuid.uuid4().hex}/{origin}"
-            source.scan(replace(tables[name], folders=[folder])).write.parquet(files.path(target))
-            return f"../{FILES}/{target}"
-
-        parts = [(name, folder) for name, table in tables.items() for folder in table.folders]
-        copied = dict(zip(parts, in_parallel(self.spark, [partial(copy, *p) for p in parts])))
-        copied_tables = {
-            name: replace(table, folders=[copied[name, folder] for folder in table.folders])
-            for name, table in tables.items()
-        }
-        for name in names:
-            self[name].publish(copied_tables, drop_others=True)
+        """Create or replace each of the named copies, all from the same state of `source`."""
+        copy_tables(source, *[self[name] for name in names])
 
     def backup_tables(
         self, source: Database, day: date, keep_days: int = BACKUP_DAYS, also: Sequence[str] = ()
@@ -101,7 +75,7 @@ class Copies:
         """Write or replace the backup of `day`; then expire those `keep_days` or more before it.
 
         Going by age rather than by count also clears the backups that missed runs left behind.
-        The copies named in `also` are taken in the same pass.
+        The copies named in `also` are taken from the same state.
         """
         if keep_days < 1:
             raise ValueError("keep_days must be at least 1, or the new backup would expire")
@@ -151,8 +125,3 @@ def _tables_to_copy(source: Database) -> dict[str, Table]:
     if not tables:
         raise LookupError(f"there is nothing to copy in {source.location}")
     return tables
-
-
-def _origin(copied: str) -> str:
-    """Which of a database's folders was copied to '../files/<table>/<write>/<origin>'."""
-    return copied.split("/", 4)[-1]

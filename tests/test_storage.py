@@ -98,23 +98,24 @@ def test_backups_expire_by_age_and_a_repeat_replaces_only_its_own(spark, databas
     counts = {day: backup.read("t").count() for day, backup in copies.backups().items()}
     assert counts == {january(4): 3, january(10): 5}
     unused = [path.partition("/copies/")[2].split("/")[0] for path in copies.unused_folders()]
-    assert unused == ["backup_20240101", "backup_20240103", "files", "files", "files"]
-
-
-def test_a_backup_writes_only_what_no_earlier_one_holds(spark, database, copies, tmp_path):
-    outside, files = str(tmp_path / "outside"), {}
-    database.attach("attached", "id BIGINT", outside)
-    for day in (1, 2, 9):
-        database.append("t", spark.range(day, day + 1, numPartitions=1))
-        spark.range(day, day + 1).write.parquet(outside, mode="append")
-        copies.backup_tables(database, january(day))
-        files[day] = set(copies.backups()[january(day)].read("t").inputFiles())
-
-    assert files[1] < files[2] < files[9] and len(files[9]) == 3
-    assert files[9].isdisjoint(database.read("t").inputFiles())
-    assert list(map(contents, copies.backups().values())) == [contents(database)]
-    unused = [path.removeprefix("file:") for path in copies.unused_folders()]
-    assert unused and not any(path in file for path in unused for file in files[9])
+    assert unused == ["backup_20240101", "backup_20240103", "backup_20240110"]
+
+
+def test_no_two_copies_share_a_file_so_damage_to_one_spares_the_rest(spark, database, copies):
+    database.replace("t", spark.range(3))
+    for day in (1, 2):
+        copies.backup_tables(database, january(day), also=["dev", "eoy_2024"])
+    databases = [database, *[copies[name] for name in copies.names()]]
+    files = [file for each in databases for file in each.read("t").inputFiles()]
+    assert len(databases) == 5 and len(files) == len(set(files))
+
+    for file in copies["backup_20240102"].read("t").inputFiles():
+        Path(file.removeprefix("file:")).write_text("damage that is made up for the test")
+    copies.backup_tables(database, january(3))
+    for name in ("backup_20240101", "backup_20240103", "dev", "eoy_2024"):
+        assert contents(copies[name]) == {"t": [0, 1, 2]}
+    copies.backup_tables(database, january(2))
+    assert contents(copies["backup_20240102"]) == {"t": [0, 1, 2]}
 
 
 def test_a_backup_that_fails_expires_nothing(spark, database, copies, tmp_path):
