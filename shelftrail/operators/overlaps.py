@@ -5,7 +5,7 @@ instead walk along each key's starts and ends with running counts. That numbers
 partners of an interval become a range of consecutive numbers, which can be joined on equality.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
@@ -15,6 +15,11 @@ from shelftrail.operators.selection import filled_rows
 from shelftrail.operators.sequences import COPIES, with_running_totals
 from shelftrail.operators.skew import explode_range, repeat_rows
 
+_IDENTITY = f"struct(vf, _end, {COPIES} AS n_rows) AS own"
+
+# The bits in which the numbers of reversed intervals differ between an interval's two ends.
+_LEVELS = "length(bin(nullif(reversed_at_start ^ reversed_at_end, 0)))"
+
 
 def overlapping_pairs(
     df: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
@@ -42,30 +47,48 @@ def overlapping_pairs(
     return repeat_rows(both_ways, "pairs")
 
 
-def count_overlaps(
+def overlapping_intervals(
     df: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
 ) -> DataFrame:
-    """One row with the number of `pairs` that `overlapping_pairs` would list.
+    """Each distinct interval in `overlapping_pairs` once, with the rows that have it (`n_rows`).
 
-    No pair is ever formed, so a key whose versions all overlap costs little more than any other.
+    Returns `k`, `vf`, `vt` (null if open), `n_rows`, and the number of rows that it overlaps, as
+    `partners`. No pair is ever formed, so a key whose versions all overlap costs no more than any.
     """
     entangled = _entangled(
         _intervals(df, key, valid_from, valid_to).withColumn("vt", F.col("_end")),
         forward=f"if(vf <= _end, {COPIES}, 0)",
+        backward=f"if(vf > _end, {COPIES}, 0)",
         reversed="if(vf > _end, 1, 0)",
     )
-    forward = entangled.selectExpr(f"{COPIES} * (forward_at_end - forward_at_start) AS pairs")
-    one_way = forward.union(_pairs_per_reversed(entangled))
-    return one_way.agg((2 * F.zeroifnull(F.sum("pairs"))).alias("pairs"))
+    inside = "forward_at_end - forward_at_start + backward_at_end - backward_at_start"
+    met = f"if(vf <= _end, valid_at_start + coalesce({inside}, 0), 0) AS partners"
+    counts = entangled.selectExpr("k", _IDENTITY, met)
+    if levels := entangled.agg(F.expr(f"max({_LEVELS})")).first()[0]:
+        corrected = counts.union(_corrections_for_reversed(entangled, levels))
+        counts = corrected.groupBy("k", "own").agg(F.sum("partners").alias("partners"))
+    end = F.nullif("own._end", _end_of_time(df, valid_to)).alias("vt")
+    return counts.where("partners > 0").select("k", "own.vf", end, "own.n_rows", "partners")
+
+
+def count_overlaps(
+    df: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """One row with the number of `pairs` that `overlapping_pairs` would list."""
+    intervals = overlapping_intervals(df, key, valid_from, valid_to)
+    return intervals.selectExpr("coalesce(sum(n_rows * partners), 0) AS pairs")
+
+
+def _end_of_time(df: DataFrame, end: str) -> Column:
+    return as_value(END_OF_TIME).cast(df.schema[end].dataType)
 
 
 def _intervals(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The key `k`, the bounds `vf` and `vt`, and an `_end` that is the end of time when open."""
-    end_of_time = as_value(END_OF_TIME).cast(df.schema[end].dataType)
     return filled_rows(df, key, start).select(
         F.col(key).alias("k"),
         F.col(start).alias("vf"),
-        F.coalesce(end, end_of_time).alias("_end"),
+        F.coalesce(end, _end_of_time(df, end)).alias("_end"),
         F.col(end).alias("vt"),
     )
 
@@ -75,7 +98,8 @@ def _entangled(intervals: DataFrame, **weights: str) -> DataFrame:
 
     Each of `weights` is a SQL number per interval. It is summed over a key's starts in order, and
     read off as `<weight>_at_start`, the interval's own included, and as `<weight>_at_end`, which
-    is null unless the interval is sound. A sound history leaves next to nothing to store.
+    is null unless the interval is sound. `valid_at_start` counts the earlier ones that it starts
+    in. A sound history leaves next to nothing to store.
     """
     events = intervals.selectExpr("*", "stack(2, vf, true, _end, false) AS (_at, _starts)")
     step = F.expr(f"CASE WHEN vf >= _end THEN 0 WHEN _starts THEN {COPIES} ELSE -{COPIES} END")
@@ -91,7 +115,10 @@ def _entangled(intervals: DataFrame, **weights: str) -> DataFrame:
     # An interval is alone if nothing is valid when it starts and nothing happens until it ends.
     starts_alone = F.expr("_valid = 0 AND (vf >= _end OR _step_after < 0)")
     ends_alone = F.expr(f"NOT _starts AND _valid = {COPIES} AND _step_before > 0")
-    readings = [f"sum({COPIES}) FILTER (WHERE _starts) AS {COPIES}"]
+    readings = [
+        f"sum({COPIES}) FILTER (WHERE _starts) AS {COPIES}",
+        "min(_valid) FILTER (WHERE _starts) AS valid_at_start",
+    ]
     for name, weight in weights.items():
         readings.append(f"max({name} + {weight}) FILTER (WHERE _starts) AS {name}_at_start")
         readings.append(f"max({name}) FILTER (WHERE NOT _starts) AS {name}_at_end")
@@ -99,28 +126,31 @@ def _entangled(intervals: DataFrame, **weights: str) -> DataFrame:
     return materialize(in_company.groupBy(*intervals.columns).agg(*map(F.expr, readings)))
 
 
-def _pairs_per_reversed(entangled: DataFrame) -> DataFrame:
-    """For each reversed interval, its `pairs` with the intervals that hold both its bounds.
+def _corrections_for_reversed(entangled: DataFrame, levels: int) -> DataFrame:
+    """What to add to `partners`, as a reversed interval meets only those that hold both its bounds.
 
     An interval holds the starts of a range of the numbered reversed ones. That range is the
     difference of two prefixes, each a few aligned blocks of 2 ** level numbers, as in a Fenwick
-    tree. Within a block it remains to sum up who started before a reversed interval's end.
+    tree. Within a block, a reversed interval gains the holders that started before its end, and a
+    holder loses the reversed intervals that had ended by its start.
     """
-    levels = "explode(sequence(0, length(bin(reversed_at_start ^ reversed_at_end)) - 1)) AS level"
-    prefixes = f"stack(2, reversed_at_end, {COPIES}, reversed_at_start, -{COPIES}) AS (prefix, n)"
     holders = (
         entangled.where("reversed_at_end > reversed_at_start")
-        .selectExpr("*", levels)
-        .selectExpr("*", prefixes)
-        .selectExpr("k", "level", "shiftright(prefix, level) - 1 AS block", "vf", "true", "n")
+        .selectExpr("*", f"explode(sequence(0, {_LEVELS} - 1)) AS level")
+        .selectExpr("*", "stack(2, reversed_at_end, 1, reversed_at_start, -1) AS (prefix, sign)")
+        .selectExpr("k", "level", "shiftright(prefix, level) - 1", "vf", "true", "sign", _IDENTITY)
     )
     held = (
         entangled.where("vf > _end")
-        .selectExpr("*", "reversed_at_start - 1 AS number", "explode(sequence(0, 62)) AS level")
-        .selectExpr("k", "level", "shiftright(number, level)", "_end", "false", COPIES)
+        .selectExpr("*", "reversed_at_start - 1 AS number")
+        .selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
+        .selectExpr("k", "level", "shiftright(number, level)", "_end", "false", "0", _IDENTITY)
     )
     block = ["k", "level", "block"]
-    events = holders.union(held).toDF(*block, "at", "holds", "n").where("block % 2 = 0")
-    totals = {"holders": (F.sum, F.expr(f"if(holds, n * {COPIES}, 0)"))}
+    events = holders.union(held).toDF(*block, "at", "holds", "sign", "own").where("block % 2 = 0")
+    totals = {
+        "holders": (F.sum, F.expr("sign * own.n_rows")),
+        "ended": (F.sum, F.expr("if(holds, 0, own.n_rows)")),
+    }
     walked = with_running_totals(events, block, ["at", "holds"], totals)
-    return walked.where("NOT holds").selectExpr(f"n * {COPIES} * holders AS pairs")
+    return walked.selectExpr("k", "own", "if(holds, -sign * ended, holders) AS partners")

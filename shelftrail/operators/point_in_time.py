@@ -22,6 +22,8 @@ from shelftrail.operators.sequences import with_running_totals
 # Times are handled as ticks: microseconds, moved so that they are positive and have this many bits.
 TICK_BITS = 60
 
+_FIRST, _LAST = "(-_version._rank)", "_version._last"
+
 
 def point_in_time_lookup(
     facts: DataFrame, history: DataFrame, key: str, at: str, columns: Sequence[str]
@@ -36,17 +38,21 @@ def point_in_time_lookup(
         _ranked_versions(history, key, columns).unionByName(asked, allowMissingColumns=True),
         [key],
         ["_at", "_version"],
-        totals={"_latest": (F.min, F.col("_version")), "_reach": (F.max, F.col("_version._last"))},
+        totals={
+            "_latest": (F.min, F.col("_version")),
+            "_reach": (F.max, F.col("_version._last")),
+            "_levels": (F.bit_or, _level_bit()),
+        },
         nearby={"_fact_before": F.lag("_fact")},
     )
 
     # When a version starts, either it or the best one so far loses. A fact just keeps the latter.
     loser, winner = F.greatest("_latest", "_version"), F.least("_latest", "_version")
     is_new_fact = F.expr("_fact IS NOT NULL AND NOT _fact <=> _fact_before")
-    is_shadowed = F.expr("(_latest._last < _at AND _at <= _reach) IS TRUE")
+    is_shadowed = F.expr("(_latest._last < _at AND _at <= _reach) IS TRUE AS _is_shadowed")
     seen = materialize(
         timeline.where(is_new_fact | (loser["_last"] > winner["_last"])).select(
-            key, "_at", "_fact", loser.alias("_version"), is_shadowed.alias("_is_shadowed")
+            key, "_at", "_fact", "_levels", loser.alias("_version"), is_shadowed
         )
     )
 
@@ -63,6 +69,16 @@ def _tick(moment: str) -> Column:
     return epoch_microseconds(moment) + 2 ** (TICK_BITS - 1)
 
 
+def _level(first: str, last: str) -> str:
+    """SQL for the highest bit in which two ticks differ."""
+    return f"(length(bin({first} ^ {last})) - 1)"
+
+
+def _level_bit() -> Column:
+    """A mask with the bit of the level at which `_version` is filed."""
+    return F.expr(f"shiftleft(1L, {_level(_FIRST, _LAST)})")
+
+
 def _ranked_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each version's first tick `_at`, and a `_version` that is lower the better the version is."""
     last = F.coalesce(_tick("valid_to"), F.lit(2**TICK_BITS)) - 1
@@ -82,23 +98,20 @@ def _best_covering(shadowed: DataFrame, versions: DataFrame, key: str) -> DataFr
     This is a centred interval tree laid out as groups. Ticks form aligned blocks of 2 ** level.
     A version is filed at the highest level at which it crosses from one block into the next, so in
     both blocks it runs from one of its ends to their common border. Walking a block towards that
-    border, every version met so far covers the fact. A fact visits one block per level, so the
-    work is linear in the rows.
+    border, every version met so far covers the fact. A fact visits one block for each of the
+    `_levels` at which an earlier version of its key is filed, so the work is linear in the rows.
     """
-
-    def level(first: str, last: str) -> str:
-        return f"length(bin({first} ^ {last})) - 1"
-
-    first, last = "(-_version._rank)", "_version._last"
     ends = versions.selectExpr(
         key,
-        f"{level(first, last)} AS _level",
-        f"explode(array({first}, {last})) AS _at",
+        f"{_level(_FIRST, _LAST)} AS _level",
+        f"explode(array({_FIRST}, {_LAST})) AS _at",
         "_version",
     )
     # What covers the fact also covers the start of the version that shadows it.
-    levels = f"explode(sequence({level(first, '_at')}, {TICK_BITS - 1})) AS _level"
-    visits = shadowed.selectExpr(key, levels, "_at", "_fact")
+    high_enough = f"sequence({_level(_FIRST, '_at')}, {TICK_BITS - 1})"
+    levels = f"explode(filter({high_enough}, level -> bit_get(_levels, level) = 1)) AS _level"
+    in_use = F.col("_levels").bitwiseAND(versions.agg(F.bit_or(_level_bit())).scalar())
+    visits = shadowed.withColumn("_levels", in_use).selectExpr(key, levels, "_at", "_fact")
     blocks = (
         ends.unionByName(visits, allowMissingColumns=True)
         .withColumn("_block", F.expr("shiftright(_at, _level)"))

@@ -20,7 +20,7 @@ from shelftrail.operators.slicing import IS_OWN, SLICE, Slices
 
 COPIES = "_copies"
 
-# `F.sum`, `F.min` or `F.max`, and the value to which it is applied.
+# `F.sum`, `F.min`, `F.max` or `F.bit_or`, and the value to which it is applied.
 Total = tuple[Callable[[str], Column], Column]
 
 

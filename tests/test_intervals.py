@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.operators import overlaps, series
 from shelftrail.operators.point_in_time import point_in_time_lookup
+from shelftrail.operators.sequences import with_running_totals
 from tests.support import bag, table
 
 HISTORY = "k STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, price INT"
@@ -53,6 +54,14 @@ def test_overlaps_are_listed_and_counted(spark, seed):
     assert bag(overlaps.overlapping_pairs(history, "k")) == bag(expected)
     assert overlaps.count_overlaps(history, "k").first().pairs == len(expected)
 
+    copies = bag((k, start, stop) for k, start, _, stop in spans)
+    pairs = bag((k, start, end or END_OF_TIME) for k, start, end, *_ in expected)
+    assert bag(overlaps.overlapping_intervals(history, "k")) == bag(
+        (k, start, None if stop == END_OF_TIME else stop, n, pairs[k, start, stop] // n)
+        for (k, start, stop), n in copies.items()
+        if pairs[k, start, stop]
+    )
+
 
 @pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize("seed", [3, 4])
@@ -108,6 +117,21 @@ def test_an_open_version_covers_the_last_possible_moment(spark):
     assert point_in_time_lookup(facts, history, "k", "at", ["price"]).first().price == 1
 
 
+def test_a_shadowed_fact_visits_only_levels_that_hold_a_version(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(df, *arguments, **options):
+        sorted_rows.append(df.count())
+        return with_running_totals(df, *arguments, **options)
+
+    monkeypatch.setattr("shelftrail.operators.point_in_time.with_running_totals", counted)
+    history = table(spark, HISTORY, [("a", hour(0), None, 1), ("a", hour(1), hour(2), 2)])
+    facts = spark.range(5_000).selectExpr("id", "'a' AS k", f"TIMESTAMP_NTZ '{hour(3)}' AS at")
+    found = point_in_time_lookup(facts, history, "k", "at", ["price"])
+    assert bag(found.select("price")) == {(1,): 5_000}
+    assert sorted_rows == [5_002, 5_002]
+
+
 def test_daily_counts_take_each_key_once(spark):
     rows = damaged_history(5)
     expected = []
