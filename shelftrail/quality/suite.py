@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from shelftrail.execution import in_parallel
 from shelftrail.functions.columns import small_table, text_sql
-from shelftrail.operators.overlaps import count_overlaps
+from shelftrail.operators.overlaps import overlapping_intervals
 from shelftrail.operators.selection import scope_rows
-from shelftrail.quality import groups, ordering, rows, tables
+from shelftrail.quality import groups, ordering, prices, rows, tables
 from shelftrail.sources.database import Database
 
 log = logging.getLogger(__name__)
@@ -82,6 +82,7 @@ RULES = {
     "expression": Rule(rows.check_expression, rows.is_false),
     "not_empty_string": Rule(rows.check_not_empty_string, rows.is_empty),
     "columns_equal": Rule(rows.check_columns_equal, rows.is_different),
+    "misread_prices": Rule(prices.check_misread_prices, prices.is_misread),
     "accepted_values": Rule(groups.check_accepted_values),
     "not_accepted_values": Rule(groups.check_not_accepted_values),
     "unique": Rule(groups.check_unique),
@@ -91,7 +92,8 @@ RULES = {
     "not_constant": Rule(groups.check_not_constant),
     "not_null_proportion": Rule(groups.check_not_null_proportion),
     "recency": Rule(groups.check_recency),
-    "no_overlaps": Rule(ordering.check_no_overlaps),
+    # The failures are the pairs that `check_no_overlaps` lists, but there can be too many to store.
+    "no_overlaps": Rule(overlapping_intervals, failures="sum(n_rows * partners)"),
     "sequential_values": Rule(ordering.check_sequential_values),
     "exclusive_ranges": Rule(ordering.check_exclusive_ranges),
     "relationships": Rule(tables.check_relationships),
@@ -193,8 +195,6 @@ def _count_failures(
         inputs.append(scope_rows(models[check.compare_to], check.compare_where))
     if check.rule == "recency" and run_time is not None:
         options.setdefault("run_time", run_time)
-    if check.rule == "no_overlaps" and store is None:
-        return count_overlaps(*inputs, **options).first().pairs
 
     violations = scope_rows(rule.find(*inputs, **options), rule.violating)
     if store is not None:

@@ -10,9 +10,6 @@ from shelftrail.functions.columns import as_column
 from shelftrail.operators.selection import columns_except, scope_rows
 from shelftrail.operators.skew import lookup_join
 
-# Floats are compared as decimals with this many digits before the point; larger ones as null.
-WHOLE_DIGITS = 20
-
 
 def check_relationships(
     df: DataFrame,
@@ -62,11 +59,14 @@ def check_equality(
     compare_columns: Sequence[str] = (),
     exclude_columns: Sequence[str] = (),
     precision: int | None = None,
+    whole_digits: int | None = None,
 ) -> DataFrame:
     """The distinct rows found on one side only, tagged 'a_minus_b' or 'b_minus_a' in `which_diff`.
 
     Both tables must have the same columns unless `compare_columns` picks some. With a `precision`
-    other than 0, fractional numbers are first rounded half up to that many places.
+    other than 0, fractional numbers are first rounded half up to that many places. With
+    `whole_digits` as well, floats become decimals with so many digits before the point, and those
+    that are larger or not finite count as null.
     """
     if compare_columns and exclude_columns:
         raise ValueError("give either compare_columns or exclude_columns, not both")
@@ -79,7 +79,7 @@ def check_equality(
     columns = [as_column(name) for name in names]
 
     def side(df: DataFrame, in_a: bool) -> DataFrame:
-        values = [_rounded(field, precision) for field in df.select(*columns).schema]
+        values = [_rounded(field, precision, whole_digits) for field in df.select(*columns).schema]
         return df.select(F.lit(in_a).alias("_in_a"), *values)
 
     which_diff = F.when(F.col("_only_in_a"), "a_minus_b").otherwise("b_minus_a")
@@ -127,10 +127,13 @@ def _paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str], strict:
     )
 
 
-def _rounded(field: StructField, precision: int | None) -> Column:
+def _rounded(field: StructField, precision: int | None, whole_digits: int | None) -> Column:
     value = as_column(field.name)
     if precision and isinstance(field.dataType, DecimalType):
         value = F.round(value, precision)
     elif precision and isinstance(field.dataType, FractionalType):
-        value = value.try_cast(DecimalType(min(38, WHOLE_DIGITS + precision), precision))
+        if whole_digits is None:
+            value = F.round(value.cast("double"), precision)
+        else:
+            value = value.try_cast(DecimalType(whole_digits + precision, precision))
     return value.alias(field.name)

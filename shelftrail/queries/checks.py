@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
-from shelftrail.functions import natural_key, normalize_case, parse_price
+from shelftrail.functions import natural_key, normalize_case
 from shelftrail.functions.calendar import END_OF_TIME
 from shelftrail.model import IDENTIFIERS, Entity
 from shelftrail.operators.cleaning import fill_defaults
 from shelftrail.operators.dimensions import scd2_window
-from shelftrail.quality import groups, ordering, rows, tables
+from shelftrail.quality import groups, ordering, prices, rows, tables
 from shelftrail.queries.common import END_OF_TIME_SQL, RUN_TIME, RUN_TIME_SQL, STAGED_SQL, staged
 from shelftrail.queries.history import SCD2_WINDOW_SQL
 from shelftrail.sources.declared import read_source
@@ -86,15 +86,6 @@ CHECK_NOT_EMPTY_STRING_SQL = " UNION ALL ".join(
 )
 
 
-# Price texts that change their meaning when all but digits and dots is deleted.
-MISLEADING_PRICES = {
-    "minus_sign": r"^[^0-9]*-[^0-9 ]?[0-9]",
-    "decimal_comma": r"[0-9],[0-9]{1,2}([^0-9]|\z)",
-    "several_numbers": r"[0-9][.,]*[^0-9.,][^0-9]*[0-9]",
-    "foreign_digits": r"[^\P{Nd}0-9]",
-}
-
-
 def check_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price texts that cleaning turns into a plausible but wrong amount, with the reason.
 
@@ -102,20 +93,29 @@ def check_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_source(spark, data_dir, "raw_products")
     texts = raw.groupBy(F.col("price").alias("price_text")).agg(F.count("*").alias("n_records"))
-    readable = texts.withColumn("read_as", parse_price("price_text")).where("read_as IS NOT NULL")
-    rules = {name: F.col("price_text").rlike(regex) for name, regex in MISLEADING_PRICES.items()}
-    return rows.broken_rules(readable, rules, name="reason")
+    misread = prices.check_misread_prices(texts, "price_text")
+    return misread.select("reason", "price_text", "n_records", "read_as")
 
 
-CHECK_MISREAD_PRICES_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{reason}' AS reason, price AS price_text, count(*) AS n_records,
-        try_cast(regexp_replace(price, '[^0-9.]', '', 'g') AS DECIMAL(18,2)) AS read_as
-    FROM raw_products WHERE regexp_matches(price, '{regex}') AND read_as IS NOT NULL GROUP BY price
-    """
-    for reason, regex in MISLEADING_PRICES.items()
+_REASONS_SQL = " ".join(
+    f"WHEN regexp_matches(price, $${pattern}$$) THEN '{reason}'"
+    for reason, pattern in prices.REASONS.items()
 )
 
+CHECK_MISREAD_PRICES_SQL = f"""
+    SELECT CASE WHEN number <> '' THEN 'other_amount' {_REASONS_SQL} ELSE 'not_an_amount' END
+            AS reason,
+        price AS price_text, n_records, read_as
+    FROM (
+        SELECT price, count(*) AS n_records,
+            regexp_extract(price, $${prices.AMOUNT}$$, 1) AS number,
+            try_cast(regexp_replace(price, '[^0-9.]', '', 'g') AS DECIMAL(18,2)) AS read_as,
+            try_cast(regexp_replace(number, '[^0-9.]', '', 'g') AS DECIMAL(18,2)) AS meant
+        FROM raw_products GROUP BY price
+    )
+    WHERE read_as IS NOT NULL AND read_as IS DISTINCT FROM meant
+"""
+
 
 def check_columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that do not start at their scrape time."""
@@ -314,7 +314,7 @@ CHECK_FEWER_ROWS_THAN_SQL = """
 def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the migration changed, ignoring float noise in prices."""
     compared = ["product_id", "title", "brand", "currency", "price"]
-    return tables.check_equality(*_exports(spark, data_dir), compare_columns=compared, precision=4)
+    return tables.check_equality(*_exports(spark, data_dir), compared, precision=4, whole_digits=20)
 
 
 _COMPARED_SQL = """

@@ -101,6 +101,14 @@ def test_equality_with_precision_and_column_choice(spark):
         tables.check_equality(a, b, ["x"], ["d"])
 
 
+def test_large_floats_differ_unless_their_digits_are_limited(spark):
+    a, b = numbers(spark, 1e21, float("inf"), kind="DOUBLE"), numbers(spark, 5e21, kind="DOUBLE")
+    assert bag(tables.check_equality(a, b, precision=4)) == bag(
+        [("a_minus_b", 1e21), ("a_minus_b", float("inf")), ("b_minus_a", 5e21)]
+    )
+    assert tables.check_equality(a, b, precision=4, whole_digits=20).isEmpty()
+
+
 def test_sequences_with_other_steps(spark):
     evens = ordering.check_sequential_values(numbers(spark, 2, 4, 4, 4, 7, 9, None), "v", 2)
     assert bag(evens) == bag([(4, 4), (4, 4), (7, 4)])
@@ -134,13 +142,18 @@ def test_exclusive_ranges_match_a_plain_sort(spark, gaps, meets, zero_length):
 
 def test_misread_prices_are_told_from_merely_decorated_ones(spark, tmp_path):
     misread = {
-        "-$5": "minus_sign",
+        **dict.fromkeys(["-$5", "- 5.00", "\N{MINUS SIGN}5.00", "5.00-", "-US$5"], "minus_sign"),
+        "($5.00)": "minus_sign",
+        "Rs. 499": "other_amount",
+        "5k": "not_an_amount",
+        "50¢": "not_an_amount",
         "€2.449,90": "decimal_comma",
         "15 - 40": "several_numbers",
         "1e3": "several_numbers",
         "１２.50": "foreign_digits",
     }
     harmless = ["$1,299.00", " 9.99 each", "Sale - $5", ".5", "1.2.3", "N/A", None]
+    harmless += ["1 299.00", "US$5", "12.50 EUR", "1,00,000"]
     raw = raw_table(spark, [raw_row(price=text) for text in (*misread, *harmless)])
     raw.write.parquet(source_path(tmp_path, "raw_products"))
     found = check_misread_prices(spark, str(tmp_path))
@@ -153,6 +166,7 @@ EVERY_RULE = {
     "expression": ({"expression": "> 1", "column": "v"}, 2),
     "not_empty_string": ({"column": "k"}, 1),
     "columns_equal": ({"actual": "valid_from", "expected": "valid_to"}, 3),
+    "misread_prices": ({"column": "k"}, 0),
     "accepted_values": ({"column": "v", "values": [5]}, 1),
     "not_accepted_values": ({"column": "v", "values": [1, 5, 7]}, 2),
     "unique": ({"column": "v"}, 1),
@@ -203,6 +217,17 @@ def test_a_suite_counts_the_failures_of_every_rule(spark, models, database, stor
         assert database.read("violations.accepted_range").first().v == 5
 
 
+def test_stored_overlaps_grow_with_the_versions_and_not_with_their_pairs(spark, database):
+    nested = spark.range(1, 3_001).selectExpr(
+        "'hot' AS k",
+        "DATE '2024-01-01' - int(id) AS valid_from",
+        "DATE '2024-01-01' + int(id) AS valid_to",
+    )
+    check = Check("apart", "t", "no_overlaps", {"key": "k"})
+    assert run_checks(spark, {"t": nested}, [check], store=database).first().failures == 8_997_000
+    assert bag(database.read("violations.apart").select("partners")) == {(2_999,): 3_000}
+
+
 def test_scopes_and_thresholds_come_from_configuration(spark, models):
     checks = load_checks(
         """
