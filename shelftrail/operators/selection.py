@@ -13,6 +13,9 @@ from shelftrail.operators.skew import fingerprint, is_small
 # So many eight-byte fingerprints make a broadcast of a few tens of megabytes.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
+# Repeats are estimated from one fingerprint in so many.
+REPEATS_SAMPLED = 1_024
+
 
 def columns_except(df: DataFrame, exclude: Sequence[str]) -> list[str]:
     """The column names in table order, less those in `exclude` in whatever case."""
@@ -55,17 +58,30 @@ def distinct_rows(df: DataFrame, mostly_unique: Sequence[str] = ()) -> DataFrame
     their fingerprints are shuffled, and whole rows only where a fingerprint repeats. If too many
     repeat for a broadcast, all rows are shuffled after all. The result is the same either way.
     """
-    if not mostly_unique or is_small(df.sparkSession, df.count()):
-        return df.distinct()
-    mark = fingerprint(mostly_unique)
-    repeated = materialize(df.groupBy(mark.alias("_mark")).count().where("count > 1").drop("count"))
-    if repeated.count() > MAX_BROADCAST_FINGERPRINTS:
+    repeated = repeated_fingerprints(df, mostly_unique) if mostly_unique else None
+    if repeated is None:
         return df.distinct()
-    repeated, same_mark = F.broadcast(repeated), mark == F.col("_mark")
+    same_mark = fingerprint(mostly_unique) == F.col("_mark")
     suspects = df.join(repeated, same_mark, "left_semi")
     return df.join(repeated, same_mark, "left_anti").union(suspects.distinct())
 
 
+def repeated_fingerprints(df: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """Each `fingerprint` of the columns that several rows have, as `_mark`, ready to broadcast.
+
+    None if there are too many for that, or if the table is too small for it to pay. The pass that
+    counts the rows also estimates the repeats, so a table with far too many costs no second one.
+    """
+    mark = fingerprint(columns)
+    sampled = df.groupBy(F.when(mark % REPEATS_SAMPLED == 0, mark).alias("_mark")).count()
+    counts = F.zeroifnull(F.sum("count")), F.expr("count_if(_mark IS NOT NULL AND count > 1)")
+    rows, repeats = sampled.agg(*counts).first()
+    if is_small(df.sparkSession, rows) or repeats * REPEATS_SAMPLED > MAX_BROADCAST_FINGERPRINTS:
+        return None
+    repeated = materialize(df.groupBy(mark.alias("_mark")).count().where("count > 1").drop("count"))
+    return F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST_FINGERPRINTS else None
+
+
 def deduplicate(
     df: DataFrame, partition_by: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]
 ) -> DataFrame:

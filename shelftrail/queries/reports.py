@@ -11,7 +11,9 @@ from shelftrail.execution import in_parallel, materialize
 from shelftrail.functions import content_digest
 from shelftrail.model import PRODUCT
 from shelftrail.operators.dimensions import scd2_from_snapshot, scd2_window
-from shelftrail.operators.history import snapshot_merge
+from shelftrail.operators.history import accepted_versions, close_versions
+from shelftrail.operators.selection import repeated_fingerprints
+from shelftrail.operators.skew import fingerprint
 from shelftrail.plans.warehouse import DIMENSIONS, PRODUCT_CHECKS, QUALITY_REPORT, STAGED
 from shelftrail.quality.suite import Check, load_checks, run_checks, tables_of
 from shelftrail.queries import checks
@@ -25,20 +27,17 @@ TRADE_CHECKS = load_checks(files(__package__).joinpath("trade_checks.toml").read
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared check on the cleaned rows and on both dimensions."""
     scrapes, history = staged(spark, data_dir), read_source(spark, data_dir, "product_snapshot")
+    keys_only = replace(PRODUCT, attributes=(), prefer=())
 
     # Several checks read each dimension, so it is computed once, in the columns they look at.
     def window_dimension() -> DataFrame:
-        keys_only = replace(PRODUCT, attributes=(), prefer=())
         return materialize(scd2_window(scrapes, keys_only, RUN_TIME))
 
     def snapshot_dimension() -> DataFrame:
-        # Attributes only tell stored versions apart; an added one differs from all by its bounds.
-        digested = replace(PRODUCT, attributes=("content",), prefer=())
-        merged = snapshot_merge(
-            history.withColumn("content", content_digest(PRODUCT.attributes)),
-            scrapes.withColumn("content", F.lit("added")),
-            digested,
-        )
+        added = materialize(accepted_versions(history, scrapes, keys_only))
+        kept = close_versions(_with_content(history), added, scrapes, keys_only)
+        merged = kept.unionByName(added, allowMissingColumns=True)
+        digested = replace(keys_only, attributes=("content",))
         return materialize(scd2_from_snapshot(merged, digested, RUN_TIME).drop("content"))
 
     built = in_parallel(spark, [window_dimension, snapshot_dimension])
@@ -46,6 +45,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(QUALITY_REPORT, run_checks(spark, models, PRODUCT_CHECKS, RUN_TIME))
 
 
+def _with_content(history: DataFrame) -> DataFrame:
+    """Add a digest of the attributes, which matters only among versions with one key and start."""
+    start, digest = [PRODUCT.key, "valid_from"], content_digest(PRODUCT.attributes)
+    repeated = repeated_fingerprints(history, start)
+    if repeated is None:
+        return history.withColumn("content", digest)
+    marked = history.join(repeated, fingerprint(start) == F.col("_mark"), "left")
+    return marked.withColumn("content", F.when(F.isnotnull("_mark"), digest)).drop("_mark")
+
+
 def _report_sql(failures: Mapping[str, str], error_if: str) -> str:
     results = " UNION ALL ".join(
         f"SELECT '{name}' AS check_name, CAST(coalesce(({query}), 0) AS BIGINT) AS failures"
