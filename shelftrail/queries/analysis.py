@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.execution import materialize
+from shelftrail.functions import parse_timestamp
 from shelftrail.model import ATTRIBUTES, FEED_TEXT_COLUMNS, IDENTIFIERS, OFFER_COLUMNS, PRODUCT
 from shelftrail.operators import changes, linking, point_in_time, profiling, sequences, series
+from shelftrail.operators.cleaning import stage_products
 from shelftrail.operators.dimensions import snapshot_version_key
-from shelftrail.queries.common import RUN_TIME, STAGED_SQL, staged
+from shelftrail.queries.common import RUN_TIME, STAGED_SQL, staged, staged_sql
 from shelftrail.queries.history import (
     PER_DELIVERY,
     SCD2_CONTIGUOUS_SQL,
@@ -207,10 +209,13 @@ def key_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrapes at which a product went from one of its linked natural keys to another.
 
     Each is a point at which the product's history breaks off and goes on under another key.
+    A scrape without a readable time still links keys, but has no place in that history.
     """
-    scrapes = staged(spark, data_dir).where("product_nk IS NOT NULL")
+    raw = read_source(spark, data_dir, "raw_products")
+    scrapes = stage_products(raw, RUN_TIME, ["scraped_at"]).where("product_nk IS NOT NULL")
     clustered = linking.with_cluster_keys(scrapes, "product_nk", IDENTIFIERS[1:])
-    sightings = materialize(clustered.select("cluster_key", "updated_at", "product_nk"))
+    dated = clustered.where(parse_timestamp("scraped_at").isNotNull())
+    sightings = materialize(dated.select("cluster_key", "updated_at", "product_nk"))
     return changes.value_changes(sightings, "cluster_key", "updated_at", "product_nk")
 
 
@@ -218,7 +223,8 @@ KEY_HANDOVERS_SQL = f"""
     SELECT cluster_key, updated_at AS changed_at,
         lag(min(product_nk)) OVER (PARTITION BY cluster_key ORDER BY updated_at) AS old_product_nk,
         min(product_nk) AS new_product_nk
-    FROM ({STAGED_SQL}) JOIN ({LINK_PRODUCT_KEYS_SQL}) USING (product_nk)
+    FROM ({staged_sql(run_time="NULL")}) JOIN ({LINK_PRODUCT_KEYS_SQL}) USING (product_nk)
+    WHERE updated_at IS NOT NULL
     GROUP BY cluster_key, updated_at QUALIFY old_product_nk <> new_product_nk
 """
 
