@@ -10,13 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftrail.functions.calendar import EPOCH
-from shelftrail.functions.columns import as_column, as_value, quoted
+from shelftrail.functions.columns import as_column, quoted, text_sql, timestamp_sql
 
 # A date alone, or a date and time with an optional fraction and zone. Group 1 omits the zone.
 ISO_TIMESTAMP = (
     r"^((?!0000)\d{4}-\d{2}-\d{2}(?:\z|[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?))(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 DECIMAL_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+
+# The format of this name takes ten digits as seconds since 1970.
+EPOCH_FORMAT = "epoch"
 EPOCH_SECONDS = r"^\d{10}\z"
 
 
@@ -25,10 +28,20 @@ def price_sql(name: str) -> str:
     return f"try_cast(nullif(regexp_replace({quoted(name)}, '[^0-9.]', ''), '') AS DECIMAL(18,2))"
 
 
-def iso_timestamp_sql(name: str) -> str:
-    """SQL text of `parse_timestamp` without further formats."""
-    local_time = f"regexp_extract({quoted(name)}, r'{ISO_TIMESTAMP}', 1)"
-    return f"try_cast(nullif({local_time}, '') AS TIMESTAMP_NTZ)"
+def parse_timestamp_sql(name: str, formats: Sequence[str] = ()) -> str:
+    """SQL text of `parse_timestamp`."""
+    text, epoch = quoted(name), timestamp_sql(EPOCH)
+
+    def reading(pattern: str) -> str:
+        if pattern == EPOCH_FORMAT:
+            seconds = f"if({text} RLIKE r'{EPOCH_SECONDS}', try_cast({text} AS BIGINT), NULL)"
+            return f"timestampadd(SECOND, {seconds}, {epoch})"
+        # Read as UTC, so that a clock change in the session's zone cannot move the time.
+        instant = f"try_to_timestamp(concat({text}, ' Z'), {text_sql(f'{pattern} X')})"
+        return f"timestampadd(MICROSECOND, unix_micros({instant}), {epoch})"
+
+    iso = f"try_cast(nullif(regexp_extract({text}, r'{ISO_TIMESTAMP}', 1), '') AS TIMESTAMP_NTZ)"
+    return f"coalesce({', '.join([iso, *map(reading, formats)])})"
 
 
 def parse_price(name: str) -> Column:
@@ -55,15 +68,6 @@ def parse_timestamp(name: str, formats: Sequence[str] = (), epoch_seconds: bool
     """Read a wall-clock time in the first form that fits the whole text.
 
     ISO comes first, its zone dropped rather than applied; then each of `formats`, which are Spark
-    datetime patterns without a zone; then, if asked for, ten digits as seconds since 1970.
+    datetime patterns without a zone, or `EPOCH_FORMAT`. With `epoch_seconds` that one comes last.
     """
-    text = as_column(name)
-    readings = [F.expr(iso_timestamp_sql(name))]
-    for pattern in formats:
-        # Read as UTC, so that a clock change in the session's zone cannot move the time.
-        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-        readings.append(F.timestamp_add("MICROSECOND", F.unix_micros(instant), as_value(EPOCH)))
-    if epoch_seconds:
-        seconds = F.when(text.rlike(EPOCH_SECONDS), text.cast("bigint"))
-        readings.append(F.timestamp_add("SECOND", seconds, as_value(EPOCH)))
-    return F.coalesce(*readings)
+    return F.expr(parse_timestamp_sql(name, [*formats, *[EPOCH_FORMAT] * epoch_seconds]))

@@ -10,14 +10,15 @@ from pyspark.sql.types import StringType
 
 from shelftrail.functions.columns import as_column, as_value, timestamp_sql
 from shelftrail.functions.keys import natural_key_sql
-from shelftrail.functions.parsing import iso_timestamp_sql, price_sql
+from shelftrail.functions.parsing import parse_timestamp_sql, price_sql
 from shelftrail.model import DEFAULT_CURRENCY, IDENTIFIERS
 
 MIDNIGHT_AFTER_DELIVERY = "CAST(date_add(delivered_on, 1) AS TIMESTAMP_NTZ)"
 
 
-def staging_columns(run_time_sql: str) -> list[str]:
+def staging_columns(run_time_sql: str, time_formats: Sequence[str] = ()) -> list[str]:
     """The cleaning rules as a SQL select list, shared by `stage_products` and the catalog view."""
+    scraped_at = parse_timestamp_sql("scraped_at", time_formats)
     return [
         "row_index AS row_idx",
         "url",
@@ -30,23 +31,26 @@ def staging_columns(run_time_sql: str) -> list[str]:
         f"if(currency <> '', upper(currency), '{DEFAULT_CURRENCY}') AS currency",
         "if(availability <> '', lower(availability), NULL) AS availability",
         "nullif(uniq_id, '') AS uniq_id",
-        f"coalesce({iso_timestamp_sql('scraped_at')}, {run_time_sql}) AS updated_at",
+        f"coalesce({scraped_at}, {run_time_sql}) AS updated_at",
         f"{run_time_sql} AS loaded_at",
     ]
 
 
-def stage_products(raw: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
+def stage_products(
+    raw: DataFrame, run_time: datetime, keep: Sequence[str] = (), time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Give each raw row a natural key, a decimal price, codes in one case and an update time.
 
-    Empty identifiers and codes become null. A row without a readable ISO scrape time counts as
-    scraped at `run_time`. The raw columns in `keep` follow unchanged. Works on streams too.
+    Empty identifiers and codes become null. A row whose scrape time is neither ISO nor in one of
+    `time_formats` (see `parse_timestamp`) counts as scraped at `run_time`. The raw columns in
+    `keep` follow unchanged. Works on streams too.
     """
-    return raw.selectExpr(*staging_columns(timestamp_sql(run_time)), *keep)
+    return raw.selectExpr(*staging_columns(timestamp_sql(run_time), time_formats), *keep)
 
 
-def stage_deliveries(raw: DataFrame) -> DataFrame:
+def stage_deliveries(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Clean many deliveries at once, each as its own run at the following midnight would."""
-    return raw.selectExpr(*staging_columns(MIDNIGHT_AFTER_DELIVERY), "delivered_on")
+    return raw.selectExpr(*staging_columns(MIDNIGHT_AFTER_DELIVERY, time_formats), "delivered_on")
 
 
 def blank_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def spellings(df: DataFrame, column: str) -> DataFrame:
     return lookup_join(values, per_slug, ["slug"], "inner").select(column, "slug", "spellings")
 
 
-def feed_quality_counts(raw: DataFrame) -> DataFrame:
+def feed_quality_counts(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Per delivery, the raw rows without a key, price or time, and those scraped on an earlier day.
 
     Works on streams too, with one row of state per delivery.
@@ -57,7 +57,7 @@ def feed_quality_counts(raw: DataFrame) -> DataFrame:
         "delivered_on",
         natural_key(*IDENTIFIERS).isNull().alias("no_key"),
         parse_price("price").isNull().alias("no_price"),
-        parse_timestamp("scraped_at").cast("date").alias("scraped_on"),
+        parse_timestamp("scraped_at", time_formats).cast("date").alias("scraped_on"),
     )
     return flagged.groupBy("delivered_on").agg(
         F.count("*").alias("row_count"),

@@ -18,10 +18,14 @@ DELIVERY = "delivered_on"
 
 @dataclass(frozen=True)
 class Report:
-    """The warehouse tables that a report `reads`, and the operator that is given them."""
+    """The warehouse tables that a report `reads`, and the operator that is given them.
+
+    One that `parses_times` is also given the warehouse's `time_formats`.
+    """
 
     reads: Sequence[str]
     build: Callable[..., DataFrame]
+    parses_times: bool = False
 
 
 REPORTS = {
@@ -38,7 +42,7 @@ REPORTS = {
         [STAGED], partial(linking.link_keys, key=PRODUCT.key, identifiers=IDENTIFIERS)
     ),
     "key_sources": Report([STAGED], profiling.key_sources),
-    "feed_quality": Report([RAW], profiling.feed_quality_counts),
+    "feed_quality": Report([RAW], profiling.feed_quality_counts, parses_times=True),
     "column_profile": Report(
         [RAW], partial(profiling.column_profile, columns=FEED_TEXT_COLUMNS, group_by=[DELIVERY])
     ),
@@ -51,7 +55,8 @@ def write_reports(warehouse: Warehouse, names: Sequence[str], run_time: datetime
 
     def write(name: str, report: Report) -> None:
         tables = [warehouse.read(table, run_time) for table in report.reads]
-        warehouse.database.replace(f"reports.{name}", report.build(*tables))
+        options = {"time_formats": warehouse.time_formats} if report.parses_times else {}
+        warehouse.database.replace(f"reports.{name}", report.build(*tables, **options))
 
     try:
         in_parallel(warehouse.spark, [partial(write, name, REPORTS[name]) for name in names])

@@ -46,13 +46,19 @@ class Warehouse:
 
     SQL users find the table 'layer.table' in the catalog as `<name>_layer.table`. With `copy`, that
     copy stands in for the live database, under the name `<copy>_<name>`; run the jobs on 'dev' to
-    try a change safely.
+    try a change safely. `time_formats` are those in which scrape times may come besides ISO.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str = "products", copy: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str = "products",
+        copy: str | None = None,
+        time_formats: Sequence[str] = (),
     ):
         self.spark = spark
+        self.time_formats = time_formats
         self.is_live = copy is None
         self.name = name if self.is_live else f"{copy}_{name}"
         self.copies = Copies(spark, f"{location}/copies")
@@ -67,7 +73,8 @@ class Warehouse:
     def read(self, table: str, run_time: datetime) -> DataFrame:
         """A stored table, or the raw rows as a run at `run_time` cleans them, with their day."""
         if table == STAGED:
-            return stage_products(self.database.read(RAW), run_time, keep=["delivered_on"])
+            raw = self.database.read(RAW)
+            return stage_products(raw, run_time, ["delivered_on"], self.time_formats)
         return self.database.read(table)
 
     def update_history(self, run_time: datetime, close_absent: bool = False) -> None:
@@ -94,7 +101,7 @@ class Warehouse:
 
     def backfill_history(self) -> None:
         """Store beside the history the one that a merge per delivery in the raw table gives."""
-        scrapes = stage_deliveries(self.database.read(RAW))
+        scrapes = stage_deliveries(self.database.read(RAW), self.time_formats)
         rebuilt = snapshot_init(scrapes, PRODUCT, delivery="delivered_on")
         self.database.replace(f"{HISTORY}_backfilled", rebuilt)
 
@@ -130,4 +137,5 @@ class Warehouse:
         """Create the catalog's layers if absent, and point their views at what is published now."""
         register_database(self.database, self.name, LAYERS)
         if RAW in self.database.tables():
-            save_staging_view(self.spark, f"{self.name}_{STAGED}", f"{self.name}_{RAW}", run_time)
+            view, raw = f"{self.name}_{STAGED}", f"{self.name}_{RAW}"
+            save_staging_view(self.spark, view, raw, run_time, self.time_formats)

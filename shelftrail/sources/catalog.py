@@ -33,9 +33,15 @@ def save_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE {lifetime}VIEW {name} AS {query}")
 
 
-def save_staging_view(spark: SparkSession, name: str, raw_table: str, run_time: datetime) -> None:
+def save_staging_view(
+    spark: SparkSession,
+    name: str,
+    raw_table: str,
+    run_time: datetime,
+    time_formats: Sequence[str] = (),
+) -> None:
     """Keep the cleaned rows as a view that follows whatever `raw_table` holds when it is read."""
-    columns = ", ".join(staging_columns(timestamp_sql(run_time)))
+    columns = ", ".join(staging_columns(timestamp_sql(run_time), time_formats))
     save_view(spark, name, f"SELECT {columns} FROM {raw_table}")
 
 
