@@ -24,6 +24,9 @@ from shelftrail.sources.files import Folder, literal_path
 
 log = logging.getLogger(__name__)
 
+# In a published state, the number of the last state that replaced the whole database.
+GENERATION = "_generation"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,6 +46,13 @@ class Table:
         return Table(self.schema, [f for f in self.folders if f.endswith(f"/{part}")])
 
 
+@dataclass(frozen=True)
+class _State:
+    number: int
+    generation: int
+    tables: Mapping[str, Table]
+
+
 class Database:
     """The tables stored at `location`. A name may start with a layer, as in 'core.products'."""
 
@@ -52,11 +62,11 @@ class Database:
         self.location = self._root.uri
         self._published = Folder(spark, f"{self.location}/_published")
         self._publishing = threading.Lock()
-        self._known: tuple[int, dict[str, Table]] | None = None
+        self._known: _State | None = None
 
     def tables(self) -> dict[str, Table]:
         """All tables as last published."""
-        return dict(self._latest()[1])
+        return dict(self._latest().tables)
 
     def table(self, name: str) -> Table:
         """One table as last published."""
@@ -120,25 +130,37 @@ class Database:
     def publish(self, tables: Mapping[str, Table], drop_others: bool = False) -> None:
         """Make the given tables current, all at the same instant."""
         with self._publishing:
-            number, current = self._latest()
-            state = dict(tables) if drop_others else {**current, **tables}
-            text = json.dumps({name: asdict(table) for name, table in state.items()}, indent=1)
-            self._published.create_text(_state_file(number + 1), text)
-            self._known = number + 1, state
+            last = self._latest()
+            state = _State(last.number + 1, last.generation, {**last.tables, **tables})
+            if drop_others:
+                state = replace(state, generation=state.number, tables=dict(tables))
+            content = {name: asdict(table) for name, table in state.tables.items()}
+            text = json.dumps({GENERATION: state.generation, **content}, indent=1)
+            self._published.create_text(_state_file(state.number), text)
+            self._known = state
         log.info("published %s in %s", sorted(tables) or "an empty state", self.location)
 
     def path(self, folder: str) -> str:
         """Where one of a table's folders lies."""
         return self._root.resolve(folder)
 
-    def _latest(self) -> tuple[int, dict[str, Table]]:
-        """The number and the tables of the last state, read again only if another has appeared."""
+    def stream_checkpoint(self, table: str) -> str:
+        """Where the stream into a table keeps its progress.
+
+        A restore or a copy makes that progress untrue, so each gives the streams a new place.
+        """
+        return f"{self.location}/_streams/{self._latest().generation}/{table}"
+
+    def _latest(self) -> _State:
+        """The last state, read again only if another has appeared."""
         known = self._known
-        if known is None or self._published.exists(_state_file(known[0] + 1)):
+        if known is None or self._published.exists(_state_file(known.number + 1)):
             file = self._published.last_name("*.json")
             state = json.loads(self._published.read_text(file)) if file else {}
             number = int(file.removesuffix(".json")) if file else 0
-            known = self._known = number, {name: Table(**table) for name, table in state.items()}
+            generation = state.pop(GENERATION, 0)
+            tables = {name: Table(**table) for name, table in state.items()}
+            known = self._known = _State(number, generation, tables)
         return known
 
 
@@ -146,8 +168,7 @@ def unused_folders(databases: Sequence[Database]) -> list[str]:
     """Folders of replaced, dropped or unfinished tables, to delete while no job is running.
 
     A write that was split is listed part by part while any part is in use: a history needs the
-    closed versions of each merge for good, but its open ones only until the next merge. Databases
-    that share files must be given together.
+    closed versions of each merge for good, but its open ones only until the next merge.
     """
     used = {d.path(f) for d in databases for table in d.tables().values() for f in table.folders}
     partly_used = {path[: slash.start()] for path in used for slash in re.finditer("/", path)}

@@ -1,56 +1,49 @@
 """Read delivered CSV files, plain or compressed, by a fixed schema.
 
-A file is known by its name and its delivery day, since names come back. The day is the date that
+A file is reported by its name and its delivery day, since names come back. The day is the date that
 its folder's name ends with (`.../2024-01-27/products.csv`), or else the day it was last changed.
-As everywhere in Spark, names that start with '_' or '.' are hidden, which suits files in transit.
+Every file counts, also one that Spark would take for hidden because of its name.
 """
 
+import re
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from shelftrail.functions.columns import quoted
-from shelftrail.sources import large_files
+from shelftrail.execution import in_parallel, scratch_folder
+from shelftrail.functions.columns import quoted, small_table, text_sql
+from shelftrail.sources import records
 from shelftrail.sources.declared import FEED_SCHEMA
-from shelftrail.sources.files import Folder, literal_path
+from shelftrail.sources.files import HIDDEN_NAME, Folder, literal_path
 
 FILE_ID = ("delivered_on", "file_name")
+LISTING = "path STRING, length BIGINT, modified_ms BIGINT"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
 # Besides an empty field, this text stands for null, quoted or not.
 NULL_TEXT = "NULL"
 
-RECORD_OPTIONS = {
-    "escape": '"',
-    # Otherwise a NUL character counts as an escape and vanishes before a quote.
-    "charToEscapeQuoteEscaping": '"',
-    # A record with more fields than this would fail its whole file instead of being set aside.
-    "maxColumns": 100_000,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_unparsed",
-}
-CSV_OPTIONS = {
-    **RECORD_OPTIONS,
-    "header": True,
-    "recursiveFileLookup": True,
-    # With pruning, whether a record counts as malformed would depend on the columns selected.
-    "columnPruning": False,
-}
-
-UNTRIMMED_CSV_SQL = """
-    map('escape', '"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')
-"""
+# One task holds a file up to this size as a whole. Larger ones are read in chunks.
+SIZE_LIMIT_SETTING = "spark.shelftrail.maxUncutFileBytes"
+SIZE_LIMIT = 64 * 2**20
+
+# A file with one of these endings counts as so many times its size.
+COMPRESSED = re.compile(r".*\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)", re.DOTALL | re.IGNORECASE)
+EXPANSION = 32
+
+# Set to true where files that are still being uploaded have names that start with '_' or '.'.
+SKIP_HIDDEN_SETTING = "spark.shelftrail.skipHiddenFiles"
 
-FILE_ID_SQL = (
+_PATH_SQL = "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')"
+_FILE_ID_SQL = (
     r"""coalesce(
-        try_cast(nullif(
-            regexp_extract(substring_index(_metadata.file_path, '/', -2), r'(\d{4}-\d\d-\d\d)/'), ''
-        ) AS DATE),
-        date(_metadata.file_modification_time)
+        try_cast(nullif(regexp_extract(path, r'(\d{4}-\d\d-\d\d)/[^/]*\z'), '') AS DATE),
+        date(timestamp_millis(modified_ms))
     ) AS delivered_on""",
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    "substring_index(path, '/', -1) AS file_name",
 )
 
 
@@ -58,47 +51,58 @@ def csv_scan(
     spark: SparkSession,
     paths: Sequence[str],
     schema: str = FEED_SCHEMA,
-    multiline: bool = True,
     which_files: Column | str = "true",
 ) -> DataFrame:
     """Every record after the header of the given files and folders, its fields taken by position.
 
     After the schema's columns come `delivered_on`, `file_name`, and for a malformed record its
-    `error` ('wrong_field_count' or 'bad_<column>') and `record` text. `which_files` is a condition
-    on the first two. Feeds without quoted line breaks can pass `multiline=False`, so that Spark
-    splits all large files; otherwise only those that dwarf the rest are cut up.
+    `error` and `record` text. The error is 'wrong_field_count', 'bad_<column>', 'unclosed_quote' or
+    'too_long'. `which_files` is a condition on the columns of `list_files`.
     """
-    fields = StructType.fromDDL(schema)
-    reader = spark.read.schema(_as_text(fields)).options(**CSV_OPTIONS, multiLine=multiline)
-    texts = _with_file(reader.csv([literal_path(path) for path in paths])).where(which_files)
-    oversized = multiline and large_files.oversized(list_files(spark, paths).where(which_files))
-    if oversized:
-        lines = _with_file(spark.read.text(list(map(literal_path, oversized)), lineSep="\n"))
-        records, cut_paths = large_files.cut_into_records(lines)
-        parsed = F.from_csv("record", _as_text(fields).toDDL(), RECORD_OPTIONS)
-        cut = records.withColumn("parsed", parsed).select("parsed.*", "_path", *FILE_ID)
-        texts = texts.where(~F.col("_path").isin(cut_paths)).unionByName(cut)
-    return _typed(texts, fields)
+    return scan_files(list_files(spark, paths).where(which_files), schema).drop("_path", "_hash")
 
 
 def pattern_scan(
-    spark: SparkSession,
-    folder: str,
-    pattern: str,
-    schema: str = FEED_SCHEMA,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, pattern: str, schema: str = FEED_SCHEMA
 ) -> DataFrame:
     """`csv_scan` of the files whose whole name matches a regex. The others are never opened."""
-    return csv_scan(spark, [folder], schema, multiline, which_files=name_matches(pattern))
+    return csv_scan(spark, [folder], schema, which_files=name_matches(pattern))
 
 
-def csv_stream(
-    spark: SparkSession, folder: str, schema: str = FEED_SCHEMA, files_per_batch: int | None = None
-) -> DataFrame:
-    """`csv_scan` as a stream of the files that arrive in a folder."""
-    fields = StructType.fromDDL(schema)
-    reader = spark.readStream.schema(_as_text(fields)).options(**CSV_OPTIONS, multiLine=True)
-    return _typed(_with_file(reader.options(**watch_options(files_per_batch)).csv(folder)), fields)
+def scan_files(files: DataFrame, schema: str = FEED_SCHEMA) -> DataFrame:
+    """`csv_scan` of rows of `list_files`, with each record's `_hash` and its file's `_path`.
+
+    The paths are collected, as Spark needs them in one place to plan the read.
+    """
+    spark, small, large = files.sparkSession, [], []
+    limit = int(spark.conf.get(SIZE_LIMIT_SETTING, str(SIZE_LIMIT)))
+    for file in set(files.select("path", "length", "modified_ms").collect()):
+        size = file.length * (EXPANSION if COMPRESSED.fullmatch(file.path) else 1)
+        (large if size > limit else small).append(file)
+    found = records.records_of_files(_read_text(spark, small, wholetext=True))
+    if large:
+        found = found.unionByName(records.records_of_lines(_read_text(spark, large, lineSep="\n")))
+    return _typed(found, StructType.fromDDL(schema))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The columns of `LISTING` and `FILE_ID` for each file that is not empty. None is opened."""
+    visible = [path for path in paths if not HIDDEN_NAME.search(path.rstrip("/"))]
+    hidden = small_table(spark, LISTING, hidden_files(spark, paths))
+    listings = [hidden]
+    if visible:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([literal_path(path) for path in visible])
+        files = files.selectExpr(f"{_PATH_SQL} AS path", "length", "unix_millis(modificationTime)")
+        listings.append(files.join(hidden, "path", "left_anti"))
+    return reduce(DataFrame.union, listings).where("length > 0").selectExpr("*", *_FILE_ID_SQL)
+
+
+def hidden_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """The `LISTING` of the files that Spark's own leaves out. One that is named always counts."""
+    if spark.conf.get(SKIP_HIDDEN_SETTING, "false").lower() == "true":
+        paths = [path for path in paths if HIDDEN_NAME.search(path.rstrip("/"))]
+    return sorted({file for path in paths for file in Folder(spark, path).hidden_files()})
 
 
 def watch_options(files_per_batch: int | None) -> dict[str, str]:
@@ -112,13 +116,6 @@ def watch_options(files_per_batch: int | None) -> dict[str, str]:
     return options
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `path`, `length`, `delivered_on` and `file_name` of each non-empty file, unopened."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([literal_path(path) for path in paths])
-    return files.selectExpr("path", "length", *FILE_ID_SQL)
-
-
 def any_file_matches(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether `folder` exists and holds a non-empty file whose whole name matches a regex."""
     if not Folder(spark, folder).exists():
@@ -131,43 +128,78 @@ def name_matches(pattern: str) -> Column:
     return F.col("file_name").rlike(rf"\A(?:{pattern})\z")
 
 
-def good_records(records: DataFrame) -> DataFrame:
+def good_records(scanned: DataFrame) -> DataFrame:
     """The well-formed records of a scan, with their file."""
-    return records.where("error IS NULL").drop("error", "record")
+    return scanned.where("error IS NULL").drop("error", "record")
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(scanned: DataFrame) -> DataFrame:
     """The number of malformed records (`n_records`) of a scan, per file and `error`."""
-    malformed = records.where("error IS NOT NULL")
+    malformed = scanned.where("error IS NOT NULL")
     return malformed.groupBy(*FILE_ID, "error").agg(F.count("*").alias("n_records"))
 
 
-def _with_file(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", "_metadata.file_path AS _path", *FILE_ID_SQL)
+def _read_text(spark: SparkSession, files: Sequence[Row], **options: str | bool) -> DataFrame:
+    """A text scan with each file's `_path` and `FILE_ID`.
 
-
-def _as_text(fields: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in [*fields.names, "_unparsed"]])
+    No reader of Spark opens a file with a hidden name, so a copy in the shared folder stands in.
+    """
+    if not files:
+        return small_table(spark, "value STRING, _path STRING, delivered_on DATE, file_name STRING")
+    paths = [file.path for file in files if not HIDDEN_NAME.search(file.path)]
+    origin = f"named_struct('path', {_PATH_SQL}, 'modified_ms', unix_millis(modified))"
+    if hidden := [file for file in files if HIDDEN_NAME.search(file.path)]:
+        staging = Folder(spark, scratch_folder(spark, "staged"))
+        prefix = staging.uri.rpartition("/")[2]
+        suffixes = [COMPRESSED.fullmatch(file.path) for file in hidden]
+        names = [f"{prefix}-{n}.{end[1] if end else 'csv'}" for n, end in enumerate(suffixes)]
+        copies = list(zip(hidden, names))
+        in_parallel(spark, [partial(staging.copy_in, file.path, name) for file, name in copies])
+        paths += map(staging.resolve, names)
+        originals = ", ".join(
+            f"'{name}', named_struct('path', {text_sql(f.path)}, 'modified_ms', {f.modified_ms}L)"
+            for f, name in copies
+        )
+        origin = f"coalesce(try_element_at(map({originals}), _metadata.file_name), {origin})"
+    return (
+        spark.read.text(sorted(map(literal_path, paths)), recursiveFileLookup=True, **options)
+        .selectExpr("value", "_metadata.file_modification_time AS modified")
+        .selectExpr("value", f"{origin} AS origin")
+        .select("value", "origin.*")
+        .selectExpr("value", "path AS _path", *_FILE_ID_SQL)
+    )
 
 
-def _typed(texts: DataFrame, fields: StructType) -> DataFrame:
-    names = [quoted(name) for name in fields.names]
-    values, errors = [], [f"WHEN _unparsed IS NOT NULL THEN '{WRONG_FIELD_COUNT}'"]
-    for name, field in zip(names, fields):
+def _typed(found: DataFrame, fields: StructType) -> DataFrame:
+    names, kept = [quoted(name) for name in fields.names], [*FILE_ID, "_path"]
+    shape = f"""CASE
+        WHEN is_piece THEN 'too_long'
+        WHEN element_at(fields, -1) RLIKE {text_sql(records.UNCLOSED_FIELD)} THEN 'unclosed_quote'
+        WHEN size(fields) <> {len(names)} THEN '{WRONG_FIELD_COUNT}' END"""
+    nulls = ", ".join(map(text_sql, ["", '""', NULL_TEXT, f'"{NULL_TEXT}"']))
+    texts, values, errors = [], [], ["_error"]
+    for place, (name, field) in enumerate(zip(names, fields)):
+        text = f"get(fields, {place})"
+        texts.append(f"if({text} IN ({nulls}), NULL, {records.unquoted_sql(text)}) AS {name}")
         value = f"try_cast({name} AS {field.dataType.simpleString()})"
         if isinstance(field.dataType, IntegralType):
             value = rf"if({name} RLIKE r'^[+-]?\d+\z', {value}, NULL)"
         if not isinstance(field.dataType, StringType):
-            errors.append(f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN 'bad_{field.name}'")
+            reason = text_sql(f"bad_{field.name}")
+            errors.append(f"if({name} IS NOT NULL AND {value} IS NULL, {reason}, NULL)")
         values.append(f"{value} AS {name}")
 
-    record = f"coalesce(_unparsed, to_csv(struct({', '.join(names)}), {UNTRIMMED_CSV_SQL}))"
+    # No filter is pushed through `explode`, so a record is split once however it is used.
+    split = found.withColumn("fields", F.explode(F.array(records.fields_of("record"))))
     return (
-        texts.selectExpr(
-            *[f"if({name} IN ('', '{NULL_TEXT}'), NULL, {name}) AS {name}" for name in names],
-            "_unparsed",
+        split.selectExpr(*texts, *kept, "record AS _record", f"{shape} AS _error")
+        .withColumn("_error", F.expr(f"coalesce({', '.join(errors)})"))
+        .selectExpr(
+            *values,
             *FILE_ID,
+            "_error AS error",
+            "if(_error IS NULL, NULL, _record) AS record",
+            "_path",
+            "xxhash64(_record) AS _hash",
         )
-        .selectExpr("*", f"CASE {' '.join(errors)} END AS error")
-        .selectExpr(*values, *FILE_ID, "error", f"if(error IS NULL, NULL, {record}) AS record")
     )

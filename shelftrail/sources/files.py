@@ -2,9 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import count
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The names that Spark's file sources pass over, as a regex on a path and as a glob.
+HIDDEN_NAME = re.compile(r"(/(?!\.\.?\Z)[_.][^/]*|\._COPYING_)\Z")
+HIDDEN_GLOB = "{[_.]*,*._COPYING_}"
+
 
 def literal_path(path: str) -> str:
     """`path` with its glob characters escaped, for Spark's readers."""
@@ -16,8 +23,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
         given = self._as_path(location)
-        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = given.getFileSystem(self._settings)
         self._path = self._file_system.makeQualified(given)
 
     @property
@@ -44,6 +52,29 @@ class Folder:
         matches = self._file_system.globStatus(self._as_path(literal_path(self.uri), glob))
         return matches[-1].getPath().getName() if matches else None
 
+    def hidden_files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of change of the files that a hidden name keeps from Spark.
+
+        The location may also be that of one file. Only hidden entries are fetched from the JVM.
+        """
+        if HIDDEN_NAME.search(self.uri):
+            if not self.exists():
+                raise LookupError(f"there is no {self.uri}")
+            yield from self._files(self._file_system.getFileStatus(self._path))
+        elif self._file_system.isDirectory(self._path):
+            for level in (f"{literal_path(self.uri)}/{'*/' * depth}" for depth in count()):
+                if not self._file_system.globStatus(self._as_path(f"{level}*")):
+                    return
+                for entry in self._file_system.globStatus(self._as_path(level + HIDDEN_GLOB)):
+                    yield from self._files(entry)
+
+    def copy_in(self, source: str, name: str) -> None:
+        """Copy a file from any file system into this folder. The name must not exist yet."""
+        original, copy = self._as_path(source), self._as_path(self._path, name)
+        origin = original.getFileSystem(self._settings)
+        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(origin, original, self._file_system, copy, False, False, self._settings)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._as_path(self._path, name))
@@ -67,3 +98,10 @@ class Folder:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def _files(self, entry: JavaObject) -> Iterator[tuple[str, int, int]]:
+        if entry.isDirectory():
+            for inner in self._file_system.listStatus(entry.getPath()):
+                yield from self._files(inner)
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()

@@ -11,6 +11,7 @@ from shelftrail.sources import feed
 from shelftrail.sources.database import Database, Table
 from shelftrail.sources.declared import FEED_SCHEMA
 from shelftrail.sources.feed import FILE_ID
+from shelftrail.sources.ledger import entries_of_write, ledger_table, split_new_files
 
 log = logging.getLogger(__name__)
 
@@ -30,35 +31,21 @@ class LoadAborted(Exception):
 
 
 def rejected_table(table: str) -> str:
-    """The table that holds what the last lenient load of `table` skipped."""
+    """The table that holds what lenient loads have skipped since `table` was last replaced."""
     return f"{table}_rejected"
 
 
 def load_skip_errors(
-    database: Database,
-    table: str,
-    folder: str,
-    pattern: str = PRODUCT_FILES,
-    multiline: bool = True,
+    database: Database, table: str, folder: str, pattern: str = PRODUCT_FILES
 ) -> int:
     """Replace the table by the good records of the files matching `pattern`; return their number.
 
     Malformed records go to `rejected_table(table)`. One pass over the files writes both.
     """
-    scan = feed.pattern_scan(database.spark, folder, pattern, multiline=multiline)
-    records, seen = _counted(scan)
-    written = database.write(table, records.withColumn("good", F.isnull("error")), split_by="good")
-    database.publish(
-        {
-            table: replace(written.only("good=true"), schema=RAW_SCHEMA),
-            rejected_table(table): replace(written.only("good=false"), schema=REJECTED_SCHEMA),
-        }
-    )
-    counts = seen.get
-    log.info("loaded %d records from %s", counts["good"], folder)
-    if counts["malformed"]:
-        log.warning("skipped %(malformed)d malformed records, such as %(example)s", counts)
-    return counts["good"]
+    files = feed.list_files(database.spark, [folder]).where(feed.name_matches(pattern))
+    written, counts = _write_records(database, table, files)
+    ledger = entries_of_write(database, files, written)
+    return _publish(database, table, _by_outcome(table, written), ledger, counts)
 
 
 def load_report(
@@ -85,53 +72,69 @@ def load_report(
     )
 
 
-def load_abort_on_error(
-    database: Database, table: str, paths: Sequence[str], multiline: bool = True
-) -> int:
+def load_abort_on_error(database: Database, table: str, paths: Sequence[str]) -> int:
     """Append the given files and folders as a whole and return the number of rows added.
 
-    Files that the table already holds are passed over, so a retry adds nothing twice. One
-    malformed record raises `LoadAborted`: the records are checked while they are written, and
-    what was written is then never published.
+    Files that the table already holds are passed over, so a retry adds nothing twice; a file whose
+    records have changed counts as new. One malformed record raises `LoadAborted`: the records are
+    checked while they are written, and what was written is then never published.
     """
-    stored = database.tables().get(table, Table(RAW_SCHEMA))
-    if paths and stored.folders:
-        paths = _not_loaded_yet(database.scan(stored), paths)
-    if not paths:
-        return 0
+    return _append_new_files(database, table, paths, abort_on_error=True)
 
-    records, seen = _counted(feed.csv_scan(database.spark, paths, multiline=multiline))
-    written = database.write(table, feed.good_records(records))
-    counts = seen.get
-    if counts["malformed"]:
-        raise LoadAborted(counts["malformed"], counts["example"])
-    database.publish({table: replace(stored, schema=RAW_SCHEMA).plus(written)})
-    log.info("appended %d records to %s", counts["good"], table)
-    return counts["good"]
+
+def load_new_files(database: Database, table: str, paths: Sequence[str]) -> int:
+    """Like `load_abort_on_error`, but malformed records are added to `rejected_table(table)`."""
+    return _append_new_files(database, table, paths, abort_on_error=False)
 
 
 def load_keys(database: Database, table: str, base: str, keys: Sequence[str]) -> int:
     """`load_abort_on_error` for a list of object keys under a base location."""
-    if hidden := [key for key in keys if key.rpartition("/")[2].startswith(("_", "."))]:
-        raise LookupError(f"Spark would pass over the hidden files {hidden}; rename them")
     return load_abort_on_error(database, table, [f"{base}/{key}" for key in dict.fromkeys(keys)])
 
 
-def _counted(records: DataFrame) -> tuple[DataFrame, Observation]:
-    """The records, and their `good` and `malformed` counts once they have been written."""
-    seen = Observation()
-    good, malformed = F.count_if(F.isnull("error")), F.count("error")
-    example = F.expr("min(concat(error, ' in ', delivered_on, '/', file_name))").alias("example")
-    return records.observe(seen, good.alias("good"), malformed.alias("malformed"), example), seen
-
-
-def _not_loaded_yet(raw: DataFrame, paths: Sequence[str]) -> list[str]:
-    """The table's own file columns are the ledger, so the two cannot disagree.
-
-    Only the days of the given files are read from it. Only file names are collected, which Spark
-    needs in one place to plan the read anyway.
-    """
-    files = feed.list_files(raw.sparkSession, paths).collect()
-    same_days = raw.where(F.col("delivered_on").isin(list({file.delivered_on for file in files})))
-    loaded = set(same_days.select(*FILE_ID).distinct().collect())
-    return [file.path for file in files if (file.delivered_on, file.file_name) not in loaded]
+def _append_new_files(
+    database: Database, table: str, paths: Sequence[str], abort_on_error: bool
+) -> int:
+    if not paths:
+        return 0
+    files, known = split_new_files(database, table, feed.list_files(database.spark, paths))
+    written, counts = _write_records(database, table, files)
+    if abort_on_error and counts["malformed"]:
+        raise LoadAborted(counts["malformed"], counts["example"])
+    stored = database.tables()
+    tables = {
+        name: replace(stored.get(name, Table(added.schema)), schema=added.schema).plus(added)
+        for name, added in _by_outcome(table, written).items()
+        if name == table or added.folders
+    }
+    ledger = known.unionByName(entries_of_write(database, files, written))
+    return _publish(database, table, tables, ledger, counts)
+
+
+def _write_records(database: Database, table: str, files: DataFrame) -> tuple[Table, dict]:
+    """Store the good and the malformed records apart, in one pass that also counts them."""
+    seen, is_good = Observation(), F.isnull("error")
+    example = F.expr("min(concat(error, ' in ', delivered_on, '/', file_name)) AS example")
+    counts = F.count_if(is_good).alias("good"), F.count("error").alias("malformed"), example
+    records = feed.scan_files(files).observe(seen, *counts).withColumn("good", is_good)
+    if not records.inputFiles():
+        return Table(RAW_SCHEMA), {"good": 0, "malformed": 0}
+    return database.write(table, records, split_by="good"), seen.get
+
+
+def _by_outcome(table: str, written: Table) -> dict[str, Table]:
+    return {
+        table: replace(written.only("good=true"), schema=RAW_SCHEMA),
+        rejected_table(table): replace(written.only("good=false"), schema=REJECTED_SCHEMA),
+    }
+
+
+def _publish(
+    database: Database, table: str, tables: dict[str, Table], ledger: DataFrame, counts: dict
+) -> int:
+    name = ledger_table(table)
+    database.publish(tables | {name: database.write(name, ledger)})
+    log.info("loaded %d records into %s", counts["good"], table)
+    if counts["malformed"]:
+        log.warning("skipped %(malformed)d malformed records, such as %(example)s", counts)
+    return counts["good"]

@@ -2,23 +2,30 @@
 
 After a crash Spark delivers the last batch again, so every job here publishes a batch all or
 nothing, in a way that a replay cannot change. None sets a watermark: late rows are never dropped.
+
+After a restore, and in a new copy, a stream starts over from the files that are in its folder. That
+is a replay too, so the table catches up and gets nothing twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftrail.execution import materialize
 from shelftrail.model import PRODUCT
 from shelftrail.operators.cleaning import stage_deliveries, stage_products
 from shelftrail.operators.history import upsert_latest
 from shelftrail.operators.profiling import feed_quality_counts
 from shelftrail.sources.database import Database
 from shelftrail.sources.declared import SCHEMAS
-from shelftrail.sources.feed import csv_stream, good_records, watch_options
-from shelftrail.sources.loads import RAW_SCHEMA
+from shelftrail.sources.feed import watch_options
+from shelftrail.sources.files import literal_path
+from shelftrail.sources.loads import RAW_SCHEMA, load_new_files
 from shelftrail.sources.snapshots import update_history
 
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def raw_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw rows in the Parquet files that arrive anywhere below `folder`."""
@@ -29,18 +36,26 @@ def raw_stream(spark: SparkSession, folder: str, files_per_batch: int | None = N
 def ingest_new_files(
     database: Database, table: str, folder: str, files_per_batch: int | None = None
 ) -> None:
-    """Append the good records of every CSV file in `folder` that no earlier run has loaded."""
+    """Append the good records of every CSV file in `folder` that the table does not hold yet.
 
-    def append(records: DataFrame, number: int) -> None:
-        stream_id = database.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        database.append(table, records, batch=(stream_id, number))
+    The stream carries only the names of arriving files. Each batch is read like any other load, so
+    a large file is shared among tasks, and the table's ledger passes over what a replay brings.
+    """
+
+    def load(arrived: DataFrame, _: int) -> None:
+        load_new_files(database, table, [file.path for file in arrived.collect()])
 
     database.create(table, RAW_SCHEMA)
-    arriving = csv_stream(database.spark, folder, files_per_batch=files_per_batch)
-    _process_available(good_records(arriving), database, table, append)
+    reader = database.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    arriving = reader.options(**watch_options(files_per_batch)).load(literal_path(folder))
+    _process_available(arriving.select("path"), database, table, load)
+    # Spark announces neither files with hidden names nor those corrected under their old name.
+    load_new_files(database, table, [folder])
 
 
-def snapshot_stream(database: Database, table: str, raw: DataFrame) -> None:
+def snapshot_stream(
+    database: Database, table: str, raw: DataFrame, time_formats: Sequence[str] = ()
+) -> None:
     """Merge a stream of whole deliveries, arriving in date order, into the product history.
 
     Each delivery counts as a run of its own at the following midnight, so the history is the same
@@ -50,11 +65,15 @@ def snapshot_stream(database: Database, table: str, raw: DataFrame) -> None:
     def merge(scrapes: DataFrame, _: int) -> None:
         update_history(database, table, scrapes, PRODUCT, delivery="delivered_on")
 
-    _process_available(stage_deliveries(raw), database, table, merge)
+    _process_available(stage_deliveries(raw, time_formats), database, table, merge)
 
 
 def current_products_stream(
-    database: Database, table: str, raw: DataFrame, run_time: datetime
+    database: Database,
+    table: str,
+    raw: DataFrame,
+    run_time: datetime,
+    time_formats: Sequence[str] = (),
 ) -> None:
     """Keep each product's latest cleaned row and its `first_seen_at`, from rows in any order."""
 
@@ -62,16 +81,26 @@ def current_products_stream(
         current = database.read(table) if table in database.tables() else None
         database.replace(table, upsert_latest(current, scrapes, PRODUCT))
 
-    _process_available(stage_products(raw, run_time), database, table, upsert)
+    staged = stage_products(raw, run_time, time_formats=time_formats)
+    _process_available(staged, database, table, upsert)
 
 
-def quality_counts_stream(database: Database, table: str, raw: DataFrame) -> None:
-    """Keep `feed_quality_counts` of all rows so far. The totals live in the stream's own state."""
+def quality_counts_stream(
+    database: Database, table: str, raw: DataFrame, time_formats: Sequence[str] = ()
+) -> None:
+    """Keep `feed_quality_counts` of all rows so far. The totals live in the stream's own state.
+
+    A stream that starts over counts anew the deliveries that it finds, and keeps the others' rows.
+    """
 
     def store(counts: DataFrame, _: int) -> None:
+        if table in database.tables():
+            counts = materialize(counts)
+            counts = counts.union(database.read(table).join(counts, "delivered_on", "left_anti"))
         database.replace(table, counts)
 
-    _process_available(feed_quality_counts(raw), database, table, store, mode="complete")
+    counted = feed_quality_counts(raw, time_formats)
+    _process_available(counted, database, table, store, mode="complete")
 
 
 def _process_available(
@@ -81,10 +110,10 @@ def _process_available(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> None:
-    """Hand over what has arrived. Progress is kept beside the table, so the two move together."""
+    """Hand over what has arrived since the table's stream last ran."""
     (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{database.location}/_streams/{table}")
+        .option("checkpointLocation", database.stream_checkpoint(table))
         .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()

@@ -4,13 +4,16 @@ import csv
 import os
 import random
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from shelftrail.sources import feed, large_files, loads
+from shelftrail.sources import feed, loads
+from shelftrail.sources import records as grammar
+from shelftrail.streaming.jobs import ingest_new_files
 from tests.feeds import HEADER, csv_line, deliver, scrape
-from tests.support import bag, plan, settings, table
+from tests.support import bag, plan, settings
 
 DAY, NEXT_DAY = date(2024, 1, 27), date(2024, 1, 28)
 GOOD = scrape("p", "2024-01-27")
@@ -30,9 +33,10 @@ def loaded_files(database):
 
 
 @pytest.fixture
-def cut_files(spark):
-    """Make all but the tiniest files count as large, and read them in many blocks."""
-    tiny = {large_files.SIZE_LIMIT_SETTING: "100", "spark.sql.files.maxPartitionBytes": "3000"}
+def cut_files(spark, monkeypatch):
+    """Make all but the tiniest files count as large, and read them in many blocks and chunks."""
+    monkeypatch.setattr(grammar, "LINES_PER_CHUNK", 2)
+    tiny = {feed.SIZE_LIMIT_SETTING: "40", "spark.sql.files.maxPartitionBytes": "3000"}
     with settings(spark, tiny):
         yield
 
@@ -53,7 +57,7 @@ def test_awkward_fields_survive_a_round_trip(
         request.getfixturevalue("cut_files")
         request.getfixturevalue("split_hot_keys")
     rng = random.Random(1)
-    pieces = [*'",\n\\ \t\0#é\U0001f4a1', "'", '""', "NULL", "null"]
+    pieces = [*'",\r\n\\ \t\0#é\U0001f4a1', "'", '""', "NULL", "null"]
     records = [
         [rng.choice(["", "NULL", "-7", "+7", str(2**63 - 1)])]
         + ["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(13)]
@@ -65,7 +69,7 @@ def test_awkward_fields_survive_a_round_trip(
     fields = [[None if field in ("", "NULL") else field for field in record] for record in records]
     expected = [(index and int(index), *texts, DAY, name) for index, *texts in fields]
     scanned = feed.csv_scan(spark, [str(path)])
-    assert ("from_csv" in plan(scanned)) == is_cut
+    assert ("Window" in plan(scanned)) == is_cut
     assert bag(feed.good_records(scanned)) == bag(expected)
 
 
@@ -88,33 +92,115 @@ def test_cutting_a_large_file_changes_no_record(request, spark, tmp_path, odd_re
     assert bag(feed.csv_scan(spark, [str(tmp_path)])) == uncut
 
 
-@pytest.mark.usefixtures("cut_files")
-def test_an_overlong_record_is_not_gathered_from_its_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
-    scanned = feed.csv_scan(spark, [deliver(tmp_path / "a.csv", scrape("line\n" * 30, ""), GOOD)])
-    assert "ExistingRDD" not in plan(scanned)
-    assert bag(scanned.select("product_id")) == bag([("line\n" * 30,), ("p",)])
+def test_cutting_changes_no_record_of_files_with_random_quotes(request, spark, tmp_path):
+    rng = random.Random(2)
+    for number in range(25):
+        text = "".join(rng.choices(['"', '"', ",", "\n", "\n", "\r", "a", "$"], k=8 * number**2))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    uncut = bag(feed.csv_scan(spark, [str(tmp_path)], "a STRING, b STRING"))
+    request.getfixturevalue("cut_files")
+    assert bag(feed.csv_scan(spark, [str(tmp_path)], "a STRING, b STRING")) == uncut
+
+
+@pytest.mark.parametrize("is_cut", [False, True])
+@pytest.mark.parametrize("load", [partial(loads.load_skip_errors, pattern=".*"), ingest_new_files])
+def test_no_header_name_or_neighbour_costs_a_record(request, database, tmp_path, load, is_cut):
+    if is_cut:
+        request.getfixturevalue("cut_files")
+    headers = {
+        "cr.csv": '"a\rb",c',
+        "crlf.csv": '"a\r\nb",c',
+        "empty.csv": "",
+        "marked.csv": '\N{BYTE ORDER MARK}"a\n\n\n\nb",c',
+        "_scrape_products.csv": HEADER,
+        ".it's.csv.gz": HEADER,
+        "_metadata": HEADER,
+        "_a=1.csv": HEADER,
+    }
+    folder, wide = tmp_path / "in" / str(DAY), "," * 150_000
+    for name, header in headers.items():
+        deliver(folder / name, scrape("1", "x"), wide, scrape("2", "y\r"), header=header)
+    windows = tmp_path / "in" / "_late" / str(DAY) / "windows.csv"
+    deliver(windows, scrape("1", "x"), wide, "", scrape("2", "y\r"), newline="\r\n")
+    load(database, "raw", str(tmp_path / "in"))
+
+    names = [*headers, windows.name]
+    assert bag(database.read("raw").select(*feed.FILE_ID, "product_id", "scraped_at")) == bag(
+        (DAY, name, *fields) for name in names for fields in [("1", "x"), ("2", "y\r")]
+    )
+    rejected = [(DAY, name, "wrong_field_count", wide) for name in names]
+    assert bag(database.read("raw_rejected")) == bag(rejected)
+
+
+def test_a_hidden_file_aborts_a_strict_load_unless_such_are_skipped(spark, database, tmp_path):
+    deliver(tmp_path / str(DAY) / "a.csv", GOOD)
+    folder = deliver(tmp_path / str(DAY) / "_scrape_products.csv", GOOD, "1,too,few")
+    with pytest.raises(loads.LoadAborted, match="_scrape_products.csv"):
+        loads.load_abort_on_error(database, "raw", [folder])
+    with settings(spark, {feed.SKIP_HIDDEN_SETTING: "true"}):
+        assert loads.load_abort_on_error(database, "raw", [folder]) == 1
+        with pytest.raises(loads.LoadAborted):
+            loads.load_keys(database, "raw", folder, ["_scrape_products.csv"])
+
+
+def test_files_are_known_by_their_whole_path_and_their_records(database, tmp_path):
+    keys = [f"eu/{DAY}/p.csv", f"us/{DAY}/p.csv", "inbox/_p.csv.gz", "inbox/q 1+%20.csv"]
+    for key in keys:
+        deliver(tmp_path / key, GOOD)
+
+    def load(*chosen):
+        return loads.load_keys(database, "raw", str(tmp_path), chosen)
+
+    assert (load(keys[0]), load(*keys)) == (1, 3)
+    for key in keys:
+        os.utime(tmp_path / key, (1, 1))
+    assert load(*keys) == load(*keys) == 0
+    deliver(tmp_path / keys[0], scrape("p", "2024-01-27", price="2"))
+    assert (load(*keys), load(*keys)) == (1, 0)
+
 
+def test_a_lenient_load_starts_the_ledger_anew(database, tmp_path):
+    first, second = (deliver(tmp_path / d / "scrape_products.csv", GOOD) for d in "ab")
+    loads.load_abort_on_error(database, "raw", [first])
+    loads.load_skip_errors(database, "raw", second)
+    assert [loads.load_abort_on_error(database, "raw", [f]) for f in (second, first)] == [0, 1]
 
-@pytest.mark.parametrize(("cores", "cut"), [(8, []), (16, []), (64, ["huge"])])
-def test_a_file_is_cut_only_if_that_frees_many_cores(spark, monkeypatch, cores, cut):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-    sizes = [("huge", 50 * 2**30), *[("usual", 2**30)] * 100]
-    assert large_files.oversized(table(spark, "path STRING, length BIGINT", sizes)) == cut
+
+@pytest.mark.usefixtures("cut_files")
+def test_an_overlong_record_is_rejected_without_being_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grammar, "MAX_RECORD_BYTES", 100)
+    scanned = feed.csv_scan(spark, [deliver(tmp_path / "a.csv", scrape("line\n" * 30, ""), GOOD)])
+    assert bag(feed.good_records(scanned).select("product_id")) == bag([("p",)])
+    pieces = [row.record for row in scanned.where("error = 'too_long'").collect()]
+    assert "".join(pieces).count("line") == 30 and max(map(len, pieces)) < 100
 
 
-def test_any_schema_can_be_scanned_and_single_line_files_are_split(spark, tmp_path):
+@pytest.mark.usefixtures("cut_files")
+def test_any_schema_can_be_scanned_and_a_large_file_is_shared_among_tasks(spark, tmp_path):
     folder = deliver(tmp_path / "rates.csv", *["2024-01-01,1.5"] * 500, "soon,2", header="day,rate")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = feed.csv_scan(spark, [folder], "day DATE, rate DOUBLE", multiline=False)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = feed.csv_scan(spark, [folder], "day DATE, rate DOUBLE")
         assert records.selectExpr("spark_partition_id()").distinct().count() > 4
-        assert bag(records.groupBy("day", "rate", "error", "record").count()) == bag(
-            [(date(2024, 1, 1), 1.5, None, None, 500), (None, 2.0, "bad_day", "soon,2", 1)]
-        )
+    assert bag(records.groupBy("day", "rate", "error", "record").count()) == bag(
+        [(date(2024, 1, 1), 1.5, None, None, 500), (None, 2.0, "bad_day", "soon,2", 1)]
+    )
+
+
+def test_rejected_records_are_counted_per_file_and_reason(spark, tmp_path):
+    deliver(tmp_path / str(DAY) / "a.csv", GOOD, "", "1,few", "1,few", HEADER)
+    deliver(tmp_path / str(DAY) / "sound.csv", GOOD)
+    deliver(tmp_path / str(NEXT_DAY) / "a.csv", "," * 13 + '"never closed', GOOD)
+    assert bag(feed.rejected_records(feed.csv_scan(spark, [str(tmp_path)]))) == bag(
+        [
+            (DAY, "a.csv", "wrong_field_count", 2),
+            (DAY, "a.csv", "bad_row_index", 1),
+            (NEXT_DAY, "a.csv", "unclosed_quote", 1),
+        ]
+    )
 
 
 def test_a_record_with_very_many_fields_spoils_no_other(spark, tmp_path):
-    records = feed.csv_scan(spark, [deliver(tmp_path / "a.csv", "," * 50_000, GOOD)])
+    records = feed.csv_scan(spark, [deliver(tmp_path / "a.csv", "," * 500_000, GOOD)])
     assert bag(records.select("error")) == bag([("wrong_field_count",), (None,)])
 
 
@@ -171,6 +257,6 @@ def test_listed_files_are_appended_once_and_others_never(database, tmp_path):
     assert load(f"{NEXT_DAY}/a*.csv") == load(f"{DAY}/header_only.csv") == load() == 0
     with pytest.raises(AnalysisException):
         load(f"{DAY}/ab.csv", f"{DAY}/missing.csv")
-    with pytest.raises(LookupError, match="hidden"):
-        load(f"{DAY}/ab.csv", f"{DAY}/_in_transit.csv")
+    with pytest.raises(LookupError, match="_missing"):
+        load(f"{DAY}/ab.csv", f"{DAY}/_missing.csv")
     assert loaded_files(database) == bag([(DAY, "a*.csv"), (NEXT_DAY, "a*.csv")])

@@ -12,6 +12,7 @@ from shelftrail.model import PRODUCT
 from shelftrail.operators.cleaning import stage_deliveries, stage_products
 from shelftrail.operators.history import snapshot_init
 from shelftrail.operators.profiling import feed_quality_counts
+from shelftrail.sources.copies import Copies
 from shelftrail.sources.database import Database
 from shelftrail.sources.declared import SCHEMAS
 from shelftrail.streaming import jobs
@@ -114,3 +115,36 @@ def test_each_file_is_ingested_exactly_once(spark, database, tmp_path):
         assert bag(database.read("raw").selectExpr("product_id", "day(delivered_on)")) == bag(
             [("a", 2), ("a", 2), ("b", 3), ("c", 1)]
         )
+
+
+def test_ingesting_goes_on_after_a_restore_and_in_a_copy(spark, database, tmp_path):
+    copies, watched = Copies(spark, str(tmp_path / "copies")), tmp_path / "in"
+
+    def ingest(target):
+        jobs.ingest_new_files(target, "raw", str(watched))
+        return sorted(row.product_id for row in target.read("raw").collect())
+
+    deliver(watched / "2024-01-01" / "feed.csv", scrape("a", ""))
+    assert ingest(database) == ["a"]
+    copies.backup_tables(database, date(2024, 1, 1), also=["dev"])
+    deliver(watched / "2024-01-02" / "feed.csv", scrape("b", ""))
+    assert ingest(database) == ["a", "b"]
+    copies.restore_tables(date(2024, 1, 1), database)
+    assert ingest(Database(spark, database.location)) == ingest(copies["dev"]) == ["a", "b"]
+
+    deliver(watched / "2024-01-02" / "feed.csv", scrape("corrected", ""))
+    assert ingest(database) == ["a", "b", "corrected"]
+
+
+@pytest.mark.parametrize("job", [jobs.snapshot_stream, jobs.quality_counts_stream])
+def test_a_restored_table_catches_up_with_its_stream(spark, database, tmp_path, job):
+    copies, deliveries = Copies(spark, str(tmp_path / "copies")), made_up_deliveries()
+    for day in (1, 2):
+        raw_table(spark, deliveries[day]).write.parquet(str(tmp_path / "in" / str(day)))
+        job(database, "t", jobs.raw_stream(spark, str(tmp_path / "in")))
+        copies.backup_tables(database, date(2024, 1, day))
+    expected = bag(database.read("t"))
+    for files_left in ("in", "in/2"):
+        copies.restore_tables(date(2024, 1, 1), database)
+        job(database, "t", jobs.raw_stream(spark, str(tmp_path / files_left)))
+        assert bag(database.read("t")) == expected
