@@ -1,7 +1,9 @@
 """The command line. The exit status is 0 if all went well and 1 if a load or a check failed."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -37,8 +39,6 @@ Arguments = argparse.Namespace
 # A command returns the names of whatever failed, if anything can.
 Command = Callable[[Warehouse, Arguments], list[str] | None]
 
-FILES_SHOWN = 1000
-
 ARGUMENTS = {
     "warehouse": {"help": "location of the tables and their copies"},
     "folder": {"help": "location of the delivered files"},
@@ -56,6 +56,13 @@ ARGUMENTS = {
         "type": datetime.fromisoformat,
         "help": "ISO time of the run, without a zone (default: now); give a retry the same",
     },
+    "--time-format": {
+        "dest": "time_formats",
+        "action": "append",
+        "default": [],
+        "help": "a further form of scrape times: 'epoch' or a Spark pattern; may be repeated",
+    },
+    "--output": {"help": "write the report as Parquet to this new location instead of printing it"},
     "--dev": {
         "dest": "copy",
         "action": "store_const",
@@ -84,7 +91,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelftrail {args.command}").getOrCreate()
     try:
-        failed = args.run(Warehouse(spark, args.warehouse, args.name, args.copy), args)
+        warehouse = Warehouse(spark, args.warehouse, args.name, args.copy, args.time_formats)
+        failed = args.run(warehouse, args)
     except (LoadAborted, LookupError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
@@ -109,6 +117,19 @@ def _build(warehouse: Warehouse, args: Arguments) -> list[str]:
     return gated_build(warehouse, args.folder, args.run_time).failed_steps
 
 
+def _merge(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge what the raw table holds into the history, without loading or rebuilding anything."""
+    warehouse.update_history(args.run_time, args.close_absent)
+    warehouse.register(args.run_time)
+
+
+def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
+    """Rebuild both dimensions from the raw table and the history as they are."""
+    warehouse.create()
+    warehouse.rebuild_dimensions(args.run_time)
+    warehouse.register(args.run_time)
+
+
 def _check(warehouse: Warehouse, args: Arguments) -> list[str]:
     """Run the product checks, or those in a TOML file, and store the report."""
     checks = load_checks(args.config.read_text()) if args.config else PRODUCT_CHECKS
@@ -160,25 +181,26 @@ def _ingest(warehouse: Warehouse, args: Arguments) -> None:
 def _follow(warehouse: Warehouse, args: Arguments) -> None:
     """Apply the Parquet files of raw rows that have arrived since the last call to a table."""
     database, raw = warehouse.database, jobs.raw_stream(warehouse.spark, args.folder)
+    formats = warehouse.time_formats
     if args.target == "history":
-        jobs.snapshot_stream(database, HISTORY, raw)
+        jobs.snapshot_stream(database, HISTORY, raw, formats)
     elif args.target == "current":
-        jobs.current_products_stream(database, CURRENT_PRODUCTS, raw, args.run_time)
+        jobs.current_products_stream(database, CURRENT_PRODUCTS, raw, args.run_time, formats)
     else:
-        jobs.quality_counts_stream(database, FEED_QUALITY, raw)
+        jobs.quality_counts_stream(database, FEED_QUALITY, raw, formats)
     warehouse.register(args.run_time)
 
 
 def _validate(warehouse: Warehouse, args: Arguments) -> list[str]:
     """Parse a folder without loading it, and show the files that would abort a strict load."""
     rejected = materialize(rejected_records(csv_scan(warehouse.spark, [args.folder])))
-    _show(rejected, FILES_SHOWN)
+    _deliver(rejected, args.output)
     return [] if rejected.isEmpty() else ["validate"]
 
 
 def _load_report(warehouse: Warehouse, args: Arguments) -> None:
     """Show what the last refresh did with each file in its folder."""
-    _show(load_report(warehouse.database, RAW, args.folder, args.pattern), FILES_SHOWN)
+    _deliver(load_report(warehouse.database, RAW, args.folder, args.pattern), args.output)
 
 
 def _preview(warehouse: Warehouse, args: Arguments) -> None:
@@ -208,6 +230,16 @@ def _show(df: DataFrame, rows: int) -> None:
     df.show(rows, truncate=40)
 
 
+def _deliver(report: DataFrame, output: str | None) -> None:
+    """Write a whole report about files, or print it as CSV, one partition at a time."""
+    if output:
+        report.write.parquet(output)
+    else:
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(report.columns)
+        printer.writerows(report.orderBy(*report.columns).toLocalIterator())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelftrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -215,13 +247,15 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Command, *arguments: str) -> None:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, copy=None, run_time=datetime.now(UTC).replace(tzinfo=None))
-        for argument in ("warehouse", *arguments, "--name", "--run-time"):
+        for argument in ("warehouse", *arguments, "--name", "--run-time", "--time-format"):
             sub.add_argument(argument, **ARGUMENTS[argument])
 
     daily = ("--no-checks", "--no-copies", "--dev")
     command("refresh", _refresh, "folder", "--pattern", "--close-absent", *daily)
     command("refresh-listed", _refresh_listed, "base", "keys", *daily)
     command("build", _build, "folder", "--dev")
+    command("merge", _merge, "--close-absent", "--dev")
+    command("rebuild", _rebuild, "--dev")
     command("check", _check, "--config", "--store-violations", "--dev")
     command("maintain", _maintain, "--keep-days")
     command("restore", _restore, "day", "--dev")
@@ -229,10 +263,10 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, "--dev")
     command("backfill", _backfill, "--dev")
     command("report", _report, "reports", "--dev")
-    command("ingest", _ingest, "folder")
-    command("follow", _follow, "folder", "target")
-    command("validate", _validate, "folder")
-    command("load-report", _load_report, "folder", "--pattern", "--copy")
+    command("ingest", _ingest, "folder", "--dev")
+    command("follow", _follow, "folder", "target", "--dev")
+    command("validate", _validate, "folder", "--output")
+    command("load-report", _load_report, "folder", "--pattern", "--copy", "--output")
     command("preview", _preview, "table", "--rows", "--copy")
     command("prototype", _prototype, "table", "column", "type", "--rows", "--copy")
     command("copies", _copies)

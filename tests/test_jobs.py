@@ -269,3 +269,30 @@ def test_following_a_folder_fills_each_target(spark, run, tmp_path):
     current = spark.table("products_core.current_products").select("sku", "price", "first_seen_at")
     assert bag(current) == bag([("a", 2, JAN[1]), ("b", 1, JAN[1])])
     assert bag(spark.table("products_core.feed_quality").select("row_count")) == bag([(2,), (1,)])
+
+
+def test_ingest_merge_and_rebuild_keep_times_in_the_given_formats(spark, run, delivery, tmp_path):
+    delivery(1, scrape("a", "1704067200"), scrape("b", "01/02/2024"), scrape("c", "junk"))
+    options = ["--time-format=epoch", "--time-format=MM/dd/yyyy", "--name=stepwise"]
+    assert run("ingest", str(tmp_path / "landing"), "--name=stepwise") == 0
+    view = "stepwise_staging.stg_products"
+    assert bag(spark.table(view).select("updated_at")) == {(JAN[3],): 3}
+
+    assert run("merge", *options) == 0
+    assert not spark.catalog.tableExists(f"stepwise_{WINDOW_DIMENSION}")
+    assert run("rebuild", *options) == 0
+    expected = [("a", 1, JAN[1], None), ("b", 1, JAN[2], None), ("c", 1, JAN[3], None)]
+    for name in (HISTORY, WINDOW_DIMENSION, SNAPSHOT_DIMENSION):
+        assert prices(spark.table(f"stepwise_{name}")) == bag(expected)
+    assert bag(spark.table(view).select("updated_at")) == bag((row[2],) for row in expected)
+
+
+def test_a_report_names_every_file_in_full(spark, run, delivery, tmp_path, capsys):
+    names = [f"{'a_long_name_' * 5}{number:04}.csv" for number in range(1_001)]
+    for name in names:
+        folder = delivery(1, "1,too,few", name=name)
+    assert run("validate", folder) == 1
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[1:] == [f"2024-01-01,{name},wrong_field_count,1" for name in names]
+    assert run("validate", f"{folder}/{names[0]}", f"--output={tmp_path}/report") == 1
+    assert spark.read.parquet(f"{tmp_path}/report").first().file_name == names[0]
