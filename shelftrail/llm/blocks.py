@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_128_digest
 
+from shelftrail.execution import scratch_table
 from shelftrail.functions.columns import as_column
 from shelftrail.llm.workers import byte_strings, flat_bytes, offsets_of, ship_package
 from shelftrail.operators.selection import columns_except
@@ -82,15 +83,20 @@ class Blocks:
         ship_package(docs.sparkSession)
         self._partitions = shuffle_partitions(docs.sparkSession)
         self._columns = columns_except(docs, StructType.fromDDL(REMOVAL).names)
-        text = F.col("text").cast("string")
-        self._bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + ROW_BYTES)).first()[0]
-        number = F.pmod(F.xxhash64("doc_id", text), F.lit(self.parts_of(block_bytes)))
-        self._rows = docs.select(
-            number.cast("int").alias("block"),
+        rows = docs.select(
             F.col("doc_id").cast("long").alias("id"),
-            text.alias("text"),
+            F.col("text").cast("string").alias("text"),
             *[as_column(name).alias(self._alias(name)) for name in self._others()],
-        ).repartition(self._partitions, "block")
+        )
+        key, size = F.xxhash64("id", "text"), F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+        sizes = rows.groupBy(key).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+        self._bytes, repeated = sizes.selectExpr("sum(total)", "max(total - one)").first()
+        if repeated and repeated > block_bytes:
+            # No hash can part equal rows. They are numbered, and stored so that the numbers hold.
+            rows = scratch_table(rows.withColumn("block", F.monotonically_increasing_id()))
+            key = F.xxhash64("block")
+        number = F.pmod(key, F.lit(self.parts_of(block_bytes))).cast("int")
+        self._rows = rows.withColumn("block", number).repartition(self._partitions, "block")
 
     def parts_of(self, part_bytes: int) -> int:
         """Into how many parts of about this size the corpus falls; one per task at least."""

@@ -42,6 +42,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *shown, base_failed.alias("base_failed"), "kept")
 
 
+QUALITY_VERDICTS_SQL = rf"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(text, '') AS body, words,
+            [l FOR l IN split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+        FROM ({WORDS_SQL})
+    ),
+    phrases AS (
+        SELECT doc_id, start, array_to_string(words[start:start + 2], ' ') AS phrase
+        FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS start FROM texts)
+    ),
+    repeats AS (FROM phrases QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+    covered AS (
+        SELECT doc_id, count(DISTINCT place) AS n_covered
+        FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM repeats) GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n_covered, 0) AS n_repeat_words,
+        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+        NOT base_failed AND 4 * n_symbols <= n_words AND 2 * n_dup_lines <= len(lines)
+            AND 2 * len(regexp_extract_all(body, '\p{{Lu}}')) <= word_chars
+            AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
+    FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is cut from each document as an earlier one's passage, found by a suffix array."""
     return _removals(remove_repeated_passages(_texts(spark, data_dir)))
@@ -137,4 +165,4 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _removals(cut: DataFrame) -> DataFrame:
     kept = F.sha2(F.array_join(words("text"), " "), 256)
-    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"), "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))

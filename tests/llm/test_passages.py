@@ -2,9 +2,11 @@ import random
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelftrail.llm import queries
+from shelftrail.llm.blocks import Blocks
 from shelftrail.llm.substring_dedup import CountMinSketch, remove_repeated_windows
 from shelftrail.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, prose, with_clashes, words_of
@@ -82,6 +84,16 @@ def test_clashing_columns_and_empty_tables(spark, remove):
     assert remove(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", ["id", "if(id % 3 = 0, NULL, id)"])
+def test_no_block_is_crowded_by_copies_or_by_repeated_rows(spark, doc_id):
+    docs = spark.range(9_000).selectExpr(
+        f"{doc_id} AS doc_id", "md5(string(if(id % 3 = 0, 0, id))) AS text"
+    )
+    sizes = Blocks(docs, 30_000).visit(lambda block: pa.table({"n": [len(block.ids)]}), "n LONG")
+    counts = [row.n for row in sizes.collect()]
+    assert sum(counts) == 9_000 and max(counts) < 400
+
+
 def test_sketch_never_underestimates_and_clears_most_unique_codes():
     codes = np.random.default_rng(0).choice(2**32, 100_000, replace=False).astype(np.uint32)
     sketch = CountMinSketch(4 * len(codes))
@@ -95,6 +107,6 @@ def test_sketch_never_underestimates_and_clears_most_unique_codes():
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.repeated_windows])
 def test_query_matches_its_sql_and_shuffles_the_texts_once(spark, data_root, query):
     folder = data_root / "sf0.001"
-    result = query(spark, str(folder)).drop("removed_spans")
+    result = query(spark, str(folder))
     assert_matches_sql(result, queries.REMOVED_WORDS_SQL, folder)
     assert plan(result).partition("Initial Plan")[0].count("FileScan") == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftrail.llm import queries
 from shelftrail.llm.quality import RULES, Rule, estimate_rules, filter_quality, judge_quality
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, prose, with_clashes, words_of
-from tests.support import bag, plan, table
+from tests.support import assert_matches_sql, bag, plan, table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -77,6 +77,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_query_matches_its_sql(spark, data_root):
+    folder = data_root / "sf0.001"
+    verdicts = queries.quality_verdicts(spark, str(folder))
+    assert_matches_sql(verdicts, queries.QUALITY_VERDICTS_SQL, folder)
+
+
 def test_query_keeps_what_is_labelled_good_without_python_or_a_shuffle(spark, data_root):
     folder = str(data_root / "sf0.1")
     verdicts = queries.quality_verdicts(spark, folder)
