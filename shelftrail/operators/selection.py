@@ -51,14 +51,17 @@ def filled_rows(df: DataFrame, *names: str) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def distinct_rows(df: DataFrame, mostly_unique: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(
+    df: DataFrame, mostly_unique: Sequence[str] = (), even_if_small: bool = False
+) -> DataFrame:
     """One of each set of rows that are equal in every column, nulls equalling nulls.
 
     For a stored table with long texts, name a few short columns that are `mostly_unique`. Then only
     their fingerprints are shuffled, and whole rows only where a fingerprint repeats. If too many
-    repeat for a broadcast, all rows are shuffled after all. The result is the same either way.
+    repeat for a broadcast, all rows are shuffled after all. So are those of a table with few rows,
+    unless `even_if_small` says that they are heavy. The result is the same either way.
     """
-    repeated = repeated_fingerprints(df, mostly_unique) if mostly_unique else None
+    repeated = repeated_fingerprints(df, mostly_unique, even_if_small) if mostly_unique else None
     if repeated is None:
         return df.distinct()
     same_mark = fingerprint(mostly_unique) == F.col("_mark")
@@ -66,7 +69,9 @@ def distinct_rows(df: DataFrame, mostly_unique: Sequence[str] = ()) -> DataFrame
     return df.join(repeated, same_mark, "left_anti").union(suspects.distinct())
 
 
-def repeated_fingerprints(df: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+def repeated_fingerprints(
+    df: DataFrame, columns: Sequence[str], even_if_small: bool = False
+) -> DataFrame | None:
     """Each `fingerprint` of the columns that several rows have, as `_mark`, ready to broadcast.
 
     None if there are too many for that, or if the table is too small for it to pay. The pass that
@@ -76,7 +81,9 @@ def repeated_fingerprints(df: DataFrame, columns: Sequence[str]) -> DataFrame |
     sampled = df.groupBy(F.when(mark % REPEATS_SAMPLED == 0, mark).alias("_mark")).count()
     counts = F.zeroifnull(F.sum("count")), F.expr("count_if(_mark IS NOT NULL AND count > 1)")
     rows, repeats = sampled.agg(*counts).first()
-    if is_small(df.sparkSession, rows) or repeats * REPEATS_SAMPLED > MAX_BROADCAST_FINGERPRINTS:
+    if is_small(df.sparkSession, rows) and not even_if_small:
+        return None
+    if repeats * REPEATS_SAMPLED > MAX_BROADCAST_FINGERPRINTS:
         return None
     repeated = materialize(df.groupBy(mark.alias("_mark")).count().where("count > 1").drop("count"))
     return F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST_FINGERPRINTS else None

@@ -33,7 +33,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_small(spark: SparkSession, rows: int) -> bool:
     """Whether so few rows are not worth an extra job to find a better plan for them."""
-    return rows < int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
+    return rows < _small_table_rows(spark)
 
 
 def sample_shares(df: DataFrame, even_if_small: bool = False) -> DataFrame | None:
@@ -41,9 +41,8 @@ def sample_shares(df: DataFrame, even_if_small: bool = False) -> DataFrame | Non
     spark, rows = df.sparkSession, df.count()
     if rows == 0 or (is_small(spark, rows) and not even_if_small):
         return None
-    shares = max(MIN_SHARES, min(shuffle_partitions(spark), rows // SMALL_TABLE_ROWS))
     # Unlike `sample`, a filter moves below projections, so only the sampled rows are parsed.
-    return df.where(F.rand(seed=0) < SAMPLES_PER_SHARE * shares / rows)
+    return df.where(F.rand(seed=0) < SAMPLES_PER_SHARE * _shares(spark, rows) / rows)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -51,13 +50,22 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(as_column, columns))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The fingerprints of the hot keys of `df`."""
-    sample = sample_shares(df.select(fingerprint(keys).alias("key")))
-    if sample is None:
+def hot_keys(df: DataFrame, keys: Sequence[str], even_if_small: bool = False) -> list[int]:
+    """The fingerprints of the hot keys of `df`, from one pass that counts and samples its rows."""
+    spark = df.sparkSession
+    fraction = min(1.0, SAMPLES_PER_SHARE * MIN_SHARES / max(1, _small_table_rows(spark)))
+    sampled = F.when(F.rand(seed=0) < fraction, fingerprint(keys)).alias("key")
+    counts = df.select(sampled).rollup("key").agg(F.count("*").alias("n"), F.grouping("key"))
+    frequent = (
+        counts.toDF("key", "n", "is_total")
+        .where(f"is_total = 1 OR key IS NOT NULL AND n >= {SAMPLES_PER_SHARE}")
+        .orderBy(F.desc("n"), F.desc("is_total"))
+        .take(max(MIN_SHARES, shuffle_partitions(spark)) + 1)
+    )
+    rows = frequent[0].n if frequent else 0
+    if is_small(spark, rows) and not even_if_small:
         return []
-    frequent = sample.groupBy("key").count().where(F.col("count") >= SAMPLES_PER_SHARE)
-    return [row.key for row in frequent.collect()]
+    return [row.key for row in frequent[1:] if row.n >= fraction * rows / _shares(spark, rows)]
 
 
 def lookup_join(
@@ -102,3 +110,11 @@ def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> Data
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Undo a count: each row as often as its column `copies` says, without that column."""
     return explode_range(df, F.lit(1).cast("bigint"), F.col(copies), "_copy").drop("_copy", copies)
+
+
+def _small_table_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
+
+
+def _shares(spark: SparkSession, rows: int) -> int:
+    return max(MIN_SHARES, min(shuffle_partitions(spark), rows // SMALL_TABLE_ROWS))
