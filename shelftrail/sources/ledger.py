@@ -21,15 +21,20 @@ def ledger_table(table: str) -> str:
     return f"{table}_files"
 
 
-def split_new_files(
-    database: Database, table: str, files: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The listed files that the table lacks, and its ledger with the merely touched ones noted."""
-    stored = database.tables().get(ledger_table(table), Table(LEDGER_SCHEMA))
-    ledger = database.scan(stored)
-    changed = materialize(files.select(*_LISTED).join(ledger, _LISTED, "left_anti"))
+def read_ledger(database: Database, table: str) -> DataFrame:
+    """One row for each state in which a file of `table` has been seen."""
+    return database.scan(database.tables().get(ledger_table(table), Table(LEDGER_SCHEMA)))
+
+
+def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The listed files that the ledger does not have with this size and time."""
+    return materialize(files.select(*_LISTED).join(ledger, _LISTED, "left_anti"))
+
+
+def without_touched(changed: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changed files whose records are new, and the ledger with the others' new times."""
     known = changed.join(ledger, "path", "left_semi")
-    if not stored.folders or known.isEmpty():
+    if known.isEmpty():
         return changed, ledger
     now = entries(known, feed.scan_files(known))
     touched = materialize(now.join(ledger, ["path", "checksum"], "left_semi"))

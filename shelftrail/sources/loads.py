@@ -7,11 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelftrail.sources import feed
+from shelftrail.sources import feed, ledger
 from shelftrail.sources.database import Database, Table
 from shelftrail.sources.declared import FEED_SCHEMA
 from shelftrail.sources.feed import FILE_ID
-from shelftrail.sources.ledger import entries_of_write, ledger_table, split_new_files
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +43,8 @@ def load_skip_errors(
     """
     files = feed.list_files(database.spark, [folder]).where(feed.name_matches(pattern))
     written, counts = _write_records(database, table, files)
-    ledger = entries_of_write(database, files, written)
-    return _publish(database, table, _by_outcome(table, written), ledger, counts)
+    entries = ledger.entries_of_write(database, files, written)
+    return _publish(database, table, _by_outcome(table, written), entries, counts)
 
 
 def load_report(
@@ -95,9 +94,11 @@ def load_keys(database: Database, table: str, base: str, keys: Sequence[str]) ->
 def _append_new_files(
     database: Database, table: str, paths: Sequence[str], abort_on_error: bool
 ) -> int:
-    if not paths:
+    known = ledger.read_ledger(database, table)
+    changed = ledger.changed_files(feed.list_files(database.spark, paths), known)
+    if changed.isEmpty():
         return 0
-    files, known = split_new_files(database, table, feed.list_files(database.spark, paths))
+    files, known = ledger.without_touched(changed, known)
     written, counts = _write_records(database, table, files)
     if abort_on_error and counts["malformed"]:
         raise LoadAborted(counts["malformed"], counts["example"])
@@ -107,8 +108,8 @@ def _append_new_files(
         for name, added in _by_outcome(table, written).items()
         if name == table or added.folders
     }
-    ledger = known.unionByName(entries_of_write(database, files, written))
-    return _publish(database, table, tables, ledger, counts)
+    entries = known.unionByName(ledger.entries_of_write(database, files, written))
+    return _publish(database, table, tables, entries, counts)
 
 
 def _write_records(database: Database, table: str, files: DataFrame) -> tuple[Table, dict]:
@@ -130,10 +131,10 @@ def _by_outcome(table: str, written: Table) -> dict[str, Table]:
 
 
 def _publish(
-    database: Database, table: str, tables: dict[str, Table], ledger: DataFrame, counts: dict
+    database: Database, table: str, tables: dict[str, Table], entries: DataFrame, counts: dict
 ) -> int:
-    name = ledger_table(table)
-    database.publish(tables | {name: database.write(name, ledger)})
+    name = ledger.ledger_table(table)
+    database.publish(tables | {name: database.write(name, entries)})
     log.info("loaded %d records into %s", counts["good"], table)
     if counts["malformed"]:
         log.warning("skipped %(malformed)d malformed records, such as %(example)s", counts)
