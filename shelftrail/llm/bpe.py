@@ -13,9 +13,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.functions.columns import ColumnOrName, as_column
 from shelftrail.llm.columns import or_empty
-from shelftrail.llm.workers import byte_strings, offsets_of, ship_package
+from shelftrail.llm.workers import byte_strings, with_computed
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -24,6 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 CHUNK_CHARS = 100_000
 
+ENCODED = "token_ids ARRAY<INT>, n_tokens LONG"
+DECODED = "decoded BINARY"
+
 # White space as tiktoken knows it; Python's also has four separator controls.
 _SPACE = r"[^\S\x1c-\x1f]"
 _SPACES = re.compile(f"{_SPACE}*")
@@ -57,7 +59,7 @@ def safe_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
 
 
 class ByteLevelBpe:
-    """Column functions for the vocabulary in a tiktoken rank file.
+    """The vocabulary in a tiktoken rank file. None of its methods shuffles.
 
     The file is read where the job is submitted and broadcast; its size is that of the vocabulary.
     There are no special tokens, so their names in a text are ordinary text.
@@ -68,55 +70,44 @@ class ByteLevelBpe:
     ):
         if chunk_chars < 1:
             raise ValueError("a chunk needs a character")
-        ship_package(spark)
         content = Path(ranks or tokenizer_file(RANK_FILE)).read_bytes()
         self._ranks = spark.sparkContext.broadcast(content)
         self._chunk_chars = chunk_chars
 
-    def encode(self, text: ColumnOrName) -> Column:
-        """The ids of a whole text. A null or empty one has none."""
-        ranks, chunk_chars = self._ranks, self._chunk_chars
-
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            codec = _codec(ranks.value)
-            encoded = [codec.encode(text.as_py(), chunk_chars) for text in texts]
-            return pa.array(encoded, pa.list_(pa.int32()))
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Add each whole text's `token_ids` and their number, `n_tokens`. A null text has none."""
+        return with_computed(docs, _valid_text(), self._encoded, ENCODED)
 
-        # The mark keeps the optimizer from encoding anew for each use of the ids.
-        return encode.asNondeterministic()(or_empty(text))
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add as `decoded` the raw bytes of `token_ids`, which need not be whole characters.
 
-    def decode(self, ids: ColumnOrName) -> Column:
-        """The raw bytes that ids stand for, which need not end at a whole character.
-
-        The result is null if the list is, or if it holds a null or an id outside the vocabulary.
+        They are null if the list is, or if it holds a null or an id outside the vocabulary.
         """
-        ranks = self._ranks
-
-        @F.arrow_udf("binary")
-        def decode(lists: pa.Array) -> pa.Array:
-            codec = _codec(ranks.value)
-            return pa.array([codec.decode(found.values) for found in lists], pa.binary())
+        return with_computed(encoded, F.col("token_ids"), self._decoded, DECODED)
 
-        return decode(as_column(ids))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and `decode` in one pass, with the ids also as `packed_ids`.
 
+        Those are little-endian unsigned 32-bit integers.
+        """
 
-def encode_documents(docs: DataFrame, vocabulary: ByteLevelBpe) -> DataFrame:
-    """Add each text's `token_ids` and their number, `n_tokens`. Nothing is shuffled."""
-    encoded = docs.withColumn("token_ids", vocabulary.encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids, counts = self._encoded(texts)
+            packed = byte_strings(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+            return [ids, counts, *self._decoded(ids), packed.cast(pa.binary())]
 
-def packed_ids(ids: ColumnOrName) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers; a null list is empty."""
+        added = f"{ENCODED}, {DECODED}, packed_ids BINARY"
+        return with_computed(docs, _valid_text(), there_and_back, added)
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        values = lists.flatten().to_numpy().astype("<i4", copy=False)
-        return byte_strings(values, offsets).cast(pa.binary())
+    def _encoded(self, texts: pa.Array) -> list[pa.Array]:
+        codec = _codec(self._ranks.value)
+        encoded = [codec.encode(text.as_py(), self._chunk_chars) for text in texts]
+        ids = pa.array(encoded, pa.list_(pa.int32()))
+        return [ids, ids.value_lengths().cast(pa.int64())]
 
-    return pack(as_column(ids))
+    def _decoded(self, lists: pa.Array) -> list[pa.Array]:
+        codec = _codec(self._ranks.value)
+        return [pa.array([codec.decode(ids.values) for ids in lists], pa.binary())]
 
 
 class _Codec:
@@ -149,6 +140,10 @@ class _Codec:
         return self._encodings[pattern]
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(or_empty("text"))
+
+
 @lru_cache(maxsize=2)
 def _codec(rank_file: bytes) -> _Codec:
     return _Codec(rank_file)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.execution import scratch_folder
-from shelftrail.llm.bpe import ByteLevelBpe, encode_documents, packed_ids
+from shelftrail.llm.bpe import ByteLevelBpe
 from shelftrail.llm.columns import words
 from shelftrail.llm.mixing import Mix, emit_copies, plan_mix
 from shelftrail.llm.quality import judge_quality
@@ -132,13 +132,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_round_trip(docs: DataFrame, vocabulary: ByteLevelBpe) -> DataFrame:
-    """`encode_documents`, with `ids_sha256` of the ids and `decoded_sha256` of their bytes."""
-    return encode_documents(docs, vocabulary).withColumns(
-        {
-            "ids_sha256": F.sha2(packed_ids("token_ids"), 256),
-            "decoded_sha256": F.sha2(vocabulary.decode("token_ids"), 256),
-        }
-    )
+    """The encoded documents, with `ids_sha256` of the ids and `decoded_sha256` of their bytes."""
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return vocabulary.round_trip(docs).withColumns(digests).drop("packed_ids", "decoded")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import io
 import re
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -13,12 +13,16 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelftrail.execution import scratch_folder
+from shelftrail.functions.columns import as_column
+from shelftrail.operators.selection import columns_except
 from shelftrail.sources.files import Folder
 
 ARCHIVE = "shelftrail-sources.zip"
+SLICE_BYTES = 2 * 2**20
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -34,6 +38,29 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folder.resolve(ARCHIVE))
 
 
+def with_computed(
+    df: DataFrame, value: Column, compute: Callable[[pa.Array], list[pa.Array]], added: str
+) -> DataFrame:
+    """Add the columns `added`, given in DDL, that `compute` makes of each row's `value`.
+
+    Unlike with a UDF, results go back a few rows at a time, so they may be much larger than values.
+    """
+    ship_package(df.sparkSession)
+    results = StructType.fromDDL(added)
+    kept = columns_except(df, results.names)
+    rows = df.select(*[as_column(name).alias(f"_{n}") for n, name in enumerate(kept)], value)
+    schema = StructType(rows.schema.fields[:-1] + results.fields)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, len(batch), step):
+                *others, values = batch[start : start + step].columns
+                yield pa.record_batch([*others, *compute(values)], schema.names)
+
+    return rows.mapInArrow(run, schema).toDF(*kept, *results.names)
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets that bound them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

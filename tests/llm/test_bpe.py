@@ -8,16 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelftrail.llm import queries
-from shelftrail.llm.bpe import (
-    RANK_FILE,
-    SPLIT_PATTERN,
-    ByteLevelBpe,
-    encode_documents,
-    safe_chunks,
-    tokenizer_file,
-)
+from shelftrail.llm.bpe import RANK_FILE, SPLIT_PATTERN, ByteLevelBpe, safe_chunks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, prose, with_clashes
-from tests.support import bag, evaluate, plan, table
+from tests.support import bag, plan, table
 
 
 def load(name):
@@ -45,10 +38,10 @@ def test_ids_are_those_of_the_library(spark, name):
     rows = [*enumerate(texts), (None, "no id"), (None, "no id")]
     docs = with_clashes(table(spark, SCHEMA, rows), "token_ids", "N_TOKENS")
     vocabulary, whole = ByteLevelBpe(spark, tokenizer_file(name), chunk_chars=1_000), load(name)
-    found = encode_documents(docs, vocabulary).collect()
+    found = vocabulary.encode(docs).collect()
     assert [row.token_ids for row in found] == [whole.encode_ordinary(t or "") for _, t in rows]
     assert all(row.n_tokens == len(row.token_ids) for row in found)
-    assert encode_documents(docs.limit(0), vocabulary).count() == 0
+    assert vocabulary.encode(docs.limit(0)).count() == 0
 
 
 def test_white_space_too_long_for_the_library_still_round_trips(spark):
@@ -60,7 +53,8 @@ def test_white_space_too_long_for_the_library_still_round_trips(spark):
 def test_decoding_gives_raw_bytes_or_null(spark, encoding):
     half_a_character = encoding.encode_ordinary("😀")[:1]
     lists = [half_a_character, [], None, [None], [-1], [50_256]]
-    decoded = evaluate(spark, ByteLevelBpe(spark).decode("ids"), "ids ARRAY<INT>", lists)
+    encoded = table(spark, "token_ids ARRAY<INT>", list(zip(lists)))
+    decoded = [row.decoded for row in ByteLevelBpe(spark).decode(encoded).collect()]
     assert decoded == ["😀".encode()[:3], b"", None, None, None, None]
 
 
@@ -71,5 +65,5 @@ def test_query_matches_the_library_and_encodes_once(spark, data_root, encoding):
         digests = (sha256(content).hexdigest() for content in (ids.tobytes(), row.text.encode()))
         expected.append((row.doc_id, len(ids), *digests))
     result = queries.bpe_round_trip(spark, folder)
-    assert plan(result).count("encode(") == 1 and "Exchange" not in plan(result)
+    assert plan(result).count("Arrow") == 1 and "Exchange" not in plan(result)
     assert bag(result) == bag(expected)
