@@ -21,7 +21,7 @@ from shelftrail.sources.files import HIDDEN_NAME, Folder, literal_path
 
 FILE_ID = ("delivered_on", "file_name")
 LISTING = "path STRING, length BIGINT, modified_ms BIGINT"
-WRONG_FIELD_COUNT = "wrong_field_count"
+SHAPE_ERRORS = ("too_long", "unclosed_quote", "wrong_field_count")
 
 # Besides an empty field, this text stands for null, quoted or not.
 NULL_TEXT = "NULL"
@@ -175,7 +175,7 @@ def _typed(found: DataFrame, fields: StructType) -> DataFrame:
     shape = f"""CASE
         WHEN is_piece THEN 'too_long'
         WHEN element_at(fields, -1) RLIKE {text_sql(records.UNCLOSED_FIELD)} THEN 'unclosed_quote'
-        WHEN size(fields) <> {len(names)} THEN '{WRONG_FIELD_COUNT}' END"""
+        WHEN size(fields) <> {len(names)} THEN 'wrong_field_count' END"""
     nulls = ", ".join(map(text_sql, ["", '""', NULL_TEXT, f'"{NULL_TEXT}"']))
     texts, values, errors = [], [], ["_error"]
     for place, (name, field) in enumerate(zip(names, fields)):

@@ -53,6 +53,7 @@ def load_report(
     """Account for every file in `folder` after `load_skip_errors`, from what that load stored.
 
     Says whether the file `matched`, and its `rows_loaded`, `wrong_field_count` and `bad_index`.
+    A record whose fields cannot be told apart counts as having a wrong number of them.
     """
     files = feed.list_files(database.spark, [folder]).selectExpr(*FILE_ID, "'listed' AS outcome")
     loaded = database.read(table).selectExpr(*FILE_ID, "'loaded'")
@@ -65,7 +66,7 @@ def load_report(
         .agg(
             feed.name_matches(pattern).alias("matched"),
             F.count_if(outcome == "loaded").alias("rows_loaded"),
-            F.count_if(outcome == feed.WRONG_FIELD_COUNT).alias("wrong_field_count"),
+            F.count_if(outcome.isin(*feed.SHAPE_ERRORS)).alias("wrong_field_count"),
             F.count_if(outcome == "bad_row_index").alias("bad_index"),
         )
     )

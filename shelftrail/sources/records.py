@@ -1,7 +1,8 @@
 """The grammar of CSV records, and two ways to apply it: to a whole file, or to its chunks.
 
 A record ends at a line feed outside quotes, with or without a carriage return before it. A quote
-encloses a field only if the field begins with it; anywhere else it is a plain character.
+encloses a field only if the field begins with it; anywhere else it is a plain character. In a file
+that would be a single line, carriage returns are taken for line feeds.
 
 Spark's CSV reader is not used. It guesses the line end from the header, takes the first record
 that is not empty for the header, fails a whole file over one very wide record, and reads each file
@@ -42,6 +43,7 @@ def records_of_files(files: DataFrame) -> DataFrame:
     """
     text = F.col("value")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    text = _with_line_feeds(text, F.expr(r"instr(value, '\n') IN (0, length(value))"))
     records = files.select(*_file_columns(files), F.posexplode(_split(text)).alias("place", "text"))
     return _filled(records.where("place > 0").drop("place"), is_piece=F.lit(False))
 
@@ -56,8 +58,11 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     file = _file_columns(lines)
     chunks = _chunks(lines, file)
     starts = _chunk_starts(chunks, file)
-    parts = chunks.join(starts, [*file, "chunk"]).select(
-        *starts.columns, F.explode(F.array(_parts(F.col("is_inside")))).alias("parts")
+    is_one_line = F.expr(r"is_only_chunk AND NOT contains(value, '\n')")
+    parts = (
+        chunks.join(starts, [*file, "chunk"])
+        .withColumn("value", _with_line_feeds(F.col("value"), is_one_line))
+        .select(*starts.columns, F.explode(F.array(_parts(F.col("is_inside")))).alias("parts"))
     )
     pieces = parts.selectExpr(
         *starts.columns, "size(parts) AS count", "posexplode(parts) AS (place, text)"
@@ -77,6 +82,10 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     return _filled(whole, F.lit(False)).unionByName(_filled(rejoined, F.col("is_piece")))
 
 
+def _with_line_feeds(text: Column, is_one_line: Column) -> Column:
+    return F.when(is_one_line, F.replace(text, F.lit("\r"), F.lit("\n"))).otherwise(text)
+
+
 def _split(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
@@ -114,7 +123,8 @@ def _chunk_starts(chunks: DataFrame, file: list[str]) -> DataFrame:
         return F.struct(stays_inside.cast("int").alias("inside"), ends_record.alias("ends"))
 
     tried = F.transform(F.array(_parts(F.lit(False)), _parts(F.lit(True))), outcome)
-    earlier = Window.partitionBy(*file).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = Window.partitionBy(*file)
+    earlier = whole_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside = F.col("tried")[0].inside, F.col("tried")[1].inside
     # A chunk keeps the state, flips it, or settles it whatever it was; count flips from there on.
     settled = F.last(F.when(from_outside == from_inside, F.col("flips")), ignorenulls=True)
@@ -125,6 +135,7 @@ def _chunk_starts(chunks: DataFrame, file: list[str]) -> DataFrame:
         .withColumn("flips", F.zeroifnull(F.sum(from_outside).over(earlier)))
         .withColumn("is_inside", is_inside)
         .withColumn("endings_before", F.count_if(ends_record).over(earlier))
+        .withColumn("is_only_chunk", F.count("*").over(whole_file) == 1)
         .drop("tried", "flips")
     )
 

@@ -132,6 +132,16 @@ def test_no_header_name_or_neighbour_costs_a_record(request, database, tmp_path,
     assert bag(database.read("raw_rejected")) == bag(rejected)
 
 
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_carriage_returns_end_records_only_where_no_line_feeds_do(request, spark, tmp_path, is_cut):
+    if is_cut:
+        request.getfixturevalue("cut_files")
+    deliver(tmp_path / "classic.csv", scrape("1", ""), scrape("2", ""), newline="\r")
+    deliver(tmp_path / "usual.csv", GOOD.replace("p", "a\rb"))
+    scanned = feed.csv_scan(spark, [str(tmp_path)])
+    assert bag(scanned.select("product_id")) == bag([("1",), ("2",), ("a\rb",)])
+
+
 def test_a_hidden_file_aborts_a_strict_load_unless_such_are_skipped(spark, database, tmp_path):
     deliver(tmp_path / str(DAY) / "a.csv", GOOD)
     folder = deliver(tmp_path / str(DAY) / "_scrape_products.csv", GOOD, "1,too,few")
