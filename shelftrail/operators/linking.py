@@ -38,16 +38,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each node merges into the first of itself and its neighbours, in an order
     drawn anew for each pass. The graph shrinks by a constant factor per pass, so a chain of any
-    length takes logarithmically many. Every pass is stored in the shared folder.
+    length takes logarithmically many. Every pass is stored in the shared folder. Once the graph
+    has become small, its passes need no shuffle.
     """
     passes: list[tuple[DataFrame, bool]] = []
     remaining = _without_loops(edges)
     while edges_left := remaining.count():
         is_large = not is_small(edges.sparkSession, edges_left)
+        remaining = remaining if is_large else remaining.coalesce(1)
         both_ways = remaining.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
         merge = materialize(_first_neighbors(both_ways, seed=len(passes)))
         passes.append((merge, is_large))
-        hubs = hot_keys(both_ways, ["node"]) if is_large else []
+        hubs = hot_keys(both_ways, ["node"]) if is_large else None
         for end in ("a", "b"):
             remaining = _renamed(remaining, end, merge, hubs)
         remaining = _without_loops(remaining)
@@ -56,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels, _ = passes.pop()
     for merge, is_large in reversed(passes):
-        hubs = hot_keys(merge, ["component"]) if is_large else []
+        hubs = hot_keys(merge, ["component"]) if is_large else None
         labels = scratch_table(_renamed(merge, "component", labels, hubs))
     return labels
 
@@ -101,8 +103,16 @@ def _first_neighbors(neighbors: DataFrame, seed: int) -> DataFrame:
     return neighbors.groupBy("node").agg(first["name"].alias("component"))
 
 
-def _renamed(df: DataFrame, column: str, labels: DataFrame, hubs: Sequence[int]) -> DataFrame:
-    """Replace the nodes in `column` by their labels; a node without one stays."""
+def _renamed(
+    df: DataFrame, column: str, labels: DataFrame, hubs: Sequence[int] | None
+) -> DataFrame:
+    """Replace the nodes in `column` by their labels; a node without one stays.
+
+    `hubs` are the hot nodes, or None if the graph has been counted and is small.
+    """
     by_node = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup_join(df, by_node, [column], hot=hubs)
+    if hubs is None:
+        labelled = df.join(F.broadcast(by_node), column, "left")
+    else:
+        labelled = lookup_join(df, by_node, [column], hot=hubs)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
