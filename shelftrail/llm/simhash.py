@@ -14,7 +14,7 @@ from shelftrail.llm.columns import or_empty
 from shelftrail.llm.workers import ship_package
 from shelftrail.operators.linking import connected_components
 from shelftrail.operators.selection import deduplicate
-from shelftrail.operators.skew import lookup_join
+from shelftrail.operators.skew import hot_keys, lookup_join
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -80,7 +80,8 @@ def simhash_groups(
     before the search, which sees each fingerprint once.
     """
     rows, classes = _classes(docs, shingle_words, max_distance)
-    return lookup_join(rows, classes, ["fingerprint"], "inner").select(
+    copied = hot_keys(rows, ["fingerprint"], even_if_small=True)
+    return lookup_join(rows, classes, ["fingerprint"], "inner", copied).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "component_size"
     )
 
