@@ -160,7 +160,7 @@ def _store(headers: DataFrame, payloads: DataFrame, location: str) -> Archive:
     """Write the payloads that differ in their bytes, check their addresses, and add the headers."""
     spark = headers.sparkSession
     uri = empty_folder(spark, location).uri
-    distinct = distinct_rows(payloads, mostly_unique=["payload"])
+    distinct = distinct_rows(payloads, mostly_unique=["payload"], even_if_small=True)
     addressed = distinct.select(_address("payload").alias("digest"), "payload")
     addressed.write.parquet(f"{uri}/payloads", compression="zstd")
     stored = spark.read.schema(PAYLOADS).parquet(literal_path(f"{uri}/payloads"))
