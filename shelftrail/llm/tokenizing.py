@@ -1,7 +1,10 @@
 """Run a tokenizer of the `tokenizers` library over batches of texts inside a task."""
 
 import json
+import re
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +16,28 @@ from shelftrail.llm.workers import byte_strings, flat_bytes
 REMEMBERED_PIECES = 500_000
 REMEMBERED_CHARS = 32
 
-PIECES_AT_ONCE = 5_000
+PIECES_AT_ONCE = 200
+
+# How byte-level vocabularies spell a space.
+_SPACE_TOKEN = "Ġ"
+_SPACED_WORD = re.compile(r" \S+")
 
 
 class BatchEncoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special tokens added.
 
-    A byte-level tokenizer never joins a word with the white space after it. Its texts are cut
-    there, and each distinct piece is encoded once, which is several times faster.
+    A byte-level tokenizer never joins a word with the white space or punctuation after it. Its
+    texts are cut there, and each distinct piece is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _splits_at_white_space(json.loads(definition))
+        self._can_cut = _splits_after_words(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._has_space = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, bool)
+        self._has_space[[n for token, n in vocabulary.items() if token[:1] == _SPACE_TOKEN]] = True
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,16 +53,27 @@ class BatchEncoder:
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self._remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), PIECES_AT_ONCE):
-            places = missing[start : start + PIECES_AT_ONCE]
-            batch = [pieces[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for place, piece, encoding in zip(places, batch, encodings):
-                found[place] = np.array(encoding.ids, np.uint32).tobytes()
-                if len(piece) <= REMEMBERED_CHARS and len(self._remembered) < REMEMBERED_PIECES:
-                    self._remembered[piece] = found[place]
-        return found
+        words, others = [], []
+        for piece in (piece for piece, ids in zip(pieces, found) if ids is None):
+            (words if self._can_cut and _SPACED_WORD.fullmatch(piece) else others).append(piece)
+        new = {}
+        for batch in batched(words, PIECES_AT_ONCE):
+            new.update(zip(batch, self._encode_words(batch), strict=True))
+        for batch in batched(others, PIECES_AT_ONCE):
+            new.update(zip(batch, (ids.tobytes() for ids in self._encode(batch))))
+        short = ((piece, ids) for piece, ids in new.items() if len(piece) <= REMEMBERED_CHARS)
+        self._remembered.update(islice(short, REMEMBERED_PIECES - len(self._remembered)))
+        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+
+    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words as one text, which costs half as much, and part the ids at the spaces."""
+        (ids,) = self._encode(["".join(words)])
+        packed, starts = ids.tobytes(), 4 * np.flatnonzero(self._has_space[ids])
+        return [packed[a:b] for a, b in pairwise([*starts.tolist(), len(packed)])]
 
 
 @lru_cache(maxsize=1)
@@ -61,24 +82,31 @@ def batch_encoder(definition: str) -> BatchEncoder:
     return BatchEncoder(definition)
 
 
-def _splits_at_white_space(settings: dict) -> bool:
-    splitter = settings.get("pre_tokenizer") or {}
+def _splits_after_words(settings: dict) -> bool:
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and _SPACE_TOKEN in model["vocab"]
+        and not model.get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or [token["content"]] != token["content"].split()
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in settings.get("added_tokens", [])
         )
     )
 
 
 def _after_words(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space or line feed there surely follows no other white space."""
-    ends_word = (data > 32) & (data < 127)
+    """The offsets where a space or line feed ends a word, or a dot or comma follows a letter."""
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_visible = (data > 32) & (data < 127)
     # No two-byte character from U+00C0 on is white space.
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return np.append(False, ends_word) & np.append((data == 32) | (data == 10), False)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_space = (data == ord(" ")) | (data == ord("\n"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & is_space[1:] | is_letter[:-1] & is_stop[1:]
+    return is_cut

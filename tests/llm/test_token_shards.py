@@ -43,7 +43,7 @@ def test_wavelet_matrix_answers_like_the_plain_sequence(values):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003ab1'sé!à日", max_size=20), max_size=5))
+@given(st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003ab1'sé!.,à日", max_size=20), max_size=5))
 def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     found = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
