@@ -94,10 +94,11 @@ def drop_near_duplicates(
     Null ids come last, and a hash of the text decides between rows with the same id.
     """
     _, classes = _classes(docs, shingle_words, max_distance)
-    kept = classes.where("is_first").select("first")
-    keyed = docs.select(_precedence().alias("first"), F.struct("*").alias("row"))
+    # A plain key and an inner join let the window and the join share one shuffle of the texts.
+    kept = classes.where("is_first").select(F.col("first").cast("string"))
+    keyed = docs.select(_precedence().cast("string").alias("first"), F.struct("*").alias("row"))
     single = deduplicate(keyed, ["first"], [F.xxhash64(F.col("row").cast("string"))])
-    return single.join(kept, "first", "left_semi").select("row.*")
+    return single.join(kept, "first").select("row.*")
 
 
 def _precedence() -> Column:

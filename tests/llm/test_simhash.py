@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from shelftrail.llm import queries
 from shelftrail.llm.simhash import close_pairs, drop_near_duplicates, simhash, simhash_groups
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, prose, with_clashes, words_of
-from tests.support import bag, table
+from tests.support import bag, plan, table
 
 
 def plain_fingerprint(text):
@@ -66,6 +66,13 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, split_hot_keys):
+    kept = drop_near_duplicates(table(spark, SCHEMA, [(1, "a"), (2, "a")]))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan(kept, "formatted"))
+    assert [bool(re.search(r"\[first#\d+, row#", columns)) for columns in shuffled].count(True) == 1
+    assert not any("text#" in columns for columns in shuffled)
+
+
 def test_query_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
