@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.columns import ColumnOrName, as_column, sort_order
 from shelftrail.llm.columns import bind, or_empty
+from shelftrail.operators.skew import fingerprint, hot_keys
 
 MESSAGE_KEY = ("conv_id", "turn", "message_id")
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -115,8 +116,18 @@ def render_conversations(
 
 
 def format_chats(events: DataFrame, loss_on_end: bool = False) -> DataFrame:
-    """`fold_events`, then `render_conversations`. A conversation without messages has no row."""
-    return render_conversations(fold_events(events), loss_on_end)
+    """`fold_events`, then `render_conversations`. A conversation without messages has no row.
+
+    The log is partitioned by conversation, and that one shuffle serves all steps. A conversation
+    with more than a task's share of the events is spread by stretch, message and part instead.
+    """
+
+    def formatted(log: DataFrame) -> DataFrame:
+        return render_conversations(fold_events(log), loss_on_end)
+
+    is_hot = fingerprint(["conv_id"]).isin(hot_keys(events, ["conv_id"], even_if_small=True))
+    ordinary = events.where(~is_hot).repartition("conv_id")
+    return formatted(ordinary).union(formatted(events.where(is_hot)))
 
 
 def escape(text: Column) -> Column:

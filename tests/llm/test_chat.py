@@ -14,7 +14,7 @@ from shelftrail.llm.chat import (
     render_conversations,
 )
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import bag, plan, table
+from tests.support import bag, plan, settings, table
 
 MESSAGES = "conv_id LONG, turn LONG, message_id LONG, role STRING, text STRING"
 EVENTS = "conv_id LONG, turn LONG, message_id LONG, seq LONG, kind STRING, role STRING, text STRING"
@@ -67,6 +67,31 @@ def test_folding_in_stretches_equals_a_replay(spark, stretch):
     assert bag(fold_events(table(spark, EVENTS, delivered), stretch)) == bag(replay(events))
 
 
+def streamed_answers(spark, conv_id):
+    return spark.range(30_000).selectExpr(
+        f"{conv_id} AS conv_id",
+        "id DIV 6 AS turn",
+        "0L AS message_id",
+        "id AS seq",
+        "'delta' AS kind",
+        "'assistant' AS role",
+        "concat(id, ' ') AS text",
+    )
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    assert plan(format_chats(streamed_answers(spark, "id DIV 30"))).count("Exchange") == 1
+
+
+def test_a_conversation_with_a_third_of_the_events_is_spread_over_tasks(spark):
+    log = streamed_answers(spark, "if(id % 3 = 0, NULL, id DIV 30)")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = format_chats(log).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in rows if row.conv_id is None}) > 3
+    expected = render_conversations(table(spark, MESSAGES, replay(map(tuple, log.collect()))))
+    assert bag(row[:3] for row in rows) == bag(expected.drop("loss_spans"))
+
+
 def test_null_and_tied_sequence_numbers(spark):
     steps = [(1, "delta", "c"), (1, "delta", "b"), (1, "edit", "z"), (None, "delta", "gone")]
     log = table(spark, EVENTS, [(1, 1, 1, seq, kind, "user", text) for seq, kind, text in steps])
