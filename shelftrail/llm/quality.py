@@ -5,6 +5,7 @@ once one has fired, the later ones are not evaluated. For independent rules the
 descending order of rejections per cost, and both are measured on a sample.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,12 @@ class Rule:
     name: str
     rejects: Callable[[Mapping[str, Column]], Column]
 
+    def needs(self) -> list[str]:
+        """The names of the measures that the condition reads."""
+        asked = defaultdict(lambda: F.lit(0))
+        self.rejects(asked)
+        return list(asked)
+
 
 @dataclass(frozen=True)
 class Estimate:
@@ -92,9 +99,20 @@ def estimate_rules(
 
 
 def first_rejection(rules: Sequence[Rule], measured: Mapping[str, Column]) -> Column:
-    """The name of the first rule that rejects, or null. The rules after it are not evaluated."""
-    rejections = [F.when(rule.rejects(measured), rule.name) for rule in rules]
-    return F.coalesce(*rejections, F.lit(None).cast("string"))
+    """The name of the first rule that rejects, or null. The rules after it are not evaluated.
+
+    A measure is computed when the first rule that needs it is reached, and later ones reuse it.
+    """
+
+    def cascade(left: Sequence[Rule], known: dict[str, Column]) -> Column:
+        if not left:
+            return F.lit(None).cast("string")
+        rule, *later = left
+        if missing := next((name for name in rule.needs() if name not in known), None):
+            return bind(measured[missing], lambda value: cascade(left, known | {missing: value}))
+        return F.when(rule.rejects(known), rule.name).otherwise(cascade(later, known))
+
+    return cascade(rules, {})
 
 
 def judge_quality(

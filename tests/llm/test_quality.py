@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftrail.llm import queries
-from shelftrail.llm.quality import RULES, Rule, estimate_rules, filter_quality, judge_quality
+from shelftrail.llm.quality import (
+    RULES,
+    Rule,
+    estimate_rules,
+    filter_quality,
+    first_rejection,
+    judge_quality,
+)
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, prose, with_clashes, words_of
 from tests.support import assert_matches_sql, bag, plan, table
 
@@ -65,6 +72,15 @@ def test_later_rules_are_not_evaluated_for_a_rejected_document(spark):
     assert [row.doc_id for row in filter_quality(docs, [RULES[0], trap], 0).collect()] == [1]
 
 
+def test_a_measure_is_computed_once_and_only_where_the_cascade_reaches_it(spark):
+    docs = documents(spark, ["short", prose(1, 50)]).repartition(2)
+    trap = F.when(F.col("text") == "short", F.raise_error("reached")).otherwise(0)
+    measured = {"n_words": F.bit_length("text"), "n_symbols": trap}
+    verdicts = docs.select(first_rejection([RULES[0], RULES[2]], measured).alias("verdict"))
+    assert plan(verdicts).count("bit_length") == 1
+    assert bag(verdicts) == {("too_few_words",): 1, (None,): 1}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     good = prose(1, 80)
     rows = [(None, good), (1, good), (1, good), (2, None), (3, "")]
