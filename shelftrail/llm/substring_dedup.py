@@ -14,6 +14,7 @@ from shelftrail.llm.blocks import (
     BLOCK_BYTES,
     Block,
     Blocks,
+    Words,
     hash_pair,
     pack,
     run_starts,
@@ -101,15 +102,13 @@ class _Windows:
     """The windows of a block. Equal ones share a *slot*, and slots are in the order of shards."""
 
     def __init__(self, block: Block, length: int, shards: int):
-        starts, rows = block.words.windows(length)
-        high, low = (slide(half, length, hash_pair)[starts] for half in block.words.hashes())
-        order = np.argsort(high, kind="stable")
-        high, low = high[order], low[order]
-        self._starts, self._ids = starts[order], block.ids[rows[order]]
-
-        slots = run_starts(high, low)
-        self._sizes = np.diff(slots, append=len(order))
-        self._high, self._low, self._first_ids = high[slots], low[slots], self._ids[slots]
+        self._ids = block.ids
+        self._starts, self._rows, self._high, self._low = _sorted_windows(block.words, length)
+        slots = run_starts(self._high, self._low).astype(np.int32)
+        self._sizes = np.diff(slots, append=np.int32(len(self._starts)))
+        self._first_rows = self._rows[slots]
+        self._high = self._high[slots]
+        self._low = self._low[slots]
         self._addresses = {
             "block": np.full(len(slots), block.number, np.int32),
             "shard": ((self._high >> 32) * shards >> 32).astype(np.int32),
@@ -126,7 +125,7 @@ class _Windows:
             {name: address[slots] for name, address in self._addresses.items()},
             high=self._high[slots],
             low=self._low[slots],
-            first_id=self._first_ids[slots],
+            first_id=self._ids[self._first_rows[slots]],
             slot=slots.astype(np.int32),
         )
 
@@ -134,8 +133,21 @@ class _Windows:
         """The starts of the windows that a smaller id has, here or, for `seen` slots, elsewhere."""
         is_seen = np.zeros(len(self._sizes), bool)
         is_seen[unpack(seen, "slot", np.int32)] = True
-        is_later = self._ids > np.repeat(self._first_ids, self._sizes)
-        return np.sort(self._starts[is_later | np.repeat(is_seen, self._sizes)])
+        is_later = self._ids[self._rows] > self._ids[np.repeat(self._first_rows, self._sizes)]
+        return np.sort(self._starts[is_later | np.repeat(is_seen, self._sizes)]).astype(np.int64)
+
+
+def _sorted_windows(words: Words, length: int) -> list[np.ndarray]:
+    """The start, the row and the two halves of the hash of each window, sorted by the first half.
+
+    These arrays are most of a task's memory, so they are kept narrow and replaced one at a time.
+    """
+    columns = [places.astype(np.int32) for places in words.windows(length)]
+    columns += [slide(half, length, hash_pair)[columns[0]] for half in words.hashes()]
+    order = np.argsort(columns[2], kind="stable")
+    for place, column in enumerate(columns):
+        columns[place] = column[order]
+    return columns
 
 
 def _estimate_repeats(sketches: pa.Table, counters_per_window: float) -> pa.Table:
